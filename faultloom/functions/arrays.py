@@ -10,6 +10,7 @@ from collections.abc import Collection, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,11 @@ def doubles(values: Iterable[float]) -> Column:
     return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
 
 
+def integers(values: Iterable[int]) -> Column:
+    """A constant array of integers."""
+    return F.from_json(F.lit(json.dumps([int(value) for value in values])), "array<int>")
+
+
 def pack(sensors: Sequence[str], available: Collection[str] | None = None) -> Column:
     """The sensors' values as one array; NaN where missing or not among the ``available`` columns."""
     known = set(sensors if available is None else available)
@@ -56,11 +62,17 @@ def pack(sensors: Sequence[str], available: Collection[str] | None = None) -> Co
 
 
 def unpack(frame: DataFrame, values: Column, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and one named column per element of ``values``, null past its end."""
+    """The ``keep`` columns and one named column per element of ``values``."""
     cells = (f"get(_values, {position}) AS {quote(name)}" for position, name in enumerate(names))
     return frame.select(*keep, values.alias("_values")).selectExpr(*map(quote, keep), *cells)
 
 
+def names_at(names: Sequence[str], positions: Column) -> Column:
+    """The names at an array of positions (from 0)."""
+    known = strings(names)
+    return F.transform(positions, lambda position: F.get(known, position))
+
+
 def present_values(readings: Column) -> Column:
     """The values of a packed array that are not missing."""
     return F.array_remove(readings, NAN)
@@ -77,15 +89,44 @@ def pick(values: Column, positions: Sequence[int]) -> Column:
     return F.concat(*(F.slice(values, start + 1, length) for start, length in runs or [(0, 0)]))
 
 
-def scatter(positions: Column, values: Column, gap: float | None = None) -> Column:
-    """A dense array with ``values`` at ascending ``positions`` (from 0) and ``gap`` in between."""
+def gather(values: Column, positions: Column, gap: float | None = None) -> Column:
+    """The elements at each row's own ``positions`` (from 0), and ``gap`` for a null position."""
+
+    def from_bound(bound: Column) -> Column:
+        return F.transform(positions, lambda position: F.coalesce(F.get(bound, position), F.lit(gap)))
+
+    # Binding the array to a lambda variable keeps it from being recomputed for every position.
+    return F.transform(F.array(values), from_bound)[0]
+
+
+def positions_of(wanted: Sequence[str], names: Column) -> Column:
+    """Where each wanted name first stands in an array of names (from 0); null if it is absent.
+
+    Spark's own array and map lookups scan, which is quadratic for a thousand names; Arrow hashes.
+    """
+
+    @F.arrow_udf("array<int>")
+    def first_positions(lists: pa.Array) -> pa.Array:
+        column = pc.index_in(lists.flatten(), pa.array(wanted, pa.string())).fill_null(len(wanted))
+        row = pc.list_parent_indices(lists).to_numpy()
+        position = np.arange(len(row)) - np.searchsorted(row, row)
+        first = np.full((len(lists), len(wanted) + 1), len(row))
+        np.minimum.at(first, (row, column.to_numpy()), position)
+        return to_lists(np.ma.masked_equal(first[:, :-1], len(row)).astype(np.int32))
+
+    return first_positions(names)
+
+
+def scatter(positions: str, values: str, width: int, gap: float | None = None) -> Column:
+    """An array of ``width`` with ``values`` at ascending ``positions`` (from 0), else ``gap``."""
 
-    def gap_then_value(position: Column, index: Column) -> Column:
+    def gaps(index: Column, end: Column) -> Column:
         previous = F.coalesce(F.get(positions, index - 1), F.lit(-1))
-        skipped = F.array_repeat(F.lit(gap).cast("double"), position - previous - 1)
-        return F.concat(skipped, F.array(F.get(values, index)))
+        return F.array_repeat(F.lit(gap).cast("double"), end - previous - 1)
 
-    return F.flatten(F.transform(positions, gap_then_value))
+    leading = F.transform(positions, lambda position, index: gaps(index, position))
+    runs = F.zip_with(leading, values, lambda skipped, value: F.concat(skipped, F.array(value)))
+    return F.concat(F.flatten(runs), gaps(F.size(positions), F.lit(width)))
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -99,4 +140,4 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def to_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an Arrow column of lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()))

@@ -35,6 +35,28 @@ def quality(hits: str = "tp", false_alarms: str = "fp", misses: str = "fn") -> d
     }
 
 
+def class_report() -> Column:
+    """Precision, recall, F1 and support of each class, then accuracy and two averages, as an array."""
+    good, defect = quality("tn", "fn", "fp"), quality()
+    goods, defects = F.col("tn") + F.col("fp"), F.col("tp") + F.col("fn")
+    units, nothing = goods + defects, F.lit(None).cast("double")
+    accuracy = {"precision": nothing, "recall": nothing, "f1": ratio(F.expr("tn + tp"), units)}
+    macro = {name: (good[name] + defect[name]) / 2 for name in good}
+    weighted = {name: ratio(good[name] * goods + defect[name] * defects, units) for name in good}
+
+    def line(label: str, measures: dict[str, Column], support: Column) -> Column:
+        named = (measure.alias(name) for name, measure in measures.items())
+        return F.struct(F.lit(label).alias("label"), *named, support.alias("support"))
+
+    return F.array(
+        line("0", good, goods),
+        line("1", defect, defects),
+        line("accuracy", accuracy, units),
+        line("macro avg", macro, units),
+        line("weighted avg", weighted, units),
+    )
+
+
 def matthews_correlation() -> Column:
     """Matthews correlation, in arithmetic that cannot overflow on billions of rows."""
     tn, fp, fn, tp = (F.col(name).cast("decimal(18,0)") for name in ("tn", "fp", "fn", "tp"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from faultloom.functions.arrays import to_lists
-from faultloom.functions.trees import LEAF, Tree, feature_columns
+from faultloom.functions.trees import LEAF, Tree, feature_columns, goes_no
 
 # A unit's pattern is one bit per path feature in a 64-bit integer.
 MAX_PATH_FEATURES = 62
@@ -57,10 +57,9 @@ def _add_tree(tree: Tree, columns: np.ndarray, quadrature: tuple, values: np.nda
             _add_leaf(tree.leaf_value[node], shares, strays, quadrature, values)
             continue
         yes, no, missing = tree.children[node]
-        column, split = columns[feature], tree.split_value[node]
-        goes_no = column >= split if missing == yes else ~(column < split)
+        turns = goes_no(columns[feature], tree.split_value[node], missing == no)
         bit = 1 << [*shares, feature].index(feature)
-        for child, turned_away in ((yes, goes_no), (no, ~goes_no)):
+        for child, turned_away in ((yes, turns), (no, ~turns)):
             share = shares.get(feature, 1.0) * tree.cover[child] / tree.cover[node]
             pending.append((child, {**shares, feature: share}, strays | turned_away * bit))
 

@@ -1,0 +1,111 @@
+"""The arithmetic of one boosting step with logistic loss.
+
+Gains and leaf values are the second-order ones of Friedman, Hastie and Tibshirani, "Additive
+Logistic Regression" (2000), with an L2 penalty on the leaves.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from faultloom.functions.trees import LEAF, Tree
+
+BINS = 64
+_CELLS_PER_COUNT = 2**17
+_ROUNDING_NOISE = 1e-6
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Settings of a boosted-tree model.
+
+    A leaf's weight is the curvature of the weighted loss over its units. Every tree sees a new
+    random ``row_share`` of the units and ``feature_share`` of the features.
+    """
+
+    trees: int = 100
+    depth: int = 6
+    learning_rate: float = 0.1
+    min_leaf_weight: float = 1.0
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    min_gain: float = 0.0
+    l2_penalty: float = 1.0
+
+    def leaf_value(self, sums: np.ndarray) -> np.ndarray:
+        """The shrunken Newton step for units with these gradient and curvature sums."""
+        return -self.learning_rate * sums[0] / (sums[1] + self.l2_penalty)
+
+    def worth(self, sums: np.ndarray) -> np.ndarray:
+        """Twice the loss that a full Newton step saves on such units."""
+        return sums[0] ** 2 / (sums[1] + self.l2_penalty)
+
+    def too_light(self, yes: np.ndarray, no: np.ndarray) -> np.ndarray:
+        """Whether either side of a split weighs less than a leaf must."""
+        return np.minimum(yes[1], no[1]) < max(self.min_leaf_weight, _ROUNDING_NOISE)
+
+
+def draft_tree(
+    bins: np.ndarray, features: np.ndarray, slopes: np.ndarray, settings: Boosting
+) -> Tree:
+    """Grow a tree on some ``features`` of binned units; its split values are bin numbers.
+
+    ``slopes`` holds each unit's gradient and curvature.
+    """
+    width = len(features)
+    cells = bins[features].T.astype(np.int32, order="C") * width + np.arange(width, dtype=np.int32)
+
+    def sums_up_to_bin(rows: np.ndarray) -> np.ndarray:
+        sums = np.zeros((2, BINS * width))
+        for part in np.array_split(rows, 1 + len(rows) * width // _CELLS_PER_COUNT):
+            index = cells[part].ravel().astype(np.intp)
+            for total, slope in zip(sums, slopes, strict=True):
+                total += np.bincount(index, slope[part].repeat(width), len(total))
+        return sums.reshape(2, BINS, width).cumsum(axis=1)
+
+    nodes = [None]
+    weighted = np.flatnonzero(slopes[1])
+    pending = [(0, 0, weighted, sums_up_to_bin(weighted))]
+    while pending:
+        node, level, rows, below = pending.pop()
+        total = slopes[:, rows].sum(axis=1)
+        nodes[node] = (LEAF, 0, (0, 0, 0), settings.leaf_value(total), 0.0, 0.0)
+        if level == settings.depth or not width or total[1] < 2 * settings.min_leaf_weight:
+            continue
+        above = total[:, None, None] - below
+        worth = (settings.worth(below) + settings.worth(above)) * ~settings.too_light(below, above)
+        best = worth.argmax()
+        if worth.flat[best] - settings.worth(total) <= _ROUNDING_NOISE:
+            continue
+        last_bin, column = divmod(best, width)
+        yes, no = len(nodes), len(nodes) + 1
+        nodes[node] = (features[column], last_bin + 1, (yes, no, no), 0.0, 0.0, 0.0)
+        nodes += [None, None]
+
+        # Only the smaller side is counted; the other is what is left of the parent.
+        stays = cells[rows, column] <= best
+        few, many = sorted([(yes, rows[stays]), (no, rows[~stays])], key=lambda side: len(side[1]))
+        counted = sums_up_to_bin(few[1]) if level + 1 < settings.depth else 0.0
+        pending.append((many[0], level + 1, many[1], below - counted))
+        pending.append((few[0], level + 1, few[1], counted))
+    return Tree(*map(np.array, zip(*nodes)))
+
+
+def settle_tree(draft: Tree, leaf_sums: np.ndarray, settings: Boosting) -> Tree:
+    """Give a draft its leaf values and drop the splits that do not hold up on all units.
+
+    ``leaf_sums`` holds the gradient, the curvature and the number of units in each leaf.
+    """
+    sums, feature, gain = leaf_sums.copy(), draft.feature.copy(), np.zeros(len(draft.feature))
+    for node in np.flatnonzero(feature != LEAF)[::-1]:
+        pair = draft.children[node, :2]
+        yes, no = sums[:, pair].T
+        sums[:, node] = yes + no
+        gain[node] = max(settings.worth(yes) + settings.worth(no) - settings.worth(yes + no), 0.0)
+        useless = gain[node] <= settings.min_gain and (feature[pair] == LEAF).all()
+        if useless or settings.too_light(yes, no):
+            feature[node] = LEAF
+    values = settings.leaf_value(sums)
+    return draft._replace(
+        feature=feature, leaf_value=values, cover=sums[2].round(), gain=gain
+    ).compacted()

@@ -14,10 +14,10 @@ LEAF = -1
 
 
 class Tree(NamedTuple):
-    """One tree, root first, with one array entry per node.
+    """One tree with one array entry per node; the root is first and parents precede children.
 
     ``feature`` is a position in the feature vector, or ``LEAF``. ``children`` holds the nodes to go
-    to if the value is below ``split_value``, not below it, or missing; a leaf points to itself.
+    to if the value is below ``split_value``, not below it, or missing.
     """
 
     feature: np.ndarray
@@ -27,6 +27,17 @@ class Tree(NamedTuple):
     cover: np.ndarray
     gain: np.ndarray
 
+    def compacted(self) -> "Tree":
+        """The nodes that the root leads to, numbered level by level."""
+        order = [0]
+        for node in order:
+            if self.feature[node] != LEAF:
+                order.extend(self.children[node, :2])
+        position = np.zeros(len(self.feature), dtype=np.int32)
+        position[order] = np.arange(len(order))
+        kept = Tree(*(array[order] for array in self))
+        return kept._replace(children=position[kept.children])
+
     def depth(self) -> int:
         """The number of splits on the longest path."""
         level, depth = np.zeros(1, dtype=np.intp), 0
@@ -34,43 +45,55 @@ class Tree(NamedTuple):
             level, depth = self.children[level, :2].ravel(), depth + 1
         return depth
 
-    def leaf_values(self, columns: np.ndarray, any_missing: bool = True) -> np.ndarray:
-        """The value of the leaf that each unit reaches; ``columns`` has one row per feature."""
-        units = np.arange(columns.shape[1])
-        column_start = np.maximum(self.feature, 0) * len(units)
-        node = np.zeros(len(units), dtype=np.intp)
-        for _ in range(self.depth()):
-            value = columns.take(column_start.take(node) + units)
-            branch = 3 * node + (value >= self.split_value.take(node))
-            if any_missing:
-                branch += 2 * np.isnan(value)
-            node = self.children.take(branch)
-        return self.leaf_value.take(node)
-
-
-def feature_columns(features: pa.Array) -> np.ndarray:
+    def leaves(self, columns: np.ndarray) -> np.ndarray:
+        """The leaf that each unit reaches; ``columns`` has one row per feature.
+
+        From the bottom up, every split picks one of its children's answers for all units at once.
+        """
+        count = len(self.feature)
+        reached = list(np.arange(count, dtype=np.min_scalar_type(count)))
+        nodes = zip(self.feature.tolist(), self.split_value.tolist(), self.children.tolist())
+        for node, (feature, split, (yes, no, missing)) in reversed(list(enumerate(nodes))):
+            if feature != LEAF:
+                turns = goes_no(columns[feature], split, missing == no).view(np.uint8)
+                reached[node] = reached[yes] ^ turns * (reached[yes] ^ reached[no])
+        return np.broadcast_to(reached[0], columns.shape[1])
+
+    def leaf_values(self, columns: np.ndarray) -> np.ndarray:
+        """The value of the leaf that each unit reaches."""
+        return self.leaf_value.take(self.leaves(columns))
+
+
+def goes_no(values: np.ndarray, split: float, if_missing: bool) -> np.ndarray:
+    """Which units take a split's no branch."""
+    return ~(values < split) if if_missing else values >= split
+
+
+def feature_columns(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A batch of feature vectors laid out feature by feature, as the trees read it."""
     return np.ascontiguousarray(to_matrix(features).T)
 
 
-def running_margins(trees: Sequence[Tree], base: float, features: pa.Array) -> Iterator[np.ndarray]:
-    """The margins of a batch after no tree, one tree, two trees and so on."""
+def staged_margins(
+    trees: Sequence[Tree], base: float, sizes: Sequence[int], features: pa.Array
+) -> Iterator[np.ndarray]:
+    """The margins of a batch under the first ``n`` trees, for each ``n`` in ascending ``sizes``."""
     columns = feature_columns(features)
-    any_missing = bool(np.isnan(columns).any())
-    margins = np.full(len(features), base)
-    yield margins
-    for tree in trees:
-        margins = margins + tree.leaf_values(columns, any_missing)
+    margins, used = np.full(len(features), base), 0
+    for size in sizes:
+        for tree in trees[used:size]:
+            margins = margins + tree.leaf_values(columns)
+        used = size
         yield margins
 
 
-def margins_after(trees: Sequence[Tree], base: float, sizes: Sequence[int], features: Column) -> Column:
+def margins_after(
+    trees: Sequence[Tree], base: float, sizes: Sequence[int], features: Column
+) -> Column:
     """An array with the margin of the first ``n`` trees for each ``n`` in ascending ``sizes``."""
-    needed, wanted = trees[: max(sizes)], set(sizes)
 
     @F.arrow_udf("array<double>")
     def tree_margins(batch: pa.Array) -> pa.Array:
-        stages = enumerate(running_margins(needed, base, batch))
-        return to_lists(np.column_stack([margins for size, margins in stages if size in wanted]))
+        return to_lists(np.column_stack(list(staged_margins(trees, base, sizes, batch))))
 
     return tree_margins(features)

@@ -11,28 +11,32 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultloom.functions.arrays import pack, strings
+from faultloom.functions.arrays import NAN_SQL, pack, quote, strings
 from faultloom.runtime import small_table, union_all
 
 # Spark sorts the input of a sketch aggregate once a task meets 128 groups; a slice stays below that.
 SLICE_WIDTH = 127
 
 
-def cells(units: DataFrame, sensors: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+def cells(units: DataFrame, sensors: Sequence[str], carry: Sequence[str | Column] = ()) -> DataFrame:
     """One row per unit and sensor: ``position`` in ``sensors`` and ``value``, NaN if missing."""
     slices = max(1, math.ceil(len(sensors) / SLICE_WIDTH))
     width = max(1, math.ceil(len(sensors) / slices))
+
+    def values(start: int) -> Column:
+        names = ", ".join(map(quote, sensors[start : start + width]))
+        return F.expr(f"cast(array({names}) AS array<double>)")
+
     packed = union_all(
-        units.select(
-            *carry,
-            F.lit(start).alias("start"),
-            pack(sensors[start : start + width]).alias("values"),
-        )
+        units.select(*carry, F.lit(start).alias("start"), values(start).alias("values"))
         for start in range(0, slices * width, width)
     )
-    exploded = packed.select(*carry, "start", F.posexplode_outer("values").alias("index", "value"))
-    position = (F.col("start") + F.col("index")).alias("position")
-    return exploded.where(F.col("index").isNotNull()).select(*carry, position, "value")
+    carried = packed.columns[: len(carry)]
+    return (
+        packed.select(*carried, "start", F.posexplode_outer("values").alias("index", "value"))
+        .where("index IS NOT NULL")
+        .selectExpr(*carried, "start + index AS position", f"coalesce(value, {NAN_SQL}) AS value")
+    )
 
 
 def sensor_name(sensors: Sequence[str]) -> Column:

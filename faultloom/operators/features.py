@@ -159,6 +159,11 @@ class FeatureRecipe:
         """The listed sensors and the row features over them, with missing values as 0."""
         return cls(tuple(name for name in features if name not in ROW_FEATURES), tuple(features))
 
+    @classmethod
+    def with_row_features(cls, sensors: Sequence[str]) -> "FeatureRecipe":
+        """The serving recipe for the sensors and all six row features."""
+        return cls.serving([*sensors, *ROW_FEATURES])
+
     @classmethod
     def marked(cls, sensors: Sequence[str], features: Sequence[str] | None = None) -> "FeatureRecipe":
         """The features (by default the sensors) with gaps and infinities marked by the fill value."""
@@ -169,23 +174,24 @@ class FeatureRecipe:
         """The sensors with their gaps filled by the given medians."""
         return cls(tuple(medians), tuple(medians), tuple(medians.values()))
 
-    def apply(self, units: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    def apply(self, units: DataFrame, carry: Sequence[str | Column] = ()) -> DataFrame:
         """The id, the label if there is one, the ``carry`` columns and ``features``."""
         return self.from_readings(self.pack(units, carry))
 
     def from_readings(self, packed: DataFrame) -> DataFrame:
         """Replace ``readings``, packed in the order of ``sensors``, by ``features``."""
         others = [name for name in packed.columns if name != "readings"]
-        return self.derive(packed).select(*others, self.vector().alias("features"))
+        derived = packed if set(self.features) <= set(self.sensors) else self.derive(packed)
+        return derived.select(*others, self.vector().alias("features"))
 
-    def pack(self, units: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    def pack(self, units: DataFrame, carry: Sequence[str | Column] = ()) -> DataFrame:
         """Narrow an export to its keys and ``readings``; a sensor that it lacks is missing."""
         keys = [name for name in (ID, LABEL) if name in units.columns]
         readings = pack(self.sensors, units.columns).alias("readings")
         return spread(units.select(*keys, *carry, readings), ID)
 
     def derive(self, packed: DataFrame) -> DataFrame:
-        """Add a column for every feature that is not a sensor."""
+        """Add the row statistics, and the statistics of the lines and stations that are wanted."""
         position = {sensor: index for index, sensor in enumerate(self.sensors)}
         members = {f"l{line}": names for line, names in sensors_by_line(self.sensors).items()}
         members |= {s.name: names for s, names in sensors_by_station(self.sensors).items()}
@@ -195,7 +201,7 @@ class FeatureRecipe:
             for group, sensors in members.items()
             if group in wanted
         }
-        return with_statistics(with_row_statistics(packed), groups) if wanted else packed
+        return with_statistics(with_row_statistics(packed), groups)
 
     def vector(self) -> Column:
         """The filled, ordered inputs, from ``readings`` and the columns that ``derive`` adds."""

@@ -87,8 +87,8 @@ def passes(rule: GapRule) -> Column:
 
 def summarise_gaps(counts: DataFrame) -> DataFrame:
     """One row on how sparse a table is, from its ``missing_counts``."""
-    percent = 100.0 * F.col("missing_count") / F.col("units")
-    overall = 100.0 * F.sum("missing_count") / F.sum("units")
+    percent = F.try_divide(100.0 * F.col("missing_count"), F.col("units"))
+    overall = F.try_divide(100.0 * F.sum("missing_count"), F.sum("units"))
     return counts.agg(
         F.coalesce(F.sum("units"), F.lit(0)).alias("total_cells"),
         F.coalesce(F.sum("missing_count"), F.lit(0)).alias("missing_cells"),
@@ -96,6 +96,7 @@ def summarise_gaps(counts: DataFrame) -> DataFrame:
         F.min(percent).alias("min_column_pct"),
         F.max(percent).alias("max_column_pct"),
         overall.alias("mean_column_pct"),
+        F.count_if(F.col("missing_count") == 0).cast("int").alias("complete_columns"),
         F.count_if(~passes(FOR_TUNING)).cast("int").alias("columns_over_90"),
     )
 

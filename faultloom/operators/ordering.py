@@ -9,11 +9,11 @@ task that is run again after losing its executor gives the same rows.
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultloom.functions.arrays import INFINITY
-from faultloom.runtime import task_count
+from faultloom.runtime import collect_row, task_count
 
 RANGES_PER_TASK = 4
 MAX_RANGES = 8192
@@ -76,6 +76,16 @@ def with_position(frame: DataFrame, order: str, name: str) -> DataFrame:
     return counted.withColumnRenamed("_row_so_far", name).drop("_row", "_row_total")
 
 
+def first_rows(frame: DataFrame, order: Column, count: int) -> DataFrame:
+    """The ``count`` rows with the smallest values of a unique ``order``.
+
+    Only that value is ranked; the rows are then picked by a filter, which reaches the scan.
+    """
+    smallest = frame.select(order.alias("value")).orderBy("value").limit(count)
+    last = collect_row(smallest.agg(F.max("value").alias("last")))["last"]
+    return frame.where(order <= F.lit(last))
+
+
 def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key with the greatest ``order`` columns.
 

@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -72,6 +74,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def concurrently(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent Spark actions side by side and return their results in order."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep this cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -95,10 +104,20 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
 def collect_summary(frame: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> list[dict]:
     """Fetch a result that is small by construction; fail rather than truncate if it is not."""
-    rows = frame.take(max_rows + 1)
-    if len(rows) > max_rows:
+    return collect_arrow(frame, max_rows).to_pylist()
+
+
+def collect_row(frame: DataFrame) -> dict:
+    """Fetch a one-row result; an empty result gives no entries."""
+    return next(iter(collect_summary(frame, 1)), {})
+
+
+def collect_arrow(frame: DataFrame, max_rows: int) -> pa.Table:
+    """Like ``collect_summary``, as an Arrow table."""
+    table = frame.limit(max_rows + 1).toArrow()
+    if table.num_rows > max_rows:
         raise ValueError(f"Expected a summary of at most {max_rows} rows of {frame.columns}.")
-    return [row.asDict(recursive=True) for row in rows]
+    return table
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

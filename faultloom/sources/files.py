@@ -34,6 +34,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def read(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def create(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a new text file; an existing file is an error and stays untouched."""
     system, location = _resolve(spark, path)

@@ -9,13 +9,15 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from faultloom.runtime import new_work_dir, union_all
+from faultloom.runtime import concurrently, new_work_dir, union_all
 from faultloom.sources import files
 
 log = logging.getLogger(__name__)
@@ -71,6 +73,10 @@ class Table:
         """The current rows."""
         return self._load(self.folders())
 
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """The current rows; none, under ``schema``, if nothing has been written yet."""
+        return self.read() if self.exists() else self.spark.createDataFrame([], schema)
+
     def replace(self, rows: DataFrame, delivery: str = "", partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content of the table."""
         self._write(rows, "full", delivery, partition_by)
@@ -79,6 +85,13 @@ class Table:
         """Add ``rows`` to the table."""
         self._write(rows, "part", delivery, ())
 
+    def append_new(self, rows: DataFrame, key: str) -> None:
+        """Add those of ``rows`` whose ``key`` the table does not hold yet."""
+        if self.exists():
+            held = self.read().select(F.col(key).alias("_held")).distinct()
+            rows = rows.join(held, F.col(key) == F.col("_held"), "anti")
+        self.append(rows)
+
     def replace_text(self, file_name: str, text: str) -> None:
         """Make one small text file the whole content of the table."""
         commit = self._next_commit("full", "")
@@ -133,7 +146,14 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The latest row of every key."""
-        base, *changes = (self._load([folder]) for folder in self.folders())
+        return self._overlay(*(self._load([folder]) for folder in self.folders()))
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The latest stored row of every key that occurs in ``rows``."""
+        keys = rows.select(*self.keys).distinct()
+        return self._overlay(*(self._load([f]).join(keys, self.keys, "semi") for f in self.folders()))
+
+    def _overlay(self, base: DataFrame, *changes: DataFrame) -> DataFrame:
         if not changes:
             return base
         # A key appears at most once per folder, so its window holds at most max_folders rows.
@@ -166,6 +186,11 @@ class OutputFolder:
         """The table of that name, upserted by ``keys``."""
         return KeyedTable(self.spark, self.child(name), keys)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several Parquet tables, side by side."""
+        writes = (partial(self.table(name).replace, rows) for name, rows in tables.items())
+        concurrently(self.spark, *writes)
+
     def report(self, name: str, content: dict) -> None:
         """Save a few figures as one line of JSON, replacing the earlier report of that name."""
         self.table(name).replace_text(f"{name}.json", json.dumps(content, default=str) + "\n")
@@ -173,4 +198,4 @@ class OutputFolder:
 
     def read_report(self, name: str) -> dict:
         """The latest report of that name."""
-        return json.loads(self.spark.read.text(self.table(name).folders()).first().value)
+        return json.loads(files.read(self.spark, f"{self.table(name).folders()[-1]}/{name}.json"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, NumericType
 
 from faultloom.functions.arrays import quote
-from faultloom.runtime import new_work_dir
+from faultloom.runtime import collect_row, new_work_dir
 from faultloom.settings import ID, LABEL
 from faultloom.sources import files
 from faultloom.sources.schemas import (
@@ -62,6 +62,21 @@ def read_export(spark: SparkSession, path: str, parse_once: bool = True) -> Data
     return spark.read.schema(units.schema).parquet(staged)
 
 
+def check_export(units: DataFrame, labelled: bool) -> None:
+    """Raise unless every unit has an id of its own and, if ``labelled``, a label of 0 or 1."""
+    if labelled and LABEL not in units.columns:
+        raise ValueError(f"The labelled export has no {LABEL} column.")
+    problems = {
+        "rows without an id": f"count_if({ID} IS NULL)",
+        "repeated ids": f"count({ID}) - count(DISTINCT {ID})",
+    }
+    if labelled:
+        problems["labels other than 0 or 1"] = f"count_if(({LABEL} IN (0, 1)) IS NOT TRUE)"
+    counts = collect_row(units.selectExpr(*(f"{sql} AS `{name}`" for name, sql in problems.items())))
+    if found := [f"{count} {name}" for name, count in counts.items() if count]:
+        raise ValueError(f"The export has {' and '.join(found)}.")
+
+
 def is_csv(spark: SparkSession, path: str) -> bool:
     """Whether a file, or the files of a folder, are CSV, going by their names."""
     names = [path] if files.is_file(spark, path) else [path, *files.list_names(spark, path)]

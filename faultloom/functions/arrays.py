@@ -29,11 +29,6 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < INFINITY
 
 
-def finite_or_null(value: Column) -> Column:
-    """The value if it is finite."""
-    return F.when(is_finite(value), value)
-
-
 def is_missing(value: Column) -> Column:
     """Whether a value is null or NaN. An infinity is present."""
     return value.isNull() | F.isnan(value)
@@ -54,11 +49,23 @@ def integers(values: Iterable[int]) -> Column:
     return F.from_json(F.lit(json.dumps([int(value) for value in values])), "array<int>")
 
 
+def array_sql(sensors: Sequence[str], available: Collection[str]) -> str:
+    """SQL for the sensors' values as they are in one array; null if not among ``available``."""
+    known = set(available)
+    cells = (quote(sensor) if sensor in known else "NULL" for sensor in sensors)
+    return f"cast(array({', '.join(cells)}) AS array<double>)"
+
+
 def pack(sensors: Sequence[str], available: Collection[str] | None = None) -> Column:
     """The sensors' values as one array; NaN where missing or not among the ``available`` columns."""
+    return F.expr(pack_sql(sensors, available))
+
+
+def pack_sql(sensors: Sequence[str], available: Collection[str] | None = None) -> str:
+    """``pack`` as SQL text."""
     known = set(sensors if available is None else available)
     cells = (f"coalesce({quote(s)}, {NAN_SQL})" if s in known else NAN_SQL for s in sensors)
-    return F.expr(f"array({', '.join(cells)})") if sensors else doubles([])
+    return f"array({', '.join(cells)})" if sensors else array_sql((), ())
 
 
 def unpack(frame: DataFrame, values: Column, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -78,15 +85,16 @@ def present_values(readings: Column) -> Column:
     return F.array_remove(readings, NAN)
 
 
-def pick(values: Column, positions: Sequence[int]) -> Column:
-    """The elements at fixed ``positions`` (from 0), copied in as few contiguous runs as possible."""
+def pick_sql(column: str, positions: Sequence[int]) -> str:
+    """SQL for an array's elements at fixed ``positions`` (from 0), copied in contiguous runs."""
     runs: list[list[int]] = []
     for position in positions:
         if runs and position == sum(runs[-1]):
             runs[-1][1] += 1
         else:
             runs.append([position, 1])
-    return F.concat(*(F.slice(values, start + 1, length) for start, length in runs or [(0, 0)]))
+    slices = (f"slice({column}, {start + 1}, {length})" for start, length in runs or [(0, 0)])
+    return f"concat({', '.join(slices)})"
 
 
 def gather(values: Column, positions: Column, gap: float | None = None) -> Column:

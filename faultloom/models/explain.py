@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultloom.functions.arrays import is_finite, pick
+from faultloom.functions.arrays import is_finite, pick_sql
 from faultloom.functions.layout import with_station
 from faultloom.functions.metrics import ratio
 from faultloom.functions.shapley import contributions
@@ -78,7 +78,7 @@ def strongest_contributions(model: TreeModel, examples: DataFrame, count: int) -
         """rank int, feature string, position int, mean_abs double, min_contribution double,
         max_contribution double, value_correlation double""",
     )
-    chosen = pick(F.col("contributions"), [row["position"] for row in top])
+    chosen = F.expr(pick_sql("contributions", [row["position"] for row in top]))
     values = explained.select(F.posexplode(chosen)).selectExpr("pos + 1 AS rank", "col AS value")
     medians = exact_medians(values, "rank", "value").toDF("rank", "median_contribution")
     return ranked.join(medians, "rank").select(

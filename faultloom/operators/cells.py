@@ -6,44 +6,49 @@ in total, but by more tasks, each with a fraction of the column readers open.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultloom.functions.arrays import NAN_SQL, pack, quote, strings
-from faultloom.runtime import small_table, union_all
+from faultloom.functions.arrays import array_sql, pack_sql
+from faultloom.runtime import small_table
 
 # Spark sorts the input of a sketch aggregate once a task meets 128 groups; a slice stays below that.
-SLICE_WIDTH = 127
+SLICE_WIDTH = 126
 
+# The position of the cell that every unit has, whatever it measured.
+EVERY_UNIT = -1
 
-def cells(units: DataFrame, sensors: Sequence[str], carry: Sequence[str | Column] = ()) -> DataFrame:
-    """One row per unit and sensor: ``position`` in ``sensors`` and ``value``, NaN if missing."""
+
+def cells(
+    units: DataFrame, sensors: Sequence[str], carry: Sequence[str] = (), tally: bool = False
+) -> DataFrame:
+    """One row per present value: the sensor's ``position`` in ``sensors`` and the ``value``.
+
+    With ``tally``, each unit has one more cell at ``EVERY_UNIT``, so that the same pass counts units.
+    """
     slices = max(1, math.ceil(len(sensors) / SLICE_WIDTH))
     width = max(1, math.ceil(len(sensors) / slices))
+    arrays = {
+        start: array_sql(sensors[start : start + width], units.columns)
+        for start in range(0, slices * width, width)
+    }
+    if tally:
+        arrays[EVERY_UNIT] = f"concat(array(0D), {arrays.pop(0)})"
+    selections = ([*carry, f"{start} AS start", f"{sql} AS cells"] for start, sql in arrays.items())
+    return present_cells(_scan_in_slices(units, selections), "cells", "start", carry)
 
-    def values(start: int) -> Column:
-        names = ", ".join(map(quote, sensors[start : start + width]))
-        return F.expr(f"cast(array({names}) AS array<double>)")
 
-    packed = union_all(
-        units.select(*carry, F.lit(start).alias("start"), values(start).alias("values"))
-        for start in range(0, slices * width, width)
-    )
-    carried = packed.columns[: len(carry)]
+def present_cells(frame: DataFrame, array: str, start: str, carry: Sequence[str] = ()) -> DataFrame:
+    """The values of an ``array`` expression that are not missing, with positions from ``start``."""
     return (
-        packed.select(*carried, "start", F.posexplode_outer("values").alias("index", "value"))
-        .where("index IS NOT NULL")
-        .selectExpr(*carried, "start + index AS position", f"coalesce(value, {NAN_SQL}) AS value")
+        frame.selectExpr(*carry, f"{start} AS start", f"posexplode_outer({array}) AS (index, value)")
+        .where("value IS NOT NULL AND NOT isnan(value)")
+        .selectExpr(*carry, "start + index AS position", "value")
     )
 
 
-def sensor_name(sensors: Sequence[str]) -> Column:
-    """The name of the sensor at ``position``."""
-    return F.get(strings(sensors), F.col("position")).alias("sensor")
-
-
 def sensor_table(spark: SparkSession, sensors: Sequence[str]) -> DataFrame:
     """``position`` and ``sensor``: as many rows as a schema has columns."""
     return small_table(spark, enumerate(sensors), "position int, sensor string")
@@ -56,14 +61,21 @@ def group_readings(
     carry: Sequence[str],
 ) -> DataFrame:
     """One row per unit and group of sensors, with the group's key and its packed ``readings``."""
-    slices: list[list[Column]] = []
+    slices: list[list[str]] = []
     width = SLICE_WIDTH
     for key, sensors in groups.items() or [((0,) * len(key_names), [])]:
         if width >= SLICE_WIDTH:
             slices.append([])
             width = 0
-        labels = (F.lit(part).alias(name) for part, name in zip(key, key_names, strict=True))
-        slices[-1].append(F.struct(*labels, pack(sensors).alias("readings")))
+        labels = ", ".join(f"{part} AS {name}" for part, name in zip(key, key_names, strict=True))
+        slices[-1].append(f"struct({labels}, {pack_sql(sensors)} AS readings)")
         width += len(sensors)
-    packed = union_all(units.select(*carry, F.array(*s).alias("groups")) for s in slices)
-    return packed.select(*carry, F.inline_outer("groups")).where(F.lit(bool(groups)))
+    packed = _scan_in_slices(units, ([*carry, f"array({', '.join(s)}) AS parts"] for s in slices))
+    return packed.select(*carry, F.inline_outer("parts")).where(F.lit(bool(groups)))
+
+
+def _scan_in_slices(units: DataFrame, selections: Iterable[Sequence[str]]) -> DataFrame:
+    # As one statement the union is analysed once, rather than again for every slice added.
+    selects = (f"SELECT {', '.join(columns)} FROM" for columns in selections)
+    escaped = (select.replace("{", "{{").replace("}", "}}") for select in selects)
+    return units.sparkSession.sql(" UNION ALL ".join(f"{s} {{units}}" for s in escaped), units=units)

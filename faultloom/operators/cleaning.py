@@ -33,12 +33,6 @@ def shared_sensors(sensors: Sequence[str], units: DataFrame) -> list[str]:
     return [sensor for sensor in sensors if sensor in available]
 
 
-def aligned(units: DataFrame, sensors: Sequence[str]) -> DataFrame:
-    """The table with an empty column for each of ``sensors`` that it lacks."""
-    absent = sorted(set(sensors) - set(units.columns))
-    return units.withColumns(dict.fromkeys(absent, F.lit(None).cast("double"))) if absent else units
-
-
 def gap_count(sensors: Sequence[str]) -> Column:
     """How many of the sensors a unit misses."""
     return len(sensors) - F.size(present_values(pack(sensors)))

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from faultloom.functions.arrays import is_finite, pack, strings, to_matrix
 from faultloom.operators.cells import cells
-from faultloom.operators.sampling import draw
 from faultloom.runtime import collect_summary, spread, task_count
-from faultloom.settings import ID, SEED
+from faultloom.settings import ID
 
 CORRELATION_LIMIT = 0.95
 MIN_SHARED_ROWS = 30
@@ -74,11 +73,11 @@ def duplicate_sensors(pairs: DataFrame, sensors: Sequence[str]) -> dict[str, str
 def _typical_values(units: DataFrame, sensors: Sequence[str], min_rows: int) -> dict[str, float]:
     """A random reading of each sensor that can correlate at all; sums around it do not cancel."""
     usable = (
-        cells(units, sensors, [draw(SEED, "typical").alias("draw")])
+        cells(units, sensors, [ID])
         .where(is_finite(F.col("value")))
         .groupBy("position")
         .agg(
-            F.min_by("value", "draw").alias("typical"),
+            F.min_by("value", F.xxhash64(ID)).alias("typical"),
             ((F.count("*") >= min_rows) & (F.min("value") < F.max("value"))).alias("usable"),
         )
     )

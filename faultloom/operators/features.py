@@ -1,21 +1,13 @@
 """Features derived across the sensors of one unit. None of them needs a shuffle."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultloom.functions.arrays import (
-    NAN,
-    doubles,
-    finite_or_null,
-    is_finite,
-    pack,
-    pick,
-    present_values,
-)
+from faultloom.functions.arrays import NAN_SQL, doubles, is_finite, pack, pick_sql, quote
 from faultloom.functions.layout import sensor_columns, sensors_by_line, sensors_by_station
 from faultloom.operators.cells import group_readings
 from faultloom.operators.missing import FOR_TUNING, GapProfile, GapRule
@@ -30,63 +22,61 @@ LINE_STATISTICS = ("mean", "std", "missing", "nonzero")
 ZERO_TOLERANCE = 1e-12
 
 
-def with_statistics(frame: DataFrame, groups: Mapping[str, Column]) -> DataFrame:
-    """Add statistics of each packed array in ``groups``, named ``<group>_<statistic>``.
+def _finite(value: str) -> str:
+    """SQL for a value if it is finite. Only then is it its own remainder; it is computed once."""
+    return f"nanvl(({value}) % double('inf'), NULL)"
+
+
+# Statistics of a group of sensors, from its present {values}, their {mean} and its {width}.
+_MEAN = _finite("try_divide(aggregate({values}, 0D, (total, x) -> total + x), size({values}))")
+_SQUARES = _finite("aggregate({values}, 0D, (total, x) -> total + (x - {mean}) * (x - {mean}))")
+_STATISTICS = {
+    "mean": "{mean}",
+    "std": f"if(size({{values}}) > 1, sqrt({_SQUARES} / (size({{values}}) - 1)), NULL)",
+    "min": _finite("array_min({values})"),
+    "max": _finite("array_max({values})"),
+    "range": _finite("array_max({values}) - array_min({values})"),
+    "present": "size({values})",
+    "missing": "{width} - size({values})",
+    "active": "size(array_remove({values}, 0D))",
+    "nonzero": "{width} - size({values}) + size(array_remove({values}, 0D))",
+}
+
+
+def with_statistics(
+    frame: DataFrame, groups: Mapping[str, str], wanted: Collection[str] | None = None
+) -> DataFrame:
+    """Add all or the ``wanted`` ``<group>_<statistic>`` columns; ``groups`` holds packed arrays' SQL.
 
     ``mean``, ``std`` (sample), ``min``, ``max`` and ``range`` are over the present values and null
     if undefined or not finite. ``present`` and ``missing`` count sensors, ``active`` counts present
-    values other than 0, and ``nonzero`` counts those and the missing ones. Each step is a projection
-    of its own, so no array is walked twice for one result, and unused statistics are pruned.
+    values other than 0, and ``nonzero`` counts those and the missing ones. The present values and
+    their mean get projections of their own, so that they are not worked out again for each use.
     """
-    steps = [_statistic_steps(name, readings) for name, readings in groups.items()]
-    scratch = []
-    for step in zip(*steps, strict=True):
-        columns = {name: column for group in step for name, column in group.items()}
-        scratch += [name for name in columns if name.startswith("_")]
-        frame = frame.withColumns(columns)
-    return frame.drop(*scratch)
-
-
-def _statistic_steps(group: str, readings: Column) -> list[dict[str, Column]]:
-    values, width, total, low, high, squares = (
-        F.col(f"_{group}_{name}") for name in ("values", "width", "sum", "low", "high", "squares")
-    )
-    count, active, mean = (F.col(f"{group}_{name}") for name in ("present", "active", "mean"))
-    deviations = F.aggregate(values, F.lit(0.0), lambda sum_, x: sum_ + (x - mean) * (x - mean))
-    return [
-        {f"_{group}_values": present_values(readings), f"_{group}_width": F.size(readings)},
-        {
-            f"{group}_present": F.size(values),
-            f"{group}_active": F.size(F.array_remove(values, 0.0)),
-            f"_{group}_sum": F.aggregate(values, F.lit(0.0), lambda sum_, x: sum_ + x),
-            f"_{group}_low": F.array_min(values),
-            f"_{group}_high": F.array_max(values),
-        },
-        {f"{group}_mean": finite_or_null(F.try_divide(total, count))},
-        {f"_{group}_squares": F.when(count > 1, deviations)},
-        {
-            f"{group}_std": F.sqrt(F.try_divide(finite_or_null(squares), count - 1)),
-            f"{group}_min": finite_or_null(low),
-            f"{group}_max": finite_or_null(high),
-            f"{group}_range": finite_or_null(high - low),
-            f"{group}_missing": width - count,
-            f"{group}_nonzero": width - count + active,
-        },
-    ]
+    arrays, means, results = [], [], {}
+    for group, readings in groups.items():
+        names = {part: f"_{group}_{part}" for part in ("values", "width", "mean")}
+        arrays.append(f"array_remove({readings}, {NAN_SQL}) AS {names['values']}")
+        arrays.append(f"size({readings}) AS {names['width']}")
+        means.append(f"{_MEAN.format(**names)} AS {names['mean']}")
+        results |= {f"{group}_{name}": sql.format(**names) for name, sql in _STATISTICS.items()}
+    added = [f"{sql} AS {name}" for name, sql in results.items() if wanted is None or name in wanted]
+    kept = (quote(name) for name in frame.columns if name not in results)
+    return frame.selectExpr("*", *arrays).selectExpr("*", *means).selectExpr(*kept, *added)
 
 
 def with_row_statistics(frame: DataFrame, readings: str = "readings") -> DataFrame:
     """Add the ``row_*`` statistics of a packed array, with ``missing_count`` and ``missing_ratio``."""
-    missing, present = F.col("row_missing"), F.col("row_present")
-    return with_statistics(frame, {"row": F.col(readings)}).withColumns(
-        {"missing_count": missing, "missing_ratio": F.try_divide(missing, missing + present)}
+    ratio = F.expr("try_divide(row_missing, row_missing + row_present)")
+    return with_statistics(frame, {"row": readings}).withColumns(
+        {"missing_count": F.col("row_missing"), "missing_ratio": ratio}
     )
 
 
 def unit_statistics(units: DataFrame) -> DataFrame:
     """The id and the row statistics over all sensors of an export."""
     packed = units.select(ID, pack(sensor_columns(units)).alias("readings"))
-    return with_row_statistics(packed).drop("readings")
+    return with_row_statistics(spread(packed, ID)).drop("readings")
 
 
 def cumulative_statistics(clean: DataFrame) -> DataFrame:
@@ -115,7 +105,7 @@ def line_statistics(units: DataFrame) -> DataFrame:
     """One row per unit and line with several sensors, with the unit's statistics on that line."""
     lines = {(line,): members for line, members in _measured_lines(sensor_columns(units)).items()}
     per_line = group_readings(units, lines, ["line"], [ID])
-    return with_statistics(per_line, {"line": F.col("readings")}).select(
+    return with_statistics(per_line, {"line": "readings"}).select(
         ID, "line", *(f"line_{name}" for name in LINE_STATISTICS)
     )
 
@@ -124,10 +114,9 @@ def station_means(units: DataFrame) -> DataFrame:
     """One row per unit and station it visited, with the number and mean of its values there."""
     stations = sensors_by_station(sensor_columns(units))
     per_station = group_readings(units, stations, ["line", "station"], [ID])
-    return (
-        with_statistics(per_station, {"station": F.col("readings")})
-        .where("station_present > 0")
-        .selectExpr(ID, "line", "station", "station_present AS present_count", "station_mean")
+    visits = per_station.where("NOT isnan(array_min(readings))")
+    return with_statistics(visits, {"station": "readings"}).selectExpr(
+        ID, "line", "station", "station_present AS present_count", "station_mean"
     )
 
 
@@ -197,22 +186,23 @@ class FeatureRecipe:
         members |= {s.name: names for s, names in sensors_by_station(self.sensors).items()}
         wanted = {name.rpartition("_")[0] for name in self.features if name not in position}
         groups = {
-            group: pick(F.col("readings"), [position[sensor] for sensor in sensors])
+            group: pick_sql("readings", [position[sensor] for sensor in sensors])
             for group, sensors in members.items()
             if group in wanted
         }
-        return with_statistics(with_row_statistics(packed), groups)
+        derived = with_row_statistics(packed)
+        return with_statistics(derived, groups, set(self.features)) if groups else derived
 
     def vector(self) -> Column:
         """The filled, ordered inputs, from ``readings`` and the columns that ``derive`` adds."""
         position = {sensor: index for index, sensor in enumerate(self.sensors)}
-        parts = [doubles([])]
+        parts = []
         for are_sensors, names in groupby(self.features, key=position.__contains__):
             if are_sensors:
-                parts.append(pick(F.col("readings"), [position[name] for name in names]))
+                parts.append(F.expr(pick_sql("readings", [position[name] for name in names])))
             else:
-                parts.append(F.array(*(F.coalesce(name, F.lit(NAN)) for name in names)))
-        values = F.concat(*parts)
+                parts.append(pack(list(names)))
+        values = F.concat(*parts or [doubles([])])
 
         def filled(value: Column, fill: Column) -> Column:
             if self.fill_infinite:

@@ -4,11 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultloom.operators.cells import cells, sensor_name
-from faultloom.runtime import collect_summary
+from faultloom.operators.cells import EVERY_UNIT, cells, present_cells
+from faultloom.runtime import collect_summary, small_table
+
+GAP_TABLE = "sensor string, units bigint, missing_count bigint, missing_ratio double"
 
 
 @dataclass(frozen=True)
@@ -39,20 +41,25 @@ class GapProfile:
     @classmethod
     def of(cls, units: DataFrame, sensors: Sequence[str]) -> "GapProfile":
         """Profile the sensors in one pass."""
-        return cls.from_counts(missing_counts(units, sensors), sensors)
+        return cls.from_counts(present_counts(units, sensors), sensors)
 
     @classmethod
     def of_vectors(cls, frame: DataFrame, column: str, names: Sequence[str]) -> "GapProfile":
         """Profile the named elements of a packed array column in one pass."""
-        elements = frame.select(F.posexplode_outer(column).alias("position", "value"))
-        return cls.from_counts(_count_gaps(elements, names, ()), names)
+        values = present_cells(frame, f"concat(array(0D), {column})", str(EVERY_UNIT))
+        return cls.from_counts(values.groupBy("position").count(), names)
 
     @classmethod
     def from_counts(cls, counts: DataFrame, sensors: Sequence[str]) -> "GapProfile":
-        """Fetch the result of ``missing_counts``: one row per column."""
-        rows = collect_summary(counts, len(sensors))
-        found = {row["sensor"]: row["missing_count"] for row in rows}
-        return cls(rows[0]["units"] if rows else 0, {s: found.get(s, 0) for s in sensors})
+        """Fetch the result of ``present_counts``, which has a row per column at most."""
+        present = {row["position"]: row["count"] for row in collect_summary(counts, len(sensors) + 1)}
+        units = present.get(EVERY_UNIT, 0)
+        return cls(units, {sensor: units - present.get(i, 0) for i, sensor in enumerate(sensors)})
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """``units``, ``missing_count`` and ``missing_ratio`` per ``sensor``; no rows without units."""
+        rows = [(s, self.units, n, n / self.units) for s, n in self.missing.items() if self.units]
+        return small_table(spark, rows, GAP_TABLE)
 
     def kept(self, rule: GapRule) -> list[str]:
         """The columns that pass a rule, in column order."""
@@ -67,26 +74,18 @@ class GapProfile:
         return self.units - max(self.missing.values(), default=0)
 
 
-def missing_counts(units: DataFrame, sensors: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``units``, ``missing_count`` and ``missing_ratio`` per sensor, of a table or a stream."""
-    return _count_gaps(cells(units, sensors, by), sensors, by)
-
-
-def _count_gaps(values: DataFrame, sensors: Sequence[str], by: Sequence[str]) -> DataFrame:
-    counts = values.groupBy(*by, "position").agg(
-        F.count("*").alias("units"), F.count_if(F.isnan("value")).alias("missing_count")
-    )
-    ratio = (F.col("missing_count") / F.col("units")).alias("missing_ratio")
-    return counts.select(*by, sensor_name(sensors), "units", "missing_count", ratio)
+def present_counts(units: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """The ``count`` of values per ``position``, and of units, in a table or a stream."""
+    return cells(units, sensors, tally=True).groupBy("position").count()
 
 
 def passes(rule: GapRule) -> Column:
-    """Whether a row of ``missing_counts`` passes a rule."""
+    """Whether a row of a profile's table passes a rule."""
     return rule.keeps(F.col("missing_count"), F.col("units"))
 
 
 def summarise_gaps(counts: DataFrame) -> DataFrame:
-    """One row on how sparse a table is, from its ``missing_counts``."""
+    """One row on how sparse a table is, from its columns' ``units`` and ``missing_count``."""
     percent = F.try_divide(100.0 * F.col("missing_count"), F.col("units"))
     overall = F.try_divide(100.0 * F.sum("missing_count"), F.sum("units"))
     return counts.agg(
@@ -102,7 +101,7 @@ def summarise_gaps(counts: DataFrame) -> DataFrame:
 
 
 def gap_histogram(counts: DataFrame, bins: int = 50) -> DataFrame:
-    """The columns of ``missing_counts`` in equally wide bins of their percent missing.
+    """The columns of a profile's table in equally wide bins of their percent missing.
 
     A bin holds its lower edge; the last holds both. Columns are placed by integer arithmetic. If all
     columns have the same percent, the bins span one point around it.

@@ -56,6 +56,9 @@ nodes AS (
     FROM model_trees
 )"""
 
+# Parquet statistics leave out NaN, and DuckDB drops a comparison that they seem to settle.
+HAS_PROBABILITY = "probability BETWEEN 0 AND 1 AND NOT isnan(probability)"
+
 QUALITY = """
     coalesce(tp / nullif(tp + fp, 0), 0) AS precision,
     coalesce(tp / nullif(tp + fn, 0), 0) AS recall,

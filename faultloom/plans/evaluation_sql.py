@@ -1,10 +1,10 @@
 """The results of the evaluation jobs, stated in DuckDB SQL."""
 
-from faultloom.plans.common_sql import MODELS, QUALITY, auc, confusion
+from faultloom.plans.common_sql import HAS_PROBABILITY, MODELS, QUALITY, auc, confusion
 
 _SCORES = f"""
 WITH {MODELS},
-scores AS (SELECT * FROM holdout_scores WHERE probability BETWEEN 0 AND 1 AND response IN (0, 1)),
+scores AS (SELECT * FROM holdout_scores WHERE {HAS_PROBABILITY} AND response IN (0, 1)),
 stored AS (
     SELECT model_id, coalesce(models.threshold, 0.35) AS threshold,
         {confusion("probability >= coalesce(models.threshold, 0.35)")}, {QUALITY}

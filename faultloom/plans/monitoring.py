@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultloom.functions.arrays import pack, present_values, quote
+from faultloom.functions.arrays import array_sql, present_values, unpack
 from faultloom.functions.layout import sensor_columns
 from faultloom.functions.metrics import confusion_counts, error_costs, quality
 from faultloom.functions.verdicts import (
@@ -17,10 +17,10 @@ from faultloom.functions.verdicts import (
     verdict,
     verdict_counts,
 )
-from faultloom.operators.cleaning import aligned
 from faultloom.operators.curves import ranking_quality
 from faultloom.operators.distributions import drift
 from faultloom.operators.outcomes import (
+    LABEL_HISTORY,
     apply_findings,
     label_action,
     latest_findings,
@@ -29,7 +29,7 @@ from faultloom.operators.outcomes import (
 )
 from faultloom.operators.stations import daily_throughput
 from faultloom.operators.thresholds import with_model_threshold
-from faultloom.runtime import collect_row, materialize
+from faultloom.runtime import collect_row, materialize, spread
 from faultloom.settings import DEFAULT_COSTS, ID, LABEL, ErrorCosts
 from faultloom.sources.store import KeyedTable, OutputFolder
 from faultloom.sources.tables import read_labelled, read_table, read_unlabelled
@@ -102,8 +102,7 @@ def weekly_model_monitoring(
 def sensor_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each sensor's gaps and values differ between the labelled and the unlabelled units."""
     train = read_labelled(spark, data_dir)
-    sensors = sensor_columns(train)
-    return drift(train, aligned(read_unlabelled(spark, data_dir), sensors), sensors)
+    return drift(train, read_unlabelled(spark, data_dir), sensor_columns(train))
 
 
 def approx_station_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +118,20 @@ def merge_findings(
     The first merge starts from the ``labelled`` export. Later ones write only the units they change.
     """
     findings, sensors = materialize(latest_findings(inspections)), sensor_columns(labelled)
+
+    def narrow(units: DataFrame, *keys: str) -> DataFrame:
+        return units.selectExpr(ID, *keys, f"{array_sql(sensors, units.columns)} AS readings")
+
     first = not stored.exists()
-    current = with_label_history(labelled) if first else stored.lookup(findings)
-    merged = apply_findings(current, aligned(unlabelled, sensors), findings, [*map(quote, sensors)])
-    stored.upsert((merged if first else merged.where("changed")).drop("changed"))
+    if first:
+        current = with_label_history(spread(narrow(labelled, LABEL), ID))
+    else:
+        current = narrow(stored.lookup(findings), LABEL, *LABEL_HISTORY)
+    merged = apply_findings(current, narrow(unlabelled), findings, ["readings"])
+    present = F.size(F.array_compact(present_values(F.col("readings"))))
+    rows = (merged if first else merged.where("changed")).withColumn("present_count", present)
+    keys = [ID, LABEL, *LABEL_HISTORY, "present_count"]
+    stored.upsert(unpack(rows, F.col("readings"), sensors, keys))
 
 
 def merge_inspection_labels(
@@ -132,5 +141,5 @@ def merge_inspection_labels(
     stored = OutputFolder(spark, output_dir).keyed_table("labelled_units", ID)
     labelled, unlabelled = read_labelled(spark, data_dir), read_unlabelled(spark, data_dir)
     merge_findings(stored, labelled, unlabelled, read_table(spark, data_dir, "inspections"))
-    present = F.size(present_values(pack(sensor_columns(labelled)))).alias("present_count")
-    return stored.read().select(ID, LABEL, label_action().alias("action"), "inspection_id", present)
+    action = label_action().alias("action")
+    return stored.read().select(ID, LABEL, action, "inspection_id", "present_count")

@@ -1,6 +1,6 @@
 """The results of the monitoring jobs, stated in DuckDB SQL."""
 
-from faultloom.plans.common_sql import EXPORTS, MODELS, QUALITY, auc, confusion
+from faultloom.plans.common_sql import EXPORTS, HAS_PROBABILITY, MODELS, QUALITY, auc, confusion
 
 LOGS = f"""
 WITH {MODELS},
@@ -8,7 +8,7 @@ logged AS (
     SELECT DISTINCT score_id, id, model_id, scored_at, probability,
         coalesce(models.threshold, 0.35) AS threshold,
         (probability >= coalesce(models.threshold, 0.35))::INT AS prediction
-    FROM score_log LEFT JOIN models USING (model_id) WHERE probability BETWEEN 0 AND 1
+    FROM score_log LEFT JOIN models USING (model_id) WHERE {HAS_PROBABILITY}
 ),
 verdicts AS (
     SELECT * FROM logged WHERE id IS NOT NULL

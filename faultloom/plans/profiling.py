@@ -18,7 +18,6 @@ from faultloom.operators.missing import (
     FOR_TUNING,
     GapProfile,
     gap_histogram,
-    missing_counts,
     passes,
     summarise_gaps,
 )
@@ -78,14 +77,18 @@ def _details(counts: ClassCounts, gaps: dict[str, int]) -> dict:
     }
 
 
+def _gap_table(units: DataFrame) -> DataFrame:
+    return GapProfile.of(units, sensor_columns(units)).table(units.sparkSession)
+
+
 def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor's gaps in both exports, and which of the column rules would keep it."""
-    exports = {"train": read_labelled(spark, data_dir), "test": read_unlabelled(spark, data_dir)}
-    counts = union_all(
-        missing_counts(units, sensor_columns(units)).withColumn("dataset", F.lit(name))
-        for name, units in exports.items()
+    profiles = concurrently(
+        spark,
+        lambda: _gap_table(read_labelled(spark, data_dir)).withColumn("dataset", F.lit("train")),
+        lambda: _gap_table(read_unlabelled(spark, data_dir)).withColumn("dataset", F.lit("test")),
     )
-    return counts.select(
+    return union_all(profiles).select(
         *("dataset", "sensor", "missing_count", "missing_ratio"),
         (F.col("missing_count") == 0).alias("is_complete"),
         passes(FOR_CLEANING).alias("kept_for_cleaning"),
@@ -106,7 +109,7 @@ def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_ratio_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """How the labelled export's columns are distributed by their share of gaps."""
     units = read_labelled(spark, data_dir)
-    return gap_histogram(missing_counts(units, units.columns), bins)
+    return gap_histogram(GapProfile.of(units, units.columns).table(spark), bins)
 
 
 def first_rows_missing_estimate(
@@ -116,14 +119,18 @@ def first_rows_missing_estimate(
     units = read_unlabelled(spark, data_dir)
 
     def profile(rows: DataFrame, name: str) -> DataFrame:
-        return missing_counts(rows, sensor_columns(units)).select(
+        return _gap_table(rows).select(
             "sensor",
             F.col("missing_ratio").alias(f"{name}_ratio"),
             passes(FOR_CLEANING).alias(f"kept_by_{name}"),
         )
 
-    head = first_rows(units, F.col(ID), head_rows)
-    both = profile(head, "head").join(profile(units, "full"), "sensor")
+    head, full = concurrently(
+        spark,
+        lambda: profile(first_rows(units, F.col(ID), head_rows), "head"),
+        lambda: profile(units, "full"),
+    )
+    both = head.join(full, "sensor")
     return both.select("sensor", "head_ratio", "full_ratio", "kept_by_head", "kept_by_full")
 
 
@@ -132,8 +139,7 @@ def sampled_missing_ratios(
 ) -> DataFrame:
     """Each sensor's share of gaps, estimated from a random sample of the labelled units."""
     sample = approximate_sample(read_labelled(spark, data_dir), sample_rows, seed)
-    counts = missing_counts(sample, sensor_columns(sample))
-    return counts.selectExpr("sensor", "units AS sample_rows", "missing_ratio")
+    return _gap_table(sample).selectExpr("sensor", "units AS sample_rows", "missing_ratio")
 
 
 def approx_sensor_medians(spark: SparkSession, data_dir: str) -> DataFrame:

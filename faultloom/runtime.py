@@ -2,9 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -22,11 +21,15 @@ MAX_SUMMARY_ROWS = 100_000
 def build_session(app_name: str = "faultloom") -> SparkSession:
     """Start a session suited to the jobs; master, memory and folders come from ``spark-submit``.
 
+    Small read batches keep a thousand columns within the processor's cache.
     Streams accept arbitrarily late rows, so their state is kept in RocksDB rather than on the heap.
     """
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.parquet.columnarReaderBatchSize", "500")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
@@ -64,16 +67,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` in executor memory for the actions inside the block."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

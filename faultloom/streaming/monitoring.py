@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from faultloom.functions.layout import sensor_columns
 from faultloom.functions.verdicts import has_probability, verdict_counts
-from faultloom.operators.missing import FOR_CLEANING, missing_counts, passes
+from faultloom.operators.missing import FOR_CLEANING, GAP_TABLE, GapProfile, passes, present_counts
 from faultloom.operators.outcomes import decided, inspection_outcomes, latest_verdicts, unit_scores
 from faultloom.operators.thresholds import with_prediction
 from faultloom.runtime import materialize
@@ -21,8 +21,16 @@ def stream_missing_profile(
 ) -> DataFrame:
     """Keep each sensor's gap counts current in ``gap_profile`` without rereading old export files."""
     units = read_stream(spark, data_dir, LABELLED_EXPORT, pace)
-    profile = missing_counts(units, sensor_columns(units)).withColumn("kept", passes(FOR_CLEANING))
-    return keep_current(profile, OutputFolder(spark, output_dir), "gap_profile", ["sensor"], pace)
+    output, sensors = OutputFolder(spark, output_dir), sensor_columns(units)
+    table = output.table("gap_profile")
+
+    def publish(counts: DataFrame, _: str) -> None:
+        profile = GapProfile.from_counts(counts, sensors).table(spark)
+        table.replace(profile.withColumn("kept", passes(FOR_CLEANING)).coalesce(1))
+
+    counts = present_counts(units, sensors)
+    start(counts, publish, output, "gap_profile", pace, mode="complete").awaitTermination()
+    return table.read_or_empty(f"{GAP_TABLE}, kept boolean")
 
 
 def stream_hourly_verdict_counts(

@@ -15,13 +15,13 @@ from faultloom.operators.cleaning import (
     completeness_by_chunk,
     loss_by_gap_count,
     shared_sensors,
-    well_filled_sensors,
 )
 from faultloom.operators.correlation import CORRELATION_LIMIT, correlated_pairs, duplicate_sensors
 from faultloom.operators.distributions import sensor_medians
 from faultloom.operators.features import FeatureRecipe
 from faultloom.operators.missing import FOR_TRAINING, GapProfile
 from faultloom.operators.sampling import ClassCounts
+from faultloom.plans.inputs import kept_sensors
 from faultloom.runtime import concurrently, small_table
 from faultloom.settings import ID, LABEL
 from faultloom.sources.store import OutputFolder
@@ -32,17 +32,6 @@ log = logging.getLogger(__name__)
 CLEAN_UNLABELLED, CLEAN_LABELLED = "clean_unlabelled", "clean_labelled"
 
 
-def kept_sensors(spark: SparkSession, data_dir: str, units: DataFrame) -> list[str]:
-    """The sensors of ``units`` that are well filled among the units awaiting a verdict."""
-    return shared_sensors(well_filled_sensors(read_unlabelled(spark, data_dir)), units)
-
-
-def read_clean_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled units that miss none of the kept sensors, with only those sensors."""
-    units = read_labelled(spark, data_dir)
-    return clean_units(units, kept_sensors(spark, data_dir, units))
-
-
 def write_clean_unlabelled(
     units: DataFrame, output: OutputFolder, min_complete_rows: int | None = MIN_COMPLETE_ROWS
 ) -> SensorChoice:

@@ -15,7 +15,7 @@ from faultloom.operators.features import (
     unit_statistics,
 )
 from faultloom.operators.rules import check_factors, classify_ranges
-from faultloom.plans.cleaning import read_clean_labelled
+from faultloom.plans.inputs import read_clean_labelled
 from faultloom.runtime import materialize
 from faultloom.settings import FILL_VALUE, ID, LABEL
 from faultloom.sources.store import OutputFolder

@@ -11,6 +11,9 @@ import numpy as np
 from faultloom.functions.trees import LEAF, Tree
 
 BINS = 64
+# Where the model is confidently wrong the loss has almost no curvature, and Newton steps run away.
+# As in that paper they are bounded: here by the step that a pure leaf takes from even odds.
+MAX_STEP = 2.0
 _CELLS_PER_COUNT = 2**17
 _ROUNDING_NOISE = 1e-6
 
@@ -32,9 +35,16 @@ class Boosting:
     min_gain: float = 0.0
     l2_penalty: float = 1.0
 
+    def __post_init__(self):
+        shares = self.learning_rate, self.row_share, self.feature_share
+        if not all(0 < share <= 1 for share in shares) or self.l2_penalty <= 0:
+            raise ValueError(f"Rates and shares must lie in (0, 1] and the penalty above 0: {self}")
+        if min(self.trees, self.depth) < 0:
+            raise ValueError(f"Trees and depth cannot be negative: {self}")
+
     def leaf_value(self, sums: np.ndarray) -> np.ndarray:
         """The shrunken Newton step for units with these gradient and curvature sums."""
-        return -self.learning_rate * sums[0] / (sums[1] + self.l2_penalty)
+        return -self.learning_rate * np.clip(sums[0] / (sums[1] + self.l2_penalty), -MAX_STEP, MAX_STEP)
 
     def worth(self, sums: np.ndarray) -> np.ndarray:
         """Twice the loss that a full Newton step saves on such units."""

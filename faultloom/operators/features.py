@@ -3,6 +3,7 @@
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from faultloom.functions.arrays import NAN_SQL, doubles, is_finite, pack, pick_s
 from faultloom.functions.layout import sensor_columns, sensors_by_line, sensors_by_station
 from faultloom.operators.cells import group_readings
 from faultloom.operators.missing import FOR_TUNING, GapProfile, GapRule
-from faultloom.runtime import spread
+from faultloom.runtime import materialize, spread
 from faultloom.settings import FILL_VALUE, ID, LABEL
 
 ROW_STATISTICS = ("row_mean", "row_std", "row_min", "row_max", "row_range")
@@ -228,16 +229,35 @@ def station_recipe(sensors: Sequence[str], stations: int = 10) -> FeatureRecipe:
     return FeatureRecipe(tuple(sensors), (*sensors, *ROW_STATISTICS, *means))
 
 
-def engineered_recipe(
-    units: DataFrame, rule: GapRule = FOR_TUNING
-) -> tuple[FeatureRecipe, list[str]]:
-    """All sensors with row and line features, less the nearly empty ones, and the names dropped."""
+class Engineered(NamedTuple):
+    """Examples with all usable sensor, row and line features, their recipe and the names dropped."""
+
+    examples: DataFrame
+    recipe: FeatureRecipe
+    dropped: list[str]
+
+    def summary(self) -> dict:
+        """What it takes to build the same matrix again, for a report."""
+        return {"features": self.recipe.features, "dropped": self.dropped, "fill_value": FILL_VALUE}
+
+
+def engineer_features(units: DataFrame, rule: GapRule = FOR_TUNING) -> Engineered:
+    """Add row and line features, drop the nearly empty columns and mark gaps and infinities.
+
+    Sensors are judged first and derived features afterwards, so that these are computed only once.
+    """
     sensors = sensor_columns(units)
     derived = [*ROW_STATISTICS, "missing_count", "missing_ratio", "row_nonzero"]
     derived += [f"l{line}_{name}" for line in _measured_lines(sensors) for name in LINE_STATISTICS]
-    candidates = [*sensors, *derived]
-
-    unfilled = FeatureRecipe(tuple(sensors), tuple(candidates), fill=()).apply(units)
-    kept = GapProfile.of_vectors(unfilled, "features", candidates).kept(rule)
-    dropped = sorted(set(candidates) - set(kept), key=candidates.index)
-    return FeatureRecipe.marked(sensors, kept), dropped
+    kept = GapProfile.of(units, sensors).kept(rule)
+    candidates = (*kept, *derived)
+    unfilled = materialize(FeatureRecipe(tuple(sensors), candidates, fill=()).apply(units))
+
+    tail = pick_sql("features", range(len(kept), len(candidates)))
+    kept += GapProfile.of_vectors(unfilled, tail, derived).kept(rule)
+    packed = unfilled.withColumnRenamed("features", "readings")
+    return Engineered(
+        FeatureRecipe.marked(candidates, kept).from_readings(packed),
+        FeatureRecipe.marked(sensors, kept),
+        [name for name in (*sensors, *derived) if name not in kept],
+    )

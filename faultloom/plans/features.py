@@ -8,7 +8,7 @@ from faultloom.models.registry import ModelRegistry
 from faultloom.operators.features import (
     ROW_FEATURES,
     cumulative_statistics,
-    engineered_recipe,
+    engineer_features,
     line_statistics,
     station_mean_columns,
     station_means,
@@ -16,8 +16,7 @@ from faultloom.operators.features import (
 )
 from faultloom.operators.rules import check_factors, classify_ranges
 from faultloom.plans.inputs import read_clean_labelled
-from faultloom.runtime import materialize
-from faultloom.settings import FILL_VALUE, ID, LABEL
+from faultloom.settings import ID, LABEL
 from faultloom.sources.store import OutputFolder
 from faultloom.sources.tables import read_labelled, read_unlabelled
 
@@ -55,15 +54,11 @@ def engineered_feature_table(
 
     Writes ``engineered_features`` with a column per feature, and the ``feature_list`` report.
     """
-    units, output = read_labelled(spark, data_dir), OutputFolder(spark, output_dir)
-    recipe, dropped = engineered_recipe(units)
-    examples = materialize(recipe.apply(units))
-    named = unpack(examples, F.col("features"), recipe.features, [ID, LABEL])
+    output, engineered = OutputFolder(spark, output_dir), engineer_features(read_labelled(spark, data_dir))
+    named = unpack(engineered.examples, F.col("features"), engineered.recipe.features, [ID, LABEL])
     output.table("engineered_features").replace(named)
-    output.report(
-        "feature_list", {"features": recipe.features, "dropped": dropped, "fill_value": FILL_VALUE}
-    )
-    return examples
+    output.report("feature_list", engineered.summary())
+    return engineered.examples
 
 
 def prepare_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,14 +83,13 @@ def task_count(spark: SparkSession) -> int:
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a small input ahead of expensive per-row work.
 
-    An input with enough files or bytes to fill the cluster by itself is not shuffled.
+    Only an input of a few files and at most one split's bytes is shuffled; a larger one is not.
     """
     if frame.isStreaming:
         return frame
     spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = frame.inputFiles()
-    if 0 < len(paths) < cores and sum(files.size(spark, p) for p in paths) < cores * SPLIT_BYTES:
+    cores, paths = spark.sparkContext.defaultParallelism, frame.inputFiles()
+    if 0 < len(paths) <= cores // 2 and sum(files.size(spark, path) for path in paths) <= SPLIT_BYTES:
         return frame.repartition(cores, *keys)
     return frame
 

@@ -30,7 +30,7 @@ def test_row_statistics_of_odd_rows(spark):
     units = spark.createDataFrame(rows, "id bigint, a double, `b.c` double, `d e` double")
     found = unit_statistics(units).orderBy("id").select(*ROW_FEATURES).collect()
     for row, (_, expected) in zip(found, HAND_WORKED, strict=True):
-        assert tuple(row) == pytest.approx(expected, rel=1e-12)
+        assert tuple(row) == pytest.approx(expected, abs=1e-12)
 
 
 def test_serving_takes_statistics_before_filling_and_ignores_unlisted_columns(spark):

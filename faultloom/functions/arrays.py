@@ -49,23 +49,21 @@ def integers(values: Iterable[int]) -> Column:
     return F.from_json(F.lit(json.dumps([int(value) for value in values])), "array<int>")
 
 
-def array_sql(sensors: Sequence[str], available: Collection[str]) -> str:
+def array_sql(sensors: Sequence[str], available: Collection[str] | None = None) -> str:
     """SQL for the sensors' values as they are in one array; null if not among ``available``."""
-    known = set(available)
+    known = set(sensors if available is None else available)
     cells = (quote(sensor) if sensor in known else "NULL" for sensor in sensors)
     return f"cast(array({', '.join(cells)}) AS array<double>)"
 
 
-def pack(sensors: Sequence[str], available: Collection[str] | None = None) -> Column:
-    """The sensors' values as one array; NaN where missing or not among the ``available`` columns."""
-    return F.expr(pack_sql(sensors, available))
+def packed_sql(array: str) -> str:
+    """SQL for an array with its nulls turned into NaN."""
+    return f"transform({array}, cell -> coalesce(cell, {NAN_SQL}))"
 
 
-def pack_sql(sensors: Sequence[str], available: Collection[str] | None = None) -> str:
-    """``pack`` as SQL text."""
-    known = set(sensors if available is None else available)
-    cells = (f"coalesce({quote(s)}, {NAN_SQL})" if s in known else NAN_SQL for s in sensors)
-    return f"array({', '.join(cells)})" if sensors else array_sql((), ())
+def pack(sensors: Sequence[str], available: Collection[str] | None = None) -> Column:
+    """The sensors' values as one array; NaN where missing or not among the ``available`` columns."""
+    return F.expr(packed_sql(array_sql(sensors, available)))
 
 
 def unpack(frame: DataFrame, values: Column, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -80,9 +78,19 @@ def names_at(names: Sequence[str], positions: Column) -> Column:
     return F.transform(positions, lambda position: F.get(known, position))
 
 
-def present_values(readings: Column) -> Column:
-    """The values of a packed array that are not missing."""
-    return F.array_remove(readings, NAN)
+def present_sql(array: str) -> str:
+    """SQL for the values of an array that are not missing; NaN sorts above infinity."""
+    return f"filter({array}, cell -> cell <= double('inf'))"
+
+
+def present_count(array: str) -> Column:
+    """How many values of an array, given as SQL, are not missing."""
+    return F.expr(f"size({present_sql(array)})")
+
+
+def any_present(array: str) -> Column:
+    """Whether an array, given as SQL, has a value that is not missing."""
+    return F.expr(f"(array_min({array}) <= double('inf')) IS TRUE")
 
 
 def pick_sql(column: str, positions: Sequence[int]) -> str:

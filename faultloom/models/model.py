@@ -31,8 +31,8 @@ class TreeModel:
 
     def score_beside(self, other: "TreeModel", units: DataFrame, name: str) -> DataFrame:
         """Like ``score``, with another model's probability under ``name`` from the same scan."""
-        theirs = pack(other.recipe.sensors, units.columns).alias("theirs")
-        ours = self.recipe.apply(units, [theirs])
+        theirs = pack(other.recipe.sensors, units.columns)
+        ours = self.recipe.apply(units.withColumn("theirs", theirs), ["theirs"])
         ours = ours.withColumnsRenamed({"features": "ours", "theirs": "readings"})
         both = other.recipe.from_readings(ours).withColumn(name, other.probability())
         return self.predict(both.drop("features").withColumnRenamed("ours", "features"))

@@ -11,8 +11,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultloom.functions.arrays import array_sql, pack_sql
-from faultloom.runtime import small_table
+from faultloom.functions.arrays import array_sql
+from faultloom.runtime import is_small, small_table, spread
+from faultloom.settings import ID
 
 # Spark sorts the input of a sketch aggregate once a task meets 128 groups; a slice stays below that.
 SLICE_WIDTH = 126
@@ -28,16 +29,10 @@ def cells(
 
     With ``tally``, each unit has one more cell at ``EVERY_UNIT``, so that the same pass counts units.
     """
-    slices = max(1, math.ceil(len(sensors) / SLICE_WIDTH))
-    width = max(1, math.ceil(len(sensors) / slices))
-    arrays = {
-        start: array_sql(sensors[start : start + width], units.columns)
-        for start in range(0, slices * width, width)
-    }
+    arrays = _slice_arrays(units, sensors)
     if tally:
         arrays[EVERY_UNIT] = f"concat(array(0D), {arrays.pop(0)})"
-    selections = ([*carry, f"{start} AS start", f"{sql} AS cells"] for start, sql in arrays.items())
-    return present_cells(_scan_in_slices(units, selections), "cells", "start", carry)
+    return present_cells(_scan_in_slices(units, _selections(arrays, carry)), "cells", "start", carry)
 
 
 def present_cells(frame: DataFrame, array: str, start: str, carry: Sequence[str] = ()) -> DataFrame:
@@ -54,13 +49,27 @@ def sensor_table(spark: SparkSession, sensors: Sequence[str]) -> DataFrame:
     return small_table(spark, enumerate(sensors), "position int, sensor string")
 
 
+def unit_readings(units: DataFrame, sensors: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """The ``carry`` columns, among them the id, and the sensors' values as ``readings``.
+
+    A large export is just projected. A small one is spread over the cores; if it is also very wide,
+    that shuffle puts its slices back together, which spares one task from reading all columns.
+    """
+    if len(sensors) <= 4 * SLICE_WIDTH or not is_small(units):
+        return spread(units.selectExpr(*carry, f"{array_sql(sensors, units.columns)} AS readings"), ID)
+    slices = _scan_in_slices(units, _selections(_slice_arrays(units, sensors), carry))
+    whole = "flatten(sort_array(collect_list(struct(start, cells))).cells)"
+    checked = f"if(count_if(start = 0) = 1, {whole}, raise_error('The export repeats id ' || {ID}))"
+    return spread(slices, ID).groupBy(*carry).agg(F.expr(checked).alias("readings"))
+
+
 def group_readings(
     units: DataFrame,
     groups: Mapping[tuple[int, ...], Sequence[str]],
     key_names: Sequence[str],
     carry: Sequence[str],
 ) -> DataFrame:
-    """One row per unit and group of sensors, with the group's key and its packed ``readings``."""
+    """One row per unit and group of sensors, with the group's key and its values as ``readings``."""
     slices: list[list[str]] = []
     width = SLICE_WIDTH
     for key, sensors in groups.items() or [((0,) * len(key_names), [])]:
@@ -68,12 +77,23 @@ def group_readings(
             slices.append([])
             width = 0
         labels = ", ".join(f"{part} AS {name}" for part, name in zip(key, key_names, strict=True))
-        slices[-1].append(f"struct({labels}, {pack_sql(sensors)} AS readings)")
+        slices[-1].append(f"struct({labels}, {array_sql(sensors)} AS readings)")
         width += len(sensors)
     packed = _scan_in_slices(units, ([*carry, f"array({', '.join(s)}) AS parts"] for s in slices))
     return packed.select(*carry, F.inline_outer("parts")).where(F.lit(bool(groups)))
 
 
+def _slice_arrays(units: DataFrame, sensors: Sequence[str]) -> dict[int, str]:
+    slices = max(1, math.ceil(len(sensors) / SLICE_WIDTH))
+    width = max(1, math.ceil(len(sensors) / slices))
+    starts = range(0, slices * width, width)
+    return {start: array_sql(sensors[start : start + width], units.columns) for start in starts}
+
+
+def _selections(arrays: Mapping[int, str], carry: Sequence[str]) -> list[list[str]]:
+    return [[*carry, f"{start} AS start", f"{sql} AS cells"] for start, sql in arrays.items()]
+
+
 def _scan_in_slices(units: DataFrame, selections: Iterable[Sequence[str]]) -> DataFrame:
     # As one statement the union is analysed once, rather than again for every slice added.
     selects = (f"SELECT {', '.join(columns)} FROM" for columns in selections)

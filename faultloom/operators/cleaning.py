@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultloom.functions.arrays import pack, present_values, quote
+from faultloom.functions.arrays import array_sql, present_count, quote
 from faultloom.functions.layout import sensor_columns
 from faultloom.operators.missing import FOR_CLEANING, GapProfile
 from faultloom.operators.ordering import with_position
@@ -35,7 +35,7 @@ def shared_sensors(sensors: Sequence[str], units: DataFrame) -> list[str]:
 
 def gap_count(sensors: Sequence[str]) -> Column:
     """How many of the sensors a unit misses."""
-    return len(sensors) - F.size(present_values(pack(sensors)))
+    return len(sensors) - present_count(array_sql(sensors))
 
 
 def clean_units(units: DataFrame, sensors: Sequence[str]) -> DataFrame:

@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultloom.functions.arrays import is_finite, pack, strings, to_matrix
-from faultloom.operators.cells import cells
-from faultloom.runtime import collect_summary, spread, task_count
+from faultloom.functions.arrays import is_finite, strings, to_matrix
+from faultloom.operators.cells import cells, unit_readings
+from faultloom.runtime import collect_summary, task_count
 from faultloom.settings import ID
 
 CORRELATION_LIMIT = 0.95
@@ -36,7 +36,7 @@ def correlated_pairs(
     """
     typical = _typical_values(units, sensors, min_rows)
     shift = np.array(list(typical.values()))
-    packed = spread(units.select(ID, pack(list(typical)).alias("readings")), ID)
+    packed = unit_readings(units, list(typical), [ID])
     sums = (
         packed.coalesce(task_count(units.sparkSession))
         .mapInArrow(lambda batches: _partial_sums(batches, shift), "first int, sums array<double>")

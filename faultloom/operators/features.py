@@ -8,11 +8,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultloom.functions.arrays import NAN_SQL, doubles, is_finite, pack, pick_sql, quote
+from faultloom.functions.arrays import (
+    any_present,
+    doubles,
+    is_finite,
+    pack,
+    packed_sql,
+    pick_sql,
+    present_sql,
+    quote,
+)
 from faultloom.functions.layout import sensor_columns, sensors_by_line, sensors_by_station
-from faultloom.operators.cells import group_readings
+from faultloom.operators.cells import group_readings, unit_readings
 from faultloom.operators.missing import FOR_TUNING, GapProfile, GapRule
-from faultloom.runtime import materialize, spread
+from faultloom.runtime import materialize
 from faultloom.settings import FILL_VALUE, ID, LABEL
 
 ROW_STATISTICS = ("row_mean", "row_std", "row_min", "row_max", "row_range")
@@ -47,7 +56,7 @@ _STATISTICS = {
 def with_statistics(
     frame: DataFrame, groups: Mapping[str, str], wanted: Collection[str] | None = None
 ) -> DataFrame:
-    """Add all or the ``wanted`` ``<group>_<statistic>`` columns; ``groups`` holds packed arrays' SQL.
+    """Add all or the ``wanted`` ``<group>_<statistic>`` columns; ``groups`` holds arrays as SQL.
 
     ``mean``, ``std`` (sample), ``min``, ``max`` and ``range`` are over the present values and null
     if undefined or not finite. ``present`` and ``missing`` count sensors, ``active`` counts present
@@ -57,7 +66,7 @@ def with_statistics(
     arrays, means, results = [], [], {}
     for group, readings in groups.items():
         names = {part: f"_{group}_{part}" for part in ("values", "width", "mean")}
-        arrays.append(f"array_remove({readings}, {NAN_SQL}) AS {names['values']}")
+        arrays.append(f"{present_sql(readings)} AS {names['values']}")
         arrays.append(f"size({readings}) AS {names['width']}")
         means.append(f"{_MEAN.format(**names)} AS {names['mean']}")
         results |= {f"{group}_{name}": sql.format(**names) for name, sql in _STATISTICS.items()}
@@ -67,7 +76,7 @@ def with_statistics(
 
 
 def with_row_statistics(frame: DataFrame, readings: str = "readings") -> DataFrame:
-    """Add the ``row_*`` statistics of a packed array, with ``missing_count`` and ``missing_ratio``."""
+    """Add the ``row_*`` statistics of an array, with ``missing_count`` and ``missing_ratio``."""
     ratio = F.expr("try_divide(row_missing, row_missing + row_present)")
     return with_statistics(frame, {"row": readings}).withColumns(
         {"missing_count": F.col("row_missing"), "missing_ratio": ratio}
@@ -76,8 +85,7 @@ def with_row_statistics(frame: DataFrame, readings: str = "readings") -> DataFra
 
 def unit_statistics(units: DataFrame) -> DataFrame:
     """The id and the row statistics over all sensors of an export."""
-    packed = units.select(ID, pack(sensor_columns(units)).alias("readings"))
-    return with_row_statistics(spread(packed, ID)).drop("readings")
+    return with_row_statistics(unit_readings(units, sensor_columns(units), [ID])).drop("readings")
 
 
 def cumulative_statistics(clean: DataFrame) -> DataFrame:
@@ -115,7 +123,7 @@ def station_means(units: DataFrame) -> DataFrame:
     """One row per unit and station it visited, with the number and mean of its values there."""
     stations = sensors_by_station(sensor_columns(units))
     per_station = group_readings(units, stations, ["line", "station"], [ID])
-    visits = per_station.where("NOT isnan(array_min(readings))")
+    visits = per_station.where(any_present("readings"))
     return with_statistics(visits, {"station": "readings"}).selectExpr(
         ID, "line", "station", "station_present AS present_count", "station_mean"
     )
@@ -164,7 +172,7 @@ class FeatureRecipe:
         """The sensors with their gaps filled by the given medians."""
         return cls(tuple(medians), tuple(medians), tuple(medians.values()))
 
-    def apply(self, units: DataFrame, carry: Sequence[str | Column] = ()) -> DataFrame:
+    def apply(self, units: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The id, the label if there is one, the ``carry`` columns and ``features``."""
         return self.from_readings(self.pack(units, carry))
 
@@ -174,11 +182,11 @@ class FeatureRecipe:
         derived = packed if set(self.features) <= set(self.sensors) else self.derive(packed)
         return derived.select(*others, self.vector().alias("features"))
 
-    def pack(self, units: DataFrame, carry: Sequence[str | Column] = ()) -> DataFrame:
+    def pack(self, units: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Narrow an export to its keys and ``readings``; a sensor that it lacks is missing."""
         keys = [name for name in (ID, LABEL) if name in units.columns]
-        readings = pack(self.sensors, units.columns).alias("readings")
-        return spread(units.select(*keys, *carry, readings), ID)
+        narrow = unit_readings(units, self.sensors, [*keys, *carry])
+        return narrow.withColumn("readings", F.expr(packed_sql("readings")))
 
     def derive(self, packed: DataFrame) -> DataFrame:
         """Add the row statistics, and the statistics of the lines and stations that are wanted."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultloom.functions.arrays import present_values
+from faultloom.functions.arrays import any_present
 from faultloom.functions.layout import (
     Station,
     sensor_columns,
@@ -42,7 +42,7 @@ def station_traffic(units: DataFrame) -> DataFrame:
     """Each station's visitors, the defects among them, and their rate against the whole table's."""
     stations = sensors_by_station(sensor_columns(units))
     visits = group_readings(units, stations, ["line", "station"], [LABEL])
-    visits = visits.withColumn("visited", F.size(present_values(F.col("readings"))) > 0)
+    visits = visits.withColumn("visited", any_present("readings"))
     visitors, defects = F.count_if("visited"), F.count_if(F.col("visited") & (F.col(LABEL) == 1))
     rate = F.try_divide(defects, visitors)
     return visits.groupBy("line", "station").agg(

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultloom.functions.arrays import pack, present_values, quote
+from faultloom.functions.arrays import pack, present_count, quote
 from faultloom.functions.layout import sensor_columns
 from faultloom.operators.cleaning import (
     MIN_COMPLETE_ROWS,
@@ -108,7 +108,7 @@ def median_fill(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     medians = sensor_medians(units, sensors)
     OutputFolder(spark, output_dir).report("medians", medians)
     recipe = FeatureRecipe.median_filled(medians)
-    gaps = len(sensors) - F.size(present_values(F.col("readings")))
+    gaps = len(sensors) - present_count("readings")
     return recipe.pack(units).select(
         ID, LABEL, gaps.alias("filled_count"), recipe.vector().alias("readings")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultloom.functions.arrays import array_sql, present_values, unpack
+from faultloom.functions.arrays import present_count, unpack
 from faultloom.functions.layout import sensor_columns
 from faultloom.functions.metrics import confusion_counts, error_costs, quality
 from faultloom.functions.verdicts import (
@@ -17,6 +17,7 @@ from faultloom.functions.verdicts import (
     verdict,
     verdict_counts,
 )
+from faultloom.operators.cells import unit_readings
 from faultloom.operators.curves import ranking_quality
 from faultloom.operators.distributions import drift
 from faultloom.operators.outcomes import (
@@ -29,7 +30,7 @@ from faultloom.operators.outcomes import (
 )
 from faultloom.operators.stations import daily_throughput
 from faultloom.operators.thresholds import with_model_threshold
-from faultloom.runtime import collect_row, materialize, spread
+from faultloom.runtime import collect_row, materialize
 from faultloom.settings import DEFAULT_COSTS, ID, LABEL, ErrorCosts
 from faultloom.sources.store import KeyedTable, OutputFolder
 from faultloom.sources.tables import read_labelled, read_table, read_unlabelled
@@ -118,17 +119,13 @@ def merge_findings(
     The first merge starts from the ``labelled`` export. Later ones write only the units they change.
     """
     findings, sensors = materialize(latest_findings(inspections)), sensor_columns(labelled)
-
-    def narrow(units: DataFrame, *keys: str) -> DataFrame:
-        return units.selectExpr(ID, *keys, f"{array_sql(sensors, units.columns)} AS readings")
-
     first = not stored.exists()
     if first:
-        current = with_label_history(spread(narrow(labelled, LABEL), ID))
+        current = with_label_history(unit_readings(labelled, sensors, [ID, LABEL]))
     else:
-        current = narrow(stored.lookup(findings), LABEL, *LABEL_HISTORY)
-    merged = apply_findings(current, narrow(unlabelled), findings, ["readings"])
-    present = F.size(F.array_compact(present_values(F.col("readings"))))
+        current = unit_readings(stored.lookup(findings), sensors, [ID, LABEL, *LABEL_HISTORY])
+    merged = apply_findings(current, unit_readings(unlabelled, sensors, [ID]), findings, ["readings"])
+    present = present_count("readings")
     rows = (merged if first else merged.where("changed")).withColumn("present_count", present)
     keys = [ID, LABEL, *LABEL_HISTORY, "present_count"]
     stored.upsert(unpack(rows, F.col("readings"), sensors, keys))

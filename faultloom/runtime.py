@@ -80,18 +80,19 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a small input ahead of expensive per-row work.
-
-    Only an input of a few files and at most one split's bytes is shuffled; a larger one is not.
-    """
+def is_small(frame: DataFrame) -> bool:
+    """Whether a table comes from too few files to keep the cores busy, and from few bytes."""
     if frame.isStreaming:
-        return frame
-    spark = frame.sparkSession
-    cores, paths = spark.sparkContext.defaultParallelism, frame.inputFiles()
-    if 0 < len(paths) <= cores // 2 and sum(files.size(spark, path) for path in paths) <= SPLIT_BYTES:
-        return frame.repartition(cores, *keys)
-    return frame
+        return False
+    spark, paths = frame.sparkSession, frame.inputFiles()
+    few_files = 0 < len(paths) <= spark.sparkContext.defaultParallelism // 2
+    return few_files and sum(files.size(spark, path) for path in paths) <= SPLIT_BYTES
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a small input ahead of expensive work; leave a larger one alone."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, *keys) if is_small(frame) else frame
 
 
 def collect_summary(frame: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> list[dict]:

@@ -27,9 +27,9 @@ from faultloom.streaming import rollout
 from faultloom.streaming import scoring as scoring_streams
 
 JOB_MODULES = (
-    *(profiling, cleaning, features, sampling, training, lifecycle),
-    *(evaluation, scoring, intake, explanation, monitoring),
-    *(scoring_streams, monitoring_streams, rollout),
+    profiling, cleaning, features, sampling, training, lifecycle,
+    evaluation, scoring, intake, explanation, monitoring,
+    scoring_streams, monitoring_streams, rollout,
 )
 
 

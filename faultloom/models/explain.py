@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultloom.functions.arrays import is_finite, pick_sql
+from faultloom.functions.arrays import is_finite, pick_sql, strings
 from faultloom.functions.layout import with_station
 from faultloom.functions.metrics import ratio
 from faultloom.functions.shapley import contributions
@@ -66,6 +66,23 @@ def with_contributions(model: TreeModel, examples: DataFrame) -> DataFrame:
     return examples.withColumn("contributions", contributions(model.trees, F.col("features")))
 
 
+def main_reasons(model: TreeModel, examples: DataFrame, count: int) -> DataFrame:
+    """For each unit, up to ``count`` features that raise its margin most, with their values."""
+    ranked = f"""slice(sort_array(filter(
+        transform(contributions, (effect, position) -> struct(-effect AS fall, position)),
+        reason -> reason.fall < 0)), 1, {int(count)})"""
+    carried = [name for name in examples.columns if name != "features"]
+    reasons = with_contributions(model, examples).selectExpr("*", f"posexplode({ranked}) AS (place, reason)")
+    position = F.col("reason.position")
+    return reasons.select(
+        *carried,
+        (F.col("place") + 1).alias("rank"),
+        F.get(strings(model.recipe.features), position).alias("feature"),
+        F.get("features", position).alias("value"),
+        (-F.col("reason.fall")).alias("contribution"),
+    )
+
+
 def strongest_contributions(model: TreeModel, examples: DataFrame, count: int) -> DataFrame:
     """The features with the highest mean absolute contribution, and how their contributions lie."""
     explained = materialize(with_contributions(model, examples.select("features")))
@@ -82,8 +99,8 @@ def strongest_contributions(model: TreeModel, examples: DataFrame, count: int) -
     values = explained.select(F.posexplode(chosen)).selectExpr("pos + 1 AS rank", "col AS value")
     medians = exact_medians(values, "rank", "value").toDF("rank", "median_contribution")
     return ranked.join(medians, "rank").select(
-        *("rank", "feature", "mean_abs"),
-        *("min_contribution", "median_contribution", "max_contribution", "value_correlation"),
+        "rank", "feature", "mean_abs",
+        "min_contribution", "median_contribution", "max_contribution", "value_correlation",
     )
 
 

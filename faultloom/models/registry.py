@@ -69,17 +69,17 @@ class ModelRegistry:
 
         The trees go first and the config row last, so a stop leaves no half-saved model in view.
         """
-        used = self.configs().unionByName(self.trees().select("model_id"), allowMissingColumns=True)
-        last = collect_row(used.selectExpr("max(model_id) AS id", "max(saved_at) AS saved_at"))
-        model_id, now = (last["id"] or 0) + 1, datetime.now(UTC).replace(tzinfo=None)
+        used = self.configs().unionByName(self.trees(), allowMissingColumns=True)
+        last = collect_row(used.agg(*(F.max(c).alias(c) for c in ("model_id", "tree_id", "saved_at"))))
+        model_id, now = (last["model_id"] or 0) + 1, datetime.now(UTC).replace(tzinfo=None)
         recipe = model.recipe
         trees = [
-            ((model_id << 20) + number, model_id, number, _nodes(tree, recipe.features))
+            ((last["tree_id"] or 0) + 1 + number, model_id, number, _nodes(tree, recipe.features))
             for number, tree in enumerate(model.trees)
         ]
         config = (
-            *(model_id, name, max(now, last["saved_at"] or now), model.threshold, model.base_margin),
-            *(recipe.features, model.model_type, recipe.sensors, recipe.fill, recipe.fill_infinite),
+            model_id, name, max(now, last["saved_at"] or now), model.threshold, model.base_margin,
+            recipe.features, model.model_type, recipe.sensors, recipe.fill, recipe.fill_infinite,
         )
         for table, rows in (("model_trees", trees), ("model_configs", [config])):
             writer = small_table(self.spark, rows, TABLE_SCHEMAS[table]).coalesce(1).write

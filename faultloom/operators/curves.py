@@ -13,6 +13,7 @@ from faultloom.functions.arrays import INFINITY, doubles
 from faultloom.functions.metrics import quality, ratio
 from faultloom.functions.verdicts import has_probability
 from faultloom.operators.ordering import range_bounds, running_totals
+from faultloom.runtime import MAX_BROADCAST_ROWS, join_side
 from faultloom.settings import LABEL
 
 # The summary behind approximate curves cuts each group's defects into 2 ** SUMMARY_BITS quantiles.
@@ -67,6 +68,7 @@ def approximate_points(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys)
         .agg(F.percentile_approx("probability", levels, 8 * quantiles).alias("edges"))
     )
+    edges = join_side(edges, MAX_BROADCAST_ROWS // quantiles)
     placed = scores.join(edges, list(keys), "left").withColumn("passed", F.lit(0))
     for step in (2**bit for bit in reversed(range(SUMMARY_BITS))):
         advance = f"if(get(edges, passed + {step - 1}) <= probability, passed + {step}, passed)"

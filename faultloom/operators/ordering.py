@@ -81,7 +81,8 @@ def first_rows(frame: DataFrame, order: Column, count: int) -> DataFrame:
 
     Only that value is ranked; the rows are then picked by a filter, which reaches the scan.
     """
-    smallest = frame.select(order.alias("value")).orderBy("value").limit(count)
+    values = frame.select(order.alias("value")).coalesce(task_count(frame.sparkSession))
+    smallest = values.orderBy("value").limit(count)
     last = collect_row(smallest.agg(F.max("value").alias("last")))["last"]
     return frame.where(order <= F.lit(last))
 

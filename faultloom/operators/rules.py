@@ -10,13 +10,22 @@ from faultloom.settings import ID
 # Statistics are rounded before comparing, so that rounding noise cannot cross a limit.
 DECIMALS = 9
 
-# The five factor checks: the statistic, and the condition under which it is in order.
+
+class Factor(NamedTuple):
+    """A statistic, the condition under which it is in order, and what it means if it is not."""
+
+    statistic: str
+    in_order: str
+    warning: str
+
+
+# The five factor checks.
 FACTORS = {
-    "row_mean": ("row_mean", "<= 0.25"),
-    "row_std": ("row_std", "<= 0.15"),
-    "row_range": ("row_range", "<= 0.50"),
-    "active_sensors": ("row_active", ">= 100"),
-    "filled_share": ("try_divide(row_present, row_present + row_missing)", ">= 0.20"),
+    "row_mean": Factor("row_mean", "<= 0.25", "Readings run high."),
+    "row_std": Factor("row_std", "<= 0.15", "Readings disagree."),
+    "row_range": Factor("row_range", "<= 0.50", "Readings span a wide range."),
+    "active_sensors": Factor("row_active", ">= 100", "Few sensors responded."),
+    "filled_share": Factor("try_divide(row_present, row_present + row_missing)", ">= 0.20", "Many gaps."),
 }
 
 
@@ -44,16 +53,19 @@ def _meets(statistic: str, condition: str | None) -> Column:
 
 
 def check_factors(statistics: DataFrame) -> DataFrame:
-    """One row per unit and factor, with its value and whether it is in order."""
+    """One row per unit and factor, with its value, whether it is in order, and a warning if not."""
     checks = (
         F.struct(
             F.lit(factor).alias("factor"),
             F.expr(statistic).cast("double").alias("factor_value"),
             _meets(statistic, condition).alias("ok"),
+            F.lit(warning).alias("warning"),
         )
-        for factor, (statistic, condition) in FACTORS.items()
+        for factor, (statistic, condition, warning) in FACTORS.items()
+    )
+    return statistics.select(ID, F.inline(F.array(*checks))).withColumn(
+        "warning", F.when(~F.col("ok"), F.col("warning"))
     )
-    return statistics.select(ID, F.inline(F.array(*checks)))
 
 
 def classify_ranges(statistics: DataFrame) -> DataFrame:

@@ -22,6 +22,14 @@ HELD_OUT_SHARE = Fraction(1, 5)
 _SHIFTS = (54, 44, 34, 24, 14, 4, 0)
 
 
+class MissingClassError(ValueError):
+    """The units to train on lack good units, defects or both."""
+
+    def __init__(self, good: int, defects: int):
+        super().__init__(f"Training needs both classes, but found {good} good units and {defects} defects.")
+        self.units = good + defects
+
+
 class ClassCounts(NamedTuple):
     """How many good units and defects a table holds; indexed by the label."""
 
@@ -37,10 +45,7 @@ class ClassCounts(NamedTuple):
     def require_both(self) -> None:
         """Raise unless a model can be trained on these units."""
         if not all(self):
-            raise ValueError(
-                f"Training needs both classes, but found {self.good} good units and "
-                f"{self.defects} defects."
-            )
+            raise MissingClassError(*self)
 
     def weights(self, weighting: str | float) -> tuple[float, float]:
         """The weight of a good unit and of a defect.

@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from faultloom.functions.metrics import confusion_counts, quality
 from faultloom.functions.verdicts import prediction_at, threshold_or
+from faultloom.runtime import input_bytes
 from faultloom.settings import LABEL, THRESHOLD_GRID
 
+# Few models give most scores, so a join by model is skewed. It is avoided up to this size of configs.
+MAX_CONFIG_BYTES, MAX_CONFIG_FILES = 16 * 2**20, 1_000
 
-def with_model_threshold(frame: DataFrame, configs: DataFrame, name: str = "threshold") -> DataFrame:
-    """Add the threshold of each row's model; the default if the model has none or is unlisted."""
-    stored = configs.select("model_id", F.col("threshold").alias(name))
-    return frame.join(stored, "model_id", "left").withColumn(name, threshold_or(F.col(name)))
+
+def with_model_threshold(frame: DataFrame, configs: DataFrame) -> DataFrame:
+    """Add the ``threshold`` of each row's model; the default if the model has none or is unlisted."""
+    stored = configs.select("model_id", "threshold")
+    if input_bytes(configs, MAX_CONFIG_FILES) <= MAX_CONFIG_BYTES:
+        stored = F.broadcast(stored)
+    return frame.join(stored, "model_id", "left").withColumn("threshold", threshold_or(F.col("threshold")))
 
 
 def with_prediction(scores: DataFrame, configs: DataFrame) -> DataFrame:

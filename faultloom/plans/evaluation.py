@@ -70,7 +70,7 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of each model's ROC curve."""
     return with_origin(operating_points(_scores(spark, data_dir), _MODEL)).selectExpr(
-        *("model_id", "threshold", "tp", "fp"),
+        "model_id", "threshold", "tp", "fp",
         "try_divide(tp, tp + fn) AS tpr",
         "try_divide(fp, fp + tn) AS fpr",
     )
@@ -79,7 +79,7 @@ def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def precision_recall_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of each model's precision-recall curve; flagging nothing has precision 1."""
     return with_origin(operating_points(_scores(spark, data_dir), _MODEL)).select(
-        *("model_id", "threshold"),
+        "model_id", "threshold",
         F.expr("tp + fp").alias("flagged"),
         F.expr("coalesce(try_divide(tp, tp + fp), 1)").alias("precision"),
         quality()["recall"].alias("recall"),
@@ -148,8 +148,8 @@ def cost_sweep(
     priced = threshold_sweep(spark, data_dir, thresholds).withColumns(error_costs(costs))
     cheapest_first = Window.partitionBy("model_id").orderBy("total_cost", "threshold")
     return priced.select(
-        *("model_id", "threshold", "fp", "fn", "fp_cost", "fn_cost", "total_cost"),
-        *("recall", "precision"),
+        "model_id", "threshold", "fp", "fn", "fp_cost", "fn_cost", "total_cost",
+        "recall", "precision",
         (F.row_number().over(cheapest_first) == 1).alias("is_cheapest"),
     )
 

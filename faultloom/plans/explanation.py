@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from faultloom.functions.shapley import expected_margin
 from faultloom.models.explain import (
     gain_importance,
+    main_reasons,
     station_importance,
     strongest_contributions,
     with_contributions,
 )
 from faultloom.models.registry import ModelRegistry
+from faultloom.runtime import materialize
 from faultloom.settings import ID
 from faultloom.sources.tables import read_unlabelled
 
@@ -41,3 +43,10 @@ def shapley_top_features(spark: SparkSession, data_dir: str, count: int = 20) ->
     """The features that move the unlabelled units' scores most, and in which direction."""
     model = ModelRegistry(spark, data_dir).live()
     return strongest_contributions(model, model.recipe.apply(read_unlabelled(spark, data_dir)), count)
+
+
+def flagged_unit_reasons(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """Why each flagged unlabelled unit was flagged, so that its inspection knows where to look first."""
+    model = ModelRegistry(spark, data_dir).live()
+    scored = model.recipe.apply(read_unlabelled(spark, data_dir)).withColumn("probability", model.probability())
+    return main_reasons(model, materialize(scored.where(F.col("probability") >= model.threshold)), count)

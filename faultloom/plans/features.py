@@ -66,9 +66,10 @@ def prepare_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ModelRegistry(spark, data_dir).live_recipe().apply(read_unlabelled(spark, data_dir))
 
 
-def factor_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of five plain quality rules each unlabelled unit passes."""
-    return check_factors(unit_statistics(read_unlabelled(spark, data_dir)))
+def factor_checks(spark: SparkSession, data_dir: str, warnings: bool = False) -> DataFrame:
+    """Which of five plain quality rules each unlabelled unit passes, optionally with warning texts."""
+    checks = check_factors(unit_statistics(read_unlabelled(spark, data_dir)))
+    return checks if warnings else checks.drop("warning")
 
 
 def normal_range_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from faultloom.operators.outcomes import (
 )
 from faultloom.operators.stations import daily_throughput
 from faultloom.operators.thresholds import with_model_threshold
-from faultloom.runtime import collect_row, materialize
+from faultloom.runtime import collect_row, join_side, materialize
 from faultloom.settings import DEFAULT_COSTS, ID, LABEL, ErrorCosts
 from faultloom.sources.store import KeyedTable, OutputFolder
 from faultloom.sources.tables import read_labelled, read_table, read_unlabelled
@@ -52,7 +52,7 @@ def verdicts_and_risk_bands(
     prediction = prediction_at(F.col("threshold"))
     verdicts = materialize(
         scores.select(
-            *("score_id", ID, "threshold"),
+            "score_id", ID, "threshold",
             prediction.alias("prediction"),
             verdict(prediction).alias("verdict"),
             risk_score().alias("risk_score"),
@@ -95,8 +95,8 @@ def weekly_model_monitoring(
     areas = ranking_quality(units.where(F.col(LABEL).isNotNull()), keys)
     weeks = counts.withColumns(quality() | error_costs(costs)).join(areas, keys, "left")
     return weeks.select(
-        *(*keys, "units", "flagged", "inspected"),
-        *("tp", "fp", "fn", "recall", "precision", "total_cost", "auc"),
+        *keys, "units", "flagged", "inspected",
+        "tp", "fp", "fn", "recall", "precision", "total_cost", "auc",
     )
 
 
@@ -118,7 +118,7 @@ def merge_findings(
 
     The first merge starts from the ``labelled`` export. Later ones write only the units they change.
     """
-    findings, sensors = materialize(latest_findings(inspections)), sensor_columns(labelled)
+    findings, sensors = join_side(latest_findings(inspections)), sensor_columns(labelled)
     first = not stored.exists()
     if first:
         current = with_label_history(unit_readings(labelled, sensors, [ID, LABEL]))

@@ -60,7 +60,7 @@ def explore_training_data(
 def _overview(name: str, counts: ClassCounts, gaps: dict[str, int]) -> tuple:
     rows, columns = sum(counts), len(gaps) + 2
     return (
-        *(name, rows, columns, len(gaps), *counts),
+        name, rows, columns, len(gaps), *counts,
         100 * counts.defects / rows if rows else None,
         100 * sum(gaps.values()) / (rows * columns) if rows else None,
         list(sensors_by_line(gaps)),
@@ -89,7 +89,7 @@ def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: _gap_table(read_unlabelled(spark, data_dir)).withColumn("dataset", F.lit("test")),
     )
     return union_all(profiles).select(
-        *("dataset", "sensor", "missing_count", "missing_ratio"),
+        "dataset", "sensor", "missing_count", "missing_ratio",
         (F.col("missing_count") == 0).alias("is_complete"),
         passes(FOR_CLEANING).alias("kept_for_cleaning"),
         passes(FOR_TRAINING).alias("kept_for_training"),

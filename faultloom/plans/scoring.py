@@ -46,7 +46,7 @@ def spot_check_sample(
     model = ModelRegistry(spark, data_dir).live()
     prediction = prediction_at(model.threshold)
     return model.score(exact_sample(read_labelled(spark, data_dir), size, seed)).select(
-        *(ID, LABEL, "probability"),
+        ID, LABEL, "probability",
         prediction.alias("prediction"),
         (prediction == F.col(LABEL)).alias("correct"),
     )
@@ -60,7 +60,7 @@ def what_if_scenarios(
     scenarios = SCENARIOS | {name: Profile(*p) for name, p in (more_scenarios or {}).items()}
     variants = scenario_features(read_unlabelled(spark, data_dir), model.recipe, scenarios)
     return model.predict(variants).select(
-        *(ID, "scenario", "probability"),
+        ID, "scenario", "probability",
         prediction_at(model.threshold).alias("prediction"),
         risk_score().alias("risk_score"),
         confidence(model.threshold).alias("confidence"),

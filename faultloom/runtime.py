@@ -1,5 +1,6 @@
 """Session set-up, durable intermediate results and the guards that keep small things small."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -16,13 +17,15 @@ from faultloom.sources import files
 
 SPLIT_BYTES = 128 * 2**20
 MAX_SUMMARY_ROWS = 100_000
+# This many rows of a few numbers take some 50 MB on each executor.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def build_session(app_name: str = "faultloom") -> SparkSession:
     """Start a session suited to the jobs; master, memory and folders come from ``spark-submit``.
 
-    Small read batches keep a thousand columns within the processor's cache.
-    Streams accept arbitrarily late rows, so their state is kept in RocksDB rather than on the heap.
+    Small read batches keep a thousand columns within the processor's cache. Streams accept
+    arbitrarily late rows, so their state is kept in RocksDB rather than on the heap.
     """
     return (
         SparkSession.builder.appName(app_name)
@@ -80,13 +83,17 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def input_bytes(frame: DataFrame, max_files: int) -> float:
+    """The size of the files behind a table; infinite if there are none or more than ``max_files``."""
+    paths = [] if frame.isStreaming else frame.inputFiles()
+    if not 0 < len(paths) <= max_files:
+        return math.inf
+    return sum(files.size(frame.sparkSession, path) for path in paths)
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether a table comes from too few files to keep the cores busy, and from few bytes."""
-    if frame.isStreaming:
-        return False
-    spark, paths = frame.sparkSession, frame.inputFiles()
-    few_files = 0 < len(paths) <= spark.sparkContext.defaultParallelism // 2
-    return few_files and sum(files.size(spark, path) for path in paths) <= SPLIT_BYTES
+    return input_bytes(frame, frame.sparkSession.sparkContext.defaultParallelism // 2) <= SPLIT_BYTES
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -95,6 +102,15 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(cores, *keys) if is_small(frame) else frame
 
 
+def join_side(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute one side of a join once, and broadcast it if it is counted to be small enough.
+
+    That spares the other side its shuffle. A larger side is joined the ordinary way.
+    """
+    side = materialize(frame)
+    return side.hint("broadcast") if side.count() <= max_rows else side
+
+
 def collect_summary(frame: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> list[dict]:
     """Fetch a result that is small by construction; fail rather than truncate if it is not."""
     return collect_arrow(frame, max_rows).to_pylist()

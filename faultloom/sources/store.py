@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faultloom.runtime import concurrently, new_work_dir, union_all
+from faultloom.runtime import concurrently, join_side, new_work_dir, union_all
 from faultloom.sources import files
 
 log = logging.getLogger(__name__)
@@ -69,6 +69,11 @@ class Table:
         start = max((i for i, c in enumerate(commits) if c.kind == "full"), default=0)
         return [f"{self.path}/{commit.name}" for commit in commits[start:]]
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions, which a retention job may remove once no reader needs them."""
+        current = set(self.folders())
+        return [path for commit in self._commits() if (path := f"{self.path}/{commit.name}") not in current]
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._load(self.folders())
@@ -150,7 +155,7 @@ class KeyedTable(Table):
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The latest stored row of every key that occurs in ``rows``."""
-        keys = rows.select(*self.keys).distinct()
+        keys = join_side(rows.select(*self.keys).distinct())
         return self._overlay(*(self._load([f]).join(keys, self.keys, "semi") for f in self.folders()))
 
     def _overlay(self, base: DataFrame, *changes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultloom.functions.arrays import NAN_SQL, gather, positions_of, strings
-from faultloom.runtime import spread
+from faultloom.runtime import task_count
 from faultloom.settings import ID, LABEL
 
 OK = "ok"
@@ -54,7 +54,7 @@ def sparse_lines(uploads: DataFrame, sensors: Sequence[str]) -> DataFrame:
         _data_lines(blocks)
         .withColumn("present", F.when(ok, present))
         .select(
-            *("upload_id", "line_no", "status", "text"),
+            "upload_id", "line_no", "status", "text",
             F.when(ok & id_cell.rlike(r"\A[0-9]+\z"), id_cell.try_cast("bigint")).alias(ID),
             F.col("present.position").alias("positions"),
             F.col("present.reading").alias("readings"),
@@ -72,7 +72,7 @@ def dense_lines(uploads: DataFrame, sensors: Sequence[str]) -> DataFrame:
     first_copies = f"filter({columns}, i -> array_position(header, header[i]) = i + 1)"
     measured = F.expr(f"if(size(array_distinct(header)) = width, {columns}, {first_copies})")
     return _data_lines(_blocks(uploads, sensors).withColumn("measured", measured)).select(
-        *("upload_id", "line_no", "status", "text", "threshold"),
+        "upload_id", "line_no", "status", "text", "threshold",
         gather(F.col("values"), F.col("columns"), 0.0).alias("readings"),
         gather(F.col("values"), F.col("measured"), 0.0).alias("measured"),
     )
@@ -94,7 +94,7 @@ def _blocks(uploads: DataFrame, sensors: Sequence[str]) -> DataFrame:
         )) AS (header, start, lines)""",
     )
     return (
-        spread(blocks, "upload_id", "start")
+        blocks.repartition(task_count(uploads.sparkSession), "upload_id", "start")
         .withColumn("header", F.split("header", ","))
         .withColumns({"width": F.size("header"), "columns": positions_of(sensors, F.col("header"))})
     )

@@ -8,12 +8,12 @@ from faultloom.functions.verdicts import has_probability, verdict_counts
 from faultloom.operators.missing import FOR_CLEANING, GAP_TABLE, GapProfile, passes, present_counts
 from faultloom.operators.outcomes import decided, inspection_outcomes, latest_verdicts, unit_scores
 from faultloom.operators.thresholds import with_prediction
-from faultloom.runtime import materialize
+from faultloom.runtime import join_side, materialize
 from faultloom.settings import DEFAULT_COSTS, ID, ErrorCosts
 from faultloom.sources.schemas import LABELLED_EXPORT
 from faultloom.sources.store import OutputFolder
 from faultloom.sources.tables import read_table
-from faultloom.streaming.runner import CATCH_UP, Pace, keep_current, read_stream, start
+from faultloom.streaming.runner import CATCH_UP, Pace, first_arrivals, keep_current, read_stream, start
 
 
 def stream_missing_profile(
@@ -37,12 +37,13 @@ def stream_hourly_verdict_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count verdicts per hour and model in ``hourly_verdicts``; late rows revise their hour."""
-    scores = read_stream(spark, data_dir, "score_log", pace).where(has_probability())
+    logged = read_stream(spark, data_dir, "score_log", pace).where(has_probability())
+    scores = logged.select("score_id", "model_id", "scored_at", "probability")
     configs = read_table(spark, data_dir, "model_configs")
     # Truncating would pass through the session's time zone, which may skip an hour.
     hour = F.expr("cast(date(scored_at) AS timestamp_ntz) + make_dt_interval(0, hour(scored_at))")
     counts = (
-        with_prediction(scores.dropDuplicates(["score_id"]), configs)
+        with_prediction(first_arrivals(scores, "score_id"), configs)
         .groupBy(hour.alias("hour_start"), "model_id")
         .agg(*verdict_counts(), F.avg("probability").alias("mean_probability"))
     )
@@ -79,7 +80,7 @@ def stream_inspection_outcomes(
         history.append(events, delivery)
         known = history.read()
         if len(history.folders()) > 1:
-            known = materialize(known.join(events.select(ID).distinct(), ID, "semi"))
+            known = materialize(known.join(join_side(events.select(ID).distinct()), ID, "semi"))
         inspections, scores = known.where("score_id IS NULL"), known.where("score_id IS NOT NULL")
         outcomes.upsert(inspection_outcomes(inspections, scores, configs, costs))
 

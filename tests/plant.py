@@ -12,8 +12,8 @@ from faultloom.operators.features import ROW_FEATURES
 
 NAN, INF = float("nan"), float("inf")
 SENSORS = [
-    *("l0_s0_f0", "l0_s0_f2", "l0_s1_f4", "l0_s10_f5", "l1_s1_f6", "l1_s24_f8"),
-    *("l2_s26_f9", "l3_s30_f10", "l3_s30_f11", "l3_s33_f12", "l3_s33_f13", "l0_s0_f14"),
+    "l0_s0_f0", "l0_s0_f2", "l0_s1_f4", "l0_s10_f5", "l1_s1_f6", "l1_s24_f8",
+    "l2_s26_f9", "l3_s30_f10", "l3_s30_f11", "l3_s33_f12", "l3_s33_f13", "l0_s0_f14",
 ]
 A, B, C = SENSORS[:3]
 LIVE_MODEL = 3

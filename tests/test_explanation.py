@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from faultloom.plans.explanation import shapley_contributions, shapley_top_features
+from faultloom.plans.explanation import flagged_unit_reasons, shapley_contributions, shapley_top_features
 from faultloom.plans.features import prepare_scoring_features
 from tests import brute_force, plant
 
@@ -38,3 +38,14 @@ def test_top_features_summarise_the_contributions(spark, plant_dir, explained):
         correlation = np.corrcoef(*pair)[0, 1] if all(map(np.ptp, pair)) else None
         assert row.feature == plant.LIVE_FEATURES[column]
         assert row[2:] == pytest.approx((np.abs(effect).mean(), effect.min(), np.median(effect), effect.max(), correlation))
+
+
+def test_reasons_are_the_largest_contributions_of_the_flagged_units(spark, plant_dir, explained):
+    expected = [
+        (unit.id, rank, plant.LIVE_FEATURES[column], unit.features[column])
+        for unit in explained[1 / (1 + np.exp(-explained.margin)) >= 0.3].itertuples()
+        for rank, column in enumerate(np.argsort(-np.array(unit.contributions))[:3], 1)
+        if unit.contributions[column] > 0
+    ]
+    found = flagged_unit_reasons(spark, plant_dir).select("id", "rank", "feature", "value")
+    assert expected and sorted(found.collect()) == expected

@@ -8,9 +8,17 @@ import pytest
 from faultloom.models.registry import ModelRegistry
 from faultloom.models.scenarios import trial_features
 from faultloom.operators.features import ROW_FEATURES, FeatureRecipe, station_recipe, unit_statistics
-from faultloom.plans.features import engineered_feature_table, station_mean_features, station_mean_table
+from faultloom.plans.features import (
+    engineered_feature_table,
+    factor_checks,
+    station_mean_features,
+    station_mean_table,
+)
 from faultloom.plans.scoring import what_if_scenarios
+from faultloom.runtime import materialize
+from faultloom.sources.tables import read_labelled
 from tests import plant
+from tests.comparing import assert_same
 from tests.plant import INF, NAN
 
 HAND_WORKED = [
@@ -57,6 +65,18 @@ def test_engineered_table_is_written_with_its_feature_list(spark, plant_dir, out
     np.testing.assert_array_equal(written.orderBy("id").toPandas()[listed["features"]], np.stack(packed.features))
 
 
+def test_only_failed_factor_checks_carry_a_warning(spark, plant_dir):
+    checks = factor_checks(spark, plant_dir, warnings=True).toPandas()
+    assert checks.ok.any() and (checks.ok == checks.warning.isna()).all()
+
+
+def test_a_wide_export_gives_the_same_statistics_whole_and_in_slices(spark, sample_dir):
+    units = read_labelled(spark, sample_dir)
+    assert_same(unit_statistics(units), unit_statistics(materialize(units)))
+    with pytest.raises(Exception, match="repeats id"):
+        unit_statistics(units.union(units)).collect()
+
+
 def test_users_can_add_scenarios(spark, plant_dir):
     scores = what_if_scenarios(spark, plant_dir, {"again": (0.55, 0.40, 0, 1.0, 55)}).toPandas()
     by_scenario = scores.pivot(index="id", columns="scenario", values="probability")

@@ -40,7 +40,7 @@ def test_as_of_carries_a_state_across_ranges(spark):
     found = as_of(
         spark.createDataFrame(events, "key int, time bigint"),
         spark.createDataFrame(states, "key int, time bigint, state int"),
-        *("key", "time", "state"),
+        "key", "time", "state",
     ).collect()
     assert len(found) == len(events)
     for key, time, state in found:

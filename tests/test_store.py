@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from faultloom.runtime import collect_summary, materialize, shared_dir
+from faultloom.runtime import collect_summary, join_side, materialize, shared_dir
 from faultloom.sources.store import KeyedTable
 
 
@@ -20,6 +20,7 @@ def test_a_failed_write_leaves_the_old_content(spark, output):
     assert ids(table) == [0, 1, 2]
     table.replace(spark.range(7, 9))
     assert ids(output.table("units")) == [7, 8]
+    assert [spark.read.parquet(folder).count() for folder in table.superseded()] == [3]
 
 
 def test_a_replayed_delivery_is_appended_once(spark, output):
@@ -42,6 +43,12 @@ def test_a_summary_that_is_too_long_fails_rather_than_being_cut(spark):
         collect_summary(spark.range(6), 5)
 
 
+@pytest.mark.parametrize("rows, hinted", [(5, True), (6, False)])
+def test_a_join_side_is_broadcast_only_up_to_its_limit(spark, capsys, rows, hinted):
+    join_side(spark.range(rows), max_rows=5).explain(extended=True)
+    assert ("broadcast" in capsys.readouterr().out) == hinted
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert materialize(spark.range(4)).count() == 4
     assert shared_dir(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()

@@ -3,7 +3,7 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -20,27 +20,25 @@ MAX_SUMMARY_ROWS = 100_000
 # This many rows of a few numbers take some 50 MB on each executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
-
-def build_session(app_name: str = "faultloom") -> SparkSession:
-    """Start a session suited to the jobs; master, memory and folders come from ``spark-submit``.
-
-    Small read batches keep a thousand columns within the processor's cache. Streams accept
-    arbitrarily late rows, so their state is kept in RocksDB rather than on the heap.
-    """
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.parquet.columnarReaderBatchSize", "500")
-        .config("spark.sql.codegen.cache.maxEntries", "1000")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-        .getOrCreate()
-    )
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Small read batches keep a thousand columns within the processor's cache.
+    "spark.sql.parquet.columnarReaderBatchSize": "500",
+    # Plans over wide tables are costly to build and to compile.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Streams accept arbitrarily late rows, so their state belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(app_name: str = "faultloom", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session suited to the jobs; master, memory and folders come from ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shared_dir(spark: SparkSession) -> str:

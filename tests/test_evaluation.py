@@ -49,7 +49,8 @@ def test_approximate_curve_is_close_even_for_nearly_constant_scores(spark, tmp_p
     }
     data_dir = plant.write(tmp_path, {"holdout_scores": pa.table(table)})
     jobs = evaluation.approx_roc_auc, evaluation.roc_auc, evaluation.best_f1_exact_threshold
-    for score, rough, exact, best in zip(scores, *(sorted(job(spark, data_dir).collect()) for job in jobs), strict=True):
+    results = (sorted(job(spark, data_dir).collect()) for job in jobs)
+    for score, rough, exact, best in zip(scores, *results, strict=True):
         flagged = score >= rough.threshold
         assert rough[:3] == exact[:3] and rough.auc == pytest.approx(exact.auc, abs=0.002)
         assert 2 * response[flagged].sum() / (flagged.sum() + response.sum()) > best.f1 - 0.006

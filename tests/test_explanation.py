@@ -37,7 +37,7 @@ def test_top_features_summarise_the_contributions(spark, plant_dir, explained):
         pair = values[finite, column], effect[finite]
         correlation = np.corrcoef(*pair)[0, 1] if all(map(np.ptp, pair)) else None
         assert row.feature == plant.LIVE_FEATURES[column]
-        assert row[2:] == pytest.approx((np.abs(effect).mean(), effect.min(), np.median(effect), effect.max(), correlation))
+        assert row[2:] == pytest.approx((np.abs(effect).mean(), *np.quantile(effect, [0, 0.5, 1]), correlation))
 
 
 def test_reasons_are_the_largest_contributions_of_the_flagged_units(spark, plant_dir, explained):

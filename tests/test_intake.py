@@ -91,7 +91,8 @@ def test_feed_deliveries_merge_to_the_same_units_as_one_load(spark, plant_dir, o
     assert_same(merged, intake.readings_to_unit_table(spark, plant_dir))
 
     rows = [{"id": unit.id, **dict(zip(unit.sensors, unit.readings, strict=True))} for unit in merged.collect()]
-    assert_same(output.keyed_table("units", "id").read(), pa.Table.from_pylist(rows, plant.tables()["test_numeric"].schema))
+    as_export = pa.Table.from_pylist(rows, plant.tables()["test_numeric"].schema)
+    assert_same(output.keyed_table("units", "id").read(), as_export)
     unusable = output.table("unusable_readings").read().toPandas()
     assert unusable.reading_id.is_unique
     assert set(unusable.reason) == {"no_unit", "no_time", "no_reading", "unknown_sensor"}

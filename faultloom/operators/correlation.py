@@ -19,7 +19,7 @@ from faultloom.settings import ID
 CORRELATION_LIMIT = 0.95
 MIN_SHARED_ROWS = 30
 # A variance this small beside the squares it was computed from is rounding noise.
-_CONSTANT = 1e-12
+_CONSTANT = 1e-11
 _ROWS_PER_PRODUCT = 512
 _SUMS = ("shared_rows", "a", "b", "aa", "bb", "ab")
 
@@ -51,7 +51,7 @@ def correlated_pairs(
     )
     varying = F.expr(f"spread_a > {_CONSTANT} * aa AND spread_b > {_CONSTANT} * bb")
     names = strings(typical)
-    return moments.where(varying & (F.abs("r") > limit)).select(
+    return moments.where(varying & is_finite(F.col("r")) & (F.abs("r") > limit)).select(
         F.get(names, F.col("first")).alias("sensor_a"),
         F.get(names, F.col("second")).alias("sensor_b"),
         F.col("shared_rows").cast("bigint"),

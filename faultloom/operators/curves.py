@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from faultloom.functions.arrays import INFINITY, doubles
 from faultloom.functions.metrics import quality, ratio
 from faultloom.functions.verdicts import has_probability
-from faultloom.operators.ordering import range_bounds, running_totals
+from faultloom.operators.ordering import RANGE, range_bounds, running_totals, with_range
 from faultloom.runtime import MAX_BROADCAST_ROWS, join_side
 from faultloom.settings import LABEL
 
@@ -42,15 +42,14 @@ def _as_points(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def operating_points(scores: DataFrame, keys: Sequence[str], score: str = "probability") -> DataFrame:
+def operating_points(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The confusion counts with each distinct score as the ``threshold``.
 
     ``tied_defects`` and ``tied_good`` count the rows exactly at it. ``scores`` is read twice.
     """
-    counts = scores.groupBy(*keys, F.col(score).alias("threshold")).agg(*_class_counts())
-    totals = running_totals(
-        counts, keys, "threshold", ["defects", "good"], True, range_bounds(scores, score)
-    )
+    counts = scores.groupBy(*keys, F.col("probability").alias("threshold")).agg(*_class_counts())
+    bounds = range_bounds(scores, "probability")
+    totals = running_totals(counts, keys, "threshold", ["defects", "good"], descending=True, bounds=bounds)
     return _as_points(totals, keys)
 
 
@@ -112,6 +111,25 @@ def ranking_measures() -> list[Column]:
     ]
 
 
-def ranking_quality(scores: DataFrame, keys: Sequence[str], score: str = "probability") -> DataFrame:
+def ranking_quality(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The exact ``ranking_measures`` of each group."""
-    return operating_points(scores, keys, score).groupBy(*keys).agg(*ranking_measures())
+    return operating_points(scores, keys).groupBy(*keys).agg(*ranking_measures())
+
+
+def area_under_roc(scores: DataFrame, keys: Sequence[str], score: str = "probability") -> DataFrame:
+    """Each group's class counts and exact ``auc``, for less work than the whole curve takes.
+
+    Counts of rightly ordered pairs merge: first equal scores, then the scores of a range, then the ranges.
+    """
+
+    def merged(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+        lower = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        outranked = F.col("defects").cast("double") * F.coalesce(F.sum("good").over(lower), F.lit(0))
+        counted = parts.withColumn("pairs", F.col("pairs") + outranked)
+        return counted.groupBy(*by).agg(*(F.sum(name).alias(name) for name in ("defects", "good", "pairs")))
+
+    ties = scores.groupBy(*keys, score).agg(*_class_counts()).withColumn("pairs", F.expr("defects / 2 * good"))
+    ranges = merged(with_range(ties, score, range_bounds(scores, score)), [*keys, RANGE], score)
+    return merged(ranges, keys, RANGE).selectExpr(
+        *keys, "defects AS positives", "good AS negatives", "try_divide(pairs, double(defects) * good) AS auc"
+    )

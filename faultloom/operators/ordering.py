@@ -17,7 +17,7 @@ from faultloom.runtime import collect_row, task_count
 
 RANGES_PER_TASK = 4
 MAX_RANGES = 8192
-_RANGE = "_range"
+RANGE = "_range"
 
 
 def range_bounds(frame: DataFrame, column: str) -> list[float]:
@@ -26,12 +26,14 @@ def range_bounds(frame: DataFrame, column: str) -> list[float]:
     return frame.approxQuantile(column, [i / ranges for i in range(1, ranges)], 0.25 / ranges)
 
 
-def _with_range(frame: DataFrame, column: str, bounds: Sequence[float] | None) -> DataFrame:
+def with_range(frame: DataFrame, column: str, bounds: Sequence[float] | None) -> DataFrame:
+    """Add ``RANGE``, the number of the range that a column's value falls in."""
     if bounds is None:
         bounds = range_bounds(frame, column)
     splits = sorted({-INFINITY, 0.0, INFINITY, *bounds})
-    ranged = Bucketizer(splits=splits, inputCol=column, outputCol=_RANGE).transform(frame)
-    return ranged.withColumn(_RANGE, F.col(_RANGE).cast("int"))
+    ranged = Bucketizer(splits=splits, inputCol=column, outputCol=RANGE).transform(frame)
+    # A nullable join key would get a filter on one side only, and the sides could not share a shuffle.
+    return ranged.withColumn(RANGE, F.expr(f"coalesce(int({RANGE}), 0)"))
 
 
 def running_totals(
@@ -48,10 +50,10 @@ def running_totals(
     table that is cheaper to scan than ``frame`` can supply them; any bounds give the same result.
     """
     direction = F.desc if descending else F.asc
-    ranged = _with_range(frame, order, bounds)
-    cell = [*keys, _RANGE]
+    ranged = with_range(frame, order, bounds)
+    cell = [*keys, RANGE]
 
-    across = Window.partitionBy(*keys).orderBy(direction(_RANGE))
+    across = Window.partitionBy(*keys).orderBy(direction(RANGE))
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     everything = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
@@ -67,7 +69,7 @@ def running_totals(
     within = Window.partitionBy(*cell).orderBy(direction(order))
     within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {f"{c}_so_far": F.col(f"{c}_so_far") + F.sum(c).over(within) for c in counts}
-    return ranged.join(offsets, cell).withColumns(sums).drop(_RANGE)
+    return ranged.join(offsets, cell).withColumns(sums).drop(RANGE)
 
 
 def with_position(frame: DataFrame, order: str, name: str) -> DataFrame:
@@ -105,15 +107,15 @@ def as_of(events: DataFrame, states: DataFrame, key: str, time: str, state: str)
     stamped = states.select(key, time, F.struct(time, state).alias("_stamped"))
     moments = stamped.unionByName(events.select(key, time), allowMissingColumns=True)
     timeline = moments.groupBy(key, time).agg(F.max("_stamped").alias("_stamped"))
-    ranged = _with_range(timeline, time, range_bounds(moments, time))
+    ranged = with_range(timeline, time, range_bounds(moments, time))
 
-    earlier = Window.partitionBy(key).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        ranged.groupBy(key, _RANGE)
+        ranged.groupBy(key, RANGE)
         .agg(F.max("_stamped").alias("_stamped"))
-        .select(key, _RANGE, F.max("_stamped").over(earlier).alias("_carried"))
+        .select(key, RANGE, F.max("_stamped").over(earlier).alias("_carried"))
     )
-    within = Window.partitionBy(key, _RANGE).orderBy(time)
+    within = Window.partitionBy(key, RANGE).orderBy(time)
     in_force = F.coalesce(F.max("_stamped").over(within), F.col("_carried"))[state]
-    resolved = ranged.join(carried, [key, _RANGE]).select(key, time, in_force.alias(state))
+    resolved = ranged.join(carried, [key, RANGE]).select(key, time, in_force.alias(state))
     return events.join(resolved, [key, time], "left")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from faultloom.functions.metrics import confusion_counts, quality
 from faultloom.functions.verdicts import prediction_at, threshold_or
-from faultloom.runtime import input_bytes
 from faultloom.settings import LABEL, THRESHOLD_GRID
+from faultloom.sources.files import input_bytes
 
 # Few models give most scores, so a join by model is skewed. It is avoided up to this size of configs.
 MAX_CONFIG_BYTES, MAX_CONFIG_FILES = 16 * 2**20, 1_000

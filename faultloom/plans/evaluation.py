@@ -14,6 +14,7 @@ from faultloom.functions.metrics import (
 )
 from faultloom.operators.curves import (
     approximate_points,
+    area_under_roc,
     operating_points,
     ranking_measures,
     ranking_quality,
@@ -49,7 +50,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact area under the ROC curve."""
-    return ranking_quality(_scores(spark, data_dir), _MODEL).drop("average_precision")
+    return area_under_roc(_scores(spark, data_dir), _MODEL)
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def precision_recall_curve_points(spark: SparkSession, data_dir: str) -> DataFra
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every model differs from the first one saved, measure by measure."""
     names = ["precision", "recall", "f1", "auc"]
-    areas = ranking_quality(_scores(spark, data_dir), _MODEL)
+    areas = area_under_roc(_scores(spark, data_dir), _MODEL)
     measures = materialize(_at_stored_threshold(spark, data_dir).join(areas, _MODEL))
 
     configs = read_table(spark, data_dir, "model_configs")

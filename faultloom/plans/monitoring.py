@@ -18,7 +18,7 @@ from faultloom.functions.verdicts import (
     verdict_counts,
 )
 from faultloom.operators.cells import unit_readings
-from faultloom.operators.curves import ranking_quality
+from faultloom.operators.curves import area_under_roc
 from faultloom.operators.distributions import drift
 from faultloom.operators.outcomes import (
     LABEL_HISTORY,
@@ -92,7 +92,7 @@ def weekly_model_monitoring(
         F.count(LABEL).alias("inspected"),
         *confusion_counts(flagged),
     )
-    areas = ranking_quality(units.where(F.col(LABEL).isNotNull()), keys)
+    areas = area_under_roc(units.where(F.col(LABEL).isNotNull()), keys)
     weeks = counts.withColumns(quality() | error_costs(costs)).join(areas, keys, "left")
     return weeks.select(
         *keys, "units", "flagged", "inspected",

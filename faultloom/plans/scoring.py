@@ -11,8 +11,8 @@ from faultloom.functions.verdicts import confidence, likelier_class, prediction_
 from faultloom.models.explain import top_features
 from faultloom.models.registry import ModelRegistry
 from faultloom.models.scenarios import SCENARIOS, Profile, scenario_features
-from faultloom.models.stopping import PATIENCE, auc_by_size, rounded_margin, stopping_curve
-from faultloom.operators.curves import ranking_quality
+from faultloom.models.stopping import PATIENCE, auc_tree_by_tree, rounded_margin, stopping_curve
+from faultloom.operators.curves import area_under_roc
 from faultloom.operators.sampling import ClassCounts, exact_sample
 from faultloom.operators.thresholds import sweep
 from faultloom.runtime import collect_row, collect_summary, concurrently, materialize, small_table
@@ -95,8 +95,7 @@ def rescore_after_model_change(
 def early_stopping_curve(spark: SparkSession, data_dir: str, patience: int = PATIENCE) -> DataFrame:
     """The live model's AUC on the labelled units tree by tree, up to where training would stop."""
     model, units = ModelRegistry(spark, data_dir).live(), read_labelled(spark, data_dir)
-    counts, sizes = ClassCounts.of(units), range(1, len(model.trees) + 1)
-    aucs = auc_by_size(model, model.recipe.apply(units), counts, sizes) if all(counts) and sizes else []
+    aucs = auc_tree_by_tree(model, model.recipe.apply(units), ClassCounts.of(units))
     return small_table(spark, stopping_curve(aucs, patience), "round_no int, auc double, best_round int")
 
 
@@ -115,7 +114,7 @@ def final_quality_report(
     points, ranking, features = concurrently(
         spark,
         lambda: collect_summary(priced.withColumns(business_value(costs))),
-        lambda: collect_row(ranking_quality(scored, [], "margin")),
+        lambda: collect_row(area_under_roc(scored, [], "margin")),
         lambda: top_features(registry, model.model_id, 20),
     )
     at = {point["threshold"]: point for point in points}

@@ -1,6 +1,5 @@
 """Session set-up, durable intermediate results and the guards that keep small things small."""
 
-import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -81,17 +80,9 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def input_bytes(frame: DataFrame, max_files: int) -> float:
-    """The size of the files behind a table; infinite if there are none or more than ``max_files``."""
-    paths = [] if frame.isStreaming else frame.inputFiles()
-    if not 0 < len(paths) <= max_files:
-        return math.inf
-    return sum(files.size(frame.sparkSession, path) for path in paths)
-
-
 def is_small(frame: DataFrame) -> bool:
     """Whether a table comes from too few files to keep the cores busy, and from few bytes."""
-    return input_bytes(frame, frame.sparkSession.sparkContext.defaultParallelism // 2) <= SPLIT_BYTES
+    return files.input_bytes(frame, frame.sparkSession.sparkContext.defaultParallelism // 2) <= SPLIT_BYTES
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

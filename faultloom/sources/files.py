@@ -1,6 +1,9 @@
 """Small file operations on whatever file system a path names (local, HDFS, an object store)."""
 
-from pyspark.sql import SparkSession
+import math
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -20,10 +23,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file, given as ``DataFrame.inputFiles`` names it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).getLen()
+def input_bytes(frame: DataFrame, max_files: int) -> float:
+    """The size of the files behind a table; infinite if there are none or more than ``max_files``."""
+    # The JVM's array is counted where it is: a large table's paths would take minutes to fetch.
+    uris = [] if frame.isStreaming else frame._jdf.inputFiles()
+    if not 0 < len(uris) <= max_files:
+        return math.inf
+    located = (_resolve(frame.sparkSession, unquote(uri)) for uri in uris)
+    return sum(system.getFileStatus(location).getLen() for system, location in located)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

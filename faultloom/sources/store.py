@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faultloom.runtime import concurrently, join_side, new_work_dir, union_all
+from faultloom.runtime import collect_row, collect_summary, concurrently, join_side, new_work_dir, union_all
 from faultloom.sources import files
 
 log = logging.getLogger(__name__)
@@ -135,7 +135,7 @@ class KeyedTable(Table):
     """A Parquet table with one row per key, where an upsert writes only the rows that change.
 
     Reading lays the later upserts over the oldest folder. Once ``max_folders`` have piled up, they
-    are folded into one.
+    are folded into one that is sorted by key.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_folders: int = 16):
@@ -143,20 +143,26 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self.max_folders = max_folders
 
-    def upsert(self, rows: DataFrame, delivery: str = "") -> None:
+    def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, which hold each key once, in place of stored rows with the same key."""
-        self.append(rows, delivery)
+        self.append(rows)
         if len(self.folders()) > self.max_folders:
-            self.replace(self.read())
+            self.replace(self.read().orderBy(*self.keys))
 
     def read(self) -> DataFrame:
         """The latest row of every key."""
         return self._overlay(*(self._load([folder]) for folder in self.folders()))
 
     def lookup(self, rows: DataFrame) -> DataFrame:
-        """The latest stored row of every key that occurs in ``rows``."""
-        keys = join_side(rows.select(*self.keys).distinct())
-        return self._overlay(*(self._load([f]).join(keys, self.keys, "semi") for f in self.folders()))
+        """The latest stored rows whose first key column, a number, occurs in ``rows``.
+
+        The ranges that those numbers span reach the scan as a filter. A delivery names mostly recent
+        units, so Parquet's statistics then rule out most of a sorted folder.
+        """
+        key = self.keys[0]
+        wanted = join_side(rows.select(key).dropna().distinct())
+        nearby = _within_spans(wanted, key)
+        return self._overlay(*(self._load([f]).where(nearby).join(wanted, key, "semi") for f in self.folders()))
 
     def _overlay(self, base: DataFrame, *changes: DataFrame) -> DataFrame:
         if not changes:
@@ -172,6 +178,16 @@ class KeyedTable(Table):
         return latest.unionByName(base.join(changed.select(*self.keys), self.keys, "left_anti"))
 
 
+def _within_spans(numbers: DataFrame, key: str, spans: int = 32) -> str:
+    """A condition that holds for all the numbers and leaves out the wide gaps between them."""
+    extent = F.min(key).alias("low"), F.max(key).alias("high")
+    low, high = collect_row(numbers.agg(*extent)).values()
+    if low is None:
+        return "false"
+    occupied = numbers.groupBy(F.expr(f"{key} div {(high - low) // spans + 1}")).agg(*extent)
+    return " OR ".join(f"{key} BETWEEN {span['low']} AND {span['high']}" for span in collect_summary(occupied))
+
+
 class OutputFolder:
     """Where one job keeps its tables and reports; a new shared folder unless a path is given."""
 

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultloom.functions.arrays import NAN_SQL, gather, positions_of, strings
-from faultloom.runtime import task_count
 from faultloom.settings import ID, LABEL
 
 OK = "ok"
@@ -94,7 +93,7 @@ def _blocks(uploads: DataFrame, sensors: Sequence[str]) -> DataFrame:
         )) AS (header, start, lines)""",
     )
     return (
-        blocks.repartition(task_count(uploads.sparkSession), "upload_id", "start")
+        blocks.hint("rebalance", "upload_id", "start")
         .withColumn("header", F.split("header", ","))
         .withColumns({"width": F.size("header"), "columns": positions_of(sensors, F.col("header"))})
     )

@@ -2,6 +2,6 @@
 
 A job follows the files that land in a table's folder and keeps a table in its ``output_dir`` up to
 date. By default it catches up and returns that table; given a ``Pace`` with an interval, it runs until
-it is stopped. Started again on the same ``output_dir``, it goes on where it left off. No row is ever
-too late, so there are no watermarks.
+it is stopped. Started again on the same ``output_dir``, it goes on where it left off. No row is
+too late unless the ``Pace`` says so.
 """

@@ -8,7 +8,7 @@ from faultloom.functions.verdicts import has_probability, verdict_counts
 from faultloom.operators.missing import FOR_CLEANING, GAP_TABLE, GapProfile, passes, present_counts
 from faultloom.operators.outcomes import decided, inspection_outcomes, latest_verdicts, unit_scores
 from faultloom.operators.thresholds import with_prediction
-from faultloom.runtime import join_side, materialize
+from faultloom.runtime import materialize
 from faultloom.settings import DEFAULT_COSTS, ID, ErrorCosts
 from faultloom.sources.schemas import LABELLED_EXPORT
 from faultloom.sources.store import OutputFolder
@@ -43,7 +43,7 @@ def stream_hourly_verdict_counts(
     # Truncating would pass through the session's time zone, which may skip an hour.
     hour = F.expr("cast(date(scored_at) AS timestamp_ntz) + make_dt_interval(0, hour(scored_at))")
     counts = (
-        with_prediction(first_arrivals(scores, "score_id"), configs)
+        with_prediction(first_arrivals(scores, "score_id", "scored_at", pace), configs)
         .groupBy(hour.alias("hour_start"), "model_id")
         .agg(*verdict_counts(), F.avg("probability").alias("mean_probability"))
     )
@@ -73,16 +73,15 @@ def stream_inspection_outcomes(
     units it names, so a late score revises the outcomes that it changes.
     """
     output, configs = OutputFolder(spark, output_dir), read_table(spark, data_dir, "model_configs")
-    history = output.table("unit_history")
+    history = output.keyed_table("unit_history", ID, "is_score", "event_id")
     outcomes = output.keyed_table("inspection_outcomes", "inspection_id")
+    identity = {"is_score": F.col("score_id").isNotNull(), "event_id": F.coalesce("score_id", "inspection_id")}
 
-    def settle(events: DataFrame, delivery: str) -> None:
-        history.append(events, delivery)
-        known = history.read()
-        if len(history.folders()) > 1:
-            known = materialize(known.join(join_side(events.select(ID).distinct()), ID, "semi"))
-        inspections, scores = known.where("score_id IS NULL"), known.where("score_id IS NOT NULL")
-        outcomes.upsert(inspection_outcomes(inspections, scores, configs, costs))
+    def settle(events: DataFrame, _: str) -> None:
+        is_first = not history.exists()
+        history.upsert(events.distinct().withColumns(identity))
+        known = history.read() if is_first else materialize(history.lookup(events))
+        outcomes.upsert(inspection_outcomes(known.where("NOT is_score"), known.where("is_score"), configs, costs))
 
     events = unit_scores(read_stream(spark, data_dir, "score_log", pace)).unionByName(
         decided(read_stream(spark, data_dir, "inspections", pace)), allowMissingColumns=True

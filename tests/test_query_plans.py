@@ -57,13 +57,28 @@ def test_scoring_reads_only_the_models_sensors_and_calls_python_once(spark, many
     assert len(re.findall(r"\) ArrowEvalPython", plan)) == 1
 
 
-def test_a_models_scores_are_sorted_range_by_range(spark, plant_dir, plan_of):
-    plan = plan_of(evaluation.roc_curve_points(spark, plant_dir))
+@pytest.mark.parametrize("job", [evaluation.roc_auc, evaluation.roc_curve_points])
+def test_a_models_scores_are_sorted_range_by_range(spark, plant_dir, plan_of, job):
+    plan = plan_of(job(spark, plant_dir))
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
     assert windows and all("_range" in window for window in windows)
     assert "GreaterThanOrEqual(probability,0.0)" in plan
 
 
+def test_both_levels_of_a_running_total_share_the_counted_scores(spark, plant_dir, plan_of):
+    areas = evaluation.average_precision(spark, plant_dir)
+    areas.collect()
+    assert "ReusedExchange" in plan_of(areas)
+
+
+def test_a_lookup_pushes_the_wanted_ids_ranges_to_the_scan(spark, output, plan_of):
+    table = output.keyed_table("units", "id")
+    table.upsert(spark.range(10_000))
+    found = table.lookup(spark.createDataFrame([(7,), (None,), (9_990,), (9_995,)], "id bigint"))
+    assert "And(GreaterThanOrEqual(id,9990),LessThanOrEqual(id,9995))" in plan_of(found)
+    assert sorted(found.collect()) == [(7,), (9_990,), (9_995,)]
+
+
 def test_an_uploaded_line_is_split_once(spark, plant_dir, plan_of):
     plan = plan_of(sparse_lines(read_table(spark, plant_dir, "csv_uploads"), plant.SENSORS))
     assert plan.count("split(line#") == plan.count("split(csv_text#") == 1

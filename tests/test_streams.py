@@ -1,5 +1,8 @@
 """Streams fed file by file, out of order, with a stop in the middle of a batch."""
 
+from datetime import timedelta
+
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -61,6 +64,17 @@ def test_arriving_files_are_scored_once(spark, tmp_path, output):
     assert_same(scores, connect(data_dir).sql(scoring_sql.STREAM_SCORE_ARRIVING_UNITS).to_arrow_table())
 
 
+def test_a_longest_delay_shuts_out_only_rows_that_are_later_than_it(spark, tmp_path, output):
+    folder = tmp_path / "data"
+    data_dir = plant_without(folder, "score_log")
+    for days in ([10], [11], [1, 9, 10]):
+        times = [plant.START + timedelta(day) for day in days]
+        scores = {"score_id": days, "model_id": days, "probability": [0.5] * len(days), "scored_at": times}
+        plant.deliver(folder, "score_log", pa.table(scores))
+        hours = monitoring.stream_hourly_verdict_counts(spark, data_dir, output.path, Pace(max_delay="3 days"))
+    assert {(row.model_id, row.total) for row in hours.collect()} == {(9, 1), (10, 1), (11, 1)}
+
+
 def test_a_running_stream_switches_to_a_better_model_and_only_to_a_better_one(spark, tmp_path, output):
     folder = tmp_path / "data"
     data_dir = plant_without(folder, "predict_requests", "inspections")

@@ -1,8 +1,8 @@
 """Moving between a thousand sensor columns and one array column.
 
-Row-wise work runs on a packed ``array<double>`` in which NaN marks a missing value. That keeps
-plans and generated code small however wide the table is. Wide expressions are built as SQL text,
-which crosses into the JVM in one call instead of thousands.
+Row-wise work runs on a packed ``array<double>``, in which null or NaN marks a missing value as in the
+table. That keeps plans and generated code small however wide the table is. Wide expressions are built
+as SQL text, which crosses into the JVM in one call instead of thousands.
 """
 
 import json
@@ -50,20 +50,15 @@ def integers(values: Iterable[int]) -> Column:
 
 
 def array_sql(sensors: Sequence[str], available: Collection[str] | None = None) -> str:
-    """SQL for the sensors' values as they are in one array; null if not among ``available``."""
+    """SQL for the sensors' values in one array; null if not among ``available``."""
     known = set(sensors if available is None else available)
     cells = (quote(sensor) if sensor in known else "NULL" for sensor in sensors)
     return f"cast(array({', '.join(cells)}) AS array<double>)"
 
 
-def packed_sql(array: str) -> str:
-    """SQL for an array with its nulls turned into NaN."""
-    return f"transform({array}, cell -> coalesce(cell, {NAN_SQL}))"
-
-
 def pack(sensors: Sequence[str], available: Collection[str] | None = None) -> Column:
-    """The sensors' values as one array; NaN where missing or not among the ``available`` columns."""
-    return F.expr(packed_sql(array_sql(sensors, available)))
+    """``array_sql`` as a column."""
+    return F.expr(array_sql(sensors, available))
 
 
 def unpack(frame: DataFrame, values: Column, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -107,12 +102,9 @@ def pick_sql(column: str, positions: Sequence[int]) -> str:
 
 def gather(values: Column, positions: Column, gap: float | None = None) -> Column:
     """The elements at each row's own ``positions`` (from 0), and ``gap`` for a null position."""
-
-    def from_bound(bound: Column) -> Column:
-        return F.transform(positions, lambda position: F.coalesce(F.get(bound, position), F.lit(gap)))
-
-    # Binding the array to a lambda variable keeps it from being recomputed for every position.
-    return F.transform(F.array(values), from_bound)[0]
+    # Handed in as an argument, the array is computed once; named inside the lambda, once per position.
+    shared = F.array_repeat(values, F.size(positions))
+    return F.zip_with(shared, positions, lambda array, position: F.coalesce(F.get(array, position), F.lit(gap)))
 
 
 def positions_of(wanted: Sequence[str], names: Column) -> Column:
@@ -133,16 +125,12 @@ def positions_of(wanted: Sequence[str], names: Column) -> Column:
     return first_positions(names)
 
 
-def scatter(positions: str, values: str, width: int, gap: float | None = None) -> Column:
-    """An array of ``width`` with ``values`` at ascending ``positions`` (from 0), else ``gap``."""
-
-    def gaps(index: Column, end: Column) -> Column:
-        previous = F.coalesce(F.get(positions, index - 1), F.lit(-1))
-        return F.array_repeat(F.lit(gap).cast("double"), end - previous - 1)
-
-    leading = F.transform(positions, lambda position, index: gaps(index, position))
-    runs = F.zip_with(leading, values, lambda skipped, value: F.concat(skipped, F.array(value)))
-    return F.concat(F.flatten(runs), gaps(F.size(positions), F.lit(width)))
+def scatter(positions: str, values: str, width: int) -> Column:
+    """An array of ``width`` with ``values`` at ascending ``positions`` (from 0), else null."""
+    before, after = F.array_prepend(positions, -1), F.array_append(positions, width)
+    gaps = F.zip_with(before, after, lambda low, high: F.array_repeat(F.lit(None).cast("double"), high - low - 1))
+    runs = F.zip_with(gaps, values, lambda gap, value: F.concat(gap, F.array(value)))
+    return F.slice(F.flatten(runs), 1, width)
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -64,9 +64,7 @@ def _add_tree(tree: Tree, columns: np.ndarray, quadrature: tuple, values: np.nda
             pending.append((child, {**shares, feature: share}, strays | turned_away * bit))
 
 
-def _add_leaf(
-    leaf_value: float, shares: dict, strays: np.ndarray, quadrature: tuple, values: np.ndarray
-) -> None:
+def _add_leaf(leaf_value: float, shares: dict, strays: np.ndarray, quadrature: tuple, values: np.ndarray) -> None:
     if 1 << len(shares) <= len(strays):
         patterns, lookup = np.arange(1 << len(shares)), strays
     else:

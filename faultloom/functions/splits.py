@@ -14,7 +14,7 @@ BINS = 64
 # Where the model is confidently wrong the loss has almost no curvature, and Newton steps run away.
 # As in that paper they are bounded: here by the step that a pure leaf takes from even odds.
 MAX_STEP = 2.0
-_CELLS_PER_COUNT = 2**17
+_ROWS_PER_COUNT = 256
 _ROUNDING_NOISE = 1e-6
 
 
@@ -55,23 +55,27 @@ class Boosting:
         return np.minimum(yes[1], no[1]) < max(self.min_leaf_weight, _ROUNDING_NOISE)
 
 
-def draft_tree(
-    bins: np.ndarray, features: np.ndarray, slopes: np.ndarray, settings: Boosting
-) -> Tree:
+def draft_tree(bins: np.ndarray, features: np.ndarray, slopes: np.ndarray, settings: Boosting) -> Tree:
     """Grow a tree on some ``features`` of binned units; its split values are bin numbers.
 
     ``slopes`` holds each unit's gradient and curvature.
     """
-    width = len(features)
-    cells = bins[features].T.astype(np.int32, order="C") * width + np.arange(width, dtype=np.int32)
+    # The bins of all features are numbered in one run, so that one count covers them all.
+    width, chosen = len(features), bins[features]
+    sizes = chosen.max(axis=1).astype(np.int32) + 1
+    first_bin, column_of = sizes.cumsum(dtype=np.int32) - sizes, np.arange(width).repeat(sizes)
+    cells = np.add(chosen.T, first_bin, order="C")
 
     def sums_up_to_bin(rows: np.ndarray) -> np.ndarray:
-        sums = np.zeros((2, BINS * width))
-        for part in np.array_split(rows, 1 + len(rows) * width // _CELLS_PER_COUNT):
+        sums = np.zeros((2, len(column_of)))
+        for start in range(0, len(rows), _ROWS_PER_COUNT):
+            part = rows[start : start + _ROWS_PER_COUNT]
             index = cells[part].ravel().astype(np.intp)
             for total, slope in zip(sums, slopes, strict=True):
                 total += np.bincount(index, slope[part].repeat(width), len(total))
-        return sums.reshape(2, BINS, width).cumsum(axis=1)
+        # Taking the rows' total off at each feature's first bin restarts the running sum there.
+        sums[:, first_bin[1:]] -= slopes[:, rows].sum(axis=1, keepdims=True)
+        return sums.cumsum(axis=1)
 
     nodes = [None]
     weighted = np.flatnonzero(slopes[1])
@@ -82,14 +86,13 @@ def draft_tree(
         nodes[node] = (LEAF, 0, (0, 0, 0), settings.leaf_value(total), 0.0, 0.0)
         if level == settings.depth or not width or total[1] < 2 * settings.min_leaf_weight:
             continue
-        above = total[:, None, None] - below
+        above = total[:, None] - below
         worth = (settings.worth(below) + settings.worth(above)) * ~settings.too_light(below, above)
         best = worth.argmax()
-        if worth.flat[best] - settings.worth(total) <= _ROUNDING_NOISE:
+        if worth[best] - settings.worth(total) <= _ROUNDING_NOISE:
             continue
-        last_bin, column = divmod(best, width)
-        yes, no = len(nodes), len(nodes) + 1
-        nodes[node] = (features[column], last_bin + 1, (yes, no, no), 0.0, 0.0, 0.0)
+        column, yes, no = column_of[best], len(nodes), len(nodes) + 1
+        nodes[node] = (features[column], best - first_bin[column] + 1, (yes, no, no), 0.0, 0.0, 0.0)
         nodes += [None, None]
 
         # Only the smaller side is counted; the other is what is left of the parent.
@@ -116,6 +119,4 @@ def settle_tree(draft: Tree, leaf_sums: np.ndarray, settings: Boosting) -> Tree:
         if useless or settings.too_light(yes, no):
             feature[node] = LEAF
     values = settings.leaf_value(sums)
-    return draft._replace(
-        feature=feature, leaf_value=values, cover=sums[2].round(), gain=gain
-    ).compacted()
+    return draft._replace(feature=feature, leaf_value=values, cover=sums[2].round(), gain=gain).compacted()

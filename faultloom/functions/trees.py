@@ -87,13 +87,12 @@ def staged_margins(
         yield margins
 
 
-def margins_after(
-    trees: Sequence[Tree], base: float, sizes: Sequence[int], features: Column
-) -> Column:
+def margins_after(trees: Sequence[Tree], base: float, sizes: Sequence[int], features: Column) -> Column:
     """An array with the margin of the first ``n`` trees for each ``n`` in ascending ``sizes``."""
 
     @F.arrow_udf("array<double>")
     def tree_margins(batch: pa.Array) -> pa.Array:
         return to_lists(np.column_stack(list(staged_margins(trees, base, sizes, batch))))
 
-    return tree_margins(features)
+    # Marked so only to keep Spark from copying the call into a later filter and scoring twice.
+    return tree_margins.asNondeterministic()(features)

@@ -45,13 +45,13 @@ def likelier_class() -> Column:
 
 def verdict(prediction: Column) -> Column:
     """The word for a prediction."""
-    return F.when(prediction == 1, FAULTY).otherwise(SOUND)
+    return F.when(prediction == 1, FAULTY).when(prediction == 0, SOUND)
 
 
 def verdict_counts() -> list[Column]:
-    """Aggregates that count all, faulty and sound rows by ``prediction``."""
+    """Aggregates that count the decided, faulty and sound rows by ``prediction``."""
     return [
-        F.count("*").alias("total"),
+        F.count("prediction").alias("total"),
         F.count_if(F.col("prediction") == 1).alias("faulty"),
         F.count_if(F.col("prediction") == 0).alias("sound"),
     ]

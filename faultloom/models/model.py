@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from faultloom.functions.arrays import pack
 from faultloom.functions.trees import Tree, margins_after
-from faultloom.operators.features import FeatureRecipe
+from faultloom.operators.recipes import FeatureRecipe
 from faultloom.settings import DEFAULT_THRESHOLD
 
 BOOSTED_TREES, RANDOM_FOREST = "boosted_trees", "random_forest"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from faultloom.functions.trees import LEAF, Tree
 from faultloom.functions.verdicts import threshold_or
 from faultloom.models.model import BOOSTED_TREES, TreeModel
-from faultloom.operators.features import FeatureRecipe
+from faultloom.operators.recipes import FeatureRecipe
 from faultloom.runtime import collect_arrow, collect_row, collect_summary, small_table
 from faultloom.sources import files
 from faultloom.sources.schemas import TABLE_SCHEMAS
@@ -69,6 +69,8 @@ class ModelRegistry:
 
         The trees go first and the config row last, so a stop leaves no half-saved model in view.
         """
+        if files.is_file(self.spark, f"{self.folders[0]}/model_configs.parquet"):
+            raise ValueError(f"The models of {self.folders[0]} are single files, which cannot be added to.")
         used = self.configs().unionByName(self.trees(), allowMissingColumns=True)
         last = collect_row(used.agg(*(F.max(c).alias(c) for c in ("model_id", "tree_id", "saved_at"))))
         model_id, now = (last["model_id"] or 0) + 1, datetime.now(UTC).replace(tzinfo=None)

@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultloom.operators.features import ROW_FEATURES, FeatureRecipe
+from faultloom.operators.features import ROW_FEATURES
+from faultloom.operators.recipes import FeatureRecipe
 from faultloom.operators.sampling import uniform
 from faultloom.settings import ID, SEED
 
@@ -47,9 +48,7 @@ TRIAL_RANGES = {
 }
 
 
-def scenario_features(
-    units: DataFrame, recipe: FeatureRecipe, scenarios: Mapping[str, Profile]
-) -> DataFrame:
+def scenario_features(units: DataFrame, recipe: FeatureRecipe, scenarios: Mapping[str, Profile]) -> DataFrame:
     """Each unit's ``features`` as they are ('actual') and under every ``scenario``."""
     if ACTUAL in scenarios:
         raise ValueError(f"The scenario name {ACTUAL!r} is reserved for the unchanged units.")
@@ -69,9 +68,7 @@ def scenario_features(
     return varied.select(ID, "scenario", recipe.vector().alias("features"))
 
 
-def trial_features(
-    spark: SparkSession, recipe: FeatureRecipe, count: int, seed: int = SEED
-) -> DataFrame:
+def trial_features(spark: SparkSession, recipe: FeatureRecipe, count: int, seed: int = SEED) -> DataFrame:
     """Random but plausible ``features``, for trying out a model where no export is at hand."""
     low, high = TRIAL_SENSOR_RANGE
     noise = f"shiftrightunsigned(xxhash64({int(seed)}, {ID}, position), 11) / {2**53}D"

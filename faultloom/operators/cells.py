@@ -22,9 +22,7 @@ SLICE_WIDTH = 126
 EVERY_UNIT = -1
 
 
-def cells(
-    units: DataFrame, sensors: Sequence[str], carry: Sequence[str] = (), tally: bool = False
-) -> DataFrame:
+def cells(units: DataFrame, sensors: Sequence[str], carry: Sequence[str] = (), tally: bool = False) -> DataFrame:
     """One row per present value: the sensor's ``position`` in ``sensors`` and the ``value``.
 
     With ``tally``, each unit has one more cell at ``EVERY_UNIT``, so that the same pass counts units.

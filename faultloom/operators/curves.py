@@ -73,9 +73,7 @@ def approximate_points(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
         advance = f"if(get(edges, passed + {step - 1}) <= probability, passed + {step}, passed)"
         placed = placed.withColumn("passed", F.expr(advance))
     on_edge = F.expr("get(edges, passed - 1) <=> probability")
-    bins = placed.groupBy(*keys, "passed", on_edge).agg(
-        F.min("probability").alias("threshold"), *_class_counts()
-    )
+    bins = placed.groupBy(*keys, "passed", on_edge).agg(F.min("probability").alias("threshold"), *_class_counts())
 
     # A group has at most two bins per quantile.
     group = Window.partitionBy(*keys)

@@ -1,28 +1,14 @@
-"""Features derived across the sensors of one unit. None of them needs a shuffle."""
+"""Statistics across the sensors of one unit: over all of them, per line and per station."""
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import groupby
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultloom.functions.arrays import (
-    any_present,
-    doubles,
-    is_finite,
-    pack,
-    packed_sql,
-    pick_sql,
-    present_sql,
-    quote,
-)
+from faultloom.functions.arrays import any_present, pick_sql, present_sql, quote
 from faultloom.functions.layout import sensor_columns, sensors_by_line, sensors_by_station
 from faultloom.operators.cells import group_readings, unit_readings
-from faultloom.operators.missing import FOR_TUNING, GapProfile, GapRule
-from faultloom.runtime import materialize
-from faultloom.settings import FILL_VALUE, ID, LABEL
+from faultloom.settings import ID
 
 ROW_STATISTICS = ("row_mean", "row_std", "row_min", "row_max", "row_range")
 ROW_FEATURES = (*ROW_STATISTICS, "row_nonzero")
@@ -39,7 +25,9 @@ def _finite(value: str) -> str:
 
 # Statistics of a group of sensors, from its present {values}, their {mean} and its {width}.
 _MEAN = _finite("try_divide(aggregate({values}, 0D, (total, x) -> total + x), size({values}))")
-_SQUARES = _finite("aggregate({values}, 0D, (total, x) -> total + (x - {mean}) * (x - {mean}))")
+# The mean stays outside the lambdas, where a pushed-down filter would compute it again for every value.
+_DEVIATIONS = "zip_with({values}, array_repeat({mean}, size({values})), (x, mean) -> x - mean)"
+_SQUARES = _finite(f"aggregate({_DEVIATIONS}, 0D, (total, x) -> total + x * x)")
 _STATISTICS = {
     "mean": "{mean}",
     "std": f"if(size({{values}}) > 1, sqrt({_SQUARES} / (size({{values}}) - 1)), NULL)",
@@ -53,9 +41,7 @@ _STATISTICS = {
 }
 
 
-def with_statistics(
-    frame: DataFrame, groups: Mapping[str, str], wanted: Collection[str] | None = None
-) -> DataFrame:
+def with_statistics(frame: DataFrame, groups: Mapping[str, str], wanted: Collection[str] | None = None) -> DataFrame:
     """Add all or the ``wanted`` ``<group>_<statistic>`` columns; ``groups`` holds arrays as SQL.
 
     ``mean``, ``std`` (sample), ``min``, ``max`` and ``range`` are over the present values and null
@@ -83,6 +69,20 @@ def with_row_statistics(frame: DataFrame, readings: str = "readings") -> DataFra
     )
 
 
+def with_group_statistics(packed: DataFrame, sensors: Sequence[str], wanted: Collection[str]) -> DataFrame:
+    """Add those of the ``wanted`` columns that are a line's or station's statistic, like ``l0_s3_mean``."""
+    position = {sensor: index for index, sensor in enumerate(sensors)}
+    members = {f"l{line}": names for line, names in sensors_by_line(sensors).items()}
+    members |= {station.name: names for station, names in sensors_by_station(sensors).items()}
+    prefixes = {name.rpartition("_")[0] for name in wanted if name not in position}
+    groups = {
+        group: pick_sql("readings", [position[name] for name in names])
+        for group, names in members.items()
+        if group in prefixes
+    }
+    return with_statistics(packed, groups, set(wanted)) if groups else packed
+
+
 def unit_statistics(units: DataFrame) -> DataFrame:
     """The id and the row statistics over all sensors of an export."""
     return with_row_statistics(unit_readings(units, sensor_columns(units), [ID])).drop("readings")
@@ -106,13 +106,14 @@ def cumulative_statistics(clean: DataFrame) -> DataFrame:
     )
 
 
-def _measured_lines(sensors: Sequence[str]) -> dict[int, list[str]]:
+def measured_lines(sensors: Sequence[str]) -> dict[int, list[str]]:
+    """The sensors of each line that has several, and so has statistics of its own."""
     return {line: members for line, members in sensors_by_line(sensors).items() if len(members) > 1}
 
 
 def line_statistics(units: DataFrame) -> DataFrame:
     """One row per unit and line with several sensors, with the unit's statistics on that line."""
-    lines = {(line,): members for line, members in _measured_lines(sensor_columns(units)).items()}
+    lines = {(line,): members for line, members in measured_lines(sensor_columns(units)).items()}
     per_line = group_readings(units, lines, ["line"], [ID])
     return with_statistics(per_line, {"line": "readings"}).select(
         ID, "line", *(f"line_{name}" for name in LINE_STATISTICS)
@@ -131,141 +132,6 @@ def station_means(units: DataFrame) -> DataFrame:
 
 def station_mean_columns(units: DataFrame) -> DataFrame:
     """One row per unit with a ``l<line>_s<station>_mean`` column per station, null if unvisited."""
-    sensors = tuple(sensor_columns(units))
-    names = tuple(f"{station.name}_mean" for station in sorted(sensors_by_station(sensors)))
-    recipe = FeatureRecipe(sensors, names)
-    return recipe.derive(recipe.pack(units)).select(ID, *names)
-
-
-@dataclass(frozen=True)
-class FeatureRecipe:
-    """How a unit's readings become a model's inputs; training and serving share one recipe.
-
-    ``features`` names the inputs in order: sensors, row statistics, ``missing_count``,
-    ``missing_ratio``, and statistics of a line or station such as ``l0_std`` or ``l0_s3_mean``. All
-    statistics are taken over ``sensors`` before any filling. Then missing inputs, and infinite ones
-    if ``fill_infinite``, take their ``fill`` value: one for all, one per feature, or none at all.
-    """
-
-    sensors: tuple[str, ...]
-    features: tuple[str, ...]
-    fill: tuple[float, ...] = (0.0,)
-    fill_infinite: bool = False
-
-    @classmethod
-    def serving(cls, features: Sequence[str]) -> "FeatureRecipe":
-        """The listed sensors and the row features over them, with missing values as 0."""
-        return cls(tuple(name for name in features if name not in ROW_FEATURES), tuple(features))
-
-    @classmethod
-    def with_row_features(cls, sensors: Sequence[str]) -> "FeatureRecipe":
-        """The serving recipe for the sensors and all six row features."""
-        return cls.serving([*sensors, *ROW_FEATURES])
-
-    @classmethod
-    def marked(cls, sensors: Sequence[str], features: Sequence[str] | None = None) -> "FeatureRecipe":
-        """The features (by default the sensors) with gaps and infinities marked by the fill value."""
-        return cls(tuple(sensors), tuple(sensors if features is None else features), (FILL_VALUE,), True)
-
-    @classmethod
-    def median_filled(cls, medians: Mapping[str, float]) -> "FeatureRecipe":
-        """The sensors with their gaps filled by the given medians."""
-        return cls(tuple(medians), tuple(medians), tuple(medians.values()))
-
-    def apply(self, units: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        """The id, the label if there is one, the ``carry`` columns and ``features``."""
-        return self.from_readings(self.pack(units, carry))
-
-    def from_readings(self, packed: DataFrame) -> DataFrame:
-        """Replace ``readings``, packed in the order of ``sensors``, by ``features``."""
-        others = [name for name in packed.columns if name != "readings"]
-        derived = packed if set(self.features) <= set(self.sensors) else self.derive(packed)
-        return derived.select(*others, self.vector().alias("features"))
-
-    def pack(self, units: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        """Narrow an export to its keys and ``readings``; a sensor that it lacks is missing."""
-        keys = [name for name in (ID, LABEL) if name in units.columns]
-        narrow = unit_readings(units, self.sensors, [*keys, *carry])
-        return narrow.withColumn("readings", F.expr(packed_sql("readings")))
-
-    def derive(self, packed: DataFrame) -> DataFrame:
-        """Add the row statistics, and the statistics of the lines and stations that are wanted."""
-        position = {sensor: index for index, sensor in enumerate(self.sensors)}
-        members = {f"l{line}": names for line, names in sensors_by_line(self.sensors).items()}
-        members |= {s.name: names for s, names in sensors_by_station(self.sensors).items()}
-        wanted = {name.rpartition("_")[0] for name in self.features if name not in position}
-        groups = {
-            group: pick_sql("readings", [position[sensor] for sensor in sensors])
-            for group, sensors in members.items()
-            if group in wanted
-        }
-        derived = with_row_statistics(packed)
-        return with_statistics(derived, groups, set(self.features)) if groups else derived
-
-    def vector(self) -> Column:
-        """The filled, ordered inputs, from ``readings`` and the columns that ``derive`` adds."""
-        position = {sensor: index for index, sensor in enumerate(self.sensors)}
-        parts = []
-        for are_sensors, names in groupby(self.features, key=position.__contains__):
-            if are_sensors:
-                parts.append(F.expr(pick_sql("readings", [position[name] for name in names])))
-            else:
-                parts.append(pack(list(names)))
-        values = F.concat(*parts or [doubles([])])
-
-        def filled(value: Column, fill: Column) -> Column:
-            if self.fill_infinite:
-                return F.when(is_finite(value), value).otherwise(fill)
-            return F.nanvl(value, fill)
-
-        if len(self.fill) > 1:
-            fills = doubles(self.fill)
-            return F.transform(values, lambda value, index: filled(value, F.get(fills, index)))
-        if self.fill:
-            return F.transform(values, lambda value: filled(value, F.lit(self.fill[0])))
-        return values
-
-
-def marked_sensor_recipe(units: DataFrame, rule: GapRule = FOR_TUNING) -> FeatureRecipe:
-    """The sensors that are not nearly empty, with gaps and infinities marked."""
-    return FeatureRecipe.marked(GapProfile.of(units, sensor_columns(units)).kept(rule))
-
-
-def station_recipe(sensors: Sequence[str], stations: int = 10) -> FeatureRecipe:
-    """The sensors, their row statistics and the means of the lowest-numbered stations."""
-    means = (f"{station.name}_mean" for station in sorted(sensors_by_station(sensors))[:stations])
-    return FeatureRecipe(tuple(sensors), (*sensors, *ROW_STATISTICS, *means))
-
-
-class Engineered(NamedTuple):
-    """Examples with all usable sensor, row and line features, their recipe and the names dropped."""
-
-    examples: DataFrame
-    recipe: FeatureRecipe
-    dropped: list[str]
-
-    def summary(self) -> dict:
-        """What it takes to build the same matrix again, for a report."""
-        return {"features": self.recipe.features, "dropped": self.dropped, "fill_value": FILL_VALUE}
-
-
-def engineer_features(units: DataFrame, rule: GapRule = FOR_TUNING) -> Engineered:
-    """Add row and line features, drop the nearly empty columns and mark gaps and infinities.
-
-    Sensors are judged first and derived features afterwards, so that these are computed only once.
-    """
     sensors = sensor_columns(units)
-    derived = [*ROW_STATISTICS, "missing_count", "missing_ratio", "row_nonzero"]
-    derived += [f"l{line}_{name}" for line in _measured_lines(sensors) for name in LINE_STATISTICS]
-    kept = GapProfile.of(units, sensors).kept(rule)
-    candidates = (*kept, *derived)
-    unfilled = materialize(FeatureRecipe(tuple(sensors), candidates, fill=()).apply(units))
-
-    tail = pick_sql("features", range(len(kept), len(candidates)))
-    kept += GapProfile.of_vectors(unfilled, tail, derived).kept(rule)
-    packed = unfilled.withColumnRenamed("features", "readings")
-    return Engineered(
-        FeatureRecipe.marked(candidates, kept).from_readings(packed),
-        FeatureRecipe.marked(sensors, kept),
-        [name for name in (*sensors, *derived) if name not in kept],
-    )
+    names = [f"{station.name}_mean" for station in sorted(sensors_by_station(sensors))]
+    return with_group_statistics(unit_readings(units, sensors, [ID]), sensors, names).select(ID, *names)

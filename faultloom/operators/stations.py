@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultloom.functions.arrays import any_present
-from faultloom.functions.layout import (
-    Station,
-    sensor_columns,
-    sensors_by_line,
-    sensors_by_station,
-    with_station,
-)
+from faultloom.functions.layout import Station, sensor_columns, sensors_by_line, sensors_by_station, with_station
 from faultloom.operators.cells import group_readings
 from faultloom.runtime import small_table
 from faultloom.settings import ID, LABEL

@@ -34,9 +34,7 @@ def confusion(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.withColumns(quality())
 
 
-def sweep(
-    scores: DataFrame, keys: Sequence[str], thresholds: Sequence[float] = THRESHOLD_GRID
-) -> DataFrame:
+def sweep(scores: DataFrame, keys: Sequence[str], thresholds: Sequence[float] = THRESHOLD_GRID) -> DataFrame:
     """Each group's confusion counts, precision, recall and F1 at every threshold.
 
     All thresholds are counters of one aggregate, so the scores are not repeated per threshold.

@@ -2,5 +2,6 @@
 
 A job takes a session and a data folder and returns its main result. Jobs that also keep tables,
 models or reports take an ``output_dir``; without one they use a new folder under
-``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in DuckDB SQL for the tests.
+``spark.checkpoint.dir``. Jobs that apply a saved model take a ``model_dir``, by default the data folder.
+The ``*_sql`` modules state the same results in DuckDB SQL for the tests.
 """

@@ -18,8 +18,8 @@ from faultloom.operators.cleaning import (
 )
 from faultloom.operators.correlation import CORRELATION_LIMIT, correlated_pairs, duplicate_sensors
 from faultloom.operators.distributions import sensor_medians
-from faultloom.operators.features import FeatureRecipe
 from faultloom.operators.missing import FOR_TRAINING, GapProfile
+from faultloom.operators.recipes import FeatureRecipe
 from faultloom.operators.sampling import ClassCounts
 from faultloom.plans.inputs import kept_sensors
 from faultloom.runtime import concurrently, small_table
@@ -90,9 +90,7 @@ def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss_by_gap_count(units, kept_sensors(spark, data_dir, units))
 
 
-def chunk_completeness_report(
-    spark: SparkSession, data_dir: str, chunk_rows: int = 50_000
-) -> DataFrame:
+def chunk_completeness_report(spark: SparkSession, data_dir: str, chunk_rows: int = 50_000) -> DataFrame:
     """Units and clean units for each stretch of the labelled export, to see where data is lost."""
     units = read_labelled(spark, data_dir)
     return completeness_by_chunk(units, kept_sensors(spark, data_dir, units), chunk_rows)
@@ -109,9 +107,7 @@ def median_fill(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     OutputFolder(spark, output_dir).report("medians", medians)
     recipe = FeatureRecipe.median_filled(medians)
     gaps = len(sensors) - present_count("readings")
-    return recipe.pack(units).select(
-        ID, LABEL, gaps.alias("filled_count"), recipe.vector().alias("readings")
-    )
+    return recipe.pack(units).select(ID, LABEL, gaps.alias("filled_count"), recipe.vector().alias("readings"))
 
 
 def prune_correlated_sensors(

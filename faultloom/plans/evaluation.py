@@ -5,13 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faultloom.functions.metrics import (
-    business_value,
-    class_report,
-    error_costs,
-    matthews_correlation,
-    quality,
-)
+from faultloom.functions.metrics import business_value, class_report, error_costs, matthews_correlation, quality
 from faultloom.operators.curves import (
     approximate_points,
     area_under_roc,
@@ -112,9 +106,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def threshold_sweep(
-    spark: SparkSession, data_dir: str, thresholds: Sequence[float] = THRESHOLD_GRID
-) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data_dir: str, thresholds: Sequence[float] = THRESHOLD_GRID) -> DataFrame:
     """Each model's confusion counts, precision, recall and F1 over a grid of thresholds."""
     return sweep(_scores(spark, data_dir), _MODEL, thresholds)
 
@@ -155,9 +147,7 @@ def cost_sweep(
     )
 
 
-def cheapest_exact_threshold(
-    spark: SparkSession, data_dir: str, costs: ErrorCosts = DEFAULT_COSTS
-) -> DataFrame:
+def cheapest_exact_threshold(spark: SparkSession, data_dir: str, costs: ErrorCosts = DEFAULT_COSTS) -> DataFrame:
     """Each model's cheapest threshold of all, and what moving the stored one there would save."""
     cost = error_costs(costs)["total_cost"]
     points = with_origin(operating_points(_scores(spark, data_dir), _MODEL))

@@ -12,25 +12,24 @@ from faultloom.models.explain import (
     with_contributions,
 )
 from faultloom.models.registry import ModelRegistry
-from faultloom.runtime import materialize
 from faultloom.settings import ID
 from faultloom.sources.tables import read_unlabelled
 
 
-def gain_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def gain_feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each saved model's features, ranked by the mean gain of their splits."""
-    return gain_importance(ModelRegistry(spark, data_dir)).drop("position")
+    return gain_importance(ModelRegistry(spark, model_dir or data_dir)).drop("position")
 
 
-def station_maintenance_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_maintenance_priority(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The stations, ranked by how much the live model relies on their sensors."""
-    registry = ModelRegistry(spark, data_dir)
+    registry = ModelRegistry(spark, model_dir or data_dir)
     return station_importance(gain_importance(registry, registry.live_id()))
 
 
-def shapley_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_contributions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every unlabelled unit's margin as a base value plus one contribution per feature."""
-    model = ModelRegistry(spark, data_dir).live()
+    model = ModelRegistry(spark, model_dir or data_dir).live()
     return with_contributions(model, model.recipe.apply(read_unlabelled(spark, data_dir))).select(
         ID,
         F.lit(expected_margin(model.trees, model.base_margin)).alias("base_value"),
@@ -39,14 +38,16 @@ def shapley_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shapley_top_features(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+def shapley_top_features(
+    spark: SparkSession, data_dir: str, count: int = 20, model_dir: str | None = None
+) -> DataFrame:
     """The features that move the unlabelled units' scores most, and in which direction."""
-    model = ModelRegistry(spark, data_dir).live()
+    model = ModelRegistry(spark, model_dir or data_dir).live()
     return strongest_contributions(model, model.recipe.apply(read_unlabelled(spark, data_dir)), count)
 
 
-def flagged_unit_reasons(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+def flagged_unit_reasons(spark: SparkSession, data_dir: str, count: int = 3, model_dir: str | None = None) -> DataFrame:
     """Why each flagged unlabelled unit was flagged, so that its inspection knows where to look first."""
-    model = ModelRegistry(spark, data_dir).live()
+    model = ModelRegistry(spark, model_dir or data_dir).live()
     scored = model.recipe.apply(read_unlabelled(spark, data_dir)).withColumn("probability", model.probability())
-    return main_reasons(model, materialize(scored.where(F.col("probability") >= model.threshold)), count)
+    return main_reasons(model, scored.where(F.col("probability") >= model.threshold), count)

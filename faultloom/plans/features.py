@@ -8,12 +8,12 @@ from faultloom.models.registry import ModelRegistry
 from faultloom.operators.features import (
     ROW_FEATURES,
     cumulative_statistics,
-    engineer_features,
     line_statistics,
     station_mean_columns,
     station_means,
     unit_statistics,
 )
+from faultloom.operators.recipes import engineer_features
 from faultloom.operators.rules import check_factors, classify_ranges
 from faultloom.plans.inputs import read_clean_labelled
 from faultloom.settings import ID, LABEL
@@ -47,9 +47,7 @@ def station_mean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_mean_columns(read_labelled(spark, data_dir))
 
 
-def engineered_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def engineered_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The full training matrix: sensors with row and line features, gaps and infinities marked.
 
     Writes ``engineered_features`` with a column per feature, and the ``feature_list`` report.
@@ -61,9 +59,9 @@ def engineered_feature_table(
     return engineered.examples
 
 
-def prepare_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_scoring_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The unlabelled units as exactly the ordered inputs that the live model expects."""
-    return ModelRegistry(spark, data_dir).live_recipe().apply(read_unlabelled(spark, data_dir))
+    return ModelRegistry(spark, model_dir or data_dir).live_recipe().apply(read_unlabelled(spark, data_dir))
 
 
 def factor_checks(spark: SparkSession, data_dir: str, warnings: bool = False) -> DataFrame:

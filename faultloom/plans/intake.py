@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from faultloom.functions.arrays import names_at, scatter, unpack
 from faultloom.functions.layout import sensor_columns
-from faultloom.functions.verdicts import verdict_counts
 from faultloom.models.registry import ModelRegistry
-from faultloom.models.serving import answer_requests, record_responses, request_responses, score_lines
+from faultloom.models.serving import (
+    answer_requests,
+    record_responses,
+    request_responses,
+    score_lines,
+    summarise_uploads,
+)
 from faultloom.runtime import concurrently, materialize, task_count
 from faultloom.settings import ID
 from faultloom.sources import feed, requests, uploads
@@ -29,10 +34,12 @@ def _widen(sparse: DataFrame, sensors: Sequence[str], keys: Sequence[str]) -> Da
     return unpack(sparse, scatter("positions", "readings", len(sensors)), sensors, keys)
 
 
-def _answer(spark: SparkSession, data_dir: str, endpoint: str, output_dir: str | None) -> DataFrame:
-    model = ModelRegistry(spark, data_dir).live()
+def _answer(
+    spark: SparkSession, data_dir: str, endpoint: str, output_dir: str | None, model_dir: str | None
+) -> DataFrame:
+    model = ModelRegistry(spark, model_dir or data_dir).live()
     calls = read_table(spark, data_dir, "predict_requests").where(F.col("endpoint") == endpoint)
-    answers = materialize(answer_requests(model, calls))
+    answers = materialize(requests.without_retries(answer_requests(model, calls)))
     OutputFolder(spark, output_dir).replace_all(
         {"responses": request_responses(answers), "refused_requests": requests.refused(answers)}
     )
@@ -40,20 +47,20 @@ def _answer(spark: SparkSession, data_dir: str, endpoint: str, output_dir: str |
 
 
 def score_single_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Answer the logged single-record requests; writes ``responses`` and ``refused_requests``."""
-    return _answer(spark, data_dir, requests.SINGLE, output_dir).drop("sample_no")
+    return _answer(spark, data_dir, requests.SINGLE, output_dir, model_dir).drop("sample_no")
 
 
-def score_batch_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_batch_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Answer the logged multi-record requests; writes ``responses`` and ``refused_requests``."""
-    return _answer(spark, data_dir, requests.BATCH, output_dir)
+    return _answer(spark, data_dir, requests.BATCH, output_dir, model_dir)
 
 
-def request_records_to_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def request_records_to_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of all valid requests; writes ``request_records`` with a column per sensor."""
     sensors = _export_sensors(spark, data_dir)
     parsed = requests.parse_requests(read_table(spark, data_dir, "predict_requests"), sensors)
@@ -66,27 +73,28 @@ def request_records_to_table(
     return records.select(*keys, names, "readings", "unknown_names")
 
 
-def upload_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_schema_check(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each uploaded file's header against the sensors that the live model needs."""
-    needed = ModelRegistry(spark, data_dir).live_recipe().sensors
+    needed = ModelRegistry(spark, model_dir or data_dir).live_recipe().sensors
     return uploads.compare_headers(read_table(spark, data_dir, "csv_uploads"), needed)
 
 
-def score_uploaded_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_uploaded_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """The verdict on every valid line of the uploaded files, at the threshold its sender chose.
 
     Writes ``upload_results`` as CSV with a folder per upload, ``upload_summary`` and
     ``rejected_lines``.
     """
     output, files = OutputFolder(spark, output_dir), read_table(spark, data_dir, "csv_uploads")
-    lines = materialize(score_lines(ModelRegistry(spark, data_dir).live(), files))
+    lines = materialize(score_lines(ModelRegistry(spark, model_dir or data_dir).live(), files))
     scored = lines.where(F.col("status") == uploads.OK).drop("status", "text")
 
     part = F.expr(f"line_no div {LINES_PER_FILE}")
     ordered = scored.repartition(task_count(spark), "upload_id", part)
     ordered = ordered.sortWithinPartitions("upload_id", "line_no")
-    counts = scored.groupBy("upload_id").agg(*verdict_counts())
-    summary = files.select("upload_id", "file_name").join(counts, "upload_id", "left").fillna(0)
+    summary = summarise_uploads(files, lines)
     concurrently(
         spark,
         lambda: output.table("upload_results", "csv").replace(ordered, partition_by=["upload_id"]),
@@ -95,9 +103,13 @@ def score_uploaded_files(spark: SparkSession, data_dir: str, output_dir: str | N
     return scored
 
 
-def ingest_uploaded_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def upload_verdict_summary(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """How many lines of each uploaded file are faulty, sound or unreadable, without writing the verdicts."""
+    files = read_table(spark, data_dir, "csv_uploads")
+    return summarise_uploads(files, score_lines(ModelRegistry(spark, model_dir or data_dir).live(), files))
+
+
+def ingest_uploaded_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every data line of the uploaded files with its status and its values of the known sensors.
 
     Lines are added to ``uploaded_units``, which has the export's columns, or to ``rejected_lines``.
@@ -134,9 +146,7 @@ def merge_feed(delivery: DataFrame, sensors: Sequence[str], output: OutputFolder
     return known.read().select(ID, last, "sensors", "readings")
 
 
-def readings_to_unit_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def readings_to_unit_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The live feed as one row per unit, with its latest value of every sensor."""
     delivery = read_table(spark, data_dir, "sensor_readings")
     return merge_feed(delivery, _export_sensors(spark, data_dir), OutputFolder(spark, output_dir))

@@ -111,7 +111,7 @@ _LINE_INPUTS = f"""(
         WHERE status = 'ok' AND age = 1 AND feature NOT IN (SELECT sensor FROM needed)
     ) LEFT JOIN {row_feature_values("measured")} USING (id, feature))"""
 
-SCORE_UPLOADED_FILES = f"""
+_DECIDED_LINES = f"""
 WITH RECURSIVE {MODELS}, {_UPLOADS},
 measured AS (SELECT {_LINE}, value FROM upload_cells WHERE sensor NOT IN ('id', 'response')),
 {scored("scored", _LINE_INPUTS)},
@@ -119,11 +119,19 @@ decided AS (
     SELECT upload_id, id.line_no, probability,
         probability >= if(chosen IS NULL OR isnan(chosen), threshold, chosen) AS flagged
     FROM scored JOIN files ON upload_id = id.upload_id
-)
+)"""
+
+SCORE_UPLOADED_FILES = f"""{_DECIDED_LINES}
 SELECT upload_id, line_no, probability, flagged::INT AS prediction,
     if(flagged, 'HATALI', 'SAGLAM') AS verdict
 FROM decided"""
 
+UPLOAD_VERDICT_SUMMARY = f"""{_DECIDED_LINES}
+SELECT upload_id, file_name, count(flagged) AS total, count(*) FILTER (flagged) AS faulty,
+    total - faulty AS sound, count(status) - total AS rejected
+FROM csv_uploads LEFT JOIN data_lines USING (upload_id) LEFT JOIN decided USING (upload_id, line_no)
+GROUP BY upload_id, file_name"""
+
 INGEST_UPLOADED_FILES = f"""
 WITH {EXPORTS}, {_UPLOADS},
 parsed AS (

@@ -76,9 +76,7 @@ def scores_beside_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return units.select(ID, "model_id", "probability", "prediction", LABEL, result)
 
 
-def weekly_model_monitoring(
-    spark: SparkSession, data_dir: str, costs: ErrorCosts = DEFAULT_COSTS
-) -> DataFrame:
+def weekly_model_monitoring(spark: SparkSession, data_dir: str, costs: ErrorCosts = DEFAULT_COSTS) -> DataFrame:
     """Each model's quality and error cost in production week by week, to notice it degrading."""
     keys = ["week_start", "model_id"]
     monday = F.trunc(F.col("scored_at").cast("date"), "week").alias("week_start")
@@ -111,9 +109,7 @@ def approx_station_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_throughput(read_table(spark, data_dir, "sensor_readings"))
 
 
-def merge_findings(
-    stored: KeyedTable, labelled: DataFrame, unlabelled: DataFrame, inspections: DataFrame
-) -> None:
+def merge_findings(stored: KeyedTable, labelled: DataFrame, unlabelled: DataFrame, inspections: DataFrame) -> None:
     """Merge a delivery of inspections into the stored labelled table, in one atomic write.
 
     The first merge starts from the ``labelled`` export. Later ones write only the units they change.
@@ -131,9 +127,7 @@ def merge_findings(
     stored.upsert(unpack(rows, F.col("readings"), sensors, keys))
 
 
-def merge_inspection_labels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def merge_inspection_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Correct known labels and add newly labelled units from inspections, in ``labelled_units``."""
     stored = OutputFolder(spark, output_dir).keyed_table("labelled_units", ID)
     labelled, unlabelled = read_labelled(spark, data_dir), read_unlabelled(spark, data_dir)

@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultloom.functions.layout import sensor_columns, sensors_by_line, sensors_by_station
-from faultloom.operators.cleaning import (
-    clean_units,
-    count_complete,
-    shared_sensors,
-    well_filled_sensors,
-)
+from faultloom.operators.cleaning import clean_units, count_complete, shared_sensors, well_filled_sensors
 from faultloom.operators.correlation import CORRELATION_LIMIT, correlated_pairs
 from faultloom.operators.distributions import approximate_quartiles
 from faultloom.operators.missing import (
@@ -34,9 +29,7 @@ _OVERVIEW = """dataset string, total_rows bigint, total_columns int, feature_col
     unique_lines array<int>, unique_stations int"""
 
 
-def explore_training_data(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def explore_training_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Size, class balance, gaps and plant layout of the labelled units, raw and after cleaning.
 
     The ``exploration`` report adds the imbalance, each column's gaps and the largest stations.
@@ -112,9 +105,7 @@ def missing_ratio_histogram(spark: SparkSession, data_dir: str, bins: int = 50)
     return gap_histogram(GapProfile.of(units, units.columns).table(spark), bins)
 
 
-def first_rows_missing_estimate(
-    spark: SparkSession, data_dir: str, head_rows: int = 5_000
-) -> DataFrame:
+def first_rows_missing_estimate(spark: SparkSession, data_dir: str, head_rows: int = 5_000) -> DataFrame:
     """Whether a quick look at the first units would keep the same sensors as a full profile."""
     units = read_unlabelled(spark, data_dir)
 
@@ -156,9 +147,7 @@ def station_layout_and_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.fillna(0, ["units", "defects"])
 
 
-def correlated_sensor_pairs(
-    spark: SparkSession, data_dir: str, limit: float = CORRELATION_LIMIT
-) -> DataFrame:
+def correlated_sensor_pairs(spark: SparkSession, data_dir: str, limit: float = CORRELATION_LIMIT) -> DataFrame:
     """The pairs of sensors that are nearly copies of each other."""
     units = read_labelled(spark, data_dir)
     return correlated_pairs(units, sensor_columns(units), limit)

@@ -1,11 +1,12 @@
 """Jobs that split the labelled units and offset the rarity of defects."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultloom.functions.arrays import unpack
-from faultloom.operators.features import marked_sensor_recipe
 from faultloom.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from faultloom.operators.oversampling import balanced_counts, synthetic_defects, with_synthetic
+from faultloom.operators.recipes import marked_sensor_recipe
 from faultloom.operators.sampling import ClassCounts, class_weight, fold_by_class, split_by_class
 from faultloom.runtime import concurrently, materialize, small_table
 from faultloom.settings import ID, LABEL, SEED
@@ -32,9 +33,7 @@ def class_balance_weights(
     )
 
 
-def stratified_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
-) -> DataFrame:
+def stratified_split(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """A repeatable 80/20 split, exact in each class; writes the ``train`` and ``test`` tables."""
     output = OutputFolder(spark, output_dir)
     parts = split_by_class(read_labelled(spark, data_dir), seed=seed)
@@ -43,6 +42,14 @@ def stratified_split(
     return parts.units.select(ID, LABEL, "split")
 
 
+def split_balance_report(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """The units and defects that land in each part of a three-way split, to see if each has enough."""
+    parts = split_by_class(read_labelled(spark, data_dir), ("test", "validation"), seed=seed)
+    return parts.units.groupBy("split").agg(
+        F.count("*").alias("units"), F.sum(LABEL).alias("defects"), F.avg(LABEL).alias("defect_rate")
+    )
+
+
 def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = SEED) -> DataFrame:
     """Repeatable cross-validation folds of equal size and class balance."""
     return fold_by_class(read_labelled(spark, data_dir).select(ID, LABEL), folds, seed).units
@@ -58,9 +65,7 @@ def defect_nearest_neighbours(spark: SparkSession, data_dir: str, count: int = N
     return nearest_neighbours(_defect_vectors(read_labelled(spark, data_dir)), count)
 
 
-def approx_defect_neighbours(
-    spark: SparkSession, data_dir: str, count: int = NEIGHBOURS, probes: int = 6
-) -> DataFrame:
+def approx_defect_neighbours(spark: SparkSession, data_dir: str, count: int = NEIGHBOURS, probes: int = 6) -> DataFrame:
     """Each defect's most similar defects among the ``probes`` nearest groups of defects."""
     return nearest_neighbours(_defect_vectors(read_labelled(spark, data_dir)), count, probes)
 
@@ -70,15 +75,11 @@ def oversample_defects(
 ) -> DataFrame:
     """Synthetic defects up to 0.3 per good unit; writes them with the real ones as ``balanced_units``."""
     units, output = read_labelled(spark, data_dir), OutputFolder(spark, output_dir)
-    recipe, counts = concurrently(
-        spark, lambda: marked_sensor_recipe(units), lambda: ClassCounts.of(units)
-    )
+    recipe, counts = concurrently(spark, lambda: marked_sensor_recipe(units), lambda: ClassCounts.of(units))
     examples = recipe.apply(units)
     synthetic = synthetic_defects(examples, counts, seed=seed)
     balanced = with_synthetic(examples, synthetic)
     named = unpack(balanced, balanced["features"], recipe.features, [ID, "sample_no", LABEL])
     output.table("balanced_units").replace(named)
-    output.report(
-        "class_counts", {"before": counts.summary(), "after": balanced_counts(counts).summary()}
-    )
+    output.report("class_counts", {"before": counts.summary(), "after": balanced_counts(counts).summary()})
     return synthetic

@@ -22,9 +22,7 @@ from faultloom.sources.store import OutputFolder
 from faultloom.sources.tables import read_export, read_labelled, read_unlabelled, table_path
 
 
-def score_export(
-    spark: SparkSession, model_dir: str, export_path: str, output_dir: str | None = None
-) -> DataFrame:
+def score_export(spark: SparkSession, model_dir: str, export_path: str, output_dir: str | None = None) -> DataFrame:
     """Score a Parquet or CSV export with the live model of a folder; writes ``predictions`` as CSV."""
     model = ModelRegistry(spark, model_dir).live()
     scored = model.score(read_export(spark, export_path, parse_once=False))
@@ -34,16 +32,18 @@ def score_export(
     return predictions
 
 
-def batch_score_units(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def batch_score_units(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """The live model's prediction for every unlabelled unit."""
-    return score_export(spark, data_dir, table_path(spark, data_dir, UNLABELLED_EXPORT), output_dir)
+    return score_export(spark, model_dir or data_dir, table_path(spark, data_dir, UNLABELLED_EXPORT), output_dir)
 
 
 def spot_check_sample(
-    spark: SparkSession, data_dir: str, size: int = 1_000, seed: int = SEED
+    spark: SparkSession, data_dir: str, size: int = 1_000, seed: int = SEED, model_dir: str | None = None
 ) -> DataFrame:
     """The live model's verdict beside the actual label, for randomly drawn labelled units."""
-    model = ModelRegistry(spark, data_dir).live()
+    model = ModelRegistry(spark, model_dir or data_dir).live()
     prediction = prediction_at(model.threshold)
     return model.score(exact_sample(read_labelled(spark, data_dir), size, seed)).select(
         ID, LABEL, "probability",
@@ -53,10 +53,13 @@ def spot_check_sample(
 
 
 def what_if_scenarios(
-    spark: SparkSession, data_dir: str, more_scenarios: Mapping[str, Profile] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    more_scenarios: Mapping[str, Profile] | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Every unlabelled unit's score as it is, and with a normal, suspicious or risky profile."""
-    model = ModelRegistry(spark, data_dir).live()
+    model = ModelRegistry(spark, model_dir or data_dir).live()
     scenarios = SCENARIOS | {name: Profile(*p) for name, p in (more_scenarios or {}).items()}
     variants = scenario_features(read_unlabelled(spark, data_dir), model.recipe, scenarios)
     return model.predict(variants).select(
@@ -68,10 +71,10 @@ def what_if_scenarios(
 
 
 def rescore_after_model_change(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Which verdicts change from the previous model to the live one; upserts ``unit_scores``."""
-    new, *previous = ModelRegistry(spark, data_dir).newest(2)
+    new, *previous = ModelRegistry(spark, model_dir or data_dir).newest(2)
     units = read_unlabelled(spark, data_dir)
     if previous:
         scored = new.score_beside(previous[0], units, "old_probability")
@@ -92,21 +95,27 @@ def rescore_after_model_change(
     return scored.select(ID, "old_probability", probability, change.alias("change"))
 
 
-def early_stopping_curve(spark: SparkSession, data_dir: str, patience: int = PATIENCE) -> DataFrame:
+def early_stopping_curve(
+    spark: SparkSession, data_dir: str, patience: int = PATIENCE, model_dir: str | None = None
+) -> DataFrame:
     """The live model's AUC on the labelled units tree by tree, up to where training would stop."""
-    model, units = ModelRegistry(spark, data_dir).live(), read_labelled(spark, data_dir)
+    model, units = ModelRegistry(spark, model_dir or data_dir).live(), read_labelled(spark, data_dir)
     aucs = auc_tree_by_tree(model, model.recipe.apply(units), ClassCounts.of(units))
     return small_table(spark, stopping_curve(aucs, patience), "round_no int, auc double, best_round int")
 
 
 def final_quality_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, costs: ErrorCosts = DEFAULT_COSTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    costs: ErrorCosts = DEFAULT_COSTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """The live model's quality, error costs and savings on all labelled units, in one row.
 
     The ``final_report`` adds the cost at each threshold, the main features and recommendations.
     """
-    registry = ModelRegistry(spark, data_dir)
+    registry = ModelRegistry(spark, model_dir or data_dir)
     model = registry.live()
     scored = model.score(read_labelled(spark, data_dir))
     scored = materialize(scored.select(LABEL, "probability", rounded_margin().alias("margin")))

@@ -7,12 +7,7 @@ from faultloom.functions.arrays import quote
 from faultloom.runtime import collect_row, new_work_dir
 from faultloom.settings import ID, LABEL
 from faultloom.sources import files
-from faultloom.sources.schemas import (
-    LABELLED_EXPORT,
-    TABLE_SCHEMAS,
-    UNLABELLED_EXPORT,
-    export_schema,
-)
+from faultloom.sources.schemas import LABELLED_EXPORT, TABLE_SCHEMAS, UNLABELLED_EXPORT, export_schema
 from faultloom.sources.store import Table
 
 

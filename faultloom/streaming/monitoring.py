@@ -87,6 +87,4 @@ def stream_inspection_outcomes(
         decided(read_stream(spark, data_dir, "inspections", pace)), allowMissingColumns=True
     )
     start(events, settle, output, "inspection_outcomes", pace).awaitTermination()
-    return outcomes.read_or_empty(
-        "inspection_id bigint, id bigint, score_id bigint, outcome string, cost int"
-    )
+    return outcomes.read_or_empty("inspection_id bigint, id bigint, score_id bigint, outcome string, cost int")

@@ -3,13 +3,8 @@
 import pyarrow as pa
 import pytest
 
-from faultloom.operators.features import FeatureRecipe
-from faultloom.plans.cleaning import (
-    chunk_completeness_report,
-    clean_test_extract,
-    clean_train_extract,
-    median_fill,
-)
+from faultloom.operators.recipes import FeatureRecipe
+from faultloom.plans.cleaning import chunk_completeness_report, clean_test_extract, clean_train_extract, median_fill
 from faultloom.sources.tables import check_export, read_export, read_unlabelled
 from tests import plant
 from tests.comparing import assert_same

@@ -7,13 +7,9 @@ import pytest
 
 from faultloom.models.registry import ModelRegistry
 from faultloom.models.scenarios import trial_features
-from faultloom.operators.features import ROW_FEATURES, FeatureRecipe, station_recipe, unit_statistics
-from faultloom.plans.features import (
-    engineered_feature_table,
-    factor_checks,
-    station_mean_features,
-    station_mean_table,
-)
+from faultloom.operators.features import ROW_FEATURES, unit_statistics
+from faultloom.operators.recipes import FeatureRecipe, station_recipe
+from faultloom.plans.features import engineered_feature_table, factor_checks, station_mean_features, station_mean_table
 from faultloom.plans.scoring import what_if_scenarios
 from faultloom.runtime import materialize
 from faultloom.sources.tables import read_labelled

@@ -6,11 +6,7 @@ import pytest
 from faultloom.operators.neighbours import nearest_neighbours
 from faultloom.operators.oversampling import synthetic_defects
 from faultloom.operators.sampling import ClassCounts
-from faultloom.plans.sampling import (
-    approx_defect_neighbours,
-    defect_nearest_neighbours,
-    oversample_defects,
-)
+from faultloom.plans.sampling import approx_defect_neighbours, defect_nearest_neighbours, oversample_defects
 from tests import brute_force, plant
 from tests.comparing import assert_same
 

@@ -51,7 +51,8 @@ def test_splitting_does_not_move_the_table(spark, many_files_dir, plan_of):
 
 
 def test_scoring_reads_only_the_models_sensors_and_calls_python_once(spark, many_files_dir, plan_of):
-    plan = plan_of(ModelRegistry(spark, many_files_dir).live().score(read_labelled(spark, many_files_dir)))
+    scores = ModelRegistry(spark, many_files_dir).live().score(read_labelled(spark, many_files_dir))
+    plan = plan_of(scores.where("probability > 0.5"))
     read = set(re.findall(r"(\w+):double", re.search(r"ReadSchema: .*", plan)[0]))
     assert read == set(plant.LIVE_FEATURES) & set(plant.SENSORS)
     assert len(re.findall(r"\) ArrowEvalPython", plan)) == 1

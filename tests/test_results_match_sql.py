@@ -6,6 +6,7 @@ import importlib.util
 import pytest
 
 from faultloom.cli import jobs
+from tests import plant
 from tests.comparing import assert_same, connect
 
 
@@ -24,3 +25,11 @@ STATED = [name for name, job in jobs().items() if _statement(job)]
 def test_job_matches_its_statement(spark, request, data, name):
     data_dir, job = request.getfixturevalue(data), jobs()[name]
     assert_same(job(spark, data_dir), connect(data_dir).sql(_statement(job)).to_arrow_table())
+
+
+@pytest.mark.parametrize("name", ["score_uploaded_files", "score_batch_requests", "what_if_scenarios"])
+@pytest.mark.parametrize("row", [0, 1, 3], ids=["sensors only", "all row features", "single leaf"])
+def test_scoring_matches_whatever_the_shape_of_the_live_model(spark, tmp_path, row, name):
+    data_dir = plant.write(tmp_path, plant.tables() | {"model_configs": plant.tables()["model_configs"].take([row])})
+    job = jobs()[name]
+    assert_same(job(spark, data_dir), connect(data_dir).sql(_statement(job)).to_arrow_table())

@@ -3,13 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from faultloom.operators.sampling import (
-    ClassCounts,
-    approximate_sample,
-    exact_sample,
-    fold_by_class,
-    split_by_class,
-)
+from faultloom.operators.sampling import ClassCounts, approximate_sample, exact_sample, fold_by_class, split_by_class
 from faultloom.plans.sampling import class_balance_weights, stratified_folds, stratified_split
 from faultloom.sources.tables import read_labelled
 from tests.comparing import assert_same

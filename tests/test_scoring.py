@@ -3,12 +3,7 @@
 import numpy as np
 
 from faultloom.models.registry import ModelRegistry
-from faultloom.plans.scoring import (
-    batch_score_units,
-    rescore_after_model_change,
-    score_export,
-    spot_check_sample,
-)
+from faultloom.plans.scoring import batch_score_units, rescore_after_model_change, score_export, spot_check_sample
 from faultloom.sources.tables import read_labelled
 from tests import plant
 from tests.comparing import assert_same
@@ -31,8 +26,9 @@ def test_spot_check_shows_the_live_verdict_of_each_drawn_unit(spark, plant_dir):
 
 
 def test_rescoring_upserts_one_row_per_unit(spark, plant_dir, tmp_path, output):
-    first_model = plant.tables() | {"model_configs": plant.tables()["model_configs"][:1]}
-    alone = rescore_after_model_change(spark, plant.write(tmp_path / "data", first_model), output.path).toPandas()
+    first_model = {"model_configs": plant.tables()["model_configs"][:1], "model_trees": plant.tables()["model_trees"]}
+    model_dir = plant.write(tmp_path / "models", first_model)
+    alone = rescore_after_model_change(spark, plant_dir, output.path, model_dir).toPandas()
     assert alone.old_probability.isna().all() and set(alone.change) <= {"newly_flagged", "still_clear"}
 
     changed = rescore_after_model_change(spark, plant_dir, output.path)

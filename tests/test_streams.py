@@ -105,3 +105,9 @@ def test_a_running_stream_switches_to_a_better_model_and_only_to_a_better_one(sp
 def test_rollout_keeps_the_live_model_unless_it_is_beaten_by_enough(spark, plant_dir):
     responses = periodic_retraining_rollout(spark, plant_dir, min_auc_gain=1.0)
     assert_same(responses.drop("model_id"), connect(plant_dir).sql(scoring_sql.STREAM_SCORE_REQUESTS).to_arrow_table())
+
+
+def test_requests_are_still_answered_while_there_is_nothing_to_retrain_on(spark, tmp_path):
+    no_units = {name: plant.tables()[name][:0] for name in ("train_numeric", "test_numeric")}
+    responses = periodic_retraining_rollout(spark, plant.write(tmp_path, plant.tables() | no_units))
+    assert {row.model_id for row in responses.collect()} == {plant.LIVE_MODEL}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from faultloom.functions.arrays import any_present, pick_sql, present_sql, quote
 from faultloom.functions.layout import sensor_columns, sensors_by_line, sensors_by_station
 from faultloom.operators.cells import group_readings, unit_readings
+from faultloom.runtime import spread
 from faultloom.settings import ID
 
 ROW_STATISTICS = ("row_mean", "row_std", "row_min", "row_max", "row_range")
@@ -114,7 +115,7 @@ def measured_lines(sensors: Sequence[str]) -> dict[int, list[str]]:
 def line_statistics(units: DataFrame) -> DataFrame:
     """One row per unit and line with several sensors, with the unit's statistics on that line."""
     lines = {(line,): members for line, members in measured_lines(sensor_columns(units)).items()}
-    per_line = group_readings(units, lines, ["line"], [ID])
+    per_line = spread(group_readings(units, lines, ["line"], [ID]), ID)
     return with_statistics(per_line, {"line": "readings"}).select(
         ID, "line", *(f"line_{name}" for name in LINE_STATISTICS)
     )

@@ -80,9 +80,10 @@ def test_synthetic_defects_lie_between_neighbours(spark, plant_dir, output):
 
 
 @pytest.mark.parametrize("defects, made", [(1, 0), (2, 28), (40, 0)])
-def test_oversampling_needs_two_defects_and_a_shortage(spark, defects, made):
+def test_oversampling_needs_two_defects_and_a_shortage(spark, monkeypatch, defects, made):
     examples = as_frame(spark, routed_vectors(100 + defects)).selectExpr("*", f"int(id < {defects}) AS response")
     synthetic = synthetic_defects(examples, ClassCounts(100, defects))
     assert synthetic.count() == made
     if made:
+        monkeypatch.setattr("faultloom.operators.oversampling.MAX_BROADCAST_SEGMENTS", 0)
         assert_same(synthetic, synthetic_defects(examples.repartition(3), ClassCounts(100, defects)))

@@ -3,7 +3,8 @@
 Each node of a tree selects a few minwise positions at random and deals its sets to one child per token that they have
 there. Sets of similarity ``s`` follow a branch together with probability ``s``, and ``1 / s`` branches are taken on
 average, so similar sets tend to stay together while the nodes shrink. Small nodes are compared exhaustively on
-sketches. A large node is branched again, unless all its sets resemble one of them: near copies would never part.
+sketches. A large node is branched again, unless it is a crowd of near copies, which would never part: then all its
+sets become candidates, through one link each.
 """
 
 import math
@@ -18,6 +19,8 @@ from faultloom.llm.workspace import Workspace, broadcast_if
 from faultloom.runtime import union_all
 
 LINK = "item bigint, root bigint"
+# A node is a crowd if this share of its sets resemble its pivot. Branching thins out the others until it is one.
+_CROWD_SHARE = 0.75
 # A pivot's row holds all its tokens.
 _MAX_BROADCAST_PIVOTS = 20_000
 
@@ -86,7 +89,8 @@ def candidate_links(sets: DataFrame, settings: JoinSettings, workspace: Workspac
         if not crowds:
             tokens = workspace.stage(tokens.join(placed.where(~is_leaf).select("item").distinct(), "item"))
         judged = workspace.stage(_against_pivots(placed.where(~is_leaf), tokens, large_nodes, settings))
-        mixed = workspace.stage(judged.where("not near").select("node").distinct())
+        shares = judged.groupBy("node").agg(F.avg(F.col("near").cast("int")).alias("share"))
+        mixed = workspace.stage(shares.where(F.col("share") < _CROWD_SHARE))
         mixed = broadcast_if(mixed, large_nodes <= _MAX_BROADCAST_PIVOTS)
         dense = judged.join(mixed, "node", "anti")
         crowds.append(dense.select("node", "item"))

@@ -1,5 +1,6 @@
 """Lexicons of abusive words: a short general one, and one learned from labelled texts in any language."""
 
+import math
 import re
 import string
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ _LOOKALIKES = str.maketrans("013457@$!", "oieastasi", ".-_*")
 _STRETCHED = "|".join(letter * 3 for letter in string.ascii_lowercase)
 _DISGUISED = rf"\pL[0-9@$!*]+\pL|^[0-9]\pL{{3}}|^(\pL[._-]){{2,}}\pL$|{_STRETCHED}"
 _STEM_LENGTHS = range(3, 9)
+# A term must explain this much of a text.
+_MIN_GAIN = 0.75
 
 
 def plain_forms(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -54,47 +57,61 @@ class Lexicon:
 class LexiconLearner:
     """Finds the terms that explain why some labelled texts are toxic.
 
-    Terms that clean texts (nearly) never hold are chosen greedily by how many toxic texts they explain. A text
-    counts less each time it is explained, so the harmless rare words of a much-copied toxic text stay out.
+    A term qualifies if toxic texts hold its words far more often than chance would give to any of so many terms, and
+    clean texts seldom do. Of those, terms are chosen greedily by how much they explain. A text counts less
+    each time it is explained, so the harmless rare words of a much-copied toxic text stay out.
     """
 
     def __init__(self, texts: pa.Array, labels: np.ndarray):
         self._toxic = labels == 1
-        toxic_words = Words.of(texts.filter(self._toxic)).vocabulary
-        self._terms = pc.unique(pa.concat_arrays(_terms_of(plain_forms(toxic_words)[0]))).sort()
-        self._held = [self._occurrences(texts[part], part.start) for part in slices(texts)]
-
-    def _occurrences(self, texts: pa.Array, first: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text and a term of it that some toxic text holds."""
-        words = Words.of(texts)
-        owners, pairs = words.owners() + first, []
-        for terms in _terms_of(plain_forms(words.vocabulary)[0]):
-            numbers = pc.index_in(terms, self._terms).fill_null(-1).to_numpy()[words.codes]
-            pairs.append((owners << 32 | numbers)[numbers >= 0])
-        ordered = np.sort(np.concatenate(pairs))
-        distinct = ordered[first_of_run(ordered)]
-        return (distinct >> 32).astype(np.int32), distinct.astype(np.int32)
-
-    def learn(
-        self, chosen: np.ndarray, min_texts: float = 2.0, min_precision: float = 0.9, max_terms: int = 2_000
-    ) -> Lexicon:
+        owners, forms = zip(*(_distinct_forms(texts[part], part.start) for part in slices(texts)), strict=True)
+        encoded = pa.concat_arrays(forms).dictionary_encode()
+        self._texts, self._forms = np.concatenate(owners), encoded.indices.to_numpy()
+        terms = pa.concat_arrays(_terms_of(encoded.dictionary)).dictionary_encode()
+        self._terms = terms.dictionary
+        # One row per kind of term and one column per form. A short word is its own stem, which counts once.
+        self._term_of = terms.indices.to_numpy().reshape(len(_STEM_LENGTHS) + 1, -1)
+        self._counts_once = np.diff(self._term_of, axis=0, prepend=-1) != 0
+
+    def learn(self, chosen: np.ndarray, min_precision: float = 2 / 3, max_terms: int = 1_000) -> Lexicon:
         """The lexicon of the texts that the mask ``chosen`` marks."""
-        toxic, clean = np.zeros((2, len(self._terms)))
-        for texts, terms in self._held:
-            toxic += np.bincount(terms, (chosen & self._toxic)[texts], len(toxic))
-            clean += np.bincount(terms, (chosen & ~self._toxic)[texts], len(clean))
-        telling = (toxic >= min_texts) & (toxic >= min_precision * (toxic + clean))
-        if not telling.any():
+        width = self._term_of.shape[1]
+        by_form = [np.bincount(self._forms, (chosen & kind)[self._texts], width) for kind in (self._toxic, ~self._toxic)]
+        if not all(uses.any() for uses in by_form):
             return Lexicon()
-        texts, terms = np.concatenate([np.stack(pair)[:, telling[pair[1]]] for pair in self._held], axis=1)
-
-        unexplained, found = (chosen & self._toxic).astype(float), []
-        while len(found) < max_terms:
-            gains = (np.bincount(terms, unexplained[texts], len(telling)) - clean) * telling
-            best = int(gains.argmax())
-            if gains[best] < min_texts:
+        toxic, clean = (np.bincount(self._term_of.ravel(), (uses * self._counts_once).ravel()) for uses in by_form)
+        usual = by_form[0].sum() / sum(by_form).sum()
+        expected = (toxic + clean) * usual, (toxic + clean) * (1 - usual)
+        beyond_chance = sum(map(_log_likelihood_ratio, (toxic, clean), expected)) >= math.log(np.count_nonzero(toxic))
+        qualified = beyond_chance & (toxic >= max(min_precision, usual) * (toxic + clean))
+
+        matching = qualified[self._term_of] & self._counts_once
+        uses = matching.any(axis=0)[self._forms] & (chosen & self._toxic)[self._texts]
+        texts, forms = self._texts[uses], self._forms[uses]
+        candidates, terms = np.unique(self._term_of[:, forms], return_inverse=True)
+        precision = toxic[candidates] / (toxic + clean)[candidates]
+        unmatched, weights, found = matching[:, forms], np.ones(len(chosen)), []
+        while unmatched.any() and len(found) < max_terms:
+            gains = np.bincount(terms.ravel(), (weights[texts] * unmatched).ravel()) * precision
+            # Of terms that explain as much, the last is the longest and so the safest.
+            best = np.flatnonzero(gains == gains.max())[-1]
+            if gains[best] < _MIN_GAIN:
                 break
-            found.append(self._terms[best].as_py())
-            unexplained[texts[terms == best]] /= 2
-            telling &= ~pc.starts_with(self._terms, found[-1]).to_numpy(zero_copy_only=False)
+            found.append(self._terms[candidates[best]].as_py())
+            matched = (terms == best).any(axis=0)
+            weights[texts[matched]] /= 2
+            unmatched[:, matched] = False
         return Lexicon(tuple(found))
+
+
+def _log_likelihood_ratio(found: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    return found * np.log(np.divide(found, expected, out=np.ones_like(found), where=found > 0))
+
+
+def _distinct_forms(texts: pa.Array, first: int) -> tuple[np.ndarray, pa.Array]:
+    """Each distinct pair of a text's number, from ``first``, and a plain word form in it."""
+    words = Words.of(texts)
+    forms = plain_forms(words.vocabulary)[0].dictionary_encode()
+    pairs = np.sort((words.owners() + first) << 32 | forms.indices.to_numpy()[words.codes])
+    pairs = pairs[first_of_run(pairs)]
+    return (pairs >> 32).astype(np.int32), forms.dictionary.take(pairs.astype(np.int32))

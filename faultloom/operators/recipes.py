@@ -20,7 +20,7 @@ from faultloom.operators.features import (
     with_row_statistics,
 )
 from faultloom.operators.missing import FOR_TUNING, GapProfile, GapRule
-from faultloom.runtime import materialize
+from faultloom.runtime import stage
 from faultloom.settings import FILL_VALUE, ID, LABEL
 
 
@@ -130,7 +130,7 @@ def engineer_features(units: DataFrame, rule: GapRule = FOR_TUNING) -> Engineere
     derived += [f"l{line}_{name}" for line in measured_lines(sensors) for name in LINE_STATISTICS]
     kept = GapProfile.of(units, sensors).kept(rule)
     candidates = (*kept, *derived)
-    unfilled = materialize(FeatureRecipe(tuple(sensors), candidates, fill=()).apply(units))
+    unfilled = stage(FeatureRecipe(tuple(sensors), candidates, fill=()).apply(units))
 
     tail = pick_sql("features", range(len(kept), len(candidates)))
     kept += GapProfile.of_vectors(unfilled, tail, derived).kept(rule)

@@ -27,7 +27,6 @@ class MissingClassError(ValueError):
 
     def __init__(self, good: int, defects: int):
         super().__init__(f"Training needs both classes, but found {good} good units and {defects} defects.")
-        self.units = good + defects
 
 
 class ClassCounts(NamedTuple):
@@ -39,8 +38,12 @@ class ClassCounts(NamedTuple):
     @classmethod
     def of(cls, units: DataFrame) -> "ClassCounts":
         """Count a labelled table."""
-        counts = (F.count_if(F.col(LABEL) == i).alias(name) for i, name in enumerate(cls._fields))
-        return cls(**collect_row(units.agg(*counts)))
+        return cls(**collect_row(units.agg(*cls.aggregates())))
+
+    @classmethod
+    def aggregates(cls) -> list[Column]:
+        """The two counts as named columns."""
+        return [F.count_if(F.col(LABEL) == label).alias(name) for label, name in enumerate(cls._fields)]
 
     def require_both(self) -> None:
         """Raise unless a model can be trained on these units."""
@@ -147,6 +150,21 @@ def fold_by_class(units: DataFrame, folds: int = 3, seed: int = SEED) -> Parts:
     return _deal(units, "fold", sizes, seed)
 
 
+def sample_by_class(units: DataFrame, size: int, seed: int = SEED) -> tuple[DataFrame, ClassCounts]:
+    """Exactly ``size`` units, or all if there are fewer, and their counts. Each class keeps its share and a unit."""
+    if size < 2:
+        raise ValueError("A sample needs room for both classes.")
+
+    def sizes(total: ClassCounts) -> dict[bool, ClassCounts]:
+        share = min(size / max(sum(total), 1), 1)
+        defects = min(max(round(total.defects * share), 1), total.defects, size - bool(total.good))
+        taken = ClassCounts(min(size - defects, total.good), defects)
+        return {True: taken, False: ClassCounts(total.good - taken.good, total.defects - defects)}
+
+    parts = _deal(units, "sampled", sizes, seed)
+    return parts.only(True), parts.counts[True]
+
+
 class _Bucket(NamedTuple):
     label: int
     low: int

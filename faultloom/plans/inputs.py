@@ -1,18 +1,10 @@
 """The clean labelled units, from which several jobs start."""
 
-import logging
-from collections.abc import Callable
-from functools import wraps
-
 from pyspark.sql import DataFrame, SparkSession
 
 from faultloom.operators.cleaning import clean_units, shared_sensors, well_filled_sensors
-from faultloom.operators.sampling import MissingClassError
-from faultloom.runtime import small_table
 from faultloom.sources.tables import read_labelled, read_unlabelled
 
-log = logging.getLogger(__name__)
-
 
 def kept_sensors(spark: SparkSession, data_dir: str, units: DataFrame) -> list[str]:
     """The sensors of ``units`` that are well filled among the units awaiting a verdict."""
@@ -23,25 +15,3 @@ def read_clean_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled units that miss none of the kept sensors, with only those sensors."""
     units = read_labelled(spark, data_dir)
     return clean_units(units, kept_sensors(spark, data_dir, units))
-
-
-def one_row_per_clean_unit(columns: str) -> Callable:
-    """Let a training job warn and give no rows, with these columns, if cleaning left no unit at all.
-
-    Clean units of only one class remain an error.
-    """
-
-    def decorate(job: Callable) -> Callable:
-        @wraps(job)
-        def run(spark: SparkSession, *arguments, **options) -> DataFrame:
-            try:
-                return job(spark, *arguments, **options)
-            except MissingClassError as error:
-                if error.units:
-                    raise
-            log.warning("Cleaning left no labelled unit, so %s trained no model.", job.__name__)
-            return small_table(spark, [], f"id bigint, response int, split string, {columns}")
-
-        return run
-
-    return decorate

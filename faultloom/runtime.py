@@ -16,6 +16,7 @@ from faultloom.sources import files
 
 SPLIT_BYTES = 128 * 2**20
 MAX_SUMMARY_ROWS = 100_000
+MAX_CONCURRENT_ACTIONS = 12
 # This many rows of a few numbers take some 50 MB on each executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -67,9 +68,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: for a wide table of which later passes want only some columns."""
+    folder = new_work_dir(frame.sparkSession, "staged")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

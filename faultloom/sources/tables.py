@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, NumericType
 
 from faultloom.functions.arrays import quote
-from faultloom.runtime import collect_row, new_work_dir
+from faultloom.runtime import collect_row, stage
 from faultloom.settings import ID, LABEL
 from faultloom.sources import files
 from faultloom.sources.schemas import LABELLED_EXPORT, TABLE_SCHEMAS, UNLABELLED_EXPORT, export_schema
@@ -50,11 +50,7 @@ def read_export(spark: SparkSession, path: str, parse_once: bool = True) -> Data
     if not is_csv(spark, paths[0]):
         return _conform(spark.read.parquet(*paths), path)
     units = _read_csv(spark, paths)
-    if not parse_once:
-        return units
-    staged = new_work_dir(spark, "export")
-    units.write.parquet(staged)
-    return spark.read.schema(units.schema).parquet(staged)
+    return stage(units) if parse_once else units
 
 
 def check_export(units: DataFrame, labelled: bool) -> None:

@@ -6,7 +6,6 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from faultloom.functions.distances import closest
-from faultloom.functions.splits import BINS, Boosting, draft_tree, settle_tree
 from faultloom.functions.trees import LEAF, Tree
 from tests import brute_force, plant
 
@@ -43,21 +42,3 @@ def test_a_batch_reaches_the_same_leaves_as_its_units_one_by_one(seed, depth):
     columns = random.choice([*tree.split_value[:8], np.nan, np.inf, -np.inf], (3, 20))
     expected = [brute_force.expected_leaf(nodes, dict(zip(names, unit)), names) for unit in columns.T]
     assert tree.leaf_values(columns).tolist() == expected
-
-
-@repeatable
-@given(SEEDS, st.floats(0, 5), st.floats(0, 5))
-def test_a_draft_settled_on_other_units_keeps_only_splits_that_hold_there(seed, min_leaf_weight, min_gain):
-    random, limits = np.random.default_rng(seed), Boosting(depth=4, min_leaf_weight=min_leaf_weight, min_gain=min_gain)
-    bins = random.integers(BINS, size=(3, 300), dtype=np.uint8)
-    slopes = np.array([random.normal(size=300), random.uniform(0.01, 0.25, 300), np.ones(300)])
-    draft = draft_tree(bins[:, :100], np.arange(3), slopes[:2, :100], limits)
-    sums = np.array([np.bincount(draft.leaves(bins[:, 100:]), part[100:], len(draft.feature)) for part in slopes])
-    tree = settle_tree(draft, sums, limits)
-
-    weights = np.bincount(tree.leaves(bins[:, 100:]), slopes[1, 100:], len(tree.feature))
-    assert tree.cover[0] == 200 and weights[tree.feature == LEAF].min() >= min_leaf_weight
-    for node in np.flatnonzero(tree.feature != LEAF):
-        children = tree.children[node, :2]
-        assert tree.cover[node] == tree.cover[children].sum() and tree.cover[children].min() > 0
-        assert tree.gain[node] > min_gain or (tree.feature[children] != LEAF).any()

@@ -77,7 +77,7 @@ def oversample_defects(
     units, output = read_labelled(spark, data_dir), OutputFolder(spark, output_dir)
     recipe, counts = concurrently(spark, lambda: marked_sensor_recipe(units), lambda: ClassCounts.of(units))
     examples = recipe.apply(units)
-    synthetic = synthetic_defects(examples, counts, seed=seed)
+    synthetic = materialize(synthetic_defects(examples, counts, seed=seed))
     balanced = with_synthetic(examples, synthetic)
     named = unpack(balanced, balanced["features"], recipe.features, [ID, "sample_no", LABEL])
     output.table("balanced_units").replace(named)

@@ -58,10 +58,15 @@ def plant_defects():
     return units.loc[units.response == 1, sensors].replace([np.inf, -np.inf], np.nan).fillna(-999)
 
 
-@pytest.mark.parametrize("job", [defect_nearest_neighbours, approx_defect_neighbours])
-def test_jobs_search_the_defects_marked_readings(spark, plant_dir, job):
+def test_the_exact_job_searches_the_defects_marked_readings(spark, plant_dir):
+    defects, found = plant_defects(), defect_nearest_neighbours(spark, plant_dir)
+    np.testing.assert_allclose(*found_and_true_distances(found, defects.values, defects.index))
+
+
+def test_the_approximate_job_finds_nine_in_ten_within_a_tenth_of_the_fifth_nearest(spark, plant_dir):
     defects = plant_defects()
-    np.testing.assert_allclose(*found_and_true_distances(job(spark, plant_dir), defects.values, defects.index))
+    found, true = found_and_true_distances(approx_defect_neighbours(spark, plant_dir), defects.values, defects.index)
+    assert (found <= 1.1 * true[:, [-1]]).mean() >= 0.9
 
 
 def test_synthetic_defects_lie_between_neighbours(spark, plant_dir, output):
@@ -85,5 +90,5 @@ def test_oversampling_needs_two_defects_and_a_shortage(spark, monkeypatch, defec
     synthetic = synthetic_defects(examples, ClassCounts(100, defects))
     assert synthetic.count() == made
     if made:
-        monkeypatch.setattr("faultloom.operators.oversampling.MAX_BROADCAST_SEGMENTS", 0)
+        monkeypatch.setattr("faultloom.operators.oversampling.MAX_BROADCAST_DEFECTS", 0)
         assert_same(synthetic, synthetic_defects(examples.repartition(3), ClassCounts(100, defects)))

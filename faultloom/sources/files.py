@@ -33,6 +33,12 @@ def input_bytes(frame: DataFrame, max_files: int) -> float:
     return sum(system.getFileStatus(location).getLen() for system, location in located)
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     system, location = _resolve(spark, folder)

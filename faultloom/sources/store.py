@@ -3,6 +3,9 @@
 Every write goes to a new folder under the table's path and becomes visible when an empty marker of
 the same name appears in ``_commits``. Readers follow the markers only, so they never meet
 half-written data, and nothing is ever overwritten or deleted. A table has one writer at a time.
+
+When additions have piled up, the newest folders are folded into one. An older folder takes part only
+once the newer ones have grown to half its size, so a row is rewritten a logarithmic number of times.
 """
 
 import json
@@ -17,12 +20,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faultloom.runtime import collect_row, collect_summary, concurrently, join_side, new_work_dir, union_all
+from faultloom.runtime import (
+    collect_row,
+    collect_summary,
+    concurrently,
+    join_side,
+    materialize,
+    new_work_dir,
+    union_all,
+)
 from faultloom.sources import files
 
 log = logging.getLogger(__name__)
 
 _DELIVERY_NAME = re.compile(r"[A-Za-z0-9_.-]*")
+# The kinds of write. A fold names how many of the newest folders it replaces.
+_FULL, _PART, _FOLD = "full", "part", "fold"
 
 
 class _Commit(NamedTuple):
@@ -40,6 +53,13 @@ class _Commit(NamedTuple):
         return cls(*[*name.split("-", 3), ""][:4])
 
 
+def _next_commit(commits: Sequence[_Commit], kind: str, delivery: str) -> _Commit:
+    if not _DELIVERY_NAME.fullmatch(delivery):
+        raise ValueError(f"A delivery name may hold letters, digits and _.- only: {delivery!r}")
+    number = max((int(commit.number) for commit in commits), default=0) + 1
+    return _Commit(f"{number:08d}", kind, uuid.uuid4().hex[:8], delivery)
+
+
 class Table:
     """A Parquet or CSV table that is replaced or extended all at once.
 
@@ -47,10 +67,11 @@ class Table:
     nothing, which makes replays after a restart harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", max_folders: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
         self.file_format = file_format
+        self.max_folders = max_folders
         self._schema = None
 
     def exists(self) -> bool:
@@ -66,8 +87,14 @@ class Table:
         commits = self._commits()
         if not commits:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-        start = max((i for i, c in enumerate(commits) if c.kind == "full"), default=0)
-        return [f"{self.path}/{commit.name}" for commit in commits[start:]]
+        current = []
+        for commit in commits:
+            if commit.kind == _FULL:
+                current.clear()
+            elif commit.kind != _PART:
+                del current[-int(commit.kind.removeprefix(_FOLD)) :]
+            current.append(f"{self.path}/{commit.name}")
+        return current
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions, which a retention job may remove once no reader needs them."""
@@ -84,29 +111,36 @@ class Table:
 
     def replace(self, rows: DataFrame, delivery: str = "", partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows, "full", delivery, partition_by)
+        self._write(rows, _FULL, delivery, partition_by)
 
     def append(self, rows: DataFrame, delivery: str = "") -> None:
         """Add ``rows`` to the table."""
-        self._write(rows, "part", delivery, ())
+        self._write(rows, _PART, delivery, ())
+        if len(folders := self.folders()) > self.max_folders:
+            sizes, count = [files.folder_bytes(self.spark, folder) for folder in folders], 2
+            while count < len(sizes) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
+                count += 1
+            self._write(self._folded(folders[-count:]), f"{_FOLD}{count}", "", ())
 
     def append_new(self, rows: DataFrame, key: str) -> None:
-        """Add those of ``rows`` whose ``key`` the table does not hold yet."""
+        """Add those of ``rows`` whose ``key``, a number, the table does not hold yet."""
         if self.exists():
-            held = self.read().select(F.col(key).alias("_held")).distinct()
+            rows = materialize(rows)
+            held = self.read().where(_within_spans(rows, key)).select(F.col(key).alias("_held")).distinct()
             rows = rows.join(held, F.col(key) == F.col("_held"), "anti")
         self.append(rows)
 
     def replace_text(self, file_name: str, text: str) -> None:
         """Make one small text file the whole content of the table."""
-        commit = self._next_commit("full", "")
+        commit = _next_commit(self._commits(), _FULL, "")
         files.create(self.spark, f"{self.path}/{commit.name}/{file_name}", text)
         self._publish(commit)
 
     def _write(self, rows: DataFrame, kind: str, delivery: str, partition_by: Sequence[str]) -> None:
-        if self.has(delivery):
+        commits = self._commits()
+        if delivery and any(commit.delivery == delivery for commit in commits):
             return
-        commit = self._next_commit(kind, delivery)
+        commit = _next_commit(commits, kind, delivery)
         writer = rows.write.format(self.file_format).option("header", True)
         writer.partitionBy(*partition_by).save(f"{self.path}/{commit.name}")
         self._publish(commit)
@@ -121,11 +155,8 @@ class Table:
     def _commits(self) -> list[_Commit]:
         return [_Commit.parse(n) for n in files.list_names(self.spark, f"{self.path}/_commits")]
 
-    def _next_commit(self, kind: str, delivery: str) -> _Commit:
-        if not _DELIVERY_NAME.fullmatch(delivery):
-            raise ValueError(f"A delivery name may hold letters, digits and _.- only: {delivery!r}")
-        number = max((int(commit.number) for commit in self._commits()), default=0) + 1
-        return _Commit(f"{number:08d}", kind, uuid.uuid4().hex[:8], delivery)
+    def _folded(self, folders: list[str]) -> DataFrame:
+        return self._load(folders)
 
     def _publish(self, commit: _Commit) -> None:
         files.create(self.spark, f"{self.path}/_commits/{commit.name}")
@@ -134,35 +165,34 @@ class Table:
 class KeyedTable(Table):
     """A Parquet table with one row per key, where an upsert writes only the rows that change.
 
-    Reading lays the later upserts over the oldest folder. Once ``max_folders`` have piled up, they
-    are folded into one that is sorted by key.
+    Reading lays the later upserts over the oldest folder. Folded folders are sorted by key.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_folders: int = 16):
-        super().__init__(spark, path)
+        super().__init__(spark, path, max_folders=max_folders)
         self.keys = list(keys)
-        self.max_folders = max_folders
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, which hold each key once, in place of stored rows with the same key."""
         self.append(rows)
-        if len(self.folders()) > self.max_folders:
-            self.replace(self.read().orderBy(*self.keys))
 
     def read(self) -> DataFrame:
         """The latest row of every key."""
         return self._overlay(*(self._load([folder]) for folder in self.folders()))
 
-    def lookup(self, rows: DataFrame) -> DataFrame:
-        """The latest stored rows whose first key column, a number, occurs in ``rows``.
+    def lookup(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The latest stored rows whose numeric ``keys``, by default the first key column, occur in ``rows``.
 
         The ranges that those numbers span reach the scan as a filter. A delivery names mostly recent
         units, so Parquet's statistics then rule out most of a sorted folder.
         """
-        key = self.keys[0]
-        wanted = join_side(rows.select(key).dropna().distinct())
-        nearby = _within_spans(wanted, key)
-        return self._overlay(*(self._load([f]).where(nearby).join(wanted, key, "semi") for f in self.folders()))
+        keys = list(keys) or self.keys[:1]
+        wanted = join_side(rows.select(*keys).dropna().distinct())
+        nearby = " AND ".join(f"({_within_spans(wanted, key)})" for key in keys)
+        return self._overlay(*(self._load([f]).where(nearby).join(wanted, keys, "semi") for f in self.folders()))
+
+    def _folded(self, folders: list[str]) -> DataFrame:
+        return self._overlay(*(self._load([folder]) for folder in folders)).orderBy(*self.keys)
 
     def _overlay(self, base: DataFrame, *changes: DataFrame) -> DataFrame:
         if not changes:

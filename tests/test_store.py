@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from faultloom.runtime import collect_summary, join_side, materialize, shared_dir
-from faultloom.sources.store import KeyedTable
+from faultloom.sources.store import KeyedTable, Table
 
 
 def ids(table):
@@ -38,6 +38,23 @@ def test_upserts_keep_the_latest_row_through_compaction(spark, output):
     assert sorted(table.lookup(spark.range(3, 99, 3)).collect()) == [(3, 3), (6, 5)]
 
 
+def test_folding_leaves_the_folder_of_unchanged_keys_alone(spark, output):
+    table = KeyedTable(spark, output.child("units"), ["id"], max_folders=3)
+    table.upsert(spark.range(100_000).selectExpr("id", "0 AS version"))
+    (unchanged,) = table.folders()
+    for version in range(1, 6):
+        table.upsert(spark.range(99_998, 100_000 + version).selectExpr("id", f"{version} AS version"))
+    assert len(table.folders()) <= 3 and table.folders()[0] == unchanged
+    assert sorted(table.read().groupBy("version").count().collect()) == [(0, 99_998), (5, 7)]
+
+
+def test_appended_folders_are_folded_and_their_deliveries_remembered(spark, output):
+    table = Table(spark, output.child("units"), max_folders=2)
+    for number in (0, 1, 2, 3, 0):
+        table.append(spark.range(number, number + 2), f"batch-{number}")
+    assert len(table.folders()) <= 2 and ids(table) == [0, 1, 1, 2, 2, 3, 3, 4]
+
+
 def test_a_summary_that_is_too_long_fails_rather_than_being_cut(spark):
     with pytest.raises(ValueError, match="at most 5 rows"):
         collect_summary(spark.range(6), 5)

@@ -39,7 +39,7 @@ def _answer(
 ) -> DataFrame:
     model = ModelRegistry(spark, model_dir or data_dir).live()
     calls = read_table(spark, data_dir, "predict_requests").where(F.col("endpoint") == endpoint)
-    answers = materialize(requests.without_retries(answer_requests(model, calls)))
+    answers = materialize(answer_requests(model, calls))
     OutputFolder(spark, output_dir).replace_all(
         {"responses": request_responses(answers), "refused_requests": requests.refused(answers)}
     )
@@ -63,8 +63,7 @@ def score_batch_requests(
 def request_records_to_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of all valid requests; writes ``request_records`` with a column per sensor."""
     sensors = _export_sensors(spark, data_dir)
-    parsed = requests.parse_requests(read_table(spark, data_dir, "predict_requests"), sensors)
-    parsed = materialize(requests.without_retries(parsed))
+    parsed = materialize(requests.parse_requests(read_table(spark, data_dir, "predict_requests"), sensors))
     records, keys = parsed.where("sample_no > 0"), ["request_id", "sample_no"]
     OutputFolder(spark, output_dir).replace_all(
         {"request_records": _widen(records, sensors, keys), "refused_requests": requests.refused(parsed)}

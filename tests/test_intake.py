@@ -19,6 +19,10 @@ REASONS = {
     '{"features": {"a": 01}}': "malformed_json",
     "[" * 100_000: "malformed_json",
     "": "malformed_json",
+    '{"features": {}}, "forged"] ': "malformed_json",
+    '{"features": {}}, {"features": {}}': "malformed_json",
+    '{"features": {"a": null}}': "not_a_number",
+    "null": "no_features",
     '[{"features": {}}]': "no_features",
     '{"Features": {}}': "no_features",
     '{"features": [{}]}': "wrong_shape",

@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from faultloom.models.experiment import Experiment
 from faultloom.models.registry import ModelRegistry
+from faultloom.operators import sampling
+from faultloom.operators.recipes import FeatureRecipe
 from faultloom.operators.sampling import split_by_class
 from faultloom.plans import evaluation, explanation, features, scoring
+from faultloom.sources.requests import parse_requests
 from faultloom.sources.tables import read_labelled, read_table
 from faultloom.sources.uploads import sparse_lines
 from tests import plant
@@ -50,6 +54,14 @@ def test_splitting_does_not_move_the_table(spark, many_files_dir, plan_of):
     assert "Exchange" not in plan_of(split_by_class(read_labelled(spark, many_files_dir)).only("test"))
 
 
+def test_an_experiments_split_reads_only_ids_and_labels(spark, plant_dir, output, plan_of, monkeypatch):
+    passes, collect = [], sampling.collect_summary
+    monkeypatch.setattr(sampling, "collect_summary", lambda frame: passes.append(frame) or collect(frame))
+    Experiment.on(read_labelled(spark, plant_dir), FeatureRecipe.serving(plant.SENSORS), output)
+    read = {schema for frame in passes for schema in re.findall(r"ReadSchema: (.*)", plan_of(frame))}
+    assert read == {"struct<id:bigint,response:int>"}
+
+
 def test_scoring_reads_only_the_models_sensors_and_calls_python_once(spark, many_files_dir, plan_of):
     scores = ModelRegistry(spark, many_files_dir).live().score(read_labelled(spark, many_files_dir))
     plan = plan_of(scores.where("probability > 0.5"))
@@ -80,6 +92,11 @@ def test_a_lookup_pushes_the_wanted_ids_ranges_to_the_scan(spark, output, plan_o
     assert sorted(found.collect()) == [(7,), (9_990,), (9_995,)]
 
 
+def test_requests_are_parsed_once_and_without_python(spark, plant_dir, plan_of):
+    plan = plan_of(parse_requests(read_table(spark, plant_dir, "predict_requests"), plant.SENSORS))
+    assert not re.search("Python|Arrow", plan) and sum("parseJson" in line for line in plan.splitlines()) == 1
+
+
 def test_an_uploaded_line_is_split_once(spark, plant_dir, plan_of):
     plan = plan_of(sparse_lines(read_table(spark, plant_dir, "csv_uploads"), plant.SENSORS))
     assert plan.count("split(line#") == plan.count("split(csv_text#") == 1

@@ -1,6 +1,6 @@
 """Streams that keep the plant's gap profile, verdicts and inspection outcomes current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultloom.functions.layout import sensor_columns
@@ -8,13 +8,15 @@ from faultloom.functions.verdicts import has_probability, verdict_counts
 from faultloom.operators.missing import FOR_CLEANING, GAP_TABLE, GapProfile, passes, present_counts
 from faultloom.operators.outcomes import decided, inspection_outcomes, latest_verdicts, unit_scores
 from faultloom.operators.thresholds import with_prediction
-from faultloom.runtime import materialize
+from faultloom.runtime import concurrently, materialize
 from faultloom.settings import DEFAULT_COSTS, ID, ErrorCosts
 from faultloom.sources.schemas import LABELLED_EXPORT
 from faultloom.sources.store import OutputFolder
 from faultloom.sources.tables import read_table
 from faultloom.streaming.runner import CATCH_UP, Pace, first_arrivals, keep_current, read_stream, start
 
+_UNIT_HOUR = (ID, "hour")
+
 
 def stream_missing_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
@@ -43,7 +45,7 @@ def stream_hourly_verdict_counts(
     # Truncating would pass through the session's time zone, which may skip an hour.
     hour = F.expr("cast(date(scored_at) AS timestamp_ntz) + make_dt_interval(0, hour(scored_at))")
     counts = (
-        with_prediction(first_arrivals(scores, "score_id", "scored_at", pace), configs)
+        with_prediction(first_arrivals(scores, "score_id"), configs)
         .groupBy(hour.alias("hour_start"), "model_id")
         .agg(*verdict_counts(), F.avg("probability").alias("mean_probability"))
     )
@@ -69,22 +71,54 @@ def stream_inspection_outcomes(
 ) -> DataFrame:
     """Match each inspection to the score in force at its time, in ``inspection_outcomes``.
 
-    Scores and inspections are kept in ``unit_history``. A batch settles again all inspections of the
-    units it names, so a late score revises the outcomes that it changes.
+    Scores and inspections are kept in ``unit_history`` by unit and hour, and each such hour's last
+    score in ``unit_hours``. A batch settles again only the hours that it adds to and those into which
+    one of its scores carries over. So a late score revises the outcomes that it changes, and a unit
+    that is measured all the time is never read as a whole.
     """
     output, configs = OutputFolder(spark, output_dir), read_table(spark, data_dir, "model_configs")
-    history = output.keyed_table("unit_history", ID, "is_score", "event_id")
+    history = output.keyed_table("unit_history", *_UNIT_HOUR, "is_score", "event_id")
+    hours = output.keyed_table("unit_hours", *_UNIT_HOUR)
     outcomes = output.keyed_table("inspection_outcomes", "inspection_id")
-    identity = {"is_score": F.col("score_id").isNotNull(), "event_id": F.coalesce("score_id", "inspection_id")}
+    # Unlike date functions, subtraction does not pass through the session's time zone.
+    elapsed = F.expr("coalesce(scored_at, inspected_at) - TIMESTAMP_NTZ '1970-01-01'").cast("bigint")
+    identity = {
+        "hour": F.floor(elapsed / 3600),
+        "is_score": F.col("score_id").isNotNull(),
+        "event_id": F.coalesce("score_id", "inspection_id"),
+    }
 
-    def settle(events: DataFrame, _: str) -> None:
-        is_first = not history.exists()
-        history.upsert(events.distinct().withColumns(identity))
-        known = history.read() if is_first else materialize(history.lookup(events))
-        outcomes.upsert(inspection_outcomes(known.where("NOT is_score"), known.where("is_score"), configs, costs))
+    def settle(arrived: DataFrame, _: str) -> None:
+        events = materialize(arrived.distinct().withColumns(identity))
+        timeline = materialize(_hours_to_settle(events, hours.lookup(events) if hours.exists() else None))
+        changed = timeline.where("is_new").select(*_UNIT_HOUR, "last_score")
+        concurrently(spark, lambda: history.upsert(events), lambda: hours.upsert(changed))
+        known = materialize(history.lookup(timeline, _UNIT_HOUR))
+        carried = timeline.where(F.col("carried").isNotNull()).select(ID, "carried.*")
+        scores = known.where("is_score").select(*carried.columns).union(carried)
+        outcomes.upsert(inspection_outcomes(known.where("NOT is_score"), scores, configs, costs))
 
     events = unit_scores(read_stream(spark, data_dir, "score_log", pace)).unionByName(
         decided(read_stream(spark, data_dir, "inspections", pace)), allowMissingColumns=True
     )
     start(events, settle, output, "inspection_outcomes", pace).awaitTermination()
     return outcomes.read_or_empty("inspection_id bigint, id bigint, score_id bigint, outcome string, cost int")
+
+
+def _hours_to_settle(events: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The units' hours whose outcomes new events can change, with their ``last_score`` and the one ``carried`` in."""
+    score = F.when(F.col("is_score"), F.struct("scored_at", "score_id", "model_id", "probability"))
+    hours = events.select(*_UNIT_HOUR, score.alias("last_score"), F.lit(True).alias("is_new"))
+    if stored is not None:
+        hours = hours.unionByName(stored.withColumn("is_new", F.lit(False)))
+    earlier = Window.partitionBy(ID).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        hours.groupBy(*_UNIT_HOUR)
+        .agg(
+            F.max("last_score").alias("last_score"),
+            F.max(F.when(F.col("is_new"), F.col("last_score"))).alias("last_new_score"),
+            F.bool_or("is_new").alias("is_new"),
+        )
+        .withColumns({"carried": F.max("last_score").over(earlier), "carried_new": F.max("last_new_score").over(earlier)})
+        .where("is_new OR carried = carried_new")
+    )

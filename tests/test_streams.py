@@ -1,14 +1,17 @@
 """Streams fed file by file, out of order, with a stop in the middle of a batch."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from threading import Event
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from faultloom.functions.splits import Boosting
+from faultloom.models.boosting import Boosting
 from faultloom.models.registry import ModelRegistry
-from faultloom.sources.store import Table
+from faultloom.sources.store import KeyedTable, Table
 from faultloom.streaming import monitoring, monitoring_sql, scoring, scoring_sql
 from faultloom.streaming.rollout import periodic_retraining_rollout, start_retraining
 from faultloom.streaming.runner import CATCH_UP, Pace
@@ -16,6 +19,7 @@ from tests import plant
 from tests.comparing import assert_same, connect
 
 FILE_BY_FILE = Pace(files_per_batch=1)
+QUICK = Boosting(trees=16, depth=3)
 
 STREAMS = [
     (scoring.stream_score_requests, scoring_sql.STREAM_SCORE_REQUESTS, ["predict_requests"]),
@@ -64,15 +68,33 @@ def test_arriving_files_are_scored_once(spark, tmp_path, output):
     assert_same(scores, connect(data_dir).sql(scoring_sql.STREAM_SCORE_ARRIVING_UNITS).to_arrow_table())
 
 
-def test_a_longest_delay_shuts_out_only_rows_that_are_later_than_it(spark, tmp_path, output):
-    folder = tmp_path / "data"
-    data_dir = plant_without(folder, "score_log")
-    for days in ([10], [11], [1, 9, 10]):
-        times = [plant.START + timedelta(day) for day in days]
-        scores = {"score_id": days, "model_id": days, "probability": [0.5] * len(days), "scored_at": times}
-        plant.deliver(folder, "score_log", pa.table(scores))
-        hours = monitoring.stream_hourly_verdict_counts(spark, data_dir, output.path, Pace(max_delay="3 days"))
-    assert {(row.model_id, row.total) for row in hours.collect()} == {(9, 1), (10, 1), (11, 1)}
+def test_a_dominant_units_history_is_not_read_again_but_late_scores_revise_it(spark, tmp_path, output, monkeypatch):
+    folder, lookup, rows_read = tmp_path / "data", KeyedTable.lookup, []
+    data_dir = plant_without(folder, "score_log", "inspections")
+
+    def counted_lookup(table, *arguments):
+        found = lookup(table, *arguments)
+        if table.path.endswith("unit_history"):
+            rows_read.append(found.count())
+        return found
+
+    def events(minutes: range, key: str, time: str, **values) -> pa.Table:
+        rows = [{key: minute, "id": 12, time: plant.START + timedelta(minutes=minute), **values} for minute in minutes]
+        return pa.Table.from_pylist(rows)
+
+    def settle(scored: range, inspected: range):
+        plant.deliver(folder, "score_log", events(scored, "score_id", "scored_at", model_id=1, probability=0.9))
+        plant.deliver(folder, "inspections", events(inspected, "inspection_id", "inspected_at", response=np.int32(1)))
+        return monitoring.stream_inspection_outcomes(spark, data_dir, output.path)
+
+    monkeypatch.setattr(KeyedTable, "lookup", counted_lookup)
+    for start in (0, 1_440, 2_880):
+        settle(range(start, start + 100), range(start + 600, start + 610))
+    outcomes = settle(range(200, 201), range(2_880, 2_881))
+    # The last batch reads the late score's hour, the two hours that it carries into, and the inspection's hour.
+    assert rows_read == [110, 110, 110, 1 + 10 + 60 + 61]
+    assert outcomes.where("score_id = 200").count() == 10
+    assert_same(outcomes, connect(data_dir).sql(monitoring_sql.STREAM_INSPECTION_OUTCOMES).to_arrow_table())
 
 
 def test_a_running_stream_switches_to_a_better_model_and_only_to_a_better_one(spark, tmp_path, output):
@@ -82,7 +104,7 @@ def test_a_running_stream_switches_to_a_better_model_and_only_to_a_better_one(sp
 
     def retrain():
         plant.deliver(folder, "inspections", plant.tables()["inspections"])
-        start_retraining(serving, data_dir, output, CATCH_UP, settings=Boosting(16, 3)).awaitTermination()
+        start_retraining(serving, data_dir, output, CATCH_UP, settings=QUICK).awaitTermination()
 
     plant.deliver(folder, "predict_requests", calls[:1])
     answering = scoring.start_answering(serving, data_dir, output, Pace("1 second"), follow=True)
@@ -102,8 +124,44 @@ def test_a_running_stream_switches_to_a_better_model_and_only_to_a_better_one(sp
     assert serving.live_id() != plant.LIVE_MODEL
 
 
+@pytest.mark.parametrize("retrain_every", [None, "1 second"])
+def test_rollout_answers_with_the_old_and_then_the_new_model(spark, tmp_path, output, monkeypatch, retrain_every):
+    folder, save, append = tmp_path / "data", ModelRegistry.save, Table.append
+    data_dir, calls = plant_without(folder, "predict_requests"), plant.tables()["predict_requests"]
+    answered_again = Event()
+
+    def save_and_call_again(registry, *arguments):
+        model_id = save(registry, *arguments)
+        if registry.folders[0] == output.path:
+            plant.deliver(folder, "predict_requests", calls[:2])
+        return model_id
+
+    def append_and_tell(table, rows, delivery=""):
+        append(table, rows, delivery)
+        if table.path.endswith("/responses") and delivery == "batch-1":
+            answered_again.set()
+
+    monkeypatch.setattr(ModelRegistry, "save", save_and_call_again)
+    monkeypatch.setattr(Table, "append", append_and_tell)
+    plant.deliver(folder, "predict_requests", calls[:1])
+    options = {"retrain_every": retrain_every, "settings": QUICK}
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(periodic_retraining_rollout, spark, data_dir, output.path, **options)
+        running.add_done_callback(lambda _: answered_again.set())
+        answered_again.wait(600)
+        for stream in spark.streams.active if retrain_every else ():
+            stream.processAllAvailable()
+        for stream in spark.streams.active if retrain_every else ():
+            stream.stop()
+        responses = running.result()
+
+    live = ModelRegistry(spark, output.path).live()
+    assert sorted(responses.select("request_id", "model_id").collect()) == [(0, plant.LIVE_MODEL), (1, live.model_id)]
+    assert live.threshold == ModelRegistry(spark, data_dir).live().threshold == 0.3
+
+
 def test_rollout_keeps_the_live_model_unless_it_is_beaten_by_enough(spark, plant_dir):
-    responses = periodic_retraining_rollout(spark, plant_dir, min_auc_gain=1.0)
+    responses = periodic_retraining_rollout(spark, plant_dir, min_auc_gain=1.0, settings=QUICK)
     assert_same(responses.drop("model_id"), connect(plant_dir).sql(scoring_sql.STREAM_SCORE_REQUESTS).to_arrow_table())
 
 

@@ -1,10 +1,12 @@
 """Pearson correlation of every two sensors, over the rows where both have a finite value.
 
-Tasks reduce their rows to sums per pair of sensors by matrix products, so what is shuffled depends
-on the width of the table and not on its length.
+In one pass, each task reduces its split to centred moments per pair of sensors by matrix products.
+The moments are then merged (Chan, Golub and LeVeque, "Updating Formulae and a Pairwise Algorithm for
+Computing Sample Variances", 1979).
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultloom.functions.arrays import is_finite, strings, to_matrix
-from faultloom.operators.cells import cells, unit_readings
-from faultloom.runtime import collect_summary, task_count
+from faultloom.operators.cells import unit_readings
+from faultloom.runtime import collect_summary
 from faultloom.settings import ID
 
 CORRELATION_LIMIT = 0.95
@@ -21,7 +23,8 @@ MIN_SHARED_ROWS = 30
 # A variance this small beside the squares it was computed from is rounding noise.
 _CONSTANT = 1e-11
 _ROWS_PER_PRODUCT = 512
-_SUMS = ("shared_rows", "a", "b", "aa", "bb", "ab")
+# A spread sums products of distances from the means; the squares are those that it was computed from.
+_MOMENTS = ("shared_rows", "mean_a", "mean_b", "spread_a", "spread_b", "spread_ab", "squares_a", "squares_b")
 
 
 def correlated_pairs(
@@ -34,23 +37,16 @@ def correlated_pairs(
 
     ``sensor_a`` is the earlier one in ``sensors``.
     """
-    typical = _typical_values(units, sensors, min_rows)
-    shift = np.array(list(typical.values()))
-    packed = unit_readings(units, list(typical), [ID])
-    sums = (
-        packed.coalesce(task_count(units.sparkSession))
-        .mapInArrow(lambda batches: _partial_sums(batches, shift), "first int, sums array<double>")
+    moments = (
+        unit_readings(units, sensors, [ID])
+        .mapInArrow(partial(_moments_of_split, width=len(sensors)), "first int, seconds array<int>, moments binary")
         .groupBy("first")
-        .applyInArrow(_add_up, f"first int, second int, {', '.join(f'{s} double' for s in _SUMS)}")
+        .applyInArrow(_merge_moments, f"first int, second int, {', '.join(f'{name} double' for name in _MOMENTS)}")
+        .where(F.col("shared_rows") >= max(min_rows, 2))
+        .withColumn("r", F.expr("try_divide(spread_ab, sqrt(spread_a) * sqrt(spread_b))"))
     )
-    moments = sums.where(F.col("shared_rows") >= max(min_rows, 2)).selectExpr(
-        "*",
-        "aa - try_divide(a * a, shared_rows) AS spread_a",
-        "bb - try_divide(b * b, shared_rows) AS spread_b",
-        "try_divide(ab - try_divide(a * b, shared_rows), sqrt(spread_a) * sqrt(spread_b)) AS r",
-    )
-    varying = F.expr(f"spread_a > {_CONSTANT} * aa AND spread_b > {_CONSTANT} * bb")
-    names = strings(typical)
+    varying = F.expr(f"spread_a > {_CONSTANT} * squares_a AND spread_b > {_CONSTANT} * squares_b")
+    names = strings(sensors)
     return moments.where(varying & is_finite(F.col("r")) & (F.abs("r") > limit)).select(
         F.get(names, F.col("first")).alias("sensor_a"),
         F.get(names, F.col("second")).alias("sensor_b"),
@@ -70,27 +66,14 @@ def duplicate_sensors(pairs: DataFrame, sensors: Sequence[str]) -> dict[str, str
     return originals
 
 
-def _typical_values(units: DataFrame, sensors: Sequence[str], min_rows: int) -> dict[str, float]:
-    """A random reading of each sensor that can correlate at all; sums around it do not cancel."""
-    usable = (
-        cells(units, sensors, [ID])
-        .where(is_finite(F.col("value")))
-        .groupBy("position")
-        .agg(
-            F.min_by("value", F.xxhash64(ID)).alias("typical"),
-            ((F.count("*") >= min_rows) & (F.min("value") < F.max("value"))).alias("usable"),
-        )
-    )
-    rows = sorted(collect_summary(usable.where("usable"), len(sensors)), key=lambda r: r["position"])
-    return {sensors[row["position"]]: row["typical"] for row in rows}
-
-
-def _partial_sums(batches: Iterator[pa.RecordBatch], shift: np.ndarray) -> Iterator[pa.RecordBatch]:
-    width = len(shift)
-    totals = np.zeros((4, width, width))
+def _moments_of_split(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """For each sensor, the later sensors that it shares a row with, and their ``_MOMENTS``."""
+    totals, shift = np.zeros((4, width, width)), np.full(width, np.nan)
     for batch in batches if width else ():
         readings = to_matrix(batch["readings"])
         finite = np.isfinite(readings)
+        # Sums are taken around each sensor's first finite reading, so that they do not cancel.
+        shift = np.where(np.isfinite(shift), shift, readings[finite.argmax(axis=0), np.arange(width)])
         # Units on the same route go together, so a product spans few of the sensors.
         by_route = np.lexsort(np.packbits(finite, axis=1).T)
         for rows in np.array_split(by_route, 1 + len(by_route) // _ROWS_PER_PRODUCT):
@@ -101,14 +84,28 @@ def _partial_sums(batches: Iterator[pa.RecordBatch], shift: np.ndarray) -> Itera
             for total, (left, right) in zip(totals, factors, strict=True):
                 total[np.ix_(seen, seen)] += left.T @ right
     shared, sums, squares, products = totals
-    by_pair = np.stack([shared, sums, sums.T, squares, squares.T, products], axis=1)
-    later = [by_pair[first, :, first + 1 :].ravel() for first in range(width - 1)]
-    if later:
-        yield pa.record_batch({"first": np.arange(len(later), dtype=np.int32), "sums": later})
-
-
-def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums = sum(to_matrix(batch["sums"]).sum(axis=0) for batch in batches).reshape(len(_SUMS), -1)
-    first = np.full(sums.shape[1], key[0].as_py(), dtype=np.int32)
-    second = first + 1 + np.arange(len(first), dtype=np.int32)
-    yield pa.record_batch({"first": first, "second": second, **dict(zip(_SUMS, sums))})
+    first, second = (side.astype(np.int32) for side in np.nonzero(np.triu(shared, 1)))
+    rows, a, b = shared[first, second], sums[first, second], sums[second, first]
+    aa, bb, ab = squares[first, second], squares[second, first], products[first, second]
+    means = shift[first] + a / rows, shift[second] + b / rows
+    moments = np.column_stack([rows, *means, aa - a * a / rows, bb - b * b / rows, ab - a * b / rows, aa, bb])
+    firsts, starts = np.unique(first, return_index=True)
+    if len(firsts):
+        packed = [part.tobytes() for part in np.split(moments, starts[1:])]
+        yield pa.record_batch({"first": firsts, "seconds": np.split(second, starts[1:]), "moments": packed})
+
+
+def _merge_moments(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    merged = np.zeros((0, len(_MOMENTS)))
+    for batch in batches:
+        for seconds, packed in zip(batch["seconds"].to_numpy(False), batch["moments"].to_pylist(), strict=True):
+            merged = np.pad(merged, [(0, max(seconds[-1] + 1 - len(merged), 0)), (0, 0)])
+            old, new = merged[seconds], np.frombuffer(packed).reshape(len(seconds), -1)
+            both, apart = old + new, new[:, 1:3] - old[:, 1:3]
+            share = new[:, :1] / both[:, :1]
+            both[:, 1:3] = old[:, 1:3] + share * apart
+            both[:, 3:6] += old[:, :1] * share * apart[:, [0, 1, 0]] * apart[:, [0, 1, 1]]
+            merged[seconds] = both
+    second = np.flatnonzero(merged[:, 0]).astype(np.int32)
+    first = np.full_like(second, key[0].as_py())
+    yield pa.record_batch({"first": first, "second": second, **dict(zip(_MOMENTS, merged[second].T))})

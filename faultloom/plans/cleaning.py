@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from faultloom.functions.arrays import pack, present_count, quote
@@ -38,10 +38,10 @@ def write_clean_unlabelled(
     """Choose the sensors of an unlabelled export and write its gapless units as CSV."""
     profile = GapProfile.of(units, sensor_columns(units))
     choice = choose_sensors(units, profile, min_complete_rows)
-    clean = clean_units(units, choice.sensors)
-    table = output.table(CLEAN_UNLABELLED, "csv")
-    rows_kept, _ = concurrently(output.spark, clean.count, lambda: table.replace(clean))
-    figures = {"rows_read": profile.units, "rows_kept": rows_kept, **choice._asdict()}
+    written = Observation()
+    clean = clean_units(units, choice.sensors).observe(written, F.count("*").alias("rows_kept"))
+    output.table(CLEAN_UNLABELLED, "csv").replace(clean)
+    figures = {"rows_read": profile.units, **written.get, **choice._asdict()}
     output.report(f"{CLEAN_UNLABELLED}_report", figures | {"never_missing": profile.never_missing()})
     return choice
 
@@ -50,10 +50,11 @@ def write_clean_labelled(units: DataFrame, output: OutputFolder) -> DataFrame:
     """Cut a labelled export down to the columns of the written clean unlabelled table, as CSV."""
     template = read_export(output.spark, output.child(CLEAN_UNLABELLED), parse_once=False)
     clean = clean_units(units, shared_sensors(sensor_columns(template), units))
-    table = output.table(CLEAN_LABELLED, "csv")
-    rows_read, counts, _ = concurrently(
-        output.spark, units.count, lambda: ClassCounts.of(clean), lambda: table.replace(clean)
-    )
+    written, table = Observation(), output.table(CLEAN_LABELLED, "csv")
+    # The rows read are counted from file footers; observing them would keep the filter from the scan.
+    counted = clean.observe(written, *ClassCounts.aggregates())
+    rows_read, _ = concurrently(output.spark, units.count, lambda: table.replace(counted))
+    counts = ClassCounts(**written.get)
     if not any(counts):
         log.warning("None of the %d labelled units has all of the kept sensors.", rows_read)
     figures = {"rows_read": rows_read, "rows_kept": sum(counts), **counts.summary()}
@@ -102,11 +103,10 @@ def median_fill(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     The ``medians`` report can be passed to ``FeatureRecipe.median_filled`` to fill other tables.
     """
     units = read_labelled(spark, data_dir)
-    sensors = GapProfile.of(units, sensor_columns(units)).kept(FOR_TRAINING)
-    medians = sensor_medians(units, sensors)
+    medians = sensor_medians(units, sensor_columns(units), FOR_TRAINING)
     OutputFolder(spark, output_dir).report("medians", medians)
     recipe = FeatureRecipe.median_filled(medians)
-    gaps = len(sensors) - present_count("readings")
+    gaps = len(medians) - present_count("readings")
     return recipe.pack(units).select(ID, LABEL, gaps.alias("filled_count"), recipe.vector().alias("readings"))
 
 

@@ -12,16 +12,18 @@ from faultloom.operators.sampling import uniform
 from faultloom.settings import ID, SEED
 
 ACTUAL = "actual"
+_VARIED = (*ROW_FEATURES, "missing_ratio")
 
 
 class Profile(NamedTuple):
-    """The row features that a scenario gives to every unit."""
+    """The row features that a scenario gives to every unit; without a ``missing_ratio`` a unit keeps its own."""
 
     row_mean: float
     row_std: float
     row_min: float
     row_max: float
     row_nonzero: int
+    missing_ratio: float | None = None
 
     @property
     def row_range(self) -> float:
@@ -31,9 +33,9 @@ class Profile(NamedTuple):
 
 # The ready-made scenarios.
 SCENARIOS = {
-    "normal": Profile(0.15, 0.08, 0.0, 0.40, 125),
-    "suspicious": Profile(0.32, 0.22, 0.0, 0.85, 90),
-    "risky": Profile(0.55, 0.40, 0.0, 1.0, 55),
+    "normal": Profile(0.15, 0.08, 0.0, 0.40, 125, 0.75),
+    "suspicious": Profile(0.32, 0.22, 0.0, 0.85, 90, 0.82),
+    "risky": Profile(0.55, 0.40, 0.0, 1.0, 55, 0.93),
 }
 
 # The ranges from which the values of a trial unit are drawn.
@@ -52,18 +54,18 @@ def scenario_features(units: DataFrame, recipe: FeatureRecipe, scenarios: Mappin
     """Each unit's ``features`` as they are ('actual') and under every ``scenario``."""
     if ACTUAL in scenarios:
         raise ValueError(f"The scenario name {ACTUAL!r} is reserved for the unchanged units.")
-    profiles = {ACTUAL: [F.col(name) for name in ROW_FEATURES]}
+    profiles = {ACTUAL: [F.col(name) for name in _VARIED]}
     for scenario, profile in scenarios.items():
-        profiles[scenario] = [F.lit(getattr(profile, name)) for name in ROW_FEATURES]
+        profiles[scenario] = [F.coalesce(F.lit(getattr(profile, name)), F.col(name)) for name in _VARIED]
     variants = (
         F.struct(
             F.lit(scenario).alias("scenario"),
-            *(value.cast("double").alias(name) for name, value in zip(ROW_FEATURES, values)),
+            *(value.cast("double").alias(name) for name, value in zip(_VARIED, values)),
         )
         for scenario, values in profiles.items()
     )
     derived = recipe.derive(recipe.pack(units))
-    unchanged = (name for name in derived.columns if name not in ROW_FEATURES)
+    unchanged = (name for name in derived.columns if name not in _VARIED)
     varied = derived.select(*unchanged, F.inline(F.array(*variants)))
     return varied.select(ID, "scenario", recipe.vector().alias("features"))
 

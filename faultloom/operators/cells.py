@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultloom.functions.arrays import array_sql
-from faultloom.runtime import is_small, small_table, spread
+from faultloom.runtime import small_table, spread
 from faultloom.settings import ID
 
 # Spark sorts the input of a sketch aggregate once a task meets 128 groups; a slice stays below that.
@@ -48,17 +48,8 @@ def sensor_table(spark: SparkSession, sensors: Sequence[str]) -> DataFrame:
 
 
 def unit_readings(units: DataFrame, sensors: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """The ``carry`` columns, among them the id, and the sensors' values as ``readings``.
-
-    A large export is just projected. A small one is spread over the cores; if it is also very wide,
-    that shuffle puts its slices back together, which spares one task from reading all columns.
-    """
-    if len(sensors) <= 4 * SLICE_WIDTH or not is_small(units):
-        return spread(units.selectExpr(*carry, f"{array_sql(sensors, units.columns)} AS readings"), ID)
-    slices = _scan_in_slices(units, _selections(_slice_arrays(units, sensors), carry))
-    whole = "flatten(sort_array(collect_list(struct(start, cells))).cells)"
-    checked = f"if(count_if(start = 0) = 1, {whole}, raise_error('The export repeats id ' || {ID}))"
-    return spread(slices, ID).groupBy(*carry).agg(F.expr(checked).alias("readings"))
+    """The ``carry`` columns, among them the id, and the sensors' values as ``readings``."""
+    return spread(units.selectExpr(*carry, f"{array_sql(sensors, units.columns)} AS readings"), ID)
 
 
 def group_readings(

@@ -40,11 +40,19 @@ def batch_score_units(
 
 
 def spot_check_sample(
-    spark: SparkSession, data_dir: str, size: int = 1_000, seed: int = SEED, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    size: int = 1_000,
+    seed: int = SEED,
+    model_dir: str | None = None,
+    threshold: float | None = None,
 ) -> DataFrame:
-    """The live model's verdict beside the actual label, for randomly drawn labelled units."""
+    """The live model's verdict beside the actual label, for randomly drawn labelled units.
+
+    ``threshold`` takes the place of the model's own.
+    """
     model = ModelRegistry(spark, model_dir or data_dir).live()
-    prediction = prediction_at(model.threshold)
+    prediction = prediction_at(model.threshold if threshold is None else threshold)
     return model.score(exact_sample(read_labelled(spark, data_dir), size, seed)).select(
         ID, LABEL, "probability",
         prediction.alias("prediction"),
@@ -57,16 +65,21 @@ def what_if_scenarios(
     data_dir: str,
     more_scenarios: Mapping[str, Profile] | None = None,
     model_dir: str | None = None,
+    threshold: float | None = None,
 ) -> DataFrame:
-    """Every unlabelled unit's score as it is, and with a normal, suspicious or risky profile."""
+    """Every unlabelled unit's score as it is, and with a normal, suspicious or risky profile.
+
+    ``threshold`` takes the place of the model's own.
+    """
     model = ModelRegistry(spark, model_dir or data_dir).live()
+    threshold = model.threshold if threshold is None else threshold
     scenarios = SCENARIOS | {name: Profile(*p) for name, p in (more_scenarios or {}).items()}
     variants = scenario_features(read_unlabelled(spark, data_dir), model.recipe, scenarios)
     return model.predict(variants).select(
         ID, "scenario", "probability",
-        prediction_at(model.threshold).alias("prediction"),
+        prediction_at(threshold).alias("prediction"),
         risk_score().alias("risk_score"),
-        confidence(model.threshold).alias("confidence"),
+        confidence(threshold).alias("confidence"),
     )
 
 

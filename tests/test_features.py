@@ -3,15 +3,16 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from faultloom.models.registry import ModelRegistry
-from faultloom.models.scenarios import trial_features
+from faultloom.models.scenarios import SCENARIOS, Profile, scenario_features, trial_features
 from faultloom.operators.features import ROW_FEATURES, unit_statistics
 from faultloom.operators.recipes import FeatureRecipe, station_recipe
 from faultloom.plans.features import engineered_feature_table, factor_checks, station_mean_features, station_mean_table
 from faultloom.plans.scoring import what_if_scenarios
-from faultloom.runtime import materialize
 from faultloom.sources.tables import read_labelled
 from tests import plant
 from tests.comparing import assert_same
@@ -66,11 +67,23 @@ def test_only_failed_factor_checks_carry_a_warning(spark, plant_dir):
     assert checks.ok.any() and (checks.ok == checks.warning.isna()).all()
 
 
-def test_a_wide_export_gives_the_same_statistics_whole_and_in_slices(spark, sample_dir):
-    units = read_labelled(spark, sample_dir)
-    assert_same(unit_statistics(units), unit_statistics(materialize(units)))
-    with pytest.raises(Exception, match="repeats id"):
-        unit_statistics(units.union(units)).collect()
+def test_a_wide_export_gives_the_same_statistics_from_one_file_and_from_many(spark, sample_dir, tmp_path):
+    units = pq.read_table(f"{sample_dir}/train_numeric.parquet")[:39]
+    repeated = pa.concat_tables([units, units[:1]])
+    plant.deliver(tmp_path / "one", "train_numeric", repeated)
+    for start in range(0, 40, 10):
+        plant.deliver(tmp_path / "many", "train_numeric", repeated[start : start + 10])
+    one, many = (unit_statistics(read_labelled(spark, f"{tmp_path}/{name}")).toArrow() for name in ("one", "many"))
+    assert len(one) == 40
+    assert_same(one, many)
+
+
+def test_a_scenario_sets_the_missing_ratio_if_it_has_one(spark, plant_dir):
+    recipe = FeatureRecipe(tuple(plant.SENSORS), ("missing_ratio",))
+    empty_unit = read_labelled(spark, plant_dir).where(f"id = {plant.tables()['train_numeric']['id'][0]}")
+    varied = scenario_features(empty_unit, recipe, SCENARIOS | {"own": Profile(0, 0, 0, 0, 0)})
+    ratios = {row.scenario: row.features[0] for row in varied.collect()}
+    assert ratios == {"actual": 1, "normal": 0.75, "suspicious": 0.82, "risky": 0.93, "own": 1}
 
 
 def test_users_can_add_scenarios(spark, plant_dir):

@@ -3,7 +3,13 @@
 import numpy as np
 
 from faultloom.models.registry import ModelRegistry
-from faultloom.plans.scoring import batch_score_units, rescore_after_model_change, score_export, spot_check_sample
+from faultloom.plans.scoring import (
+    batch_score_units,
+    rescore_after_model_change,
+    score_export,
+    spot_check_sample,
+    what_if_scenarios,
+)
 from faultloom.sources.tables import read_labelled
 from tests import plant
 from tests.comparing import assert_same
@@ -25,6 +31,13 @@ def test_spot_check_shows_the_live_verdict_of_each_drawn_unit(spark, plant_dir):
     assert (drawn.correct == ((drawn.probability >= 0.3) == drawn.response)).all()
 
 
+def test_a_users_threshold_decides_spot_checks_and_scenarios(spark, plant_dir):
+    drawn, varied = (job(spark, plant_dir, threshold=0.8).toPandas() for job in (spot_check_sample, what_if_scenarios))
+    for rows in (drawn, varied):
+        assert rows.probability.between(0.3, 0.8).any() and (rows.prediction == (rows.probability >= 0.8)).all()
+    np.testing.assert_allclose(varied.confidence, 100 * abs(varied.probability - 0.8))
+
+
 def test_rescoring_upserts_one_row_per_unit(spark, plant_dir, tmp_path, output):
     first_model = {"model_configs": plant.tables()["model_configs"][:1], "model_trees": plant.tables()["model_trees"]}
     model_dir = plant.write(tmp_path / "models", first_model)

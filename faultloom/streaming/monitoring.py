@@ -119,6 +119,7 @@ def _hours_to_settle(events: DataFrame, stored: DataFrame | None) -> DataFrame:
             F.max(F.when(F.col("is_new"), F.col("last_score"))).alias("last_new_score"),
             F.bool_or("is_new").alias("is_new"),
         )
-        .withColumns({"carried": F.max("last_score").over(earlier), "carried_new": F.max("last_new_score").over(earlier)})
+        .withColumn("carried", F.max("last_score").over(earlier))
+        .withColumn("carried_new", F.max("last_new_score").over(earlier))
         .where("is_new OR carried = carried_new")
     )

@@ -126,7 +126,7 @@ def first_places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
 
 
 def similar_windows(tokens: np.ndarray, source: np.ndarray, asked: np.ndarray, settings: PassageSettings) -> np.ndarray:
-    """Which of the windows at ``asked`` begin and end with a token of the source and are similar to their like there."""
+    """Those windows at ``asked`` that begin and end with a token of the source and resemble their window there."""
     places = sliding_window_view(first_places(tokens, source), settings.span)
     asked = asked[(places[asked, 0] >= 0) & (places[asked, -1] >= 0)]
     aligned = np.sort(places[asked] - places[asked, :1], axis=1)

@@ -134,10 +134,17 @@ def _merged(ranges: DataFrame, keys: Sequence[str], *summaries: Column, shift: C
 
 
 def _candidate_passages(pairs: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Merge the pairs of two documents that touch in the later one and lie about as far apart in the earlier."""
+    """Merge the pairs of two documents that touch in the later one and lie about as far apart in the earlier.
+
+    A source is widened to a grid of at most an eighth of its length. However many documents copy parts of one text,
+    the distinct passages to be cut from it are then bounded by that text's length.
+    """
     shift = (F.col("start") - F.col("source_start")) / (2 * settings.min_words)
     extent = F.min("source_start").alias("source_start"), F.max("source_end").alias("source_end")
-    return _merged(pairs, (*_DOC, "source_doc", "source_variant"), *extent, shift=shift)
+    start, end = F.col("source_start"), F.col("source_end")
+    grid = F.pow(2, F.greatest(F.floor(F.log2(end - start)) - 3, F.lit(0))).cast("int")
+    merged = _merged(pairs, (*_DOC, "source_doc", "source_variant"), *extent, shift=shift)
+    return merged.withColumns({"source_start": start - start % grid, "source_end": end + F.pmod(-end, grid)})
 
 
 def _with_words(candidates: DataFrame, texts: DataFrame, workspace: Workspace) -> DataFrame:
@@ -194,7 +201,8 @@ def _verified(candidates: DataFrame, settings: PassageSettings) -> DataFrame:
     is_own = (F.col("doc") == F.col("source_doc")) & (F.col("variant") == F.col("source_variant"))
     lead = F.when(is_own, F.col("start") - F.col("source_start"))
     needed = candidates.select(*_DOC, "source_doc", "start", lead.alias("lead"), "words", "source_words")
-    return needed.mapInArrow(verify, "doc bigint, variant int, source_doc bigint, start int, end int, fingerprint bigint")
+    schema = "doc bigint, variant int, source_doc bigint, start int, end int, fingerprint bigint"
+    return needed.mapInArrow(verify, schema)
 
 
 def _repeated_leftovers(windows: DataFrame, workspace: Workspace) -> DataFrame:

@@ -61,7 +61,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component of texts that share four fifths of their four-word shingles."""
-    return find_near_copies(read_documents(spark, data_dir), JoinSettings(shingle_words=4)).drop("text_key")
+    found = find_near_copies(read_documents(spark, data_dir), JoinSettings(shingle_words=4))
+    names_component = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return found.select("doc_id", "n_shingles", "component_id", names_component.alias("kept"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

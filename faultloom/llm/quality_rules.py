@@ -49,7 +49,7 @@ RULES = (
 
 @dataclass(frozen=True)
 class Fences:
-    """Limits lie ``reach`` interquartile ranges beyond the quartiles, which are found to a rank error of 1/``accuracy``.
+    """Limits lie ``reach`` interquartile ranges beyond the quartiles, whose rank error is 1/``accuracy``.
 
     A source with fewer than ``min_docs`` documents in a language takes the language's limits, and such a language
     takes those of the corpus.
@@ -157,14 +157,15 @@ def judge_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
     """
     judged = measured = materialize(measure_texts(docs))
     limits = join_side(adaptive_limits(measured, fences), _MAX_BROADCAST_GROUPS)
-    for level in range(3):
+    for level in (1, 2):
         side = limits.toDF(f"group_{level}", f"limits_{level}")
         judged = judged.join(side, _group(level) == F.col(f"group_{level}"), "left")
-    own = F.coalesce("limits_2", "limits_1", "limits_0")
+    of_corpus = limits.where("group.level = 0").select("limits").scalar()
+    judged = judged.withColumn("limits", F.coalesce("limits_2", "limits_1", of_corpus))
 
     def if_broken(rule: Rule) -> Column:
-        value = F.when(~F.col("base_failed"), F.expr(rule.measure))
-        return F.when((value < own[rule.name]["low"]) | (value > own[rule.name]["high"]), rule.name)
+        value, own = F.when(~F.col("base_failed"), F.expr(rule.measure)), F.col("limits")[rule.name]
+        return F.when((value < own["low"]) | (value > own["high"]), rule.name)
 
     broken = F.array_compact(F.array(*map(if_broken, fences.rules)))
     kept = ~F.col("base_failed") & (F.size(broken) == 0)

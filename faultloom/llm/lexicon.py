@@ -75,8 +75,8 @@ class LexiconLearner:
 
     def learn(self, chosen: np.ndarray, min_precision: float = 2 / 3, max_terms: int = 1_000) -> Lexicon:
         """The lexicon of the texts that the mask ``chosen`` marks."""
-        width = self._term_of.shape[1]
-        by_form = [np.bincount(self._forms, (chosen & kind)[self._texts], width) for kind in (self._toxic, ~self._toxic)]
+        classes = chosen & self._toxic, chosen & ~self._toxic
+        by_form = [np.bincount(self._forms, members[self._texts], self._term_of.shape[1]) for members in classes]
         if not all(uses.any() for uses in by_form):
             return Lexicon()
         toxic, clean = (np.bincount(self._term_of.ravel(), (uses * self._counts_once).ravel()) for uses in by_form)

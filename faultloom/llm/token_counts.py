@@ -88,6 +88,6 @@ def _compose(maps: DataFrame, emitted: Callable[[Column], Column]) -> DataFrame:
         .agg(F.concat_ws("", in_order).alias("text"), F.sum("inner").alias("inner"))
         .select("identity", "repeats", (emitted(F.col("text")) + F.col("inner")).alias("n_tokens"))
         .groupBy("identity", "repeats")
-        .agg(F.sum("n_tokens").alias("n_tokens"))
-        .select("identity.doc_id", "identity.n_bytes", F.explode(F.array_repeat("n_tokens", "repeats")).alias("n_tokens"))
+        .agg(F.array_repeat(F.sum("n_tokens"), "repeats").alias("per_row"))
+        .select("identity.doc_id", "identity.n_bytes", F.explode("per_row").alias("n_tokens"))
     )

@@ -31,7 +31,9 @@ def test_no_documents_give_no_rows(spark, tmp_path, job):
 
 
 @pytest.mark.parametrize(
-    "job, sql", [(jobs.exact_copies, jobs_sql.EXACT_COPIES), (jobs.near_copies, jobs_sql.NEAR_COPIES)], ids=["exact", "near"]
+    "job, sql",
+    [(jobs.exact_copies, jobs_sql.EXACT_COPIES), (jobs.near_copies, jobs_sql.NEAR_COPIES)],
+    ids=["exact", "near"],
 )
 def test_copies_match_their_sql(spark, sample_dir, job, sql):
     assert_same(job(spark, sample_dir), connect(sample_dir).sql(sql).to_arrow_table())

@@ -41,7 +41,8 @@ def test_transducers_agree_with_the_library(encode, compiled, texts):
     counter, encoder = compiled
     assert counter.count(pa.array(texts)).tolist() == [len(encode(content)) for content in texts]
     ids, sizes = encoder.encode(pa.array(texts))
-    assert [part.tolist() for part in np.split(ids, sizes.cumsum()[:-1])] == [encode(content) + [1] for content in texts]
+    by_text = np.split(ids, sizes.cumsum()[:-1])
+    assert [part.tolist() for part in by_text] == [encode(content) + [1] for content in texts]
 
 
 def test_merges_apply_by_rank_however_often_transitions_are_forgotten():

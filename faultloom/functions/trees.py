@@ -48,16 +48,17 @@ class Tree(NamedTuple):
     def leaves(self, columns: np.ndarray) -> np.ndarray:
         """The leaf that each unit reaches; ``columns`` has one row per feature.
 
-        From the bottom up, every split picks one of its children's answers for all units at once.
+        All units step down one level at a time, and a leaf leads back to itself.
         """
-        count = len(self.feature)
-        reached = list(np.arange(count, dtype=np.min_scalar_type(count)))
-        nodes = zip(self.feature.tolist(), self.split_value.tolist(), self.children.tolist())
-        for node, (feature, split, (yes, no, missing)) in reversed(list(enumerate(nodes))):
-            if feature != LEAF:
-                turns = goes_no(columns[feature], split, missing == no).view(np.uint8)
-                reached[node] = reached[yes] ^ turns * (reached[yes] ^ reached[no])
-        return np.broadcast_to(reached[0], columns.shape[1])
+        count, inner = columns.shape[1], self.feature != LEAF
+        onward = np.where(inner[:, None], self.children, np.arange(len(inner))[:, None])
+        row_starts, units = self.feature.astype(np.intp) * inner * count, np.arange(count)
+        nodes = np.zeros(count, dtype=np.intp)
+        for _ in range(self.depth()):
+            values = columns.take(row_starts.take(nodes) + units)
+            branches = (~(values < self.split_value.take(nodes))).view(np.uint8) + np.isnan(values)
+            nodes = onward.take(3 * nodes + branches)
+        return nodes
 
     def leaf_values(self, columns: np.ndarray) -> np.ndarray:
         """The value of the leaf that each unit reaches."""

@@ -19,8 +19,9 @@ from faultloom.llm.workspace import Workspace, broadcast_if
 from faultloom.runtime import union_all
 
 LINK = "item bigint, root bigint"
-# A node is a crowd if this share of its sets resemble its pivot. Branching thins out the others until it is one.
-_CROWD_SHARE = 0.75
+# A node is a crowd if this share of its sets are near its pivot; branching thins out the others until it is one.
+# Sets are near from this fraction of the threshold, which is also the fraction of their pairs that a level leaves.
+_CROWD_SHARE, _NEAR = 0.75, 0.6
 # A pivot's row holds all its tokens.
 _MAX_BROADCAST_PIVOTS = 20_000
 
@@ -77,17 +78,19 @@ def candidate_links(sets: DataFrame, settings: JoinSettings, workspace: Workspac
     tokens = sets.select("item", "tokens")
     roots = F.array(*(F.xxhash64(F.lit(tree), F.lit(settings.seed)) for tree in range(settings.trees(sets.count()))))
     members = _branched(tokens.withColumn("node", F.explode(roots)).withColumn("children", _children(settings)))
+    is_leaf = F.col("size") <= settings.leaf_sets
     leaves, crowds, links = [], [], []
     while True:
         counted = members.groupBy("node").agg(F.count("*").alias("size"), F.min("item").alias("pivot"))
-        placed = workspace.stage(members.join(workspace.lookup(counted.where("size > 1")), "node"))
-        is_leaf = F.col("size") <= settings.leaf_sets
+        placed, large_nodes = workspace.stage_and_count(
+            members.join(workspace.lookup(counted.where("size > 1")), "node"), ~is_leaf & F.expr("item = pivot")
+        )
         leaves.append(placed.where(is_leaf).select("node", "item"))
-        large_nodes = placed.where(~is_leaf & (F.col("item") == F.col("pivot"))).count()
         if not large_nodes:
             break
         if not crowds:
-            tokens = workspace.stage(tokens.join(placed.where(~is_leaf).select("item").distinct(), "item"))
+            crowded = workspace.lookup(placed.where(~is_leaf).select("item").distinct())
+            tokens = workspace.stage(tokens.join(crowded, "item"))
         judged = workspace.stage(_against_pivots(placed.where(~is_leaf), tokens, large_nodes, settings))
         shares = judged.groupBy("node").agg(F.avg(F.col("near").cast("int")).alias("share"))
         mixed = workspace.stage(shares.where(F.col("share") < _CROWD_SHARE))
@@ -120,12 +123,12 @@ def _branched(members: DataFrame) -> DataFrame:
 
 def _against_pivots(members: DataFrame, tokens: DataFrame, nodes: int, settings: JoinSettings) -> DataFrame:
     """Whether each member of a large node is ``near`` the node's pivot, and the ``children`` it would go to."""
-    chosen = members.where("item = pivot").select("item").distinct()
-    pivots = tokens.join(broadcast_if(chosen, nodes <= _MAX_BROADCAST_PIVOTS), "item").toDF("pivot", "pivot_tokens")
+    chosen = broadcast_if(members.where("item = pivot"), nodes <= _MAX_BROADCAST_PIVOTS)
+    pivots = tokens.join(chosen, "item", "semi").toDF("pivot", "pivot_tokens")
     equal = F.size(F.array_remove(F.zip_with("tokens", "pivot_tokens", lambda own, other: own == other), False))
     return (
         members.join(tokens, "item")
         .join(broadcast_if(pivots, nodes <= _MAX_BROADCAST_PIVOTS), "pivot")
-        .withColumns({"near": equal >= settings.min_agreement, "children": _children(settings)})
+        .withColumns({"near": equal >= _NEAR * settings.threshold * settings.tokens, "children": _children(settings)})
         .select("node", "item", "pivot", "near", "children")
     )

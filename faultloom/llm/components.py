@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultloom.llm.workspace import Workspace
+from faultloom.llm.workspace import MAX_LOOKUP_ROWS, Workspace, broadcast_if
 
 
 def local_roots(linked: np.ndarray) -> np.ndarray:
@@ -26,17 +26,20 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("item"), F.least(*ends).alias("root")).where("item != root")
     while True:
         edges = workspace.stage(edges.distinct())
-        lowest = workspace.lookup(_lowest_neighbours(edges))
-        raised = edges.join(lowest.withColumnRenamed("item", "root"), "root", "left")
-        unsettled = raised.where(F.col("lowest").isNotNull()).select("item").union(lowest.where("forked").select("item"))
-        if unsettled.count() == 0:
-            return edges.union(edges.select("root").distinct().select("root", "root"))
+        lowest, unsettled = workspace.stage_and_count(_lowest_neighbours(edges), F.col("unsettled"))
+        if not unsettled:
+            return lowest.select("item", F.col("lowest").alias("root"))
 
-        edges = raised.select("item", F.coalesce("lowest", "root").alias("root"))
-        lowest = workspace.lookup(_lowest_neighbours(edges))
-        rehung = edges.join(lowest, "item").where("root != lowest").select("root", "lowest")
-        edges = lowest.select("item", F.col("lowest").alias("root")).union(rehung)
+        is_small = lowest.count() <= MAX_LOOKUP_ROWS
+        of_roots = broadcast_if(lowest.withColumnRenamed("item", "root"), is_small)
+        edges = edges.join(of_roots, "root").select("item", F.col("lowest").alias("root"))
+        lowest = workspace.stage(edges.groupBy("item").agg(F.min("root").alias("lowest")))
+        rehung = edges.join(broadcast_if(lowest, is_small), "item").where("root != lowest").select("root", "lowest")
+        edges = lowest.toDF("item", "root").union(rehung)
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("item").agg(F.min("root").alias("lowest"), (F.min("root") < F.max("root")).alias("forked"))
+    """The ``lowest`` among each item and its neighbours, and whether it is neither a star's centre nor its leaf."""
+    ends = edges.selectExpr("stack(2, item, root, root, item) AS (item, other)")
+    unsettled = (F.min("other") < F.col("item")) & (F.count("*") > 1)
+    return ends.groupBy("item").agg(F.least(F.min("other"), "item").alias("lowest"), unsettled.alias("unsettled"))

@@ -3,7 +3,8 @@
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from faultloom.runtime import new_work_dir
 
@@ -36,13 +37,18 @@ class Workspace:
         frame.write.parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
+    def stage_and_count(self, frame: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+        """Compute a table once, and count in passing its rows or those that meet a condition."""
+        seen, counted = Observation(), F.count("*") if condition is None else F.count_if(condition)
+        return self.stage(frame.observe(seen, counted.alias("rows"))), seen.get["rows"]
+
     def lookup(self, frame: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
         """Compute the smaller side of a join once, and broadcast it if it has at most ``max_rows`` rows.
 
         A larger one is shuffled. Being a plain scan, it then lets Spark split the hot keys of the other side.
         """
-        side = self.stage(frame)
-        return broadcast_if(side, side.count() <= max_rows)
+        side, rows = self.stage_and_count(frame)
+        return broadcast_if(side, rows <= max_rows)
 
 
 def broadcast_if(side: DataFrame, is_small: bool) -> DataFrame:

@@ -1,5 +1,7 @@
 """The bounded sample of labelled texts that a classifier is fitted to."""
 
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultloom.llm.corpus import text_key, whole_text
-from faultloom.runtime import collect_arrow, materialize
+from faultloom.runtime import collect_row, materialize
 
 
 @dataclass(frozen=True)
@@ -19,8 +21,8 @@ class SampleBound:
     max_bytes: int = 16 * 2**20
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, seed: int) -> tuple[pa.Array, np.ndarray]:
-    """Whole texts and their labels, in a random order that depends on the seed and the data alone.
+def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, seed: int) -> DataFrame:
+    """A whole ``text``, its ``label`` and its ``turn`` in a random order that depends on the seed and the data alone.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, labels of unknown documents and labels that
     contradict each other are ignored. Equal texts count once.
@@ -47,5 +49,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, seed
         .withColumn("spent", F.sum("size").over(Window.orderBy("turn")))
         .where(F.col("spent") <= bound.max_bytes)
     )
-    sample = collect_arrow(texts.join(F.broadcast(affordable), "turn", "semi"), bound.max_docs).sort_by("turn")
-    return sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.int64)
+    return texts.join(F.broadcast(affordable), "turn", "semi")
+
+
+def learn_from[T](sample: DataFrame, learn: Callable[[pa.Array, np.ndarray], T]) -> T:
+    """Call ``learn`` with a sample's texts and labels in their turns. It runs in a task and returns plain data."""
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by("turn")
+        learned = learn(rows["text"].combine_chunks(), rows["label"].to_numpy().astype(np.int64))
+        yield pa.record_batch({"learned": [pickle.dumps(learned)]})
+
+    if result := collect_row(sample.coalesce(1).mapInArrow(in_task, "learned binary")):
+        return pickle.loads(result["learned"])
+    return learn(pa.array([], pa.string()), np.empty(0, np.int64))

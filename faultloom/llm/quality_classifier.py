@@ -7,13 +7,14 @@ The features' vectors are averaged and a softmax layer turns the average into cl
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultloom.llm.labelled import SampleBound, labelled_sample
+from faultloom.llm.labelled import SampleBound, labelled_sample, learn_from
 from faultloom.llm.words import Words, as_bytes, sequence_hashes, slices, spans, starts_of
 
 # Two buckets are reserved: one for the end of a text, and one for every pair of a word with itself, so that
@@ -26,7 +27,7 @@ class EmbeddingSettings:
     """The shape of the model and the course of its training, which takes ``steps`` single-document updates."""
 
     buckets: int = 2**18
-    dimensions: int = 16
+    dimensions: int = 8
     gram_sizes: tuple[int, ...] = (3, 4)
     steps: int = 10_000
     learning_rate: float = 2.0
@@ -79,6 +80,29 @@ class FeatureBags:
             yield buckets, counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
+def train_embeddings(texts: pa.Array, labels: np.ndarray, settings: EmbeddingSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Minimise the cross-entropy by stochastic gradient descent, with a rate that falls evenly to 0."""
+    bags = [bag for part in slices(texts) for bag in FeatureBags(texts[part], settings).counted()]
+    random = np.random.default_rng(settings.seed)
+    embeddings = random.random((settings.buckets, settings.dimensions), np.float32)
+    embeddings -= 0.5
+    embeddings /= settings.dimensions
+    output = np.zeros((2, settings.dimensions), np.float32)
+    for step, index in enumerate(random.integers(len(bags), size=settings.steps) if bags else ()):
+        buckets, counts = bags[index]
+        shares = counts / np.float32(max(counts.sum(), 1))
+        vectors = embeddings.take(buckets, axis=0)
+        mean = shares @ vectors
+        logits = output @ mean
+        error = np.exp(logits - np.logaddexp(*logits))
+        error[labels[index]] -= 1
+        error *= settings.learning_rate * (1 - step / settings.steps)
+        vectors -= np.outer(shares, error @ output)
+        embeddings[buckets] = vectors
+        output -= np.outer(error, mean)
+    return embeddings, output
+
+
 @dataclass(frozen=True)
 class QualityClassifier:
     """One vector per feature bucket, and one per class in the softmax layer."""
@@ -95,30 +119,8 @@ class QualityClassifier:
 
         Without any usable label every text scores 0.5.
         """
-        return cls.fit_texts(*labelled_sample(docs, labels, settings.sample, settings.seed), settings)
-
-    @classmethod
-    def fit_texts(cls, texts: pa.Array, labels: np.ndarray, settings: EmbeddingSettings) -> "QualityClassifier":
-        """Minimise the cross-entropy by stochastic gradient descent, with a rate that falls evenly to 0."""
-        bags = [bag for part in slices(texts) for bag in FeatureBags(texts[part], settings).counted()]
-        random = np.random.default_rng(settings.seed)
-        embeddings = random.random((settings.buckets, settings.dimensions), np.float32)
-        embeddings -= 0.5
-        embeddings /= settings.dimensions
-        output = np.zeros((2, settings.dimensions), np.float32)
-        for step, index in enumerate(random.integers(len(bags), size=settings.steps) if bags else ()):
-            buckets, counts = bags[index]
-            shares = counts / np.float32(max(counts.sum(), 1))
-            vectors = embeddings.take(buckets, axis=0)
-            mean = shares @ vectors
-            logits = output @ mean
-            error = np.exp(logits - np.logaddexp(*logits))
-            error[labels[index]] -= 1
-            error *= settings.learning_rate * (1 - step / settings.steps)
-            vectors -= np.outer(shares, error @ output)
-            embeddings[buckets] = vectors
-            output -= np.outer(error, mean)
-        return cls(embeddings, output, settings)
+        sample = labelled_sample(docs, labels, settings.sample, settings.seed)
+        return cls(*learn_from(sample, partial(train_embeddings, settings=settings)), settings)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The documents with ``score``, the probability of being good, which replaces a column of that name.

@@ -4,6 +4,7 @@ The trees and the calibration are MLlib's. Scoring is one pass over the corpus w
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultloom.llm.corpus import boxed, unboxed
-from faultloom.llm.labelled import SampleBound, labelled_sample
+from faultloom.llm.labelled import SampleBound, labelled_sample, learn_from
 from faultloom.llm.lexicon import INSULTS, Lexicon, LexiconLearner, plain_forms
 from faultloom.llm.words import Words, slices, starts_of
 from faultloom.runtime import small_table
@@ -89,6 +90,24 @@ def _measure(words: Words, lexicon: Lexicon) -> list[np.ndarray]:
     ]
 
 
+def _describe_sample(texts: pa.Array, marks: np.ndarray, fold_count: int) -> tuple[float, tuple[str, ...], list[tuple]]:
+    """The share of toxic texts, their lexicon's terms, and each text's features, label and whether it calibrates.
+
+    Each fold is described with a lexicon learned from the other folds, so the trees see how a lexicon does on texts
+    that it has not met.
+    """
+    base_rate = float(marks.sum() / max(len(marks), 1))
+    if base_rate in (0, 1):
+        return base_rate, (), []
+    folds = np.empty_like(marks)
+    folds[np.argsort(-marks, kind="stable")] = np.arange(len(marks)) % fold_count
+    learner, features = LexiconLearner(texts, marks), np.zeros((len(marks), len(FEATURES)))
+    for fold in range(fold_count):
+        features[folds == fold] = dense_features(texts.filter(folds == fold), learner.learn(folds != fold))
+    rows = zip(features.tolist(), marks.tolist(), (folds == fold_count - 1).tolist(), strict=True)
+    return base_rate, learner.learn(np.ones(len(marks), bool)).terms, list(rows)
+
+
 @dataclass(frozen=True)
 class ToxicityClassifier:
     """A learned lexicon, trees and their calibration; or, if the labels lacked a class, just their ``base_rate``."""
@@ -102,24 +121,13 @@ class ToxicityClassifier:
     def fit(
         cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
     ) -> "ToxicityClassifier":
-        """Learn from ``labels`` (``doc_id``, ``label``: 1 if toxic) of as many documents as ``settings.sample`` allows.
-
-        Each fold is described with a lexicon learned from the other folds, so the trees see how a lexicon does on
-        texts that it has not met.
-        """
-        texts, marks = labelled_sample(docs, labels, settings.sample, settings.seed)
-        base_rate = float(marks.sum() / max(len(marks), 1))
-        if base_rate in (0, 1):
+        """Learn from as many ``labels`` (``doc_id``, ``label``: 1 if toxic) as ``settings.sample`` allows."""
+        sample = labelled_sample(docs, labels, settings.sample, settings.seed)
+        base_rate, terms, rows = learn_from(sample, partial(_describe_sample, fold_count=settings.folds))
+        if not rows:
             return cls(base_rate)
 
-        folds = np.empty_like(marks)
-        folds[np.argsort(-marks, kind="stable")] = np.arange(len(marks)) % settings.folds
-        learner, features = LexiconLearner(texts, marks), np.zeros((len(marks), len(FEATURES)))
-        for fold in range(settings.folds):
-            features[folds == fold] = dense_features(texts.filter(folds == fold), learner.learn(folds != fold))
-
         spark = docs.sparkSession
-        rows = zip(features.tolist(), marks.tolist(), (folds == settings.folds - 1).tolist(), strict=True)
         sample = small_table(spark, rows, "features array<double>, label double, calibrates boolean").coalesce(1)
         sample = sample.withColumn("features", array_to_vector("features"))
         trees = GBTClassifier(
@@ -134,7 +142,7 @@ class ToxicityClassifier:
         ends = small_table(spark, [(0.0, 0.0), (1.0, 1.0)], "raw double, label double")
         observed = _with_raw_score(sample.where("calibrates"), trees).select("raw", "label")
         calibration = IsotonicRegression(featuresCol="raw", predictionCol="score").fit(observed.union(ends))
-        return cls(base_rate, learner.learn(np.ones(len(marks), bool)), trees, calibration)
+        return cls(base_rate, Lexicon(terms), trees, calibration)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The documents with ``score``, the probability of being toxic, which replaces a column of that name.

@@ -11,7 +11,7 @@ from faultloom.llm import jobs
 from faultloom.llm.corpus import is_held_out, read_labels
 from faultloom.llm.labelled import SampleBound, labelled_sample
 from faultloom.llm.lexicon import Lexicon, LexiconLearner, plain_forms
-from faultloom.llm.quality_classifier import EmbeddingSettings, FeatureBags, QualityClassifier
+from faultloom.llm.quality_classifier import EmbeddingSettings, FeatureBags, QualityClassifier, train_embeddings
 from faultloom.llm.toxicity import FEATURES, ToxicityClassifier, dense_features
 from faultloom.runtime import small_table
 from tests.llm.texts import ODD_ROWS, documents, odd_documents, prose, text
@@ -50,7 +50,7 @@ def test_quality_is_recognised_in_unseen_texts_and_odd_rows_are_scored(spark):
 def test_scoring_equals_the_softmax_of_averaged_vectors():
     settings = EmbeddingSettings(buckets=512, steps=200)
     texts = pa.array([text(1, 30), junk(2), "a", "é é é"])
-    model = QualityClassifier.fit_texts(texts, np.array([1, 0, 1, 0]), settings)
+    model = QualityClassifier(*train_embeddings(texts, np.array([1, 0, 1, 0]), settings), settings)
     bags = FeatureBags(texts, settings)
     logits = np.array([model.output @ (n @ model.embeddings[buckets] / n.sum()) for buckets, n in bags.counted()])
     folded = bags.means(model.embeddings @ (model.output[1] - model.output[0]))
@@ -91,7 +91,7 @@ def test_the_harmless_words_of_a_much_copied_toxic_text_stay_out_of_the_lexicon(
     toxic = [abuse(seed) for seed in range(1, 20)] + [f"{abuse(1)} {copy}" for copy in range(8)]
     texts = pa.array(toxic + [text(seed, 60) for seed in range(100, 400)])
     learned = LexiconLearner(texts, np.arange(len(texts)) < len(toxic)).learn(np.ones(len(texts), bool))
-    assert learned.terms[0] == "gro" and len(learned.terms) <= 4
+    assert learned.terms[0] == "grobz" and len(learned.terms) <= 4
 
 
 @pytest.mark.parametrize(
@@ -107,17 +107,22 @@ def test_too_few_labels_give_a_constant_score(spark, classifier, labelled, score
 def test_the_sample_keeps_its_bounds_and_whole_texts(spark):
     rows = [(i, text(i, 20)) for i in range(100, 160)]
     labels = small_table(spark, [(i, i % 2) for i, _ in rows] + ODD_LABELS, LABELS)
-    texts, marks = labelled_sample(documents(spark, rows), labels, SampleBound(25, 10**6), 1)
-    assert len(texts) == 25 and set(zip(texts.to_pylist(), marks)) <= {(content, i % 2) for i, content in rows}
-    fewer, _ = labelled_sample(documents(spark, rows[::-1], 5), labels, SampleBound(25, 1_000), 1)
-    assert 800 < len("".join(fewer.to_pylist()).encode()) <= 1_000 and fewer == texts[: len(fewer)]
+
+    def sample(docs, max_bytes: int) -> list:
+        return labelled_sample(docs, labels, SampleBound(25, max_bytes), 1).orderBy("turn").drop("turn").collect()
+
+    taken, fewer = sample(documents(spark, rows), 10**6), sample(documents(spark, rows[::-1], 5), 1_000)
+    assert len(taken) == 25 and set(taken) <= {(content, i % 2) for i, content in rows}
+    assert 800 < sum(len(row.text.encode()) for row in fewer) <= 1_000 and fewer == taken[: len(fewer)]
 
 
 def test_held_out_labels_are_never_read(spark, sample_dir):
     assert read_labels(spark, sample_dir, "quality").where(is_held_out()).isEmpty()
 
 
-@pytest.mark.parametrize("job, label, least", [(jobs.quality_scores, "quality", 0.97), (jobs.toxicity_scores, "toxic", 0.9)])
+@pytest.mark.parametrize(
+    "job, label, least", [(jobs.quality_scores, "quality", 0.97), (jobs.toxicity_scores, "toxic", 0.9)]
+)
 def test_held_out_accuracy_on_the_sample(spark, sample_dir, job, label, least):
     judged = job(spark, sample_dir).where("held_out").join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
     assert judged.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultloom.llm.corpus import text_key, whole_text
+from faultloom.llm.workspace import release_memory
 from faultloom.runtime import collect_row, materialize
 
 
@@ -56,8 +57,10 @@ def learn_from[T](sample: DataFrame, learn: Callable[[pa.Array, np.ndarray], T])
     """Call ``learn`` with a sample's texts and labels in their turns. It runs in a task and returns plain data."""
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches).sort_by("turn")
-        learned = learn(rows["text"].combine_chunks(), rows["label"].to_numpy().astype(np.int64))
+        rows = pa.concat_batches(list(batches)).sort_by("turn")
+        release_memory()
+        learned = learn(rows["text"], rows["label"].to_numpy().astype(np.int64))
+        release_memory()
         yield pa.record_batch({"learned": [pickle.dumps(learned)]})
 
     if result := collect_row(sample.coalesce(1).mapInArrow(in_task, "learned binary")):

@@ -21,7 +21,7 @@ from faultloom.llm.components import connected_components
 from faultloom.llm.corpus import surviving, text_key
 from faultloom.llm.shingle_sets import minwise_tokens, sets_similar, shingle_sets, spanning_links
 from faultloom.llm.words import scramble, slices
-from faultloom.llm.workspace import Workspace
+from faultloom.llm.workspace import Workspace, use_small_batches
 from faultloom.runtime import materialize
 
 
@@ -33,6 +33,7 @@ def find_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -
     one shingle; a null text or one without words is linked with nothing. Exactly one row of each component is kept,
     even if rows repeat, and a row without an id only if the component has no id at all. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     with Workspace(docs.sparkSession, "near-copies") as workspace:
         signed = workspace.stage(_signatures(docs, settings))
         leader = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row", "text_key")

@@ -17,7 +17,7 @@ from faultloom.llm.packing_plan import Pattern, plan_windows
 from faultloom.llm.ranges import count_at_most, long_array, with_total_before
 from faultloom.llm.tokenizer import BATCH_BYTES, ID_TYPE, TokenEncoder, read_definition
 from faultloom.llm.words import slices, spans, starts_of
-from faultloom.llm.workspace import per_worker
+from faultloom.llm.workspace import per_worker, release_memory, use_small_batches
 from faultloom.runtime import collect_summary, materialize, task_count
 
 WINDOW = 2048
@@ -30,6 +30,7 @@ def token_pieces(docs: DataFrame, end_id: int, window: int = WINDOW, tokenizer_p
     A piece has ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit numbers).
     A null or empty text is just the end id. Repeated rows each give their pieces. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     encoder = per_worker(docs.sparkSession, TokenEncoder, read_definition(tokenizer_path), end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,6 +45,7 @@ def token_pieces(docs: DataFrame, end_id: int, window: int = WINDOW, tokenizer_p
                 held = pa.Array.from_buffers(pa.binary(), len(lengths), [None, *map(pa.py_buffer, (offsets, ids))])
                 columns = [batch["doc_id"][part].take(owners), starts, lengths, sizes[owners], held]
                 yield pa.record_batch(columns, names=list(_PIECE))
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(cut, ", ".join(map(" ".join, _PIECE.items())))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from faultloom.llm.labelled import SampleBound, labelled_sample, learn_from
 from faultloom.llm.words import Words, as_bytes, sequence_hashes, slices, spans, starts_of
+from faultloom.llm.workspace import use_small_batches
 
 # Two buckets are reserved: one for the end of a text, and one for every pair of a word with itself, so that
 # stuttering is recognised in words that training never saw.
@@ -134,6 +135,7 @@ class QualityClassifier:
         return docs.where(self._probability(docs.sparkSession) >= threshold)
 
     def _probability(self, spark: SparkSession) -> Column:
+        use_small_batches(spark)
         # The softmax layer is linear in the average, so it is applied to the buckets once rather than to every text.
         log_odds = spark.sparkContext.broadcast(self.embeddings @ (self.output[1] - self.output[0]))
         settings = self.settings

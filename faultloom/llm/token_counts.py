@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from faultloom.llm.corpus import text_key, whole_text
 from faultloom.llm.tokenizer import TokenCounter, read_definition
-from faultloom.llm.workspace import per_worker
+from faultloom.llm.workspace import per_worker, use_small_batches
 
 _RESET = re.compile(r"(?<=\w)[ \t\r\n]")
 _LAST_RESET = re.compile(r"(?s).*\w(?=[ \t\r\n])")
@@ -33,6 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, chunk_chars
     definition = read_definition(tokenizer_path)
     if any(_RESET.search(token["content"]) for token in json.loads(definition)["added_tokens"]):
         raise ValueError("Added tokens of several words are not supported.")
+    use_small_batches(docs.sparkSession)
     counter = per_worker(docs.sparkSession, TokenCounter, definition)
 
     @F.arrow_udf("bigint")

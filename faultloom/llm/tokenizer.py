@@ -18,7 +18,7 @@ from faultloom.llm.words import as_bytes, slices
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 # Equal pieces within this much text are tokenized once.
-BATCH_BYTES = 12 * 2**20
+BATCH_BYTES = 3 * 2**20
 
 # Vocabulary files write a byte as its Latin-1 character if that is visible, and else as the next free one from U+0100.
 _INVISIBLE = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
@@ -146,7 +146,7 @@ class TokenCounter:
 class TokenEncoder:
     """Gives the token ids of the ``tokenizers`` library, asking it only about pieces of text that it has not met."""
 
-    def __init__(self, definition: str, end_id: int, max_known_pieces: int = 1_000_000):
+    def __init__(self, definition: str, end_id: int, max_known_pieces: int = 600_000):
         self._model = Tokenizer.from_str(definition).model
         self._max_known_pieces = max_known_pieces
         special = _special_ids(json.loads(definition))

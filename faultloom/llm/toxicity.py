@@ -19,6 +19,7 @@ from faultloom.llm.corpus import boxed, unboxed
 from faultloom.llm.labelled import SampleBound, labelled_sample, learn_from
 from faultloom.llm.lexicon import INSULTS, Lexicon, LexiconLearner, plain_forms
 from faultloom.llm.words import Words, slices, starts_of
+from faultloom.llm.workspace import use_small_batches
 from faultloom.runtime import small_table
 
 FEATURES = (
@@ -151,6 +152,7 @@ class ToxicityClassifier:
         """
         if self.trees is None:
             return docs.withColumn("score", F.lit(self.base_rate))
+        use_small_batches(docs.sparkSession)
         lexicon = self.lexicon
 
         @F.arrow_udf("array<double>")

@@ -1,8 +1,10 @@
-"""Room to work in: intermediate tables in the shared folder, and objects that Python workers build once."""
+"""Room to work in: intermediate tables in the shared folder, and the memory of Python workers."""
 
+import gc
 from collections.abc import Callable
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from faultloom.runtime import new_work_dir
 
 # This many narrow rows take some 25 MB on each executor.
 MAX_LOOKUP_ROWS = 500_000
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
 
 
 class Workspace:
@@ -56,6 +59,20 @@ def broadcast_if(side: DataFrame, is_small: bool) -> DataFrame:
     return side.hint("broadcast") if is_small else side
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session has chosen a size of its own.
+
+    An executor holds several copies of a batch outside its heap, and the kernels work on small slices anyway.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_SIZE))
+
+
+def release_memory() -> None:
+    """Give back what this worker no longer uses; it outlives its task and would otherwise keep it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def per_worker[T](spark: SparkSession, build: Callable[..., T], *data) -> Callable[[], T]:
     """A function for use in tasks that gives ``build(*data)``, built once by each Python worker.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultloom.llm.shingle_sets import sketches_agree, spanning_links
-from faultloom.llm.workspace import Workspace, broadcast_if
+from faultloom.llm.workspace import MAX_LOOKUP_ROWS, Workspace, broadcast_if
 from faultloom.runtime import union_all
 
 LINK = "item bigint, root bigint"
@@ -82,19 +82,18 @@ def candidate_links(sets: DataFrame, settings: JoinSettings, workspace: Workspac
     leaves, crowds, links = [], [], []
     while True:
         counted = members.groupBy("node").agg(F.count("*").alias("size"), F.min("item").alias("pivot"))
-        placed, large_nodes = workspace.stage_and_count(
-            members.join(workspace.lookup(counted.where("size > 1")), "node"), ~is_leaf & F.expr("item = pivot")
-        )
+        shared = workspace.lookup(counted.where("size > 1"))
+        placed, in_large_nodes = workspace.stage_and_count(members.join(shared, "node"), ~is_leaf)
         leaves.append(placed.where(is_leaf).select("node", "item"))
-        if not large_nodes:
+        if not in_large_nodes:
             break
+        large = placed.where(~is_leaf)
+        are_few = in_large_nodes <= min(MAX_LOOKUP_ROWS, _MAX_BROADCAST_PIVOTS * settings.leaf_sets)
         if not crowds:
-            crowded = workspace.lookup(placed.where(~is_leaf).select("item").distinct())
-            tokens = workspace.stage(tokens.join(crowded, "item"))
-        judged = workspace.stage(_against_pivots(placed.where(~is_leaf), tokens, large_nodes, settings))
+            tokens = workspace.stage(tokens.join(broadcast_if(large.select("item"), are_few), "item", "semi"))
+        judged = workspace.stage(_against_pivots(large, tokens, are_few, settings))
         shares = judged.groupBy("node").agg(F.avg(F.col("near").cast("int")).alias("share"))
-        mixed = workspace.stage(shares.where(F.col("share") < _CROWD_SHARE))
-        mixed = broadcast_if(mixed, large_nodes <= _MAX_BROADCAST_PIVOTS)
+        mixed = broadcast_if(workspace.stage(shares.where(F.col("share") < _CROWD_SHARE)), are_few)
         dense = judged.join(mixed, "node", "anti")
         crowds.append(dense.select("node", "item"))
         links.append(dense.select("item", F.col("pivot").alias("root")))
@@ -121,14 +120,14 @@ def _branched(members: DataFrame) -> DataFrame:
     return members.select(F.explode_outer("children").alias("node"), "item").where(F.col("node").isNotNull())
 
 
-def _against_pivots(members: DataFrame, tokens: DataFrame, nodes: int, settings: JoinSettings) -> DataFrame:
+def _against_pivots(members: DataFrame, tokens: DataFrame, are_few: bool, settings: JoinSettings) -> DataFrame:
     """Whether each member of a large node is ``near`` the node's pivot, and the ``children`` it would go to."""
-    chosen = broadcast_if(members.where("item = pivot"), nodes <= _MAX_BROADCAST_PIVOTS)
+    chosen = broadcast_if(members.where("item = pivot"), are_few)
     pivots = tokens.join(chosen, "item", "semi").toDF("pivot", "pivot_tokens")
     equal = F.size(F.array_remove(F.zip_with("tokens", "pivot_tokens", lambda own, other: own == other), False))
     return (
-        members.join(tokens, "item")
-        .join(broadcast_if(pivots, nodes <= _MAX_BROADCAST_PIVOTS), "pivot")
+        tokens.join(broadcast_if(members, are_few), "item")
+        .join(broadcast_if(pivots, are_few), "pivot")
         .withColumns({"near": equal >= _NEAR * settings.threshold * settings.tokens, "children": _children(settings)})
         .select("node", "item", "pivot", "near", "children")
     )

@@ -14,7 +14,7 @@ from faultloom.runtime import new_work_dir
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. It rejects no empty text, and nothing without labels."""
+    """Drop the documents that the quality classifier rejects. Texts without words go; without labels, no others do."""
     return QualityClassifier.fit(docs, read_labels(spark, sf_dir, "quality")).keep_good(docs, jobs.GOOD_FROM)
 
 

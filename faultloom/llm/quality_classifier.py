@@ -118,7 +118,7 @@ class QualityClassifier:
     ) -> "QualityClassifier":
         """Learn from ``labels`` (``doc_id``, ``label``: 1 for good) of as many documents as ``settings.sample`` allows.
 
-        Without any usable label every text scores 0.5.
+        Without any usable label every text that has words scores 0.5.
         """
         sample = labelled_sample(docs, labels, settings.sample, settings.seed)
         return cls(*learn_from(sample, partial(train_embeddings, settings=settings)), settings)
@@ -126,7 +126,7 @@ class QualityClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """The documents with ``score``, the probability of being good, which replaces a column of that name.
 
-        Only the whole text counts, so equal texts score alike. A null text, or one without words, scores 0.5.
+        Only the whole text counts, so equal texts score alike. A null text, or one without words, scores 0.
         """
         return docs.withColumn("score", self._probability(docs.sparkSession))
 
@@ -142,9 +142,10 @@ class QualityClassifier:
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            margins = np.zeros(len(texts))
+            scores = np.zeros(len(texts))
             for part in slices(texts):
-                margins[part] = FeatureBags(texts[part], settings).means(log_odds.value)
-            return pa.array((1 + np.tanh(margins / 2)) / 2)
+                bags = FeatureBags(texts[part], settings)
+                scores[part] = np.where(bags.words.lengths > 0, (1 + np.tanh(bags.means(log_odds.value) / 2)) / 2, 0)
+            return pa.array(scores)
 
         return quality("text")

@@ -14,7 +14,7 @@ from faultloom.llm.lexicon import Lexicon, LexiconLearner, plain_forms
 from faultloom.llm.quality_classifier import EmbeddingSettings, FeatureBags, QualityClassifier, train_embeddings
 from faultloom.llm.toxicity import FEATURES, ToxicityClassifier, dense_features
 from faultloom.runtime import small_table
-from tests.llm.texts import ODD_ROWS, documents, odd_documents, prose, text
+from tests.llm.texts import ODD_ROWS, documents, odd_documents, prose, text, words_in
 
 LABELS = "doc_id bigint, label int"
 ODD_LABELS = [(None, 1), (4, None), (5, 9), (7, 0), (7, 1), (123_456, 1)]
@@ -42,7 +42,7 @@ def test_quality_is_recognised_in_unseen_texts_and_odd_rows_are_scored(spark):
     rows = scored.collect()
     assert len(rows) == 300 + len(ODD_ROWS) and all(0 <= row.score <= 1 for row in rows)
     assert all((row.score >= 0.5) == (row.doc_id % 4 > 0) for row in rows if (row.doc_id or 0) >= 300)
-    assert {row.score for row in rows if not (row.text or "").strip()} == {0.5}
+    assert {row.score for row in rows if not (row.text or "").strip()} == {0}
     assert len({row.score for row in rows if row.text == text(7, 80)}) == 1
     assert model.keep_good(docs).count() == sum(row.score >= 0.5 for row in rows)
 
@@ -95,13 +95,14 @@ def test_the_harmless_words_of_a_much_copied_toxic_text_stay_out_of_the_lexicon(
 
 
 @pytest.mark.parametrize(
-    "classifier, labelled, score",
-    [(QualityClassifier, [], 0.5), (ToxicityClassifier, [], 0), (ToxicityClassifier, [(4, 1)], 1)],
+    "classifier, labelled, score, wordless_score",
+    [(QualityClassifier, [], 0.5, 0), (ToxicityClassifier, [], 0, 0), (ToxicityClassifier, [(4, 1)], 1, 1)],
 )
-def test_too_few_labels_give_a_constant_score(spark, classifier, labelled, score):
+def test_too_few_labels_give_a_constant_score(spark, classifier, labelled, score, wordless_score):
     docs = documents(spark, ODD_ROWS)
     model = classifier.fit(docs, small_table(spark, labelled, LABELS))
-    assert {row.score for row in model.score(docs).collect()} == {score}
+    scores = {(bool(words_in(row.text)), row.score) for row in model.score(docs).collect()}
+    assert scores == {(True, score), (False, wordless_score)}
 
 
 def test_the_sample_keeps_its_bounds_and_whole_texts(spark):

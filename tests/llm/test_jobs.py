@@ -46,6 +46,17 @@ def test_the_shard_manifest_describes_the_texts(spark, tmp_path):
     assert rows_of(manifest.drop("shard", "slot")) == in_order(expected)
 
 
+@pytest.mark.parametrize(
+    "stage, dropped",
+    [(corpus_pipeline.remove_exact_copies, [1, 7, 7, None, None]), (corpus_pipeline.remove_near_copies, [7, 8, None])],
+)
+def test_deduplicating_stages_take_odd_rows_that_no_filter_has_seen(spark, stage, dropped):
+    docs = odd_documents(spark)
+    kept = stage(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(row.doc_id for row in kept.collect()) + Counter(dropped) == Counter(row[0] for row in ODD_ROWS)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     clean = [(i, text(i, 100), "en", ("web", "books", None)[i % 3]) for i in range(100, 200)]
     # Deliberately corrupted texts, made up for the test.
@@ -58,8 +69,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.columns == docs.columns for stage in stages)
     given, good, distinct, unlike, mixed = (Counter(row.doc_id for row in kept.collect()) for kept in (docs, *stages))
-    assert set(range(200, 240)) <= set(given - good) <= {4, 5, *range(200, 240)}
-    assert good - distinct == {1: 1, 7: 2, None: 2, 100: 1}
+    wordless, too_short_to_tell = [1, 2, 3, None], [4, 5]
+    assert given - good - Counter(too_short_to_tell) == Counter([*wordless, *range(200, 240)])
+    assert good - distinct == {7: 2, None: 1, 100: 1}
     assert distinct - unlike == {301: 1}
     assert set(mixed) <= set(unlike) and max(mixed.values()) == 2
     assert Counter(row.doc_id for row in packed.where("start = 0").collect()) == mixed

@@ -11,7 +11,7 @@ from faultloom.llm.corpus import is_held_out, read_documents, read_labels, whole
 from faultloom.llm.exact_dedup import find_copies
 from faultloom.llm.mixing import Mix, Source, Weights, mix_sources
 from faultloom.llm.near_dedup import find_near_copies
-from faultloom.llm.packing import place_pieces, token_pieces
+from faultloom.llm.packing import pack_documents
 from faultloom.llm.quality_classifier import QualityClassifier
 from faultloom.llm.quality_rules import COUNTS, judge_quality
 from faultloom.llm.sharding import shard_by_bytes, stored_size
@@ -92,8 +92,11 @@ def mix_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of some documents lies in the training sequences, with a checksum in place of its ids."""
-    pieces = token_pieces(docs, END_ID)
-    return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+    def with_checksum(pieces: DataFrame) -> DataFrame:
+        return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+
+    return pack_documents(docs, END_ID, carried=with_checksum)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Packing tokenized documents into training sequences by non-negative least squares.
 
-``token_pieces`` cuts only what is longer than a window. ``place_pieces`` counts the pieces by length, plans on that
-histogram, and hands the n-th piece of a length the n-th slot for it. ``padded_sequences`` forms the sequences.
+``token_pieces`` cuts what is longer than a window. ``place_pieces`` counts the pieces by length, plans on that
+histogram, and hands the n-th piece of a length the n-th slot for it. ``pack_documents`` does both, and cuts further
+if the lengths do not fit together. ``padded_sequences`` forms the sequences.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultloom.llm.corpus import boxed, unboxed, whole_text
-from faultloom.llm.packing_plan import Pattern, plan_windows
+from faultloom.llm.packing_plan import Pattern, is_tight, longest_tight_part, plan_windows
 from faultloom.llm.ranges import count_at_most, long_array, with_total_before
 from faultloom.llm.tokenizer import BATCH_BYTES, ID_TYPE, TokenEncoder, read_definition
 from faultloom.llm.words import slices, spans, starts_of
@@ -21,29 +22,57 @@ from faultloom.llm.workspace import per_worker, release_memory, use_small_batche
 from faultloom.runtime import collect_summary, materialize, task_count
 
 WINDOW = 2048
+GRANULE = 8
+DEPTH = 3
 _PIECE = {"doc_id": "bigint", "start": "bigint", "length": "bigint", "doc_tokens": "bigint", "ids": "binary"}
 
 
-def token_pieces(docs: DataFrame, end_id: int, window: int = WINDOW, tokenizer_path: str | None = None) -> DataFrame:
-    """Each document's token ids and then ``end_id``, as whole windows and one remainder.
+def pack_documents(
+    docs: DataFrame,
+    end_id: int,
+    window: int = WINDOW,
+    max_padding: float = 0.05,
+    carried: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+    tokenizer_path: str | None = None,
+) -> DataFrame:
+    """The documents' ``token_pieces``, placed in sequences. Odd rows fare as they do there; no rows give no pieces.
+
+    Remainders stay whole if the plan for them pads at most ``max_padding`` of the sequences. Otherwise, as when most
+    are just over half a window, the texts are read once more and remainders are cut into the longest parts that meet
+    that bound. ``carried`` may swap the pieces' other columns, such as ``ids``, for smaller ones; ``length`` must stay.
+    """
+
+    def pieces(part: int) -> DataFrame:
+        return carried(token_pieces(docs, end_id, window, tokenizer_path, part))
+
+    capacity = window // GRANULE
+    sized, histogram = _by_size(pieces(window), window, GRANULE)
+    plan = plan_windows(histogram, capacity, DEPTH)
+    if is_tight(plan, capacity, max_padding):
+        return _in_slots(sized, histogram, plan, capacity)
+    return place_pieces(pieces(GRANULE * longest_tight_part(histogram, capacity, DEPTH, max_padding)), window)
+
+
+def token_pieces(
+    docs: DataFrame, end_id: int, window: int = WINDOW, tokenizer_path: str | None = None, part: int | None = None
+) -> DataFrame:
+    """Each document's token ids and then ``end_id``, as whole windows and a remainder, cut every ``part`` ids if given.
 
     A piece has ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit numbers).
     A null or empty text is just the end id. Repeated rows each give their pieces. Other columns are ignored.
     """
     use_small_batches(docs.sparkSession)
     encoder = per_worker(docs.sparkSession, TokenEncoder, read_definition(tokenizer_path), end_id)
+    part = min(part or window, window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"], BATCH_BYTES):
-                ids, sizes = encoder().encode(batch["text"][part])
-                counts = -(-sizes // window)
-                owners = np.repeat(np.arange(len(sizes)), counts)
-                starts = spans(np.zeros_like(counts), counts) * window
-                lengths = np.minimum(sizes[owners] - starts, window)
+            for rows in slices(batch["text"], BATCH_BYTES):
+                ids, sizes = encoder().encode(batch["text"][rows])
+                owners, starts, lengths = _piece_bounds(sizes, window, part)
                 offsets = (starts_of(lengths) * ID_TYPE.itemsize).astype(np.int32)
                 held = pa.Array.from_buffers(pa.binary(), len(lengths), [None, *map(pa.py_buffer, (offsets, ids))])
-                columns = [batch["doc_id"][part].take(owners), starts, lengths, sizes[owners], held]
+                columns = [batch["doc_id"][rows].take(owners), starts, lengths, sizes[owners], held]
                 yield pa.record_batch(columns, names=list(_PIECE))
         release_memory()
 
@@ -51,7 +80,18 @@ def token_pieces(docs: DataFrame, end_id: int, window: int = WINDOW, tokenizer_p
     return texts.mapInArrow(cut, ", ".join(map(" ".join, _PIECE.items())))
 
 
-def place_pieces(pieces: DataFrame, window: int = WINDOW, granule: int = 8, depth: int = 3) -> DataFrame:
+def _piece_bounds(sizes: np.ndarray, window: int, part: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each piece's document, start and length, for documents of these sizes."""
+    whole, remainders = np.divmod(sizes, window)
+    counts = whole + (remainders + part - 1) // part
+    owners = np.repeat(np.arange(len(sizes)), counts)
+    beyond = spans(np.zeros_like(counts), counts) - whole[owners]
+    steps = np.where(beyond < 0, window, part)
+    starts = whole[owners] * window + beyond * steps
+    return owners, starts, np.minimum(sizes[owners] - starts, steps)
+
+
+def place_pieces(pieces: DataFrame, window: int = WINDOW, granule: int = GRANULE, depth: int = DEPTH) -> DataFrame:
     """The pieces with ``sequence_id`` and ``offset``, both gapless from 0, which replace columns of those names.
 
     Only ``length`` is read, which must be from 1 to ``window``; other columns travel along, so pass only those that
@@ -59,17 +99,27 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, granule: int = 8, dept
     piece, and combines up to ``depth`` of them. Pieces are not cut again, so two that are each over half a window
     never share one.
     """
+    capacity = window // granule
+    sized, histogram = _by_size(pieces, window, granule)
+    return _in_slots(sized, histogram, plan_windows(histogram, capacity, depth), capacity)
+
+
+def _by_size(pieces: DataFrame, window: int, granule: int) -> tuple[DataFrame, dict[int, int]]:
+    """The boxed pieces with their ``size`` in granules and a ``row`` number, and how many there are of each size."""
     if window % granule:
         raise ValueError("The granule must divide the window.")
-    capacity = window // granule
     sized = materialize(boxed(pieces, size=F.ceil(F.col("length") / granule), row=F.monotonically_increasing_id()))
     histogram = {row["size"]: row["count"] for row in collect_summary(sized.groupBy("size").count())}
-    if not set(histogram) <= set(range(1, capacity + 1)):
+    if not set(histogram) <= set(range(1, window // granule + 1)):
         raise ValueError(f"Every piece must have a length from 1 to {window}.")
-    first_ranks, first_sequences, per_sequence = _slot_runs(plan_windows(histogram, capacity, depth))
+    return sized, histogram
+
+
+def _in_slots(sized: DataFrame, histogram: dict[int, int], plan: Counter[Pattern], capacity: int) -> DataFrame:
+    first_ranks, first_sequences, per_sequence = _slot_runs(plan)
 
     # Frequent sizes are ranked in many buckets. The hashed order keeps neighbours in the input apart.
-    rows_per_bucket = sum(histogram.values()) // (4 * task_count(pieces.sparkSession)) + 1
+    rows_per_bucket = sum(histogram.values()) // (4 * task_count(sized.sparkSession)) + 1
     buckets = long_array(histogram.get(size, 0) // rows_per_bucket + 1 for size in range(capacity + 1))
     dealt = sized.withColumn("turn", F.xxhash64("row")).withColumn("bucket", F.pmod("turn", buckets[F.col("size")]))
     ranked = with_total_before(dealt, "rank", F.lit(1), ["size"], "bucket", ["turn", "row"])

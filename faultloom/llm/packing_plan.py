@@ -4,6 +4,7 @@ The work depends on the number of lengths and not on the number of pieces (Krell
 without Cross-contamination", 2021).
 """
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
@@ -31,6 +32,29 @@ def plan_windows(histogram: Mapping[int, int], capacity: int, depth: int) -> Cou
     return plan + best_fit(left, capacity)
 
 
+def is_tight(plan: Counter[Pattern], capacity: int, max_padding: float) -> bool:
+    """Whether a plan pads at most that share of its windows, apart from what rounding to whole windows adds."""
+    used = sum(sum(pattern) * repeats for pattern, repeats in plan.items())
+    return plan.total() <= math.ceil(used / capacity / (1 - max_padding))
+
+
+def longest_tight_part(histogram: Mapping[int, int], capacity: int, depth: int, max_padding: float) -> int:
+    """The longest of half a window, a quarter and so on, into which to cut the pieces for a tight plan.
+
+    Pieces that fill a window stay whole.
+    """
+    part = capacity
+    while (part := part // 2) > 1:
+        cut = Counter()
+        for length, count in histogram.items():
+            step = capacity if length == capacity else part
+            for start in range(0, length, step):
+                cut[min(step, length - start)] += count
+        if is_tight(plan_windows(cut, capacity, depth), capacity, max_padding):
+            return part
+    return 1
+
+
 def filling_patterns(room: int, depth: int, longest: int) -> Iterator[Pattern]:
     """Every way to fill ``room`` exactly with at most ``depth`` lengths up to ``longest``, in falling order."""
     for length in range(min(room, longest), (room - 1) // depth, -1):

@@ -10,12 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from faultloom.llm.packing import padded_sequences, place_pieces, token_pieces
+from faultloom.llm.packing import pack_documents, padded_sequences, place_pieces, token_pieces
 from faultloom.llm.packing_plan import filling_patterns, fit_repeats, plan_windows
 from faultloom.llm.token_counts import count_tokens
 from faultloom.llm.tokenizer import MergeTransducer, TokenCounter, TokenEncoder, read_definition
 from faultloom.runtime import small_table
-from tests.llm.texts import ODD_ROWS, in_order, odd_documents, rows_of
+from tests.llm.texts import ODD_ROWS, documents, in_order, odd_documents, rows_of
 
 FRAGMENTS = (
     "'", "s", "t", "re", "ve", "l", "ll", "e", "r", "S", " ", "  ", "\n", "\t", " ", "　", "\x85", "\x1c", "a",
@@ -93,6 +93,21 @@ def test_padding_is_small_although_a_third_of_the_pieces_have_one_length(spark):
     assert sum(lengths) / (2048 * len(sequences)) > 0.98
 
 
+@pytest.mark.parametrize(
+    "tokens, lengths",
+    [(128, [128]), (136, [128, 8]), (96, [64, 32]), (256 + 136, [256, 128, 8]), (512, [256, 256])],
+)
+def test_remainders_are_cut_only_as_far_as_padding_demands(spark, encode, tokens, lengths):
+    content = " the" * (tokens - 1)
+    placed = pack_documents(documents(spark, [(i, content) for i in range(96)]), end_id=1, window=256).collect()
+    assert 96 * tokens / (256 * len({row.sequence_id for row in placed})) >= 0.95
+    assert all(row.offset + row.length <= 256 for row in placed)
+    for doc_id in range(96):
+        pieces = sorted((row.start, row.length, row.ids) for row in placed if row.doc_id == doc_id)
+        assert [piece[:2] for piece in pieces] == list(zip(np.cumsum([0, *lengths]), lengths))
+        assert np.frombuffer(b"".join(ids for *_, ids in pieces), "<u4").tolist() == encode(content) + [1]
+
+
 @pytest.mark.parametrize("length", [None, 0, 2049])
 def test_pieces_that_fit_no_window_are_refused(spark, length):
     with pytest.raises(ValueError, match="length"):

@@ -126,9 +126,11 @@ def _confirmed_components(
     if large.isEmpty():
         return parts
 
-    crowded = members.select("item", "cluster", "weight").join(large, "cluster", "semi").join(parts, "item", "left")
+    members = members.join(large, "cluster", "semi")
+    crowded = members.select("item", "cluster", "weight").join(parts, "item", "left")
     crowded = workspace.stage(crowded.withColumn("part", F.coalesce("root", "item")).drop("root"))
-    dealt = _deal_outsiders(crowded, nodes, workspace).join(members.select("item", "shingles"), "item")
+    places = _deal_outsiders(crowded, nodes, workspace).select("item", "group", "leading", "block", "blocks")
+    dealt = members.select("item", "shingles").join(workspace.lookup(places), "item")
     return connected_components(parts.union(_links_in_tiles(dealt, settings)), workspace)
 
 

@@ -26,6 +26,8 @@ _UNSHUFFLE = pow(_SHUFFLE, -1, 2**32)
 class PassageSettings:
     """A window of ``min_words`` repeats another if their sets of shingles have this Jaccard ``similarity``.
 
+    A similarity of 1 asks for the same words in the same order.
+
     Two windows are candidates if they share all ``hashes_per_band`` min-hashes of one of the ``bands``.
     """
 
@@ -127,12 +129,34 @@ def first_places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
 
 def similar_windows(tokens: np.ndarray, source: np.ndarray, asked: np.ndarray, settings: PassageSettings) -> np.ndarray:
     """Those windows at ``asked`` that begin and end with a token of the source and resemble their window there."""
-    places = sliding_window_view(first_places(tokens, source), settings.span)
-    asked = asked[(places[asked, 0] >= 0) & (places[asked, -1] >= 0)]
-    aligned = np.sort(places[asked] - places[asked, :1], axis=1)
-    shared = (aligned >= 0) & (aligned < settings.span)
-    shared[:, 1:] &= aligned[:, 1:] != aligned[:, :-1]
-    return asked[shared.sum(axis=1) >= settings.min_shared]
+    places = first_places(tokens, source)
+    asked = asked[(places[asked] >= 0) & (places[asked + settings.span - 1] >= 0)]
+    if not len(asked) or settings.similarity == 1:
+        return asked[:0]
+    held = np.sort(sliding_window_view(places, settings.span)[asked], axis=1)
+    distinct = np.diff(held, prepend=-1) > 0
+    aligned = held - places[asked, None]
+    similar = (distinct & (aligned >= 0) & (aligned < settings.span)).sum(axis=1) >= settings.min_shared
+    # Where the source repeats itself, the first place of a token need not be the right one.
+    for index in np.flatnonzero(~similar & (distinct.sum(axis=1) >= settings.min_shared)):
+        window = tokens[asked[index] :][: settings.span].tolist()
+        others = (source[start : start + settings.span].tolist() for start in np.flatnonzero(source == window[0]))
+        similar[index] = any(len(set(window).intersection(other)) >= settings.min_shared for other in others)
+    return asked[similar]
+
+
+def telling_tokens(holders: np.ndarray, asked: np.ndarray, settings: PassageSettings) -> np.ndarray:
+    """Positions of rare tokens, of which a passage must hold one to resemble a window at ``asked``.
+
+    ``holders`` tells how many passages hold each token, or 0 if no other document does. A similar passage holds both
+    ends of the window, and one of any tokens that outnumber those it may lack; each window takes the rarest choice.
+    """
+    counts = sliding_window_view(holders, settings.span)[asked]
+    rarest = asked[:, None] + np.argsort(counts, axis=1, kind="stable")[:, : settings.span - settings.min_shared + 1]
+    ends = np.where(counts[:, 0] <= counts[:, -1], asked, asked + settings.span - 1)
+    by_end = holders[ends] <= holders[rarest].sum(axis=1)
+    chosen = np.union1d(ends[by_end], rarest[~by_end])
+    return chosen[holders[chosen] > 0]
 
 
 def marked_ranges(marks: np.ndarray) -> np.ndarray:

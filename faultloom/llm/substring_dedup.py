@@ -6,9 +6,12 @@
 4. The passages are read from the texts and verified window by window.
 5. Windows that their partner does not hold word for word are matched with each other by fingerprint. If two documents
    share a window and neither has it from the earliest run, both end up here, so no verbatim repeat is ever lost.
+6. The same holds for two similar windows with a signature in common. So each window that is still unmatched is compared
+   with all earlier leftovers that could resemble it, until one does or none is left.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +26,10 @@ from faultloom.llm.compact_windows import (
     marked_ranges,
     signature_runs,
     similar_windows,
+    telling_tokens,
 )
 from faultloom.llm.corpus import BLANKS, WORD, bind, whole_text, words_of
-from faultloom.llm.words import first_of_run, slices
+from faultloom.llm.words import first_of_run, slices, starts_of
 from faultloom.llm.workspace import MAX_LOOKUP_ROWS, Workspace, broadcast_if
 from faultloom.runtime import materialize
 
@@ -33,6 +37,14 @@ from faultloom.runtime import materialize
 _DOC = ("doc", "variant")
 _PLACE = (*_DOC, "start", "end")
 _SOURCE = tuple(f"source_{name}" for name in _PLACE)
+# A piece is a short stretch of leftover windows, named by its first word.
+_PIECE = (*_DOC, "piece")
+_SOURCE_PIECE = tuple(f"source_{name}" for name in _PIECE)
+_PIECE_WINDOWS = 128
+# Each pass over the leftovers reaches this many times as far into the holders of a token.
+_GROWTH = 32
+# What is known of a window; of several verdicts the highest holds.
+_UNMATCHED, _SIMILAR, _VERBATIM = 1, 2, 3
 _NO_ID = 2**63 - 1
 _PASSAGE = "struct<start: int, end: int, source_doc_id: bigint>"
 
@@ -56,8 +68,11 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
         pairs = _with_earliest(_runs(texts, settings), workspace)
         candidates = workspace.stage(_candidate_passages(pairs, settings))
         findings = workspace.stage(_verified(_with_words(candidates, texts, workspace), settings))
-        repeated = findings.where(F.isnull("fingerprint")).drop("fingerprint")
-        repeated = repeated.unionByName(_repeated_leftovers(findings.where(F.isnotnull("fingerprint")), workspace))
+        leftovers = workspace.stage(_leftovers(findings, settings))
+        copied = workspace.stage(_repeated_leftovers(leftovers, settings, workspace))
+        repeated = findings.where(F.col("verdict") != _UNMATCHED).select(*_PLACE, "source_doc")
+        for found in (copied, *_edited_leftovers(leftovers, copied, settings, workspace)):
+            repeated = repeated.unionByName(found.drop("piece"))
         removed = materialize(_merged(repeated, _DOC, F.min("source_doc").alias("source_doc")))
 
     passage = F.struct("start", "end", F.nullif("source_doc", F.lit(_NO_ID)).alias("source_doc_id"))
@@ -166,34 +181,37 @@ def _with_words(candidates: DataFrame, texts: DataFrame, workspace: Workspace) -
 
 
 def _verified(candidates: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The places that repeat ``source_doc``, and with a ``fingerprint`` each window that does not do so verbatim."""
+    """Places with a ``verdict``: those that repeat ``source_doc``, and with their ``words`` all not wholly verbatim."""
 
-    def findings(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+    def findings(rows: pa.RecordBatch) -> Iterator[tuple[int, int, int, int]]:
         own, source = Passages(rows["words"], settings), Passages(rows["source_words"], settings)
         for index, lead in enumerate(rows["lead"].to_pylist()):
-            fingerprints = own.fingerprints(index)
-            places = first_places(fingerprints, source.fingerprints(index))
+            places = first_places(own.fingerprints(index), source.fingerprints(index))
             repeats = places >= 0
             if lead is not None:
                 repeats &= places < lead + np.arange(len(places))
             left = np.flatnonzero(~repeats)
-            yield np.stack([np.full_like(left, index), left, left + 1, np.ones_like(left), fingerprints[left]])
-            if lead is None:
-                if len(left):
-                    repeats[similar_windows(own.tokens(index), source.tokens(index), left, settings)] = True
-                for first, stop in marked_ranges(repeats).tolist():
-                    yield np.array([[index], [first], [stop], [0], [0]])
+            if len(left):
+                yield index, 0, len(places), _UNMATCHED
+            if lead is not None:
+                continue
+            if len(left) < len(places):
+                yield from ((index, first, stop, _VERBATIM) for first, stop in marked_ranges(repeats).tolist())
+            if len(left) and len(similar := similar_windows(own.tokens(index), source.tokens(index), left, settings)):
+                repeats[similar] = True
+                yield from ((index, first, stop, _SIMILAR) for first, stop in marked_ranges(repeats).tolist())
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["words"], 2**18)):
-            indexes, firsts, stops, is_left, fingerprints = np.concatenate(list(findings(rows)), axis=1)
+            indexes, firsts, stops, verdicts = np.array(list(findings(rows)), np.int64).reshape(-1, 4).T
             starts = rows["start"].to_numpy()[indexes]
             yield pa.record_batch(
                 {
                     **{name: pc.take(rows[name], indexes) for name in (*_DOC, "source_doc")},
                     "start": (starts + firsts).astype(np.int32),
                     "end": (starts + stops - 1 + settings.min_words).astype(np.int32),
-                    "fingerprint": pa.array(fingerprints, mask=is_left == 0),
+                    "verdict": verdicts.astype(np.int8),
+                    "words": rows["words"].take(pa.array(indexes, mask=verdicts != _UNMATCHED)),
                 }
             )
 
@@ -201,18 +219,138 @@ def _verified(candidates: DataFrame, settings: PassageSettings) -> DataFrame:
     is_own = (F.col("doc") == F.col("source_doc")) & (F.col("variant") == F.col("source_variant"))
     lead = F.when(is_own, F.col("start") - F.col("source_start"))
     needed = candidates.select(*_DOC, "source_doc", "start", lead.alias("lead"), "words", "source_words")
-    schema = "doc bigint, variant int, source_doc bigint, start int, end int, fingerprint bigint"
+    schema = "doc bigint, variant int, source_doc bigint, start int, end int, verdict tinyint, words string"
     return needed.mapInArrow(verify, schema)
 
 
-def _repeated_leftovers(windows: DataFrame, workspace: Workspace) -> DataFrame:
+def _leftovers(findings: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The verified windows that no partner holds word for word, each once, in pieces.
+
+    A piece has ``tokens``, ``fingerprints`` and the positions in it of the ``open`` windows, which resemble no partner.
+    """
+
+    def pieces(rows: pa.RecordBatch) -> Iterator[tuple]:
+        found, bounds = rows["found"].flatten(), starts_of(pc.list_value_length(rows["found"]).to_numpy())
+        passages = Passages(found.field("words"), settings)
+        starts, ends, verdicts = (found.field(name).to_pylist() for name in ("start", "end", "verdict"))
+        for row, (low, high) in enumerate(pairwise(bounds.tolist())):
+            tokens, fingerprints, known = np.zeros((3, max(ends[low:high])), np.int64)
+            for index in range(low, high):
+                start, stop = starts[index], ends[index] - settings.min_words + 1
+                known[start:stop] = verdicts[index]
+                if verdicts[index] == _UNMATCHED:
+                    tokens[start : stop + settings.span - 1] = passages.tokens(index).view(np.int64)
+                    fingerprints[start:stop] = passages.fingerprints(index)
+            for first, last in marked_ranges((known == _UNMATCHED) | (known == _SIMILAR)).tolist():
+                for start, stop in pairwise([*range(first, last, _PIECE_WINDOWS), last]):
+                    unmatched = np.flatnonzero(known[start:stop] == _UNMATCHED).astype(np.int32)
+                    yield row, start, tokens[start : stop + settings.span - 1], fingerprints[start:stop], unmatched
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch.slice(start, 64) for batch in batches for start in range(0, len(batch), 64)):
+            if found := list(pieces(rows)):
+                indexes, starts, tokens, fingerprints, unmatched = map(pa.array, zip(*found, strict=True))
+                columns = [rows[name].take(indexes) for name in _DOC]
+                columns += [starts.cast(pa.int32()), tokens, fingerprints, unmatched]
+                yield pa.record_batch(columns, names=[*_PIECE, "tokens", "fingerprints", "open"])
+
+    by_verdict = F.sort_array(F.collect_list(F.struct("verdict", "start", "end", "words")))
+    by_doc = findings.groupBy(*_DOC).agg(by_verdict.alias("found")).where(F.array_contains("found.verdict", _UNMATCHED))
+    schema = "doc bigint, variant int, piece int, tokens array<bigint>, fingerprints array<bigint>, open array<int>"
+    return by_doc.mapInArrow(gather, schema)
+
+
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that several documents have, with their number of rows as ``holders``."""
+    holder = F.xxhash64(*_DOC)
+    counted = rows.groupBy(key).agg((F.min(holder) < F.max(holder)).alias("shared"), F.count("*").alias("holders"))
+    return counted.where("shared").drop("shared")
+
+
+def _repeated_leftovers(leftovers: DataFrame, settings: PassageSettings, workspace: Workspace) -> DataFrame:
     """The windows whose fingerprint an earlier document has too."""
-    doc, holder = F.struct(*_DOC), F.xxhash64(*_DOC)
-    shared = windows.groupBy("fingerprint").agg((F.min(holder) < F.max(holder)).alias("shared")).where("shared")
-    windows = workspace.stage(windows.join(workspace.lookup(shared), "fingerprint", "semi"))
+    doc, start = F.struct(*_DOC), F.col("piece") + F.col("position")
+    windows = leftovers.select(*_PIECE, F.posexplode("fingerprints").alias("position", "fingerprint"))
+    windows = workspace.stage(windows.join(workspace.lookup(_shared(windows, "fingerprint")), "fingerprint", "semi"))
     earliest = workspace.lookup(windows.groupBy("fingerprint").agg(F.min(doc).alias("earliest")))
     later = windows.join(earliest, "fingerprint").where(doc > F.col("earliest"))
-    return later.select(*_PLACE, F.col("earliest.doc").alias("source_doc"))
+    extent = start.alias("start"), (start + settings.min_words).alias("end")
+    return later.select(*_PIECE, *extent, F.col("earliest.doc").alias("source_doc"))
+
+
+def _edited_leftovers(
+    leftovers: DataFrame, copied: DataFrame, settings: PassageSettings, workspace: Workspace
+) -> Iterator[DataFrame]:
+    """Tables of the open windows that are not ``copied`` but resemble a leftover of an earlier document.
+
+    A window meets only the holders of its telling tokens, so documents that merely share a phrase are never paired.
+    It meets them in ever larger portions and stops at a match, so many variants of one passage make few pairs each.
+    """
+    if settings.similarity == 1:
+        return
+    tokens = leftovers.select(*_PIECE, F.explode(F.array_distinct("tokens")).alias("token"))
+    held = workspace.stage(tokens.join(workspace.lookup(_shared(tokens, "token")), "token"))
+    counts = held.groupBy(*_PIECE).agg(F.collect_list(F.struct("token", "holders")).alias("counts"))
+    counts = counts.where(F.size("counts") >= settings.min_shared)
+    asking = _still_open(leftovers.drop("fingerprints"), copied).join(counts, list(_PIECE))
+    sources = leftovers.select(*_PIECE, "tokens").toDF(*_SOURCE_PIECE, "source_tokens")
+    turn = F.pmod(F.xxhash64(*_PIECE), F.col("holders"))
+    low, high = 0, _GROWTH
+    while True:
+        asking, pieces = workspace.stage_and_count(_with_telling_tokens(asking, low, settings))
+        if not pieces:
+            return
+        due = held.where(turn.between(low, high - 1)).select("token", *_PIECE).toDF("token", *_SOURCE_PIECE)
+        pairs = asking.select(*_PIECE, F.explode("telling").alias("token")).join(due, "token")
+        is_later = F.struct(*_DOC) > F.struct(*(F.col(f"source_{name}").alias(name) for name in _DOC))
+        pairs = pairs.where(is_later).drop("token").distinct().join(sources, list(_SOURCE_PIECE))
+        found = workspace.stage(_compared(pairs.join(asking, list(_PIECE)), settings))
+        yield found
+        asking, low, high = _still_open(asking.drop("telling"), found), high, high * _GROWTH
+
+
+def _still_open(pieces: DataFrame, found: DataFrame) -> DataFrame:
+    """The pieces that have ``open`` windows besides those found, with only these as open."""
+    closed = found.groupBy(*_PIECE).agg(F.collect_set(F.col("start") - F.col("piece")).alias("closed"))
+    remaining = F.coalesce(F.array_except("open", "closed"), "open")
+    pieces = pieces.join(closed, list(_PIECE), "left").withColumn("open", remaining)
+    return pieces.where(F.size("open") > 0).drop("closed")
+
+
+def _with_telling_tokens(pieces: DataFrame, met: int, settings: PassageSettings) -> DataFrame:
+    """The pieces that have ``telling`` tokens with more holders than the ``met`` ones, with those tokens."""
+
+    def telling(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for tokens, counts, asked in zip(rows["tokens"], rows["counts"], rows["open"], strict=True):
+            tokens = tokens.values.to_numpy()
+            places = first_places(tokens, counts.values.field("token").to_numpy())
+            holders = np.where(places >= 0, counts.values.field("holders").to_numpy()[places], 0)
+            chosen = telling_tokens(holders, asked.values.to_numpy(), settings)
+            yield np.unique(tokens[chosen[holders[chosen] > met]])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            chosen = pa.array(list(telling(rows)), pa.list_(pa.int64()))
+            yield rows.append_column("telling", chosen).filter(pc.greater(pc.list_value_length(chosen), 0))
+
+    return pieces.mapInArrow(choose, f"{pieces.schema.toDDL()}, telling array<bigint>")
+
+
+def _compared(pairs: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The open windows that resemble one of ``source_tokens``, each with the smallest such ``source_doc``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in filter(len, batches):
+            lists = zip(rows["tokens"], rows["source_tokens"], rows["open"], strict=True)
+            similar = [similar_windows(*(one.values.to_numpy() for one in row), settings) for row in lists]
+            indexes = np.repeat(np.arange(len(rows)), list(map(len, similar)))
+            found = rows.select([*_PIECE, "source_doc"]).take(indexes)
+            yield found.append_column("start", pa.array(found["piece"].to_numpy() + np.concatenate(similar)))
+
+    needed = pairs.select(*_PIECE, "source_doc", "tokens", "source_tokens", "open")
+    windows = needed.mapInArrow(compare, "doc bigint, variant int, piece int, source_doc bigint, start int")
+    earliest = windows.groupBy(*_PIECE, "start").agg(F.min("source_doc").alias("source_doc"))
+    return earliest.withColumn("end", F.col("start") + settings.min_words)
 
 
 def _without(text: Column, passages: Column) -> Column:

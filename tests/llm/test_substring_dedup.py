@@ -1,16 +1,45 @@
 """Compact windows and the removal of repeated passages against brute force."""
 
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from faultloom.llm.compact_windows import PassageSettings, compact_windows
+from faultloom.llm.compact_windows import PassageSettings, compact_windows, similar_windows
 from faultloom.llm.substring_dedup import remove_repeated_passages
 from tests.llm.texts import ODD_ROWS, documents, in_order, odd_documents, prose, rows_of, text, words_in
 
 
+def repeated_words(rows) -> dict[int, set[int]]:
+    """By brute force, the words in windows of which an earlier one begins alike and holds 41 shingles and the last."""
+    holders, beginners, repeated = defaultdict(set), defaultdict(set), {}
+    for doc_id, content in sorted(rows):
+        words = words_in(content)
+        shingles = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+        windows = [shingles[start : start + 46] for start in range(len(words) - 49)]
+        repeated[doc_id] = set()
+        for start, window in enumerate(windows):
+            shared = Counter(holder for shingle in set(window) for holder in holders[shingle])
+            if any(shared[holder] >= 41 for holder in beginners[window[0]] & holders[window[-1]]):
+                repeated[doc_id].update(range(start, start + 50))
+        for start, window in enumerate(windows):
+            beginners[window[0]].add((doc_id, start))
+            for shingle in window:
+                holders[shingle].add((doc_id, start))
+    return repeated
+
+
+def removed_words(spark, rows, chosen: PassageSettings = PassageSettings()) -> dict[int, set[int]]:
+    found = remove_repeated_passages(documents(spark, rows), chosen).collect()
+    return {row.doc_id: {word for one in row.passages for word in range(one.start, one.end)} for row in found}
+
+
+def edited(words: list[str], *places: int, word: str = "other") -> str:
+    return " ".join(word if place in places else old for place, old in enumerate(words))
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 9), max_size=30), min_size=1, max_size=4), st.integers(1, 6))
 def test_compact_windows_give_each_window_its_minimum(texts, span):
@@ -52,6 +81,43 @@ def test_passages_go_from_later_documents_only(spark):
     assert {(found[seed].removed_words, *found[seed].source_doc_ids) for seed in range(200, 300)} == {(100, 101)}
 
 
+def test_earlier_documents_with_part_of_a_passage_do_not_hide_its_edited_copy(spark):
+    rows = []
+    for first in range(0, 240, 4):
+        passage = prose(first, 55)
+        rows += [(first, " ".join(passage[:49] + prose(first + 1, 20)))]
+        rows += [(first + 1, " ".join(prose(first + 2, 20) + passage[:40] + prose(first + 3, 20)))]
+        rows += [(first + 2, edited(passage)), (first + 3, edited(passage, 45))]
+    expected = repeated_words(rows)
+    assert sum(map(bool, expected.values())) == 60
+    # With this many bands every copy shares a signature with its original.
+    assert removed_words(spark, rows, PassageSettings(bands=8)) == expected
+
+
+def test_many_variants_and_copies_of_copies_are_found_behind_decoys(spark):
+    form, chain = prose(1, 50), prose(2, 50)
+    rows = [(1, edited(form, 49)), (2, edited(form, 0))]
+    rows += [(doc_id, edited(form, 25, word=f"name{doc_id}")) for doc_id in range(10, 210)]
+    rows += [(300, edited(chain)), (301, edited(chain, 15)), (302, edited(chain, 15, 30))]
+    expected = repeated_words(rows)
+    assert all(expected[doc_id] for doc_id in (*range(11, 210), 301, 302))
+    assert removed_words(spark, rows, PassageSettings(bands=8)) == expected
+
+
+@settings(deadline=None)
+@given(*[st.lists(st.integers(0, 9), min_size=6, max_size=25)] * 2)
+def test_a_window_is_compared_wherever_its_first_token_stands_in_the_source(tokens, source):
+    chosen = PassageSettings(min_words=6, shingle_words=1, similarity=0.5)
+    windows = [tokens[start : start + 6] for start in range(len(tokens) - 5)]
+    others = [source[start : start + 6] for start in range(len(source))]
+    expected = [
+        start
+        for start, window in enumerate(windows)
+        if window[-1] in source and any(other[0] == window[0] and len({*window} & {*other}) >= 4 for other in others)
+    ]
+    assert similar_windows(np.array(tokens), np.array(source), np.arange(len(windows)), chosen).tolist() == expected
+
+
 def test_odd_rows(spark):
     more = [(20, "again " * 5_000), (21, "AGAIN " * 60), (22, text(6, 15_000))]
     emptied = {(8, text(7, 80)), (None, text(7, 80)), *more[1:]}

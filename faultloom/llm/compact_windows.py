@@ -7,6 +7,7 @@ which leaves about two compact windows per window length (Feng and Deng, "Allign
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -28,19 +29,26 @@ class PassageSettings:
 
     A similarity of 1 asks for the same words in the same order.
 
-    Two windows are candidates if they share all ``hashes_per_band`` min-hashes of one of the ``bands``.
+    Two windows are candidates if they share all ``hashes_per_band`` min-hashes of one of the ``bands``. Unless
+    their number is given, there are enough to make two windows at the threshold candidates with probability ``recall``.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     similarity: float = 0.8
-    bands: int = 2
+    bands: int | None = None
     hashes_per_band: int = 2
     seed: int = 42
+    recall: float = 0.999
 
     def __post_init__(self):
         if not 1 <= self.shingle_words <= self.min_words:
             raise ValueError("A window must hold at least one shingle.")
+        if not (0 < self.similarity <= 1 and 0 < self.recall < 1):
+            raise ValueError("The similarity must be in (0, 1] and the recall in (0, 1).")
+        if self.bands is None:
+            missed = 1 - self.similarity**self.hashes_per_band
+            object.__setattr__(self, "bands", math.ceil(math.log(1 - self.recall, missed)) if missed else 1)
 
     @property
     def span(self) -> int:
@@ -76,8 +84,8 @@ def compact_windows(
     return np.sort(np.concatenate(firsts)), hashes[np.sort(np.concatenate(centres))]
 
 
-def signature_runs(texts: pa.Array, settings: PassageSettings) -> np.ndarray:
-    """Rows of signature, text, first word and end for each run of windows that share a band's min-hashes.
+def signature_runs(texts: pa.Array, bands: Sequence[int], settings: PassageSettings) -> np.ndarray:
+    """Rows of signature, text, first word and end for each run of windows that share the min-hashes of one of ``bands``.
 
     The runs are the intersections of the compact windows of the band's hashes.
     """
@@ -86,7 +94,8 @@ def signature_runs(texts: pa.Array, settings: PassageSettings) -> np.ndarray:
     lefts, rights = words.offsets[:-1], words.offsets[1:] - settings.shingle_words + 1
     factors = scramble(np.arange(settings.bands * settings.hashes_per_band, dtype=np.uint64), settings.seed) | 1
     runs = []
-    for band, own in enumerate(factors.reshape(settings.bands, -1)):
+    for band in bands:
+        own = factors.reshape(settings.bands, -1)[band]
         trees = [compact_windows(tokens * factor >> 32, lefts, rights, settings.span) for factor in own]
         starts = np.sort(np.concatenate([firsts for firsts, _ in trees]))
         signatures = np.zeros(len(starts), np.uint64)

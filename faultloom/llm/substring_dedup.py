@@ -11,7 +11,8 @@
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from functools import reduce
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +31,15 @@ from faultloom.llm.compact_windows import (
 )
 from faultloom.llm.corpus import BLANKS, WORD, bind, whole_text, words_of
 from faultloom.llm.words import first_of_run, slices, starts_of
-from faultloom.llm.workspace import MAX_LOOKUP_ROWS, Workspace, broadcast_if
+from faultloom.llm.workspace import MAX_LOOKUP_ROWS, Workspace, broadcast_if, short_lived_shuffles
 from faultloom.runtime import materialize
 
 # A place is a range of words of a document; the variant tells apart different texts under one id.
 _DOC = ("doc", "variant")
 _PLACE = (*_DOC, "start", "end")
 _SOURCE = tuple(f"source_{name}" for name in _PLACE)
+# The runs of so many bands are shuffled at once, so that the disk needed does not grow with the recall.
+_BANDS_AT_ONCE = 3
 # A piece is a short stretch of leftover windows, named by its first word.
 _PIECE = (*_DOC, "piece")
 _SOURCE_PIECE = tuple(f"source_{name}" for name in _PIECE)
@@ -64,9 +67,10 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
         F.hash(whole_text()).alias("variant"),
         "text",
     )
-    with Workspace(docs.sparkSession, "passages") as workspace:
-        pairs = _with_earliest(_runs(texts, settings), workspace)
-        candidates = workspace.stage(_candidate_passages(pairs, settings))
+    with Workspace(docs.sparkSession, "passages") as workspace, short_lived_shuffles(docs.sparkSession):
+        groups = batched(range(settings.bands), _BANDS_AT_ONCE)
+        pairs = [_with_earliest(_runs(texts, bands, settings), workspace) for bands in groups]
+        candidates = workspace.stage(_candidate_passages(reduce(DataFrame.union, pairs), settings))
         findings = workspace.stage(_verified(_with_words(candidates, texts, workspace), settings))
         leftovers = workspace.stage(_leftovers(findings, settings))
         copied = workspace.stage(_repeated_leftovers(leftovers, settings, workspace))
@@ -88,14 +92,16 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
     )
 
 
-def _runs(texts: DataFrame, settings: PassageSettings) -> DataFrame:
+def _runs(texts: DataFrame, bands: Sequence[int], settings: PassageSettings) -> DataFrame:
     """Each run's ``signature`` and place, and whether it ``follows`` or ``leads`` a run like it in its own batch."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             batch = batch.sort_by([(name, "ascending") for name in _DOC])
-            parts = slices(batch["text"], 2**19)
-            found = [signature_runs(batch["text"][part], settings) + [[0], [part.start], [0], [0]] for part in parts]
+            found = [
+                signature_runs(batch["text"][part], bands, settings) + [[0], [part.start], [0], [0]]
+                for part in slices(batch["text"], 2**19)
+            ]
             found = np.concatenate(found, axis=1)
             signatures, rows, starts, ends = found[:, np.argsort(found[0], kind="stable")]
             follows = ~first_of_run(signatures)

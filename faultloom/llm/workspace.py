@@ -1,7 +1,8 @@
 """Room to work in: intermediate tables in the shared folder, and the memory of Python workers."""
 
 import gc
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from faultloom.runtime import new_work_dir
 # This many narrow rows take some 25 MB on each executor.
 MAX_LOOKUP_ROWS = 500_000
 _BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Workspace:
@@ -67,6 +69,17 @@ def use_small_batches(spark: SparkSession) -> None:
     spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_SIZE))
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files when it ends rather than at some garbage collection."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
 def release_memory() -> None:
     """Give back what this worker no longer uses; it outlives its task and would otherwise keep it."""
     gc.collect()

@@ -118,6 +118,21 @@ def test_a_window_is_compared_wherever_its_first_token_stands_in_the_source(toke
     assert similar_windows(np.array(tokens), np.array(source), np.arange(len(windows)), chosen).tolist() == expected
 
 
+def test_the_bands_follow_from_the_recall():
+    assert [PassageSettings(recall=recall).bands for recall in (0.8, 0.99, 0.999)] == [2, 5, 7]
+    assert PassageSettings(similarity=0.5).bands == 25
+
+
+def test_short_passages_with_one_changed_word_are_found(spark):
+    rows = []
+    for seed, length in enumerate([50, 60, 80] * 100):
+        rows += [(2 * seed, text(seed, length)), (2 * seed + 1, edited(prose(seed, length), length // 2))]
+    expected, found = repeated_words(rows), removed_words(spark, rows)
+    assert sum(map(bool, expected.values())) == 300
+    assert all(found[doc_id] <= words for doc_id, words in expected.items())
+    assert sum(found[doc_id] != words for doc_id, words in expected.items()) <= 2
+
+
 def test_odd_rows(spark):
     more = [(20, "again " * 5_000), (21, "AGAIN " * 60), (22, text(6, 15_000))]
     emptied = {(8, text(7, 80)), (None, text(7, 80)), *more[1:]}

@@ -37,8 +37,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence, one row per piece. A document that was repeated is packed each time."""
-    return jobs.packing_manifest(docs)
+    """Pack all token ids, one row per padded sequence. A document that was repeated is packed each time."""
+    return jobs.training_sequences(docs)
 
 
 STAGES = [

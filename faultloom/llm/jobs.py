@@ -11,7 +11,7 @@ from faultloom.llm.corpus import is_held_out, read_documents, read_labels, whole
 from faultloom.llm.exact_dedup import find_copies
 from faultloom.llm.mixing import Mix, Source, Weights, mix_sources
 from faultloom.llm.near_dedup import find_near_copies
-from faultloom.llm.packing import pack_documents
+from faultloom.llm.packing import pack_documents, padded_sequences
 from faultloom.llm.quality_classifier import QualityClassifier
 from faultloom.llm.quality_rules import COUNTS, judge_quality
 from faultloom.llm.sharding import shard_by_bytes, stored_size
@@ -90,6 +90,11 @@ def mix_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_mix(read_documents(spark, data_dir)).ledger()
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The token ids of some documents in sequences padded with the end id, and where each piece comes from."""
+    return padded_sequences(pack_documents(docs, END_ID), END_ID, origin=("doc_id", "start"))
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of some documents lies in the training sequences, with a checksum in place of its ids."""
 

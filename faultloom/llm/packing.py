@@ -6,7 +6,7 @@ if the lengths do not fit together. ``padded_sequences`` forms the sequences.
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -147,10 +147,15 @@ def _slot_runs(plan: Counter[Pattern]) -> tuple[list[int], list[int], list[int]]
     return starts_of(slots)[:-1].tolist(), first_sequences.tolist(), per_sequence.tolist()
 
 
-def padded_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its ``ids`` padded to the window, and its pieces' ``lengths`` in order."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
+def padded_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW, origin: Sequence[str] = ()) -> DataFrame:
+    """One row per sequence: ``sequence_id``, its ``ids`` padded to the window, and its pieces' ``lengths`` in order.
+
+    If ``origin`` names columns of the pieces, ``origins`` lists their values in the same order.
+    """
+    traced = [F.struct(*origin).alias("origins")] if origin else []
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids", *traced)))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     padded = F.rpad(joined, window * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
     sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"))
-    return sequences.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths"))
+    origins = ["pieces.origins"] if origin else []
+    return sequences.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths"), *origins)

@@ -3,10 +3,14 @@
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from faultloom.llm import jobs, jobs_sql
+from faultloom.llm.packing import WINDOW
+from faultloom.llm.tokenizer import read_definition
 from faultloom.runtime import small_table
 from tests.comparing import assert_same, connect
 from tests.llm.texts import ODD_ROWS, documents, in_order, odd_documents, rows_of, text
@@ -74,4 +78,18 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert good - distinct == {7: 2, None: 1, 100: 1}
     assert distinct - unlike == {301: 1}
     assert set(mixed) <= set(unlike) and max(mixed.values()) == 2
-    assert Counter(row.doc_id for row in packed.where("start = 0").collect()) == mixed
+    assert Counter(row.doc_id for row in packed.selectExpr("inline(origins)").where("start = 0").collect()) == mixed
+
+
+def test_the_pipeline_ends_in_padded_sequences_that_hold_every_token(spark):
+    rows = [(i, text(i, 40 * i)) for i in (*range(1, 30), 5)]
+    _, last_stage = corpus_pipeline.STAGES[-1]
+    found = Counter()
+    for sequence in last_stage(spark, documents(spark, rows), "").collect():
+        *pieces, padding = np.split(np.frombuffer(sequence.ids, "<u4"), np.cumsum(sequence.lengths))
+        assert padding.tolist() == [jobs.END_ID] * (WINDOW - sum(sequence.lengths))
+        for (doc_id, start), ids in zip(sequence.origins, pieces, strict=True):
+            found.update((doc_id, *token) for token in enumerate(ids.tolist(), start))
+    tokenizer = Tokenizer.from_str(read_definition())
+    encoded = [(i, tokenizer.encode(content, add_special_tokens=False).ids + [jobs.END_ID]) for i, content in rows]
+    assert found == Counter((i, *token) for i, ids in encoded for token in enumerate(ids))

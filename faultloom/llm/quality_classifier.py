@@ -28,7 +28,7 @@ class EmbeddingSettings:
     """The shape of the model and the course of its training, which takes ``steps`` single-document updates."""
 
     buckets: int = 2**18
-    dimensions: int = 8
+    dimensions: int = 16
     gram_sizes: tuple[int, ...] = (3, 4)
     steps: int = 10_000
     learning_rate: float = 2.0
@@ -104,12 +104,17 @@ def train_embeddings(texts: pa.Array, labels: np.ndarray, settings: EmbeddingSet
     return embeddings, output
 
 
+def train_log_odds(texts: pa.Array, labels: np.ndarray, settings: EmbeddingSettings) -> np.ndarray:
+    """Each bucket's log-odds of a good text: the softmax layer is linear in the average, so it is applied only once."""
+    embeddings, output = train_embeddings(texts, labels, settings)
+    return embeddings @ (output[1] - output[0])
+
+
 @dataclass(frozen=True)
 class QualityClassifier:
-    """One vector per feature bucket, and one per class in the softmax layer."""
+    """The log-odds of each feature bucket. Scoring needs no more, so the vectors stay in the task that learns them."""
 
-    embeddings: np.ndarray
-    output: np.ndarray
+    log_odds: np.ndarray
     settings: EmbeddingSettings
 
     @classmethod
@@ -121,7 +126,7 @@ class QualityClassifier:
         Without any usable label every text that has words scores 0.5.
         """
         sample = labelled_sample(docs, labels, settings.sample, settings.seed)
-        return cls(*learn_from(sample, partial(train_embeddings, settings=settings)), settings)
+        return cls(learn_from(sample, partial(train_log_odds, settings=settings)), settings)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The documents with ``score``, the probability of being good, which replaces a column of that name.
@@ -136,8 +141,7 @@ class QualityClassifier:
 
     def _probability(self, spark: SparkSession) -> Column:
         use_small_batches(spark)
-        # The softmax layer is linear in the average, so it is applied to the buckets once rather than to every text.
-        log_odds = spark.sparkContext.broadcast(self.embeddings @ (self.output[1] - self.output[0]))
+        log_odds = spark.sparkContext.broadcast(self.log_odds)
         settings = self.settings
 
         @F.arrow_udf("double")

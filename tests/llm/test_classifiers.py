@@ -11,7 +11,13 @@ from faultloom.llm import jobs
 from faultloom.llm.corpus import is_held_out, read_labels
 from faultloom.llm.labelled import SampleBound, labelled_sample
 from faultloom.llm.lexicon import Lexicon, LexiconLearner, plain_forms
-from faultloom.llm.quality_classifier import EmbeddingSettings, FeatureBags, QualityClassifier, train_embeddings
+from faultloom.llm.quality_classifier import (
+    EmbeddingSettings,
+    FeatureBags,
+    QualityClassifier,
+    train_embeddings,
+    train_log_odds,
+)
 from faultloom.llm.toxicity import FEATURES, ToxicityClassifier, dense_features
 from faultloom.runtime import small_table
 from tests.llm.texts import ODD_ROWS, documents, odd_documents, prose, text, words_in
@@ -50,13 +56,22 @@ def test_quality_is_recognised_in_unseen_texts_and_odd_rows_are_scored(spark):
 def test_scoring_equals_the_softmax_of_averaged_vectors():
     settings = EmbeddingSettings(buckets=512, steps=200)
     texts = pa.array([text(1, 30), junk(2), "a", "é é é"])
-    model = QualityClassifier(*train_embeddings(texts, np.array([1, 0, 1, 0]), settings), settings)
+    labels = np.array([1, 0, 1, 0])
+    embeddings, output = train_embeddings(texts, labels, settings)
     bags = FeatureBags(texts, settings)
-    logits = np.array([model.output @ (n @ model.embeddings[buckets] / n.sum()) for buckets, n in bags.counted()])
-    folded = bags.means(model.embeddings @ (model.output[1] - model.output[0]))
+    logits = np.array([output @ (n @ embeddings[buckets] / n.sum()) for buckets, n in bags.counted()])
+    folded = bags.means(train_log_odds(texts, labels, settings))
     np.testing.assert_allclose(folded, logits[:, 1] - logits[:, 0], rtol=1e-4)
 
 
+def test_sixteen_dimensions_are_learned_and_one_number_per_bucket_is_kept(spark):
+    docs = documents(spark, [(1, text(1, 30)), (2, junk(2))])
+    model = QualityClassifier.fit(docs, small_table(spark, [(1, 1), (2, 0)], LABELS))
+    assert model.settings.dimensions == 16
+    assert model.log_odds.shape == (model.settings.buckets,)
+    assert [row.doc_id for row in model.keep_good(docs).collect()] == [1]
+
+
 def test_toxicity_is_recognised_in_unseen_texts_and_odd_rows_are_scored(spark):
     docs = odd_documents(spark, [(i, text(i, 60) if i % 5 else abuse(i)) for i in range(100, 500)])
     labels = small_table(spark, [(i, int(i % 5 == 0)) for i in range(100, 400)] + ODD_LABELS, LABELS)

@@ -69,7 +69,8 @@ def running_totals(
     within = Window.partitionBy(*cell).orderBy(direction(order))
     within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {f"{c}_so_far": F.col(f"{c}_so_far") + F.sum(c).over(within) for c in counts}
-    return ranged.join(offsets, cell).withColumns(sums).drop(RANGE)
+    # Rows exploded from arrays are estimated far too small; without the hint Spark would broadcast them all.
+    return ranged.join(offsets.hint("shuffle_hash"), cell).withColumns(sums).drop(RANGE)
 
 
 def with_position(frame: DataFrame, order: str, name: str) -> DataFrame:

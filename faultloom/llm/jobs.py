@@ -92,7 +92,8 @@ def mix_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_sequences(docs: DataFrame) -> DataFrame:
     """The token ids of some documents in sequences padded with the end id, and where each piece comes from."""
-    return padded_sequences(pack_documents(docs, END_ID), END_ID, origin=("doc_id", "start"))
+    placed = pack_documents(docs, END_ID, compressed=True)
+    return padded_sequences(placed, END_ID, origin=("doc_id", "start"), compressed=True)
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:

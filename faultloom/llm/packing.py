@@ -25,6 +25,8 @@ WINDOW = 2048
 GRANULE = 8
 DEPTH = 3
 _PIECE = {"doc_id": "bigint", "start": "bigint", "length": "bigint", "doc_tokens": "bigint", "ids": "binary"}
+_CODEC = "zstd"
+_SEQUENCES_AT_ONCE = 256
 
 
 def pack_documents(
@@ -34,16 +36,18 @@ def pack_documents(
     max_padding: float = 0.05,
     carried: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
     tokenizer_path: str | None = None,
+    compressed: bool = False,
 ) -> DataFrame:
     """The documents' ``token_pieces``, placed in sequences. Odd rows fare as they do there; no rows give no pieces.
 
     Remainders stay whole if the plan for them pads at most ``max_padding`` of the sequences. Otherwise, as when most
     are just over half a window, the texts are read once more and remainders are cut into the longest parts that meet
     that bound. ``carried`` may swap the pieces' other columns, such as ``ids``, for smaller ones; ``length`` must stay.
+    The pieces are stored once and shuffled twice, so ids that travel along should be ``compressed``.
     """
 
     def pieces(part: int) -> DataFrame:
-        return carried(token_pieces(docs, end_id, window, tokenizer_path, part))
+        return carried(token_pieces(docs, end_id, window, tokenizer_path, part, compressed))
 
     capacity = window // GRANULE
     sized, histogram = _by_size(pieces(window), window, GRANULE)
@@ -54,12 +58,18 @@ def pack_documents(
 
 
 def token_pieces(
-    docs: DataFrame, end_id: int, window: int = WINDOW, tokenizer_path: str | None = None, part: int | None = None
+    docs: DataFrame,
+    end_id: int,
+    window: int = WINDOW,
+    tokenizer_path: str | None = None,
+    part: int | None = None,
+    compressed: bool = False,
 ) -> DataFrame:
     """Each document's token ids and then ``end_id``, as whole windows and a remainder, cut every ``part`` ids if given.
 
     A piece has ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit numbers).
     A null or empty text is just the end id. Repeated rows each give their pieces. Other columns are ignored.
+    ``compressed`` ids take about a third of the room, and ``padded_sequences`` restores them.
     """
     use_small_batches(docs.sparkSession)
     encoder = per_worker(docs.sparkSession, TokenEncoder, read_definition(tokenizer_path), end_id)
@@ -72,6 +82,8 @@ def token_pieces(
                 owners, starts, lengths = _piece_bounds(sizes, window, part)
                 offsets = (starts_of(lengths) * ID_TYPE.itemsize).astype(np.int32)
                 held = pa.Array.from_buffers(pa.binary(), len(lengths), [None, *map(pa.py_buffer, (offsets, ids))])
+                if compressed:
+                    held = pa.array(map(_compress, held.to_pylist()), pa.binary())
                 columns = [batch["doc_id"][rows].take(owners), starts, lengths, sizes[owners], held]
                 yield pa.record_batch(columns, names=list(_PIECE))
         release_memory()
@@ -80,6 +92,18 @@ def token_pieces(
     return texts.mapInArrow(cut, ", ".join(map(" ".join, _PIECE.items())))
 
 
+def _compress(piece: bytes) -> bytes:
+    """The number of bytes that a piece's largest id needs, and then its ids at that width, compressed."""
+    ids = np.frombuffer(piece, ID_TYPE)
+    width = np.min_scalar_type(ids.max()).itemsize
+    return bytes([width]) + pa.compress(ids.astype(f"<u{width}"), _CODEC, asbytes=True)
+
+
+def _restore(piece: bytes, length: int) -> bytes:
+    width = piece[0]
+    return np.frombuffer(pa.decompress(piece[1:], length * width, _CODEC), f"<u{width}").astype(ID_TYPE).tobytes()
+
+
 def _piece_bounds(sizes: np.ndarray, window: int, part: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each piece's document, start and length, for documents of these sizes."""
     whole, remainders = np.divmod(sizes, window)
@@ -147,15 +171,32 @@ def _slot_runs(plan: Counter[Pattern]) -> tuple[list[int], list[int], list[int]]
     return starts_of(slots)[:-1].tolist(), first_sequences.tolist(), per_sequence.tolist()
 
 
-def padded_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW, origin: Sequence[str] = ()) -> DataFrame:
+def padded_sequences(
+    placed: DataFrame, pad_id: int, window: int = WINDOW, origin: Sequence[str] = (), compressed: bool = False
+) -> DataFrame:
     """One row per sequence: ``sequence_id``, its ``ids`` padded to the window, and its pieces' ``lengths`` in order.
 
-    If ``origin`` names columns of the pieces, ``origins`` lists their values in the same order.
+    If ``origin`` names columns of the pieces, ``origins`` lists their values in the same order. ``compressed`` says
+    that the pieces' ids are; those of the sequences never are.
     """
     traced = [F.struct(*origin).alias("origins")] if origin else []
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids", *traced)))
-    joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
-    padded = F.rpad(joined, window * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
-    sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    grouped = placed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     origins = ["pieces.origins"] if origin else []
-    return sequences.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths"), *origins)
+    sequences = grouped.select("sequence_id", "pieces.ids", F.col("pieces.length").alias("lengths"), *origins)
+    if compressed:
+        sequences = sequences.mapInArrow(_with_restored_ids, sequences.schema)
+    joined = F.aggregate("ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
+    padded = F.rpad(joined, window * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
+    return sequences.withColumn("ids", padded)
+
+
+def _with_restored_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        place = batch.schema.get_field_index("ids")
+        for start in range(0, len(batch), _SEQUENCES_AT_ONCE):
+            some = batch.slice(start, _SEQUENCES_AT_ONCE)
+            held = zip(some["ids"].to_pylist(), some["lengths"].to_pylist(), strict=True)
+            ids = pa.array([list(map(_restore, pieces, lengths)) for pieces, lengths in held], some["ids"].type)
+            yield some.set_column(place, some.field(place), ids)
+    release_memory()

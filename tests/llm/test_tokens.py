@@ -10,12 +10,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from faultloom.llm import jobs
 from faultloom.llm.packing import pack_documents, padded_sequences, place_pieces, token_pieces
 from faultloom.llm.packing_plan import filling_patterns, fit_repeats, plan_windows
 from faultloom.llm.token_counts import count_tokens
 from faultloom.llm.tokenizer import MergeTransducer, TokenCounter, TokenEncoder, read_definition
 from faultloom.runtime import small_table
-from tests.llm.texts import ODD_ROWS, documents, in_order, odd_documents, rows_of
+from tests.llm.texts import ODD_ROWS, documents, in_order, odd_documents, prose, rows_of
 
 FRAGMENTS = (
     "'", "s", "t", "re", "ve", "l", "ll", "e", "r", "S", " ", "  ", "\n", "\t", " ", "　", "\x85", "\x1c", "a",
@@ -137,3 +138,24 @@ def test_fitted_repeats_are_optimal():
         repeats[index] = fitted
     slopes = matrix @ (histogram[1:] - repeats @ matrix)
     assert repeats.min() >= 0 and slopes.max() < 1e-4 and np.abs(slopes[repeats > 0]).max() < 1e-4
+
+
+def test_training_sequences_move_their_ids_in_under_half_the_room(spark, monkeypatch):
+    moved = []
+
+    def recorded(placed, *args, **options):
+        moved.append(placed)
+        return padded_sequences(placed, *args, **options)
+
+    monkeypatch.setattr(jobs, "padded_sequences", recorded)
+    jobs.training_sequences(documents(spark, [(seed, " ".join(prose(seed, 900))) for seed in range(6)]))
+    assert moved[0].selectExpr("sum(octet_length(ids)) / sum(length)").first()[0] < 2
+
+
+@pytest.mark.parametrize("end_id", [1, 70_000])
+def test_compressed_ids_give_the_same_sequences(spark, end_id):
+    def sequences(compressed: bool) -> list[tuple]:
+        placed = pack_documents(odd_documents(spark), end_id, window=64, compressed=compressed)
+        return rows_of(padded_sequences(placed, 7, 64, ("doc_id", "start"), compressed))
+
+    assert sequences(True) == sequences(False)

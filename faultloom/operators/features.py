@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultloom.functions.arrays import any_present, pick_sql, present_sql, quote
+from faultloom.functions.arrays import any_present, is_gapless, pick_sql, present_sql, quote
 from faultloom.functions.layout import sensor_columns, sensors_by_line, sensors_by_station
 from faultloom.operators.cells import group_readings, unit_readings
 from faultloom.runtime import spread
@@ -53,13 +53,16 @@ def with_statistics(frame: DataFrame, groups: Mapping[str, str], wanted: Collect
     arrays, means, results = [], [], {}
     for group, readings in groups.items():
         names = {part: f"_{group}_{part}" for part in ("values", "width", "mean")}
-        arrays.append(f"{present_sql(readings)} AS {names['values']}")
-        arrays.append(f"size({readings}) AS {names['width']}")
+        present = F.expr(present_sql(readings))
+        if readings in frame.columns:
+            present = F.when(is_gapless(F.col(readings)), F.col(readings)).otherwise(present)
+        arrays.append(present.alias(names["values"]))
+        arrays.append(F.expr(f"size({readings}) AS {names['width']}"))
         means.append(f"{_MEAN.format(**names)} AS {names['mean']}")
         results |= {f"{group}_{name}": sql.format(**names) for name, sql in _STATISTICS.items()}
     added = [f"{sql} AS {name}" for name, sql in results.items() if wanted is None or name in wanted]
     kept = (quote(name) for name in frame.columns if name not in results)
-    return frame.selectExpr("*", *arrays).selectExpr("*", *means).selectExpr(*kept, *added)
+    return frame.select("*", *arrays).selectExpr("*", *means).selectExpr(*kept, *added)
 
 
 def with_row_statistics(frame: DataFrame, readings: str = "readings") -> DataFrame:

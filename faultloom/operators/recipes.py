@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultloom.functions.arrays import INFINITY, doubles, is_finite, pack, pick_sql
+from faultloom.functions.arrays import INFINITY, doubles, is_finite, is_gapless, pack, pick_sql
 from faultloom.functions.layout import sensor_columns, sensors_by_station
 from faultloom.operators.cells import unit_readings
 from faultloom.operators.features import (
@@ -94,7 +94,13 @@ class FeatureRecipe:
             usable = is_finite(value) if self.fill_infinite else value <= INFINITY
             return F.when(usable, value).otherwise(F.get(fills, index if len(self.fill) > 1 else 0))
 
-        return F.transform(values, filled) if self.fill else values
+        if not self.fill:
+            return values
+        vector = F.transform(values, filled)
+        # Marks and medians stand in for sparse sensors, where looking for a unit without gaps would not pay.
+        if self.fill_infinite or len(self.fill) > 1:
+            return vector
+        return F.when(is_gapless(values), values).otherwise(vector)
 
 
 def marked_sensor_recipe(units: DataFrame, rule: GapRule = FOR_TUNING) -> FeatureRecipe:

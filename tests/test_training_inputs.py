@@ -25,3 +25,16 @@ def test_only_units_beyond_the_range_of_a_fit_are_clipped(spark, monkeypatch):
     monkeypatch.setattr(F, "transform", lambda *_: F.expr(REFUSAL))
     monkeypatch.setattr(F, "expr", lambda sql, parse=F.expr: parse(REFUSAL if "->" in sql else sql))
     assert prepared([1.0, -2.0, 0.0], [1e300, -1e300, 3.0]) == [[1, -2, 0], [1e300, -1e300, 3]]
+
+
+def test_only_units_with_gaps_are_filtered_and_filled(spark, monkeypatch):
+    def features(*readings):
+        packed = spark.createDataFrame([(list(readings),)], "readings array<double>")
+        return FeatureRecipe.with_row_features(SENSORS).from_readings(packed).collect()[0].features
+
+    for gap in (None, NAN):
+        assert features(1.0, gap, 3.0) == pytest.approx([1, 0, 3, 2, 2**0.5, 1, 3, 2, 3])
+    assert features(1.0, INFINITY, 3.0) == [1, INFINITY, 3, 0, 0, 1, 0, 0, 3]
+    monkeypatch.setattr(F, "transform", lambda *_: F.expr(REFUSAL))
+    monkeypatch.setattr("faultloom.operators.features.present_sql", lambda _: REFUSAL)
+    assert features(0.0, 2.0, 4.0) == [0, 2, 4, 2, 2, 0, 4, 4, 2]

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from faultloom.models.boosting import Boosting
 from faultloom.models.registry import ModelRegistry
+from faultloom.operators.sampling import MissingClassError
 from faultloom.sources.store import KeyedTable, Table
 from faultloom.streaming import monitoring, monitoring_sql, scoring, scoring_sql
 from faultloom.streaming.rollout import periodic_retraining_rollout, start_retraining
@@ -124,6 +125,32 @@ def test_a_running_stream_switches_to_a_better_model_and_only_to_a_better_one(sp
     assert serving.live_id() != plant.LIVE_MODEL
 
 
+def test_retraining_sees_each_units_latest_finding_and_holds_none_in_memory(spark, tmp_path, output, monkeypatch):
+    folder, schema, labels = tmp_path / "data", plant.tables()["inspections"].schema, []
+    data_dir = plant_without(folder, "inspections")
+
+    def record_labels(_live, _data_dir, findings, *_):
+        labels.append(sorted(findings.select("id", "response").collect()))
+        raise MissingClassError(0, 0)
+
+    def retrain(*inspections: tuple) -> list:
+        rows = [
+            {"inspection_id": number, "id": unit, "response": label, "inspected_at": plant.START + timedelta(day)}
+            for number, unit, label, day in inspections
+        ]
+        plant.deliver(folder, "inspections", pa.Table.from_pylist(rows, schema))
+        stream = start_retraining(ModelRegistry(spark, output.path, data_dir), data_dir, output, CATCH_UP)
+        stream.awaitTermination()
+        return stream.lastProgress.stateOperators
+
+    monkeypatch.setattr("faultloom.streaming.rollout.challenge", record_labels)
+    state = retrain((1, 7, 0, 5), (2, 8, 0, 5), (3, 9, 1, 5), (4, 10, 0, 5), (5, 11, 1, 5))
+    older, newer, undecided, tied, unnamed = (6, 7, 1, 4), (7, 8, 1, 6), (8, 9, None, 6), (9, 10, 1, 5), (0, None, 1, 6)
+    state += retrain(older, newer, newer, undecided, tied, unnamed)
+    assert labels == [[(7, 0), (8, 0), (9, 1), (10, 0), (11, 1)], [(7, 0), (8, 1), (9, 1), (10, 1), (11, 1)]]
+    assert state == []
+
+
 @pytest.mark.parametrize("retrain_every", [None, "1 second"])
 def test_rollout_answers_with_the_old_and_then_the_new_model(spark, tmp_path, output, monkeypatch, retrain_every):
     folder, save, append = tmp_path / "data", ModelRegistry.save, Table.append

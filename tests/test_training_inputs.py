@@ -1,12 +1,15 @@
 """On their way to a fit, ordinary units skip the slow steps that only odd ones need."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from faultloom.functions.arrays import INFINITY, NAN
+from faultloom.models.forest import Forest
 from faultloom.models.mllib import TrainingRows
 from faultloom.operators.recipes import FeatureRecipe
 from faultloom.operators.sampling import ClassCounts
+from faultloom.plans.training import train_random_forest_model
 from tests import plant
 
 SENSORS = plant.SENSORS[:3]
@@ -38,3 +41,27 @@ def test_only_units_with_gaps_are_filtered_and_filled(spark, monkeypatch):
     monkeypatch.setattr(F, "transform", lambda *_: F.expr(REFUSAL))
     monkeypatch.setattr("faultloom.operators.features.present_sql", lambda _: REFUSAL)
     assert features(0.0, 2.0, 4.0) == [0, 2, 4, 2, 2, 0, 4, 4, 2]
+
+
+def test_medians_fill_an_exports_columns_as_they_fill_packed_readings(spark, monkeypatch):
+    first, second, absent = SENSORS
+    rows = [(1, None, NAN), (2, INFINITY, -INFINITY), (3, 0.0, 2.5)]
+    units = spark.createDataFrame(rows, f"id bigint, {first} double, {second} double")
+    recipe = FeatureRecipe.median_filled({second: 0.1 + 0.2, absent: 7.0, first: -1e-300})
+    expected = [(1, [0.1 + 0.2, 7, -1e-300]), (2, [-INFINITY, 7, INFINITY]), (3, [2.5, 7, 0])]
+    assert sorted(recipe.from_readings(recipe.pack(units)).collect()) == expected
+    monkeypatch.setattr(F, "transform", lambda *_: F.expr(REFUSAL))
+    assert sorted(recipe.apply(units).collect()) == expected
+
+
+def test_the_forest_scores_all_units_without_staging_their_features(spark, plant_dir, monkeypatch):
+    write, written = DataFrameWriter.parquet, set()
+
+    def write_and_tell(writer, path, **options):
+        write(writer, path, **options)
+        written.update(spark.read.parquet(path).columns)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_tell)
+    scored = train_random_forest_model(spark, plant_dir, settings=Forest(trees=2, depth=2))
+    assert scored.where("probability BETWEEN 0 AND 1").count() == len(plant.tables()["train_numeric"])
+    assert "probability" in written and "features" not in written

@@ -20,9 +20,22 @@ MAX_RANGES = 8192
 RANGE = "_range"
 
 
+def _range_count(frame: DataFrame) -> int:
+    return min(RANGES_PER_TASK * task_count(frame.sparkSession), MAX_RANGES)
+
+
+def has_crowded_key(frame: DataFrame, key: str) -> Column:
+    """A condition that holds for null keys and for all keys with more rows in ``frame`` than a range has.
+
+    One pass finds them without shuffling rows. It may name rarer keys too, but never more than there are ranges.
+    """
+    (frequent,) = collect_row(frame.freqItems([key], 1 / _range_count(frame))).values()
+    return F.col(key).isNull() | F.col(key).isin([value for value in frequent if value is not None])
+
+
 def range_bounds(frame: DataFrame, column: str) -> list[float]:
     """Values that cut a numeric column into ranges with about equally many rows."""
-    ranges = min(RANGES_PER_TASK * task_count(frame.sparkSession), MAX_RANGES)
+    ranges = _range_count(frame)
     return frame.approxQuantile(column, [i / ranges for i in range(1, ranges)], 0.25 / ranges)
 
 
@@ -100,15 +113,37 @@ def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return newest.select(*keys, "_row.*")
 
 
-def as_of(events: DataFrame, states: DataFrame, key: str, time: str, state: str) -> DataFrame:
+def as_of(
+    events: DataFrame, states: DataFrame, key: str, time: str, state: str, crowded: Column | None = None
+) -> DataFrame:
     """Give each event its key's latest ``state`` at or before its numeric ``time``, else null.
 
-    Of states with the same key and time, the greatest counts.
+    Of states with the same key and time, the greatest counts. An event without key or time matches nothing.
+    Ranges take several shuffles, so only ``crowded`` keys are cut into them. Pass that condition when a table
+    that is cheaper to scan can supply it to ``has_crowded_key``; any such table gives the same result.
     """
+    if crowded is None:
+        crowded = has_crowded_key(events.select(key).union(states.select(key)), key)
+    ordinary = ~crowded & F.col(time).isNotNull()
+    by_range = _as_of_by_range(events.where(~ordinary), states.where(crowded), key, time, state)
+    return by_range.unionByName(_as_of_by_key(events.where(ordinary), states.where(~crowded), key, time, state))
+
+
+def _as_of_by_key(events: DataFrame, states: DataFrame, key: str, time: str, state: str) -> DataFrame:
+    """``as_of`` in one shuffle, which brings all of a key's events and states together."""
+    marked = states.select(key, time, state, F.lit(False).alias("_is_event"))
+    moments = events.withColumn("_is_event", F.lit(True)).unionByName(marked, allowMissingColumns=True)
+    stamped = F.when(~F.col("_is_event"), F.struct(time, state))
+    in_force = F.max(stamped).over(Window.partitionBy(key).orderBy(time))[state]
+    return moments.repartition(key).withColumn(state, in_force).where("_is_event").drop("_is_event")
+
+
+def _as_of_by_range(events: DataFrame, states: DataFrame, key: str, time: str, state: str) -> DataFrame:
+    """``as_of`` for keys with too many rows for one task."""
     stamped = states.select(key, time, F.struct(time, state).alias("_stamped"))
     moments = stamped.unionByName(events.select(key, time), allowMissingColumns=True)
-    timeline = moments.groupBy(key, time).agg(F.max("_stamped").alias("_stamped"))
-    ranged = with_range(timeline, time, range_bounds(moments, time))
+    ranged = with_range(moments, time, range_bounds(moments, time))
+    timeline = ranged.groupBy(key, RANGE, time).agg(F.max("_stamped").alias("_stamped"))
 
     earlier = Window.partitionBy(key).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -118,5 +153,5 @@ def as_of(events: DataFrame, states: DataFrame, key: str, time: str, state: str)
     )
     within = Window.partitionBy(key, RANGE).orderBy(time)
     in_force = F.coalesce(F.max("_stamped").over(within), F.col("_carried"))[state]
-    resolved = ranged.join(carried, [key, RANGE]).select(key, time, in_force.alias(state))
+    resolved = timeline.join(carried, [key, RANGE]).select(key, time, in_force.alias(state))
     return events.join(resolved, [key, time], "left")

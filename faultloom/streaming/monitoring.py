@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from faultloom.functions.layout import sensor_columns
 from faultloom.functions.verdicts import has_probability, verdict_counts
 from faultloom.operators.missing import FOR_CLEANING, GAP_TABLE, GapProfile, passes, present_counts
+from faultloom.operators.ordering import has_crowded_key
 from faultloom.operators.outcomes import decided, inspection_outcomes, latest_verdicts, unit_scores
 from faultloom.operators.thresholds import with_prediction
 from faultloom.runtime import concurrently, materialize
@@ -94,7 +95,9 @@ def stream_inspection_outcomes(
         changed = timeline.where("is_new").select(*_UNIT_HOUR, "last_score")
         concurrently(spark, lambda: history.upsert(events), lambda: hours.upsert(changed))
         known = materialize(history.lookup(timeline, _UNIT_HOUR))
-        carried = timeline.where(F.col("carried").isNotNull()).select(ID, "carried.*")
+        # A score of this batch is among the known ones already, unless it has no time and so no hour.
+        is_known = F.expr("carried <=> carried_new AND carried.scored_at IS NOT NULL")
+        carried = timeline.where(F.col("carried").isNotNull() & ~is_known).select(ID, "carried.*")
         scores = known.where("is_score").select(*carried.columns).union(carried)
         outcomes.upsert(inspection_outcomes(known.where("NOT is_score"), scores, configs, costs))
 
@@ -109,11 +112,16 @@ def _hours_to_settle(events: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The units' hours whose outcomes new events can change, with their ``last_score`` and the one ``carried`` in."""
     score = F.when(F.col("is_score"), F.struct("scored_at", "score_id", "model_id", "probability"))
     hours = events.select(*_UNIT_HOUR, score.alias("last_score"), F.lit(True).alias("is_new"))
+    # One shuffle by unit serves the grouping and the window, so a crowded unit is reduced to its hours first.
+    crowded = has_crowded_key(events, ID)
+    reduced = hours.where(crowded).groupBy(*_UNIT_HOUR, "is_new").agg(F.max("last_score").alias("last_score"))
+    hours = hours.where(~crowded).unionByName(reduced)
     if stored is not None:
         hours = hours.unionByName(stored.withColumn("is_new", F.lit(False)))
     earlier = Window.partitionBy(ID).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        hours.groupBy(*_UNIT_HOUR)
+        hours.repartition(ID)
+        .groupBy(*_UNIT_HOUR)
         .agg(
             F.max("last_score").alias("last_score"),
             F.max(F.when(F.col("is_new"), F.col("last_score"))).alias("last_new_score"),

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from faultloom.operators.ordering import as_of, first_rows, running_totals, with_position
+from faultloom.operators.ordering import as_of, first_rows, has_crowded_key, running_totals, with_position
 
 
 @pytest.mark.parametrize("descending, bounds", [(False, None), (True, None), (False, []), (True, [3.0])])
@@ -46,3 +46,23 @@ def test_as_of_carries_a_state_across_ranges(spark):
     for key, time, state in found:
         in_force = [(t, s) for k, t, s in states if k == key and t <= time]
         assert state == (max(in_force)[1] if in_force else None)
+
+
+def test_dominant_and_null_keys_are_crowded_and_few_others(spark):
+    rows = spark.range(5_000).selectExpr("CASE WHEN id % 5 = 0 THEN -1 WHEN id != 7 THEN id END AS key")
+    crowded = {row.key for row in rows.where(has_crowded_key(rows, "key")).collect()}
+    assert {-1, None} <= crowded and len(crowded) < 20
+
+
+@pytest.mark.parametrize("frequent", [[], [1], [1, 2, 3]])
+def test_as_of_treats_odd_rows_alike_whichever_keys_are_crowded(spark, frequent):
+    states = [(1, None, 3), (1, 10, 5), (1, 10, 7), (1, 10, 7), (1, 30, None), (2, 20, 1), (None, 0, 9)]
+    expected = [(None, 5, None), (1, None, None), (1, 9, 3), (1, 10, 7), (1, 10, 7), (1, 31, None)]
+    expected += [(2, 19, None), (2, 20, 1), (3, 20, None)]
+    found = as_of(
+        spark.createDataFrame([row[:2] for row in expected], "key int, time bigint"),
+        spark.createDataFrame(states, "key int, time bigint, state int"),
+        "key", "time", "state",
+        has_crowded_key(spark.createDataFrame([(key,) for key in frequent], "key int"), "key"),
+    )
+    assert found.orderBy("key", "time").collect() == expected

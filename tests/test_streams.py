@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from faultloom.models.boosting import Boosting
 from faultloom.models.registry import ModelRegistry
+from faultloom.operators import ordering
 from faultloom.operators.sampling import MissingClassError
 from faultloom.sources.store import KeyedTable, Table
 from faultloom.streaming import monitoring, monitoring_sql, scoring, scoring_sql
@@ -98,6 +99,40 @@ def test_a_dominant_units_history_is_not_read_again_but_late_scores_revise_it(sp
     assert_same(outcomes, connect(data_dir).sql(monitoring_sql.STREAM_INSPECTION_OUTCOMES).to_arrow_table())
 
 
+def test_only_a_crowded_units_events_are_matched_range_by_range(spark, tmp_path, monkeypatch):
+    ranged, with_range = [], ordering.with_range
+    monkeypatch.setattr(ordering, "with_range", lambda rows, *rest: ranged.append(rows) or with_range(rows, *rest))
+    count = 3_000
+    units, numbers = np.where(np.arange(count) % 5, np.arange(count), 0), np.arange(count)
+    times = [plant.START + timedelta(minutes=number) for number in range(count + 120)]
+    scores = {"score_id": numbers, "id": units, "model_id": [1] * count, "probability": [0.9] * count}
+    findings = {"inspection_id": numbers, "id": units, "response": np.ones(count, np.int32)}
+    logs = {
+        "score_log": pa.table(scores | {"scored_at": times[:count]}),
+        "inspections": pa.table(findings | {"inspected_at": times[-count:]}),
+    }
+    data_dir = plant.write(tmp_path, plant.tables() | logs)
+    outcomes = monitoring.stream_inspection_outcomes(spark, data_dir)
+    (moments,) = ranged
+    # Unit 0 has a fifth of the scores and of the inspections, and each goes there once.
+    assert moments.where("id = 0").count() == 2 * count / 5
+    assert moments.where("id != 0").count() < 50
+    assert_same(outcomes, connect(data_dir).sql(monitoring_sql.STREAM_INSPECTION_OUTCOMES).to_arrow_table())
+
+
+def test_a_score_without_a_time_counts_as_the_earliest(spark, tmp_path):
+    # Made-up logs, broken on purpose: a score and an inspection lack their time, another inspection its unit.
+    later = plant.START + timedelta(days=1)
+    scores = {"score_id": [1, 2], "id": [7, 7], "model_id": [1, 1], "probability": [0.9, 0.1]}
+    findings = {"inspection_id": [1, 2, 2, 3, 4], "id": [7, 7, 7, 7, None], "response": np.ones(5, np.int32)}
+    logs = {
+        "score_log": pa.table(scores | {"scored_at": [None, later]}),
+        "inspections": pa.table(findings | {"inspected_at": [plant.START, later, later, None, later]}),
+    }
+    outcomes = monitoring.stream_inspection_outcomes(spark, plant.write(tmp_path, plant.tables() | logs))
+    assert sorted(outcomes.collect()) == [(1, 7, 1, "tp", 0), (2, 7, 2, "fn", 500)]
+
+
 def test_a_running_stream_switches_to_a_better_model_and_only_to_a_better_one(spark, tmp_path, output):
     folder = tmp_path / "data"
     data_dir = plant_without(folder, "predict_requests", "inspections")

@@ -17,17 +17,25 @@ from faultloom.settings import ID
 
 # Spark sorts the input of a sketch aggregate once a task meets 128 groups; a slice stays below that.
 SLICE_WIDTH = 126
+# Counts have no such limit, and wider slices open each file less often. Much wider rows cost more per cell.
+COUNTING_SLICE_WIDTH = 500
 
 # The position of the cell that every unit has, whatever it measured.
 EVERY_UNIT = -1
 
 
-def cells(units: DataFrame, sensors: Sequence[str], carry: Sequence[str] = (), tally: bool = False) -> DataFrame:
+def cells(
+    units: DataFrame,
+    sensors: Sequence[str],
+    carry: Sequence[str] = (),
+    tally: bool = False,
+    slice_width: int = SLICE_WIDTH,
+) -> DataFrame:
     """One row per present value: the sensor's ``position`` in ``sensors`` and the ``value``.
 
     With ``tally``, each unit has one more cell at ``EVERY_UNIT``, so that the same pass counts units.
     """
-    arrays = _slice_arrays(units, sensors)
+    arrays = _slice_arrays(units, sensors, slice_width)
     if tally:
         arrays[EVERY_UNIT] = f"concat(array(0D), {arrays.pop(0)})"
     return present_cells(_scan_in_slices(units, _selections(arrays, carry)), "cells", "start", carry)
@@ -74,8 +82,8 @@ def group_readings(
     return packed.select(*carry, F.inline_outer("parts")).where(F.lit(bool(groups)))
 
 
-def _slice_arrays(units: DataFrame, sensors: Sequence[str]) -> dict[int, str]:
-    slices = max(1, math.ceil(len(sensors) / SLICE_WIDTH))
+def _slice_arrays(units: DataFrame, sensors: Sequence[str], slice_width: int) -> dict[int, str]:
+    slices = max(1, math.ceil(len(sensors) / slice_width))
     width = max(1, math.ceil(len(sensors) / slices))
     starts = range(0, slices * width, width)
     return {start: array_sql(sensors[start : start + width], units.columns) for start in starts}

@@ -84,7 +84,12 @@ def with_group_statistics(packed: DataFrame, sensors: Sequence[str], wanted: Col
         for group, names in members.items()
         if group in prefixes
     }
-    return with_statistics(packed, groups, set(wanted)) if groups else packed
+    if not groups:
+        return packed
+    # As a column, a group's readings are cut out once rather than by each expression that looks at them.
+    columns = {group: f"_{group}_readings" for group in groups}
+    picked = packed.selectExpr("*", *(f"{groups[group]} AS {column}" for group, column in columns.items()))
+    return with_statistics(picked, columns, set(wanted)).drop(*columns.values())
 
 
 def unit_statistics(units: DataFrame) -> DataFrame:

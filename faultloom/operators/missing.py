@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultloom.operators.cells import EVERY_UNIT, cells, present_cells
+from faultloom.operators.cells import EVERY_UNIT, SLICE_WIDTH, cells, present_cells
 from faultloom.runtime import collect_summary, small_table
 
 GAP_TABLE = "sensor string, units bigint, missing_count bigint, missing_ratio double"
@@ -39,9 +39,9 @@ class GapProfile:
     missing: dict[str, int]
 
     @classmethod
-    def of(cls, units: DataFrame, sensors: Sequence[str]) -> "GapProfile":
-        """Profile the sensors in one pass."""
-        return cls.from_counts(present_counts(units, sensors), sensors)
+    def of(cls, units: DataFrame, sensors: Sequence[str], slice_width: int = SLICE_WIDTH) -> "GapProfile":
+        """Profile the sensors in one pass, in which a task scans at most ``slice_width`` of them."""
+        return cls.from_counts(present_counts(units, sensors, slice_width), sensors)
 
     @classmethod
     def of_vectors(cls, frame: DataFrame, column: str, names: Sequence[str]) -> "GapProfile":
@@ -74,9 +74,9 @@ class GapProfile:
         return self.units - max(self.missing.values(), default=0)
 
 
-def present_counts(units: DataFrame, sensors: Sequence[str]) -> DataFrame:
+def present_counts(units: DataFrame, sensors: Sequence[str], slice_width: int = SLICE_WIDTH) -> DataFrame:
     """The ``count`` of values per ``position``, and of units, in a table or a stream."""
-    return cells(units, sensors, tally=True).groupBy("position").count()
+    return cells(units, sensors, tally=True, slice_width=slice_width).groupBy("position").count()
 
 
 def passes(rule: GapRule) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from faultloom.functions.arrays import INFINITY, doubles, is_finite, is_gapless, pack, pick_sql
 from faultloom.functions.layout import sensor_columns, sensors_by_station
-from faultloom.operators.cells import unit_readings
+from faultloom.operators.cells import COUNTING_SLICE_WIDTH, unit_readings
 from faultloom.operators.features import (
     LINE_STATISTICS,
     ROW_FEATURES,
@@ -20,7 +20,7 @@ from faultloom.operators.features import (
     with_row_statistics,
 )
 from faultloom.operators.missing import FOR_TUNING, GapProfile, GapRule
-from faultloom.runtime import stage
+from faultloom.runtime import small_read_batches, stage
 from faultloom.settings import FILL_VALUE, ID, LABEL
 
 
@@ -137,9 +137,11 @@ def engineer_features(units: DataFrame, rule: GapRule = FOR_TUNING) -> Engineere
     sensors = sensor_columns(units)
     derived = [*ROW_STATISTICS, "missing_count", "missing_ratio", "row_nonzero"]
     derived += [f"l{line}_{name}" for line in measured_lines(sensors) for name in LINE_STATISTICS]
-    kept = GapProfile.of(units, sensors).kept(rule)
-    candidates = (*kept, *derived)
-    unfilled = stage(FeatureRecipe(tuple(sensors), candidates, fill=()).apply(units))
+    # Both passes read hundreds of columns at once, and a task holds a batch of each.
+    with small_read_batches(units.sparkSession):
+        kept = GapProfile.of(units, sensors, COUNTING_SLICE_WIDTH).kept(rule)
+        candidates = (*kept, *derived)
+        unfilled = stage(FeatureRecipe(tuple(sensors), candidates, fill=()).apply(units))
 
     tail = pick_sql("features", range(len(kept), len(candidates)))
     kept += GapProfile.of_vectors(unfilled, tail, derived).kept(rule)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultloom.functions.arrays import unpack
+from faultloom.functions.arrays import pack, unpack
 from faultloom.models.registry import ModelRegistry
 from faultloom.operators.features import (
     ROW_FEATURES,
@@ -54,9 +54,10 @@ def engineered_feature_table(spark: SparkSession, data_dir: str, output_dir: str
     """
     output, engineered = OutputFolder(spark, output_dir), engineer_features(read_labelled(spark, data_dir))
     named = unpack(engineered.examples, F.col("features"), engineered.recipe.features, [ID, LABEL])
-    output.table("engineered_features").replace(named)
+    table = output.table("engineered_features")
+    table.replace(named)
     output.report("feature_list", engineered.summary())
-    return engineered.examples
+    return table.read().select(ID, LABEL, pack(engineered.recipe.features).alias("features"))
 
 
 def prepare_scoring_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

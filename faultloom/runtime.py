@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -20,11 +21,13 @@ MAX_CONCURRENT_ACTIONS = 12
 # This many rows of a few numbers take some 50 MB on each executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_READ_BATCH_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Small read batches keep a thousand columns within the processor's cache.
-    "spark.sql.parquet.columnarReaderBatchSize": "500",
+    _READ_BATCH_SETTING: "500",
     # Plans over wide tables are costly to build and to compile.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -41,6 +44,18 @@ def build_session(app_name: str = "faultloom", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def small_read_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a session that names no Parquet batch size reads with that of ``build_session``."""
+    chosen = spark.conf.get(_READ_BATCH_SETTING, None)
+    spark.conf.set(_READ_BATCH_SETTING, chosen or SESSION_SETTINGS[_READ_BATCH_SETTING])
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_READ_BATCH_SETTING)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -50,6 +50,15 @@ def test_work_per_unit_needs_no_shuffle(spark, many_files_dir, plan_of, job):
     assert "Exchange" not in plan_of(job(spark, many_files_dir))
 
 
+def test_a_lines_readings_are_cut_out_once(spark, plant_dir, plan_of):
+    recipe = FeatureRecipe(tuple(plant.SENSORS), ("l3_mean", "l3_std", "l3_missing"), fill=())
+    assert plan_of(recipe.apply(read_labelled(spark, plant_dir))).count("slice(readings#") == 1
+
+
+def test_engineered_features_are_not_marked_again_once_written(spark, plant_dir, plan_of):
+    assert "lambdafunction" not in plan_of(features.engineered_feature_table(spark, plant_dir))
+
+
 def test_splitting_does_not_move_the_table(spark, many_files_dir, plan_of):
     assert "Exchange" not in plan_of(split_by_class(read_labelled(spark, many_files_dir)).only("test"))
 

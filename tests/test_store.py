@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from faultloom.runtime import collect_summary, join_side, materialize, shared_dir
+from faultloom.runtime import collect_summary, join_side, materialize, shared_dir, small_read_batches
 from faultloom.sources.store import KeyedTable, Table
 
 
@@ -66,6 +66,16 @@ def test_a_join_side_is_broadcast_only_up_to_its_limit(spark, capsys, rows, hint
     assert ("broadcast" in capsys.readouterr().out) == hinted
 
 
+@pytest.mark.parametrize("chosen, used", [(None, "500"), ("64", "64")])
+def test_small_read_batches_respect_the_session_and_leave_it_as_it_was(spark, chosen, used):
+    session, setting = spark.newSession(), "spark.sql.parquet.columnarReaderBatchSize"
+    if chosen:
+        session.conf.set(setting, chosen)
+    with small_read_batches(session):
+        assert session.conf.get(setting) == used
+    assert session.conf.get(setting, None) == chosen
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert materialize(spark.range(4)).count() == 4
     assert shared_dir(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()
